@@ -12,8 +12,9 @@ history shorter than the rank needs only a system as large as the history (the W
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from playfactor.kernels.arrow import ArrowColumn, to_ragged
+from playfactor.kernels.arrow import ArrowColumn, to_matrix, to_ragged
 
 # Numbers gathered for one batched solve; small enough to stay in the processor's cache.
 _BATCH_NUMBERS = 1 << 17
@@ -39,15 +40,31 @@ class Objective:
         return _solve(systems, self.diagonals(equations[:, -1]), equations[:, self.rank**2 : -1]) @ self.axes.T
 
 
+def _by_id(table: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = table["id"].to_numpy()
+    order = np.argsort(ids)
+    return ids[order], to_matrix(table["features"]).reshape(len(ids), rank).take(order, axis=0)
+
+
 class FixedSide:
     """Partner vectors, sorted by id and expressed along the objective's axes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, objective: Objective):
-        order = np.argsort(ids)
-        self.ids = ids[order]
-        self.vectors = vectors[order].reshape(len(ids), objective.rank) @ objective.axes
+        self.ids = ids
+        self.vectors = vectors @ objective.axes
         self.objective = objective
 
+    @classmethod
+    def whole(cls, table: pa.Table, rank: int, reg_param: float, alpha: float) -> "FixedSide":
+        """From the ``(id, features)`` of the whole side, which also give the Gramian."""
+        ids, vectors = _by_id(table, rank)
+        return cls(ids, vectors, Objective(vectors.T @ vectors, reg_param, alpha))
+
+    @classmethod
+    def part(cls, table: pa.Table, objective: Objective) -> "FixedSide":
+        """From the ``(id, features)`` of just the partners that are needed."""
+        return cls(*_by_id(table, objective.rank), objective)
+
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
         """Where the vectors of ``ids`` are. Ids that count up from 0 are their own rows."""
         if len(self.ids) and self.ids[0] == 0 and self.ids[-1] == len(self.ids) - 1:

@@ -5,7 +5,6 @@ jobs because MLlib sends every row of a user to one task, which a shared guest a
 and because MLlib cannot continue from given vectors.
 """
 
-import math
 import threading
 from collections.abc import Callable
 
@@ -17,15 +16,11 @@ from playfactor.model import Dictionaries, FactorModel, Setting
 from playfactor.operators.encoding import KINDS, encode, fit_dictionaries
 from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs
 from playfactor.operators.plays import trainable
-from playfactor.runtime.limits import task_count
+from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
-from playfactor.runtime.session import concurrently
 
 _OTHER = {"user": "track", "track": "user"}
 
-# Below the first number of pairs a task is all overhead; above the second, losing one costs too much.
-_TASK_PAIRS = (20_000, 5_000_000)
-
 
 class TrainingSet:
     """Encoded plays, merged into pairs and laid out once for any number of fits, also concurrent ones."""
@@ -59,15 +54,11 @@ class TrainingSet:
         with self._lock:
             if key not in self._solvers:
                 pairs = self.pairs.withColumnsRenamed({f"{side}_num_id": "id", f"{_OTHER[side]}_num_id": "partner"})
-                solver = BroadcastSolver(pairs, self._tasks()) if broadcasts else JoinSolver(pairs, rank, self._scratch)
+                solver = BroadcastSolver(pairs, self.pair_count) if broadcasts else JoinSolver(pairs, rank, self._scratch)
                 solver.cache(self._scratch)
                 self._solvers[key] = solver
             return self._solvers[key]
 
-    def _tasks(self) -> int:
-        most, fewest = (max(1, math.ceil(self.pair_count / pairs)) for pairs in _TASK_PAIRS)
-        return max(fewest, min(most, task_count(self.spark)))
-
 
 def fit(
     training: TrainingSet,

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.runtime.limits import task_count
+from playfactor.runtime.parallel import task_count
 
 # The fewest values that are worth a task, and the most that one should hold.
 _BUCKET_VALUES = (2_000, 2_000_000)

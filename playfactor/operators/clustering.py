@@ -39,7 +39,7 @@ def _fit_centres(unit: DataFrame, clusters: int, seed: int) -> np.ndarray:
         return np.empty((0, 0))
     points = unit.groupBy("features").count()
     points = points.repartition(math.ceil(count / _TASK_POINTS), F.xxhash64("features")).sortWithinPartitions("features")
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count", solver="row")
     return np.array(kmeans.fit(points.withColumn("features", array_to_vector("features"))).clusterCenters())
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import has_ids
 from playfactor.model import Dictionaries
+from playfactor.operators.numbering import number_rows
 from playfactor.operators.plays import stack
 from playfactor.operators.skew import lookup, partition_by_user
-from playfactor.operators.numbering import number_rows
+from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
-from playfactor.runtime.session import concurrently
 
 KINDS = ("user", "track")
 

@@ -18,7 +18,8 @@ from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import LIST_LENGTH
 from playfactor.operators import shards
 from playfactor.operators.skew import lookup
-from playfactor.runtime.limits import VECTOR_BYTES, task_count
+from playfactor.runtime.limits import VECTOR_BYTES
+from playfactor.runtime.parallel import task_count, task_share
 from playfactor.runtime.scratch import Scratch
 
 # Norms in one band differ by 2%. The range of a double bounds the number of bands.
@@ -65,7 +66,7 @@ class Catalog:
         if self._sharded is not None:
             queries = self._scratch.table(queries)
         at_head = _with_bans(queries.withColumn("shard", F.lit(0)), bans).drop("shard")
-        from_head = shards.ask_broadcast(self._head, at_head.repartition(task_count(queries.sparkSession)), kernel)
+        from_head = shards.ask_broadcast(self._head, at_head.repartition(task_share(queries.sparkSession)), kernel)
         if self._sharded is None:
             return from_head
 

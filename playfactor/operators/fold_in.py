@@ -7,7 +7,6 @@ from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_
 from playfactor.operators.moments import vector_shape
 from playfactor.operators.plays import count_listens, heard
 from playfactor.operators.skew import lookup
-from playfactor.runtime.limits import task_count
 from playfactor.runtime.scratch import Scratch
 
 
@@ -26,7 +25,7 @@ def fold_in(
 
     count, rank = vector_shape(fixed)
     if can_broadcast(spark, count, rank):
-        solver = BroadcastSolver(pairs, task_count(spark))
+        solver = BroadcastSolver(pairs)
     else:
         solver = JoinSolver(scratch.table(pairs), rank, scratch)
     solved = solver.solve(fixed, Setting(max(rank, 1), reg_param, alpha), "double", scratch)

@@ -19,12 +19,19 @@ from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.model import Setting
 from playfactor.operators.moments import gramian, sum_arrays
 from playfactor.operators.skew import lookup
-from playfactor.runtime.limits import HOT_KEY_ROWS, VECTOR_BYTES, task_count
+from playfactor.runtime.limits import HOT_KEY_ROWS, VECTOR_BYTES
+from playfactor.runtime.parallel import task_count, task_share
 from playfactor.runtime.scratch import Scratch
 
 _NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 _OWNERS_AT_ONCE = 10_000
 
+# Below this product of pairs and rank, a task is mostly start-up cost.
+_LEAST_TASK_WORK = 1_500_000
+
+# Above this many pairs, losing a task costs too much.
+_MOST_TASK_PAIRS = 5_000_000
+
 # Sorted, so that sums run in the same order under any partitioning.
 _HISTORY = "sort_array(collect_list(IF(repeats > 0, struct(partner, weight, repeats), NULL))) AS history"
 
@@ -54,27 +61,36 @@ class BroadcastSolver:
     A history has at most one entry per fixed vector, so the same check bounds the hottest owner.
     """
 
-    def __init__(self, pairs: DataFrame, tasks: int):
-        self._histories = pairs.repartition(tasks, "id").groupBy("id").agg(F.expr(_HISTORY))
+    def __init__(self, pairs: DataFrame, pair_count: int | None = None):
+        self._pair_count = pair_count
+        self._partitions = task_count(pairs.sparkSession)
+        if pair_count is not None:
+            self._partitions = max(self._partitions, pair_count // _MOST_TASK_PAIRS)
+        self._histories = pairs.repartition(self._partitions, "id").groupBy("id").agg(F.expr(_HISTORY))
 
     def cache(self, scratch: Scratch) -> None:
         """Keep the histories ready for many solves."""
-        scratch.cache(self._histories)
+        scratch.cache(self._histories).count()
 
     def solve(self, fixed: DataFrame, setting: Setting, element: str, scratch: Scratch) -> DataFrame:
         """``(id, positive_rows, features)`` of every owner, given the ``(id, features)`` in ``fixed``."""
-        table = fixed.select("id", "features").toArrow()
-        table = table.sort_by("id")
-        vectors = to_matrix(table["features"]).reshape(len(table), setting.rank)
-        objective = Objective(vectors.T @ vectors, setting.reg_param, setting.alpha)
-        side = scratch.broadcast(FixedSide(table["id"].to_numpy(), vectors, objective))
+        shared = scratch.broadcast(fixed.selectExpr("id", "features").toArrow())
+        rank, reg_param, alpha = setting.rank, setting.reg_param, setting.alpha
 
         def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            side = FixedSide.whole(shared.value, rank, reg_param, alpha)
             for batch in in_slices(batches, _OWNERS_AT_ONCE):
-                histories = Histories(batch["history"], side.value)
+                histories = Histories(batch["history"], side)
                 yield pa.record_batch(_result(batch["id"], histories.positive_rows, histories.solve(), element))
 
-        return self._histories.mapInArrow(solve_partition, _result_schema(self._histories, element))
+        histories = self._histories.coalesce(self._tasks(rank))
+        return histories.mapInArrow(solve_partition, _result_schema(self._histories, element))
+
+    def _tasks(self, rank: int) -> int:
+        if self._pair_count is None:
+            return self._partitions
+        worthwhile = min(self._pair_count * rank // _LEAST_TASK_WORK, task_share(self._histories.sparkSession))
+        return max(1, worthwhile, self._pair_count // _MOST_TASK_PAIRS)
 
 
 class _Blocks(NamedTuple):
@@ -98,7 +114,7 @@ class _Blocks(NamedTuple):
         """Bring each block together with its fixed vectors, and apply ``compute(ids, histories)``."""
 
         def block_rows(histories: pa.Table, partners: pa.Table) -> pa.Table:
-            side = FixedSide(partners["id"].to_numpy(), to_matrix(partners["features"]), objective)
+            side = FixedSide.part(partners, objective)
             return pa.table(compute(histories["id"], Histories(histories["history"], side)))
 
         partners = self.needs.join(fixed, "id").repartitionById(self.count, "needing_block")

@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from playfactor.kernels.arrow import in_slices
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.top_k import STEERING, top_tracks
-from playfactor.runtime.limits import VECTOR_BYTES, task_count
+from playfactor.runtime.limits import VECTOR_BYTES
+from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table
 

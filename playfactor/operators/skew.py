@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, is_small, task_count
+from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, is_small
+from playfactor.runtime.parallel import task_count
 from playfactor.runtime.session import local_table
 
 # Only the largest keys are split, which bounds the table that is broadcast for it. Any other key

@@ -4,3 +4,33 @@ Each is a function of ``(spark, data_folder)`` that returns a DataFrame. A query
 it a new folder under ``spark.checkpoint.dir``. Where SQL can state a result, a constant beside the
 query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "audits",
+    "preparation",
+    "training",
+    "trial_logs",
+    "search",
+    "evaluation",
+    "rankers",
+    "tracks",
+    "refresh",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the modules in ``AREAS``, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

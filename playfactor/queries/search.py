@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.operators import geometry, recommend
-from playfactor.operators.index import build_index
 from playfactor.plans import evaluate, serve
 from playfactor.queries.common_sql import DOT, HEARD, scored
 from playfactor.runtime.scratch import Scratch, scratch_path
 from playfactor.sources.folder import DataFolder
-from playfactor.sources.indexes import save_index
 
 
 def exact_top_tracks(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -111,16 +109,15 @@ FROM squares
 
 def build_search_index(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored search index: every track with its ``cell`` and its distance from the cell's centroid."""
-    index = save_index(build_index(DataFolder(spark, data_folder).read("track_factors")), scratch_path(spark, "index"))
+    index = serve.build_search_index(spark, data_folder, scratch_path(spark, "index"))
     return index.postings.selectExpr("cell", "id", "track_id", "features", "sqrt(offset) AS centroid_distance")
 
 
 def approximate_top_tracks(spark: SparkSession, data_folder: str, effort: int | None = None) -> DataFrame:
     """Each test user's 500 best tracks from an index; ``effort`` is the number of tracks to score per user."""
     data = DataFolder(spark, data_folder)
-    model = data.model()
-    index = save_index(build_index(model.tracks), scratch_path(spark, "index"))
-    queries = recommend.user_queries(model, data.read("plays_test"))
+    index = serve.build_search_index(spark, data_folder, scratch_path(spark, "index"))
+    queries = recommend.user_queries(data.model(), data.read("plays_test"))
     return recommend.recommend_from_index(index, queries, Scratch(spark), effort=effort)
 
 

@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playfactor.operators import recommend
 from playfactor.queries.common_sql import HAS_IDS, scored
 from playfactor.runtime.scratch import Scratch, scratch_path
-from playfactor.sources.folder import TABLES, DataFolder
-from playfactor.sources.indexes import load_index
-from playfactor.streaming import counts, monitors, serving
-from playfactor.streaming.runner import read_stream
+from playfactor.sources.folder import DataFolder
+from playfactor.streaming import jobs
 
 _DISTINCT_LISTENS = f"""
 once AS (
@@ -18,15 +16,10 @@ once AS (
 )"""
 
 
-def _stream(data: DataFolder, name: str) -> DataFrame:
-    return read_stream(data.spark, data.path(name), TABLES[name])
-
-
 def stream_listen_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stream of single listens as the table of counts that training reads."""
-    folder = scratch_path(spark, "listen-counts")
-    counts.start_listen_counts(_stream(DataFolder(spark, data_folder), "listens"), folder).awaitTermination()
-    return counts.read_listen_counts(spark, folder)
+    listens_path = DataFolder(spark, data_folder).path("listens")
+    return jobs.count_listens(spark, listens_path, scratch_path(spark, "listen-counts"))
 
 
 STREAM_LISTEN_COUNTS_SQL = f"""
@@ -37,10 +30,9 @@ SELECT user_id, count(*) AS count, track_id, max(played_at) AS last_played_at FR
 
 def stream_encode_plays(spark: SparkSession, data_folder: str) -> DataFrame:
     """Arriving training rows in the model's numbers, together with those that had to be set aside."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "encoded-plays")
-    counts.start_encoding(_stream(data, "plays_train"), data.model().dictionaries, folder).awaitTermination()
-    encoded, quarantined = counts.read_encoded(spark, folder)
-    return encoded.unionByName(quarantined).select("user_id", "track_id", "count", "user_num_id", "track_num_id", "status")
+    plays_path = DataFolder(spark, data_folder).path("plays_train")
+    plays = jobs.encode_plays(spark, plays_path, data_folder, scratch_path(spark, "encoded-plays"))
+    return plays.select("user_id", "track_id", "count", "user_num_id", "track_num_id", "status")
 
 
 STREAM_ENCODE_PLAYS_SQL = f"""
@@ -53,9 +45,8 @@ FROM plays_train LEFT JOIN user_factors u USING (user_id) LEFT JOIN track_factor
 
 def stream_daily_top_tracks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each day's 500 most widely played tracks, a fresh fallback for users that the model lacks."""
-    folder = scratch_path(spark, "daily-top")
-    counts.start_daily_top_tracks(_stream(DataFolder(spark, data_folder), "listens"), folder).awaitTermination()
-    return counts.read_daily_top_tracks(spark, folder)
+    listens_path = DataFolder(spark, data_folder).path("listens")
+    return jobs.rank_daily_tracks(spark, listens_path, scratch_path(spark, "daily-top"))
 
 
 STREAM_DAILY_TOP_TRACKS_SQL = f"""
@@ -70,9 +61,8 @@ GROUP BY play_date, track_id QUALIFY pos <= 500
 
 def stream_list_hit_rate(spark: SparkSession, data_folder: str) -> DataFrame:
     """How often, day by day, users play a track that each ranker listed for them."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "hit-rate")
-    monitors.start_list_hit_rate(_stream(data, "listens"), data.read("ranked_lists"), folder).awaitTermination()
-    return monitors.read_list_hit_rate(spark, folder)
+    data = DataFolder(spark, data_folder)
+    return jobs.watch_hit_rate(spark, data.path("listens"), data.path("ranked_lists"), scratch_path(spark, "hits"))
 
 
 STREAM_LIST_HIT_RATE_SQL = f"""
@@ -86,9 +76,8 @@ FROM once JOIN ranked_lists USING (user_id) WHERE played_at IS NOT NULL GROUP BY
 
 def stream_model_staleness(spark: SparkSession, data_folder: str) -> DataFrame:
     """The daily share of listens that the model can place, to decide when to retrain."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "staleness")
-    monitors.start_model_staleness(_stream(data, "listens"), data.model().dictionaries, folder).awaitTermination()
-    return monitors.read_model_staleness(spark, folder)
+    listens_path = DataFolder(spark, data_folder).path("listens")
+    return jobs.watch_staleness(spark, listens_path, data_folder, scratch_path(spark, "staleness"))
 
 
 STREAM_MODEL_STALENESS_SQL = f"""
@@ -103,9 +92,8 @@ GROUP BY received_date
 
 def stream_recommend_users(spark: SparkSession, data_folder: str) -> DataFrame:
     """The top 500 of each validation user, answered once however often they arrive."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "answers")
-    serving.start_answering(_stream(data, "plays_validation"), data.model(), folder).awaitTermination()
-    return serving.read_answers(spark, folder)
+    requests_path = DataFolder(spark, data_folder).path("plays_validation")
+    return jobs.answer_users(spark, requests_path, data_folder, scratch_path(spark, "answers"))
 
 
 STREAM_RECOMMEND_USERS_SQL = f"""
@@ -116,14 +104,13 @@ SELECT user_id, pos, track_id, score FROM scored WHERE pos <= 500
 
 def stream_user_vectors(spark: SparkSession, data_folder: str) -> DataFrame:
     """A vector per listener, kept current from the stream against the model's track vectors."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "user-vectors")
-    serving.start_user_vectors(_stream(data, "listens"), data.read("track_factors"), folder).awaitTermination()
-    return serving.read_user_vectors(spark, folder)
+    listens_path = DataFolder(spark, data_folder).path("listens")
+    return jobs.update_user_vectors(spark, listens_path, data_folder, scratch_path(spark, "user-vectors"))
 
 
 def stream_index_updates(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each validation user's top 500 from an index that the track vectors were streamed into."""
-    data, folder = DataFolder(spark, data_folder), scratch_path(spark, "index")
-    serving.start_index_updates(_stream(data, "track_factors"), folder).awaitTermination()
+    data = DataFolder(spark, data_folder)
+    index = jobs.update_index(spark, data.path("track_factors"), scratch_path(spark, "index"))
     queries = recommend.user_queries(data.model(), data.read("plays_validation"))
-    return recommend.recommend_from_index(load_index(spark, folder), queries, Scratch(spark)).drop("distance")
+    return recommend.recommend_from_index(index, queries, Scratch(spark)).drop("distance")

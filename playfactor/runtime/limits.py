@@ -41,13 +41,3 @@ def is_small(table: DataFrame) -> bool:
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
     return size <= SMALL_INPUT_BYTES.of(table.sparkSession)
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread compute-heavy work over.
-
-    Adaptive execution sizes partitions by bytes, which would leave a few megabytes of vectors and
-    minutes of arithmetic to a single task.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, spark.sparkContext.defaultParallelism)

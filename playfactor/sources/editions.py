@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playfactor.runtime.files import Files, join
-from playfactor.runtime.session import concurrently
+from playfactor.runtime.parallel import concurrently
 
 Merge = Callable[[DataFrame], DataFrame]
 

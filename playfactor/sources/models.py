@@ -1,13 +1,17 @@
 """Saving and loading factor models."""
 
+import json
+import time
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.model import FactorModel
 from playfactor.runtime.files import Files, join
-from playfactor.sources import schemas
+from playfactor.runtime.session import local_table
 from playfactor.sources.editions import Editions
-from playfactor.sources.tables import read_table
+from playfactor.sources.folder import DataFolder
+from playfactor.sources.tables import write_tables
 
 
 def save_model(model: FactorModel, path: str, **notes) -> FactorModel:
@@ -33,16 +37,21 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     files = Files(spark)
     if files.exists(join(path, "_editions")):
         return _current(Editions(spark, path))
-    if files.exists(join(path, "user_factors.parquet")):
-        return FactorModel(
-            read_table(spark, join(path, "user_factors.parquet"), schemas.USER_FACTORS),
-            read_table(spark, join(path, "track_factors.parquet"), schemas.TRACK_FACTORS),
-        )
+    if files.exists(DataFolder(spark, path).path("user_factors")):
+        return DataFolder(spark, path).model()
     if files.exists(join(path, "itemFactors")):
         return from_mllib(ALSModel.load(path))
     raise FileNotFoundError(f"{path} holds no model")
 
 
+def load_tracks(spark: SparkSession, path: str) -> DataFrame:
+    """The track vectors of the model in a folder, which need not have a table of users."""
+    files, plain = Files(spark), DataFolder(spark, path)
+    if files.exists(plain.path("track_factors")) and not files.exists(join(path, "_editions")):
+        return plain.read("track_factors")
+    return load_model(spark, path).tracks
+
+
 def from_mllib(model: ALSModel) -> FactorModel:
     """The vectors of an MLlib model. It knows only numbers, so their digits serve as the raw ids."""
     return FactorModel(
@@ -51,5 +60,23 @@ def from_mllib(model: ALSModel) -> FactorModel:
     )
 
 
+def save_for_mllib(vectors: FactorModel, path: str) -> None:
+    """Write vectors whose ids fit 32 bits as a folder that MLlib's ``ALSModel.load`` reads."""
+    spark = vectors.users.sparkSession
+    metadata = {
+        "class": "org.apache.spark.ml.recommendation.ALSModel",
+        "timestamp": time.time_ns() // 1_000_000,
+        "sparkVersion": spark.version,
+        "uid": "playfactor",
+        "paramMap": {"userCol": "user_num_id", "itemCol": "track_num_id", "coldStartStrategy": "drop"},
+        "defaultParamMap": {},
+        "rank": vectors.rank(),
+    }
+    columns = "CAST(id AS int)", "CAST(features AS array<float>)"
+    sides = {"userFactors": vectors.users, "itemFactors": vectors.tracks}
+    write_tables({name: side.selectExpr(*columns) for name, side in sides.items()}, path)
+    local_table(spark, [[json.dumps(metadata)]], "value string").coalesce(1).write.text(join(path, "metadata"))
+
+
 def _current(editions: Editions) -> FactorModel:
     return FactorModel(editions.read("user_factors"), editions.read("track_factors"))

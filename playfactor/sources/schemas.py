@@ -7,6 +7,7 @@ PLAYS = "user_id string, count bigint, track_id string"
 WEIGHTED_PLAYS = "user_id string, count double, track_id string"
 ENCODED_PLAYS = "user_num_id bigint, track_num_id bigint, count bigint"
 WEIGHTED_ENCODED_PLAYS = "user_num_id bigint, track_num_id bigint, count double"
+USERS = "user_id string"
 TRUTH_LISTS = "user_num_id bigint, label array<bigint>"
 USER_FACTORS = "id bigint, features array<float>, user_id string"
 TRACK_FACTORS = "id bigint, features array<float>, track_id string"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.runtime.files import Files, join
-from playfactor.runtime.session import concurrently
+from playfactor.runtime.parallel import concurrently
 from playfactor.sources import schemas
 from playfactor.sources.schemas import conform
 
@@ -68,7 +68,7 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     if schemas.is_encoded(table):
         return conform(table, "user_num_id bigint", path).selectExpr("string(user_num_id) AS user_id")
-    return conform(table, "user_id string", path)
+    return conform(table, schemas.USERS, path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

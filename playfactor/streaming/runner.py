@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playfactor.runtime.files import Files, join
-from playfactor.runtime.limits import task_count
+from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import temporary_settings
 from playfactor.sources.editions import Editions, Merge

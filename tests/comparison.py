@@ -18,7 +18,7 @@ def run_sql(statement: str, data_folder: str) -> pa.Table:
             path = Path(data_folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _order(value) -> tuple:
@@ -34,7 +34,7 @@ def _order(value) -> tuple:
 
 def _agree(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     if isinstance(left, dict) and isinstance(right, dict):
         return list(left) == list(right) and _agree(list(left.values()), list(right.values()))
     if isinstance(left, list) and isinstance(right, list):

@@ -10,7 +10,6 @@ from pyspark.mllib.evaluation import RankingMetrics
 from pyspark.sql import functions as F
 
 from playfactor.kernels.arrow import from_matrix
-from playfactor.model import FactorModel
 from playfactor.operators import metrics, recommend
 from playfactor.operators.bootstrap import bootstrap_mean
 from playfactor.operators.exact_search import Catalog
@@ -66,20 +65,27 @@ def test_short_unheard_lists_stay_full(odd, scratch, either_strategy):
         assert found[user] == [track for track, _ in ranking if (user, track) not in heard][:3]
 
 
-def test_lists_and_metrics_equal_those_of_mllib(spark, medium, tmp_path):
-    dictionaries = serve.export_for_mllib(spark, medium.folder, str(tmp_path))
-    truth = metrics.truth_lists(medium.read("plays_test"), dictionaries)
-    model = ALSModel.load(str(tmp_path / "model"))
-    # All tracks tie for a zero vector, and which of them MLlib then lists is not defined.
-    users = model.userFactors.where("array_max(features) != 0").selectExpr("id AS user_num_id")
-    pairs = model.recommendForUserSubset(users, 500).join(truth, "user_num_id")
-    theirs = RankingMetrics(pairs.select("recommendations.track_num_id", "label").rdd.map(tuple))
-
-    held_out = medium.read("plays_test").join(dictionaries.users.join(users, "user_num_id"), "user_id", "left_semi")
-    # MLlib lists equal vectors by descending id, so the ids are mirrored to give the same order.
-    mirrored = FactorModel(medium.model().users, medium.model().tracks.withColumn("id", -F.col("id")))
-    ours = metrics.evaluate(mirrored, metrics.truth_pairs(held_out, mirrored.dictionaries))
-    assert ours.mean_ap == pytest.approx(theirs.meanAveragePrecision, rel=1e-9)
+def test_lists_equal_those_of_mllib_up_to_ties(spark, medium, scratch, tmp_path):
+    numbers = serve.export_for_mllib(spark, medium.folder, str(tmp_path)).users
+    theirs = ALSModel.load(str(tmp_path / "model")).recommendForAllUsers(500).join(numbers, "user_num_id")
+    ours = recommend.recommend_for_all(medium.model(), scratch, 500)
+
+    # MLlib orders equal scores its own way and computes in single precision, so scores are compared by place.
+    their_scores, our_scores = (dict(lists.select("user_id", "recommendations.rating").collect()) for lists in (theirs, ours))
+    assert our_scores.keys() == their_scores.keys()
+    assert all(np.allclose(our_scores[user], their_scores[user], rtol=0, atol=1e-6) for user in our_scores)
+
+
+def test_metrics_equal_those_of_mllib_on_the_same_lists(medium, scratch):
+    model, held_out = medium.model(), medium.read("plays_test")
+    truth = metrics.truth_pairs(held_out, model.dictionaries)
+    lists = scratch.table(metrics.model_lists(model, truth, scratch))
+    pairs = lists.join(metrics.truth_lists(held_out, model.dictionaries), "user_num_id").select("entries.id", "label")
+    theirs, scores = RankingMetrics(pairs.rdd.map(tuple)), metrics.user_scores(truth, lists)
+
+    assert metrics.summarize(scores).first().mean_ap == pytest.approx(theirs.meanAveragePrecision, rel=1e-12)
+    at_ten = theirs.precisionAt(10), theirs.recallAt(10), theirs.ndcgAt(10), theirs.meanAveragePrecisionAt(10)
+    assert metrics.metrics_at_k(scores, [10]).first()[2:] == pytest.approx(at_ten, rel=1e-12)
 
 
 @pytest.mark.parametrize("tables", ["odd", "medium", "large"])

@@ -21,29 +21,44 @@ def tracks_ahead(requests: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
     starts = np.flatnonzero(np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)])
     ends = np.r_[starts[1:], len(vectors)]
 
+    field = _Field(shard)
     ahead = np.zeros(len(requests))
-    at_once = max(1, _BLOCK_SCORES // len(shard.ids))
+    at_once = max(1, _BLOCK_SCORES // len(field.vectors))
     for first in range(0, len(starts), at_once):
         block = slice(first, first + at_once)
-        for low, high, estimates in zip(starts[block], ends[block], vectors[starts[block]] @ shard.vectors.T):
-            ahead[low:high] = _count(shard, vectors[low], estimates, scores[low:high], is_here[low:high])
+        for low, high, estimates in zip(starts[block], ends[block], vectors[starts[block]] @ field.vectors.T):
+            ahead[low:high] = field.count_ahead(vectors[low], estimates, scores[low:high], is_here[low:high])
     return requests.drop_columns("features").append_column("ahead", pa.array(ahead))
 
 
-def _count(
-    shard: Shard, query: np.ndarray, estimates: np.ndarray, scores: np.ndarray, is_here: np.ndarray
-) -> np.ndarray:
-    """Count by the estimated scores where they are decisive, and by exact ones where they are close."""
-    error = shard.error(np.linalg.norm(query), shard.max_norm)
-    ascending = np.sort(estimates[estimates >= scores.min() - error])
-    low = np.searchsorted(ascending, scores - error, "left")
-    high = np.searchsorted(ascending, scores + error, "right")
-    ahead = (len(ascending) - high).astype(float)
-
-    has_rivals = high - low > is_here
-    for score in np.unique(scores[has_rivals]):
-        close = np.flatnonzero((estimates >= score - error) & (estimates <= score + error))
-        exact = shard.exact_scores(query[None], np.zeros(len(close), int), close)
-        concerned = has_rivals & (scores == score)
-        ahead[concerned] += (exact > score).sum() + ((exact == score).sum() - is_here[concerned]) / 2
-    return ahead
+class _Field:
+    """The distinct vectors of a shard, each standing for all its copies."""
+
+    def __init__(self, shard: Shard):
+        self._shard = shard
+        self._rows = np.flatnonzero(shard.earlier_copies == 0)
+        self._tracks = np.diff(self._rows, append=len(shard.ids))
+        self._copied = np.flatnonzero(self._tracks > 1)
+        self.vectors = shard.vectors[self._rows]
+
+    def count_ahead(
+        self, query: np.ndarray, estimates: np.ndarray, scores: np.ndarray, is_here: np.ndarray
+    ) -> np.ndarray:
+        """Count by the estimated scores where they are decisive, and by exact ones where they are close."""
+        error = self._shard.error(np.linalg.norm(query), self._shard.max_norm)
+        may_be_ahead, ahead = self._count_from(estimates, np.stack([scores - error, np.nextafter(scores + error, np.inf)]))
+        has_rivals = may_be_ahead - ahead > is_here
+        for score in np.unique(scores[has_rivals]):
+            close = np.flatnonzero((estimates >= score - error) & (estimates <= score + error))
+            exact = self._shard.exact_scores(query[None], np.zeros(len(close), int), self._rows[close])
+            concerned = has_rivals & (scores == score)
+            ahead[concerned] += self._tracks[close] @ ((exact > score) + (exact == score) / 2) - is_here[concerned] / 2
+        return ahead
+
+    def _count_from(self, estimates: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """For each bar, the number of tracks whose estimate reaches it."""
+        ascending = np.sort(estimates.take(np.flatnonzero(estimates >= bars.min())))
+        copied = self._copied[np.argsort(-estimates[self._copied])]
+        further_copies = np.r_[0.0, np.cumsum(self._tracks[copied] - 1)]
+        firsts = len(ascending) - np.searchsorted(ascending, bars)
+        return firsts + further_copies[np.searchsorted(-estimates[copied], -bars, "right")]

@@ -24,8 +24,8 @@ def top_tracks(requests: pa.RecordBatch, shard: Shard, k: int, fields: Sequence[
     An entry holds the shard's columns ``fields`` and the score.
     """
     shortlist = _Shortlist(requests, shard, k)
-    for rows, visitors in _visits(requests, shard, shortlist.eligible_rows):
-        shortlist.scan(visitors, rows)
+    for rows, visitors in _visits(requests, shard):
+        shortlist.visit(visitors, rows)
     asking, rows, scores = shortlist.winners()
 
     columns = [shard.details[field].take(rows).combine_chunks() for field in fields]
@@ -34,10 +34,10 @@ def top_tracks(requests: pa.RecordBatch, shard: Shard, k: int, fields: Sequence[
     return keys.append_column("entries", from_ragged(np.bincount(asking, minlength=len(requests)), entries))
 
 
-def _visits(requests: pa.RecordBatch, shard: Shard, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _visits(requests: pa.RecordBatch, shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of each cell with the requests that visit it, cells with longer vectors first."""
-    cells, starts = np.unique(shard.cells[rows], return_index=True)
-    members = np.split(rows, starts[1:])
+    cells, starts = np.unique(shard.cells, return_index=True)
+    members = np.split(np.arange(len(shard.cells)), starts[1:])
     if "cells" in requests.column_names:
         asking, asked = to_pairs(requests["cells"])
         order = np.argsort(asked, kind="stable")
@@ -46,7 +46,7 @@ def _visits(requests: pa.RecordBatch, shard: Shard, rows: np.ndarray) -> Iterato
         visitors = [asking[low:high] for low, high in bounds]
     else:
         visitors = [np.arange(len(requests))] * len(cells)
-    for cell in np.argsort(-shard.norms[rows[starts]]):
+    for cell in np.argsort(-shard.norms[starts]):
         yield members[cell], visitors[cell]
 
 
@@ -68,32 +68,23 @@ class _Shortlist:
             order = np.argsort(rows)
             self._banned_for, self._banned_rows = asking[order], rows[order]
 
-        # Ties go to the smaller id, so among equal scores only this many tracks can ever be listed.
-        reach = k + np.bincount(self._banned_for).max(initial=0)
-        self.eligible_rows = np.flatnonzero(shard.earlier_copies < reach)
+        # Ties go to the smaller id, so among equal scores a query can list only this many first tracks.
+        self._reach = k + np.bincount(self._banned_for, minlength=len(requests))
 
         self._found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         self._size = 0
         for query in np.flatnonzero(self._norms == 0):
             banned = self._banned_rows[self._banned_for == query]
-            rows = np.setdiff1d(shard.by_id[: k + len(banned)], banned, assume_unique=True)
+            rows = np.setdiff1d(shard.by_id[: self._reach[query]], banned, assume_unique=True)
             self._found.append((np.full(len(rows), query), rows, np.zeros(len(rows))))
 
-    def scan(self, visitors: np.ndarray, rows: np.ndarray) -> None:
-        """Score the rows of one cell. A query stops where the tracks become too short to reach its floor."""
-        visitors = visitors[self._norms[visitors] > 0]
-        for start in range(0, len(rows), _BLOCK_TRACKS):
-            block = rows[start : start + _BLOCK_TRACKS]
-            longest, norms = self._shard.norms[block[0]], self._norms[visitors]
-            visitors = visitors[norms * longest + self._shard.error(norms, longest) >= self._floors[visitors]]
-            if not len(visitors):
-                return
-            vectors = self._shard.vectors[block]
-            at_once = _BLOCK_SCORES // len(block)
-            for first in range(0, len(visitors), at_once):
-                self._offer(visitors[first : first + at_once], block, vectors)
-            if self._size > 3 * self._k * len(self._queries):
-                self._tighten()
+    def visit(self, visitors: np.ndarray, rows: np.ndarray) -> None:
+        """Consider the rows of one cell. Late copies of a vector go only to the queries that can reach them."""
+        visitors, copies = visitors[self._norms[visitors] > 0], self._k
+        while len(visitors) and len(rows):
+            is_early = self._shard.earlier_copies[rows] < copies
+            self._scan(visitors, rows[is_early])
+            visitors, rows, copies = visitors[self._reach[visitors] > copies], rows[~is_early], copies * 5 // 4 + 1
 
     def winners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, the shard row and the exact score of every listed track, in list order."""
@@ -108,6 +99,21 @@ class _Shortlist:
         best = np.concatenate(best)
         return asking[best], rows[best], scores[best]
 
+    def _scan(self, visitors: np.ndarray, rows: np.ndarray) -> None:
+        """Score rows of descending norm. A query stops where they become too short to reach its floor."""
+        for start in range(0, len(rows), _BLOCK_TRACKS):
+            block = rows[start : start + _BLOCK_TRACKS]
+            longest, norms = self._shard.norms[block[0]], self._norms[visitors]
+            visitors = visitors[norms * longest + self._shard.error(norms, longest) >= self._floors[visitors]]
+            if not len(visitors):
+                return
+            vectors = self._shard.vectors[block]
+            at_once = _BLOCK_SCORES // len(block)
+            for first in range(0, len(visitors), at_once):
+                self._offer(visitors[first : first + at_once], block, vectors)
+            if self._size > 3 * self._k * len(self._queries):
+                self._tighten()
+
     def _offer(self, asking: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
         scores = self._queries[asking] @ vectors.T
         self._ban(scores, asking, rows)

@@ -27,7 +27,7 @@ VECTOR_BYTES = Limit("spark.playfactor.vectorBytes", 128 << 20)
 HOT_KEY_ROWS = Limit("spark.playfactor.hotKeyRows", 100_000)
 
 # Input of at most this size on disk cannot overload a task, and is safe to broadcast.
-SMALL_INPUT_BYTES = Limit("spark.playfactor.smallInputBytes", 8 << 20)
+SMALL_INPUT_BYTES = Limit("spark.playfactor.smallInputBytes", 32 << 20)
 
 # A user's rows share one file up to this many; beyond it they are written by several tasks.
 USER_FILE_ROWS = Limit("spark.playfactor.userFileRows", 50_000_000)

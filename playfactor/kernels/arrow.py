@@ -40,7 +40,7 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return from_ragged(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, none of them empty."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

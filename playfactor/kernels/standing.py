@@ -46,7 +46,8 @@ class _Field:
     ) -> np.ndarray:
         """Count by the estimated scores where they are decisive, and by exact ones where they are close."""
         error = self._shard.error(np.linalg.norm(query), self._shard.max_norm)
-        may_be_ahead, ahead = self._count_from(estimates, np.stack([scores - error, np.nextafter(scores + error, np.inf)]))
+        bars = np.stack([scores - error, np.nextafter(scores + error, np.inf)])
+        may_be_ahead, ahead = self._count_from(estimates, bars)
         has_rivals = may_be_ahead - ahead > is_here
         for score in np.unique(scores[has_rivals]):
             close = np.flatnonzero((estimates >= score - error) & (estimates <= score + error))

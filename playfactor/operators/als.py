@@ -54,7 +54,10 @@ class TrainingSet:
         with self._lock:
             if key not in self._solvers:
                 pairs = self.pairs.withColumnsRenamed({f"{side}_num_id": "id", f"{_OTHER[side]}_num_id": "partner"})
-                solver = BroadcastSolver(pairs, self.pair_count) if broadcasts else JoinSolver(pairs, rank, self._scratch)
+                if broadcasts:
+                    solver = BroadcastSolver(pairs, self.pair_count)
+                else:
+                    solver = JoinSolver(pairs, rank, self._scratch)
                 solver.cache(self._scratch)
                 self._solvers[key] = solver
             return self._solvers[key]

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from playfactor.functions.counts import VARIANTS
 from playfactor.functions.scalars import has_ids, is_blank
 from playfactor.operators.plays import heard, stack
+from playfactor.operators.sampling import held_out_users
 from playfactor.operators.skew import lookup
 from playfactor.runtime.session import local_table
 
+PERCENTS = (10, 25, 50, 75, 90, 99)
+
 
 def rejection_reason() -> Column:
     """Why a play row cannot be used; null if it can."""
@@ -28,16 +31,24 @@ def _per_side(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def profile(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """The size, sparsity and skew of each split. All but ``row_count`` is over the rows without a null."""
-    complete = "user_id IS NOT NULL AND track_id IS NOT NULL AND count IS NOT NULL"
-    rows = stack(splits, "split").selectExpr(
-        "split", *(f"IF({complete}, {name}, NULL) AS {name}" for name in ("user_id", "track_id", "count"))
+    """The size, sparsity and skew of each split. All but ``row_count`` is over the rows without a null.
+
+    Incomplete rows are blanked out instead of dropped, so that one pass counts both kinds.
+    """
+    is_complete = has_ids() & F.col("count").isNotNull()
+    pairs = (
+        stack(splits, "split")
+        .withColumns({name: F.when(is_complete, F.col(name)) for name in ("user_id", "track_id", "count")})
+        .groupBy("split", "user_id", "track_id")
+        .agg(F.count("*").alias("rows"), F.sum("count").alias("plays"))
     )
-    pairs = rows.groupBy("split", "user_id", "track_id").agg(F.count("*").alias("rows"), F.sum("count").alias("plays"))
-    labels = _per_side(pairs, "split", "rows", "plays").groupBy("split", "side", "label").agg(
-        F.count("*").alias("pairs"), F.sum("rows").alias("rows"), F.sum("plays").alias("plays")
+    labels = (
+        _per_side(pairs, "split", "rows", "plays")
+        .groupBy("split", "side", "label")
+        .agg(F.count("*").alias("pairs"), F.sum("rows").alias("rows"), F.sum("plays").alias("plays"))
     )
-    of_users, of_tracks = (f"FILTER (WHERE side = '{side}' AND label IS NOT NULL)" for side in ("user", "track"))
+    of_users = "FILTER (WHERE side = 'user' AND label IS NOT NULL)"
+    of_tracks = "FILTER (WHERE side = 'track' AND label IS NOT NULL)"
     figures = {
         "row_count": "sum(rows) FILTER (WHERE side = 'user')",
         "complete_rows": f"sum(rows) {of_users}",
@@ -50,7 +61,7 @@ def profile(splits: Mapping[str, DataFrame]) -> DataFrame:
         "max_track_rows": f"max(rows) {of_tracks}",
     }
     profiled = labels.groupBy("split").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
-    every_split = local_table(rows.sparkSession, zip(splits), "split string")
+    every_split = local_table(pairs.sparkSession, zip(splits), "split string")
     return every_split.join(profiled, "split", "left").fillna(0, [name for name in figures if name != "density"])
 
 
@@ -59,46 +70,47 @@ def check_holdout(train: DataFrame, validation: DataFrame, test: DataFrame) -> D
 
     It is if the user sits in one held-out table, has a training history, and has no held-out track in it.
     """
-    train, validation, test = (rows.where(has_ids()).select("user_id", "track_id") for rows in (train, validation, test))
-    users = validation.union(test).select("user_id").distinct()
-    rows = stack({"train": lookup(train, {"user_id": users}, "left_semi"), "validation": validation, "test": test}, "split")
-    pairs = rows.groupBy("user_id", "track_id").agg(
-        *(F.expr(f"bool_or(split = '{split}') AS in_{split}") for split in ("train", "validation", "test"))
-    )
-    checked = pairs.groupBy("user_id").agg(
-        F.expr("bool_or(in_validation) AS in_validation"),
-        F.expr("bool_or(in_test) AS in_test"),
-        F.expr("count_if(in_train) AS train_tracks"),
-        F.expr("count_if(in_validation OR in_test) AS held_out_tracks"),
-        F.expr("count_if(in_train AND (in_validation OR in_test)) AS leaked_tracks"),
+    train, validation, test = (rows.select("user_id", "track_id").dropna() for rows in (train, validation, test))
+    histories = lookup(train, {"user_id": held_out_users(validation, test)}, "left_semi")
+    splits = {"train": histories, "validation": validation, "test": test}
+    return (
+        stack(splits, "split")
+        .groupBy("user_id", "track_id")
+        .agg(*(F.bool_or(F.col("split") == split).alias(f"in_{split}") for split in splits))
+        .groupBy("user_id")
+        .agg(
+            F.expr("bool_or(in_validation) AS in_validation"),
+            F.expr("bool_or(in_test) AS in_test"),
+            F.expr("count_if(in_train) AS train_tracks"),
+            F.expr("count_if(in_validation OR in_test) AS held_out_tracks"),
+            F.expr("count_if(in_train AND (in_validation OR in_test)) AS leaked_tracks"),
+        )
+        .withColumn("is_sound", F.expr("in_validation != in_test AND train_tracks > 0 AND leaked_tracks = 0"))
     )
-    return checked.withColumn("is_sound", F.expr("in_validation != in_test AND train_tracks > 0 AND leaked_tracks = 0"))
 
 
-def encoding_losses(splits: Mapping[str, DataFrame], train: DataFrame) -> DataFrame:
+def encoding_losses(train: DataFrame, held_out: Mapping[str, DataFrame]) -> DataFrame:
     """Per split and ``outcome``: the rows that encoding with the dictionaries of ``train`` keeps or drops."""
     known = {
-        "user_id": train.select("user_id", F.lit(True).alias("known_user")).distinct(),
-        "track_id": train.where(has_ids()).select("track_id", F.lit(True).alias("known_track")).distinct(),
+        "user_id": train.selectExpr("user_id", "true AS known_user").distinct(),
+        "track_id": train.where(has_ids()).selectExpr("track_id", "true AS known_track").distinct(),
     }
-    outcome = F.expr(
-        """CASE WHEN user_id IS NULL OR track_id IS NULL THEN 'null_id'
-                WHEN known_user IS NULL AND known_track IS NULL THEN 'unknown_both'
-                WHEN known_user IS NULL THEN 'unknown_user'
-                WHEN known_track IS NULL THEN 'unknown_track'
-                ELSE 'kept' END"""
+    marked = {name: lookup(rows, known, "left") for name, rows in held_out.items()}
+    # The training table knows its own ids, which spares the largest table both joins.
+    marked["train"] = train.selectExpr("*", "true AS known_user", "true AS known_track")
+    outcome = (
+        F.when(~has_ids(), "null_id")
+        .when(F.isnull("known_user") & F.isnull("known_track"), "unknown_both")
+        .when(F.isnull("known_user"), "unknown_user")
+        .when(F.isnull("known_track"), "unknown_track")
+        .otherwise("kept")
     )
-
-    def outcomes(rows: DataFrame) -> DataFrame:
-        # The training table knows its own ids, which spares the largest table both joins.
-        all_known = {"known_user": F.lit(True), "known_track": F.lit(True)}
-        marked = rows.withColumns(all_known) if rows is train else lookup(rows, known, "left")
-        return marked.select("user_id", outcome.alias("outcome"))
-
-    counted = stack({name: outcomes(rows) for name, rows in splits.items()}, "split").groupBy("split", "outcome").agg(
-        F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")
+    return (
+        stack(marked, "split")
+        .groupBy("split", outcome.alias("outcome"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"))
+        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("split")))
     )
-    return counted.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("split")))
 
 
 def variant_impact(plays: DataFrame) -> DataFrame:
@@ -109,27 +121,39 @@ def variant_impact(plays: DataFrame) -> DataFrame:
     """
     plays = heard(plays)
     largest = _per_side(plays, "count").groupBy("side", "label").agg(F.max("count").alias("count"))
-    counts = largest.drop("label").unionByName(plays.selectExpr("'row' AS side", "count"))
-    histogram = counts.groupBy("side", "count").agg(F.count("*").alias("cases"))
+    histogram = (
+        largest.drop("label")
+        .unionByName(plays.selectExpr("'row' AS side", "count"))
+        .groupBy("side", "count")
+        .agg(F.count("*").alias("cases"))
+    )
     values = [
         F.struct(F.lit(name).alias("variant"), reshape(F.col("count")).cast("double").alias("value"))
         for name, reshape in VARIANTS.items()
     ]
-    impact = histogram.select("side", "cases", F.inline(F.array(*values))).groupBy("variant").agg(
-        F.expr("sum(cases) FILTER (WHERE side = 'row' AND value = 0) AS zero_rows"),
-        F.expr("sum(cases) FILTER (WHERE side = 'row' AND value > 0) AS positive_rows"),
-        F.expr("sum(cases * value) FILTER (WHERE side = 'row') AS total_weight"),
-        F.expr("sum(cases) FILTER (WHERE side = 'user' AND value = 0) AS silent_users"),
-        F.expr("sum(cases) FILTER (WHERE side = 'track' AND value = 0) AS silent_tracks"),
+    impact = (
+        histogram.select("side", "cases", F.inline(F.array(*values)))
+        .groupBy("variant")
+        .agg(
+            F.expr("sum(cases) FILTER (WHERE side = 'row' AND value = 0) AS zero_rows"),
+            F.expr("sum(cases) FILTER (WHERE side = 'row' AND value > 0) AS positive_rows"),
+            F.expr("sum(cases * value) FILTER (WHERE side = 'row') AS total_weight"),
+            F.expr("sum(cases) FILTER (WHERE side = 'user' AND value = 0) AS silent_users"),
+            F.expr("sum(cases) FILTER (WHERE side = 'track' AND value = 0) AS silent_tracks"),
+        )
     )
-    return local_table(plays.sparkSession, zip(VARIANTS), "variant string").join(impact, "variant", "left").fillna(0)
+    every_variant = local_table(plays.sparkSession, zip(VARIANTS), "variant string")
+    return every_variant.join(impact, "variant", "left").fillna(0)
 
 
-def count_quantiles(plays: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+def count_quantiles(plays: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated quantiles of a row's count, a user's rows and a track's rows, within 0.01% in rank."""
     plays = heard(plays)
     sizes = _per_side(plays).groupBy("side", "label").count().selectExpr("side || '_rows' AS measure", "count")
-    values = sizes.unionByName(plays.selectExpr("'play_count' AS measure", "count"))
-    estimates = F.percentile_approx("count", [percent / 100 for percent in percents], 10_000)
-    per_measure = values.groupBy("measure").agg(estimates.alias("estimate")).withColumn("percent", F.lit(list(percents)))
-    return per_measure.select("measure", F.inline(F.arrays_zip("percent", "estimate")))
+    return (
+        sizes.unionByName(plays.selectExpr("'play_count' AS measure", "count"))
+        .groupBy("measure")
+        .agg(F.percentile_approx("count", [percent / 100 for percent in percents], 10_000).alias("estimate"))
+        .withColumn("percent", F.lit(list(percents)))
+        .select("measure", F.inline(F.arrays_zip("percent", "estimate")))
+    )

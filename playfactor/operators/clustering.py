@@ -13,6 +13,7 @@ from playfactor.operators.index import assign_cells, cell_means
 from playfactor.runtime.scratch import Scratch
 
 _TASK_POINTS = 25_000
+_MOST_TASKS = 4_096
 
 
 def cluster_tracks(tracks: DataFrame, scratch: Scratch, clusters: int = 16, seed: int = 1) -> DataFrame:
@@ -37,10 +38,15 @@ def _fit_centres(unit: DataFrame, clusters: int, seed: int) -> np.ndarray:
     count = unit.count()
     if not count:
         return np.empty((0, 0))
-    points = unit.groupBy("features").count()
-    points = points.repartition(math.ceil(count / _TASK_POINTS), F.xxhash64("features")).sortWithinPartitions("features")
+    points = (
+        unit.groupBy("features")
+        .count()
+        .repartition(min(math.ceil(count / _TASK_POINTS), _MOST_TASKS), F.xxhash64("features"))
+        .sortWithinPartitions("features")
+        .withColumn("features", array_to_vector("features"))
+    )
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count", solver="row")
-    return np.array(kmeans.fit(points.withColumn("features", array_to_vector("features"))).clusterCenters())
+    return np.array(kmeans.fit(points).clusterCenters())
 
 
 def _without_empty_clusters(unit: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,8 @@ from playfactor.functions.scalars import has_ids
 from playfactor.model import Dictionaries
 from playfactor.operators.numbering import number_rows
 from playfactor.operators.plays import stack
-from playfactor.operators.skew import lookup, partition_by_user
+from playfactor.operators.skew import HotKeys, lookup, partition_by_user
+from playfactor.runtime.limits import USER_FILE_ROWS, is_small
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
 
@@ -69,9 +70,11 @@ def encode(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return with_numbers(plays, dictionaries).select("user_num_id", "track_num_id", "count")
 
 
-def encode_by_user(train: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Encode the table that the dictionaries were fitted on, with each user's rows in one partition."""
-    return partition_by_user(encode(train, dictionaries), "user_num_id", dictionaries.users)
+def partition_encoded(encoded: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """``partition_by_user`` for the table that the dictionaries were fitted on, whose row counts they hold."""
+    limit = USER_FILE_ROWS.of(encoded.sparkSession)
+    oversized = None if is_small(encoded) else HotKeys.from_counts(dictionaries.users, "user_num_id", limit)
+    return partition_by_user(encoded, "user_num_id", oversized)
 
 
 def encode_with_status(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:

@@ -7,11 +7,11 @@ and Mykytiuk, SIGMOD 2015). Scores are computed as matrix products and never bec
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from playfactor.functions.vectors import norm
 from playfactor.kernels.standing import tracks_ahead
@@ -21,14 +21,50 @@ from playfactor.operators.skew import lookup
 from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.parallel import task_count, task_share
 from playfactor.runtime.scratch import Scratch
+from playfactor.runtime.session import schema_with
 
-# Norms in one band differ by 2%. The range of a double bounds the number of bands.
+# Bands of norms within 2% of each other, longest first and zero last. The range of a double bounds their number.
 _BAND = "int(coalesce(floor(-32 * log2(norm)), 100000))"
 
-# All tracks tie for a zero query, which therefore gets the smallest ids. With that many of them in
+# All tracks tie for a zero query, which therefore gets the smallest ids. With this many of them in
 # the head, it need not visit any other shard.
 _SMALLEST_IDS = 2_000
 
+# Targets that travel to a shard together, so that those of one user can share a pass over it.
+_TARGETS_PER_RUN = 256
+
+
+class _Sharded(NamedTuple):
+    """A catalog beyond one task: shard 0 is the head, and the others follow by descending norm."""
+
+    tracks: DataFrame
+    tail_norms: list[float]
+    last_small_id: int
+
+    @classmethod
+    def of(cls, tracks: DataFrame, tracks_per_shard: int) -> "_Sharded":
+        banded = tracks.withColumn("norm", norm("features")).withColumn("band", F.expr(_BAND))
+        summary = banded.groupBy("band").agg(F.sum(shards.row_bytes(tracks)), F.max("norm"))
+        bands, sizes, norms = zip(*sorted(summary.collect()))
+        layout = shards.cut_into_shards(banded, "band", bands, sizes)
+        first_bands = np.searchsorted(layout.last_shards, np.arange(1, layout.last_shards[-1] + 1))
+
+        small_ids = tracks.select("id").orderBy("id").limit(min(_SMALLEST_IDS, 1 + tracks_per_shard // 2))
+        last_small_id = small_ids.agg(F.max("id")).first()[0]
+        shard = F.when(F.col("id") <= last_small_id, 0).otherwise(F.col("shard"))
+        placed = layout.tracks.select(*tracks.columns, shard.alias("shard"))
+        return cls(placed, [norms[band] for band in first_bands], last_small_id)
+
+    def visits(self, queries: DataFrame, floor: str) -> DataFrame:
+        """Repeat each query for every ``shard`` after the head whose longest vector could reach its ``floor``."""
+        longest = ", ".join(f"{value * (1 + 1e-9)!r}D" for value in self.tail_norms)
+        reachable = f"filter(array({longest}), longest -> longest >= _needed_norm)"
+        return (
+            queries.withColumn("_needed_norm", F.coalesce(F.try_divide(floor, norm("features")), F.lit(0.0)))
+            .withColumn("shard", F.expr(f"explode(transform({reachable}, (longest, place) -> place + 1))"))
+            .drop("_needed_norm")
+        )
+
 
 class Catalog:
     """Track vectors, made ready for any number of exact searches.
@@ -37,22 +73,16 @@ class Catalog:
     """
 
     def __init__(self, tracks: DataFrame, scratch: Scratch, fields: Sequence[str] = ()):
-        self._scratch = scratch
+        self._spark, self._scratch = tracks.sparkSession, scratch
         self._fields = ["id", *fields]
         self._tracks = tracks.select(*self._fields, "features")
-        banded = self._tracks.withColumn("norm", norm("features")).withColumn("band", F.expr(_BAND))
-        bands = banded.groupBy("band").agg(
-            F.count("*").alias("tracks"), F.sum(shards.row_bytes(banded)).alias("bytes"), F.max("norm").alias("norm")
-        )
-        bands = sorted(bands.collect())
-        self.size = sum(band.tracks for band in bands)
-
-        self._sharded = None
-        head = self._tracks
-        head_share = VECTOR_BYTES.of(tracks.sparkSession) / max(1, sum(band.bytes for band in bands))
-        if head_share < 1:
-            self._cut(banded.drop("norm"), bands, min(_SMALLEST_IDS, 1 + int(head_share * self.size / 2)))
-            head = self._sharded.where("shard = 0").drop("shard")
+        self.size, size_in_bytes = self._tracks.agg(F.count("*"), F.sum(shards.row_bytes(self._tracks))).first()
+
+        limit = VECTOR_BYTES.of(self._spark)
+        self._sharded, head = None, self._tracks
+        if self.size and size_in_bytes > limit:
+            self._sharded = _Sharded.of(self._tracks, self.size * limit // size_in_bytes)
+            head = self._sharded.tracks.where("shard = 0").drop("shard")
         self._head = shards.broadcast_shard(head, scratch)
 
     def top(self, queries: DataFrame, k: int = LIST_LENGTH, banned: DataFrame | None = None) -> DataFrame:
@@ -63,72 +93,63 @@ class Catalog:
         """
         kernel = shards.top_k_kernel(queries, self._tracks, k, self._fields)
         bans = None if banned is None else self._bans_per_shard(banned)
-        if self._sharded is not None:
-            queries = self._scratch.table(queries)
-        at_head = _with_bans(queries.withColumn("shard", F.lit(0)), bans).drop("shard")
-        from_head = shards.ask_broadcast(self._head, at_head.repartition(task_share(queries.sparkSession)), kernel)
         if self._sharded is None:
-            return from_head
+            return self._search_head(queries, bans, kernel)
 
+        queries = self._scratch.table(queries)
         last = F.try_element_at("entries", F.lit(k))
+        from_head = self._search_head(queries, bans, kernel)
         from_head = self._scratch.table(from_head.withColumns({"floor": last["score"], "last_id": last["id"]}))
-        floored = queries.join(from_head.drop("entries"), shards.key_columns(queries))
-        settled = (norm("features") == 0) & (F.col("last_id") <= self._last_small_id)
-        unsettled = floored.where(~settled.eqNullSafe(True)).drop("last_id")
-        requests = _with_bans(unsettled.withColumn("shard", self._tail_shards("floor")), bans)
-        from_tail = shards.merge_lists(shards.ask_shards(self._sharded, requests, kernel).where("size(entries) > 0"), k)
-        return _improved(from_head.drop("floor", "last_id"), from_tail, k)
+
+        keys = shards.key_columns(queries)
+        is_settled = (norm("features") == 0) & (F.col("last_id") <= self._sharded.last_small_id)
+        unsettled = queries.join(from_head.drop("entries"), keys).where(~is_settled.eqNullSafe(True))
+        requests = _with_bans(self._sharded.visits(unsettled.drop("last_id"), "floor"), bans)
+        from_tail = shards.ask_shards(self._sharded.tracks, requests, kernel, keys).where("size(entries) > 0")
+        return _improved(from_head.drop("floor", "last_id"), shards.merge_lists(from_tail, k), k)
 
     def count_ahead(self, targets: DataFrame) -> DataFrame:
         """Replace ``features`` by ``ahead``: how many tracks beat the target, other ties counting half.
 
         ``targets`` has ``user_num_id``, that user's ``features``, ``track_num_id`` and its ``score``.
+        Sorted ranges keep a user's targets together, and still split those of a hot user.
         """
-        keys = [field for field in targets.schema if field.name != "features"]
-        kernel = shards.Kernel(tracks_ahead, StructType([*keys, StructField("ahead", DoubleType())]), 20_000)
-        order = ["user_num_id", "track_num_id"]
-        targets = self._scratch.table(targets)
-        by_user = targets.repartitionByRange(task_count(targets.sparkSession), *order).sortWithinPartitions(*order)
-        counts = shards.ask_broadcast(self._head, by_user, kernel)
+        keys, order = shards.key_columns(targets), ["user_num_id", "track_num_id"]
+        by_user = (
+            self._scratch.table(targets)
+            .repartitionByRange(task_count(self._spark), *order)
+            .sortWithinPartitions(*order)
+            .withColumn("run", F.expr(f"monotonically_increasing_id() div {_TARGETS_PER_RUN}"))
+        )
+        kernel = shards.Kernel(tracks_ahead, schema_with(by_user.drop("features"), "ahead double"))
         if self._sharded is None:
-            return counts
-        in_tail = shards.ask_shards(self._sharded, targets.withColumn("shard", self._tail_shards("score")), kernel)
-        return counts.unionByName(in_tail).groupBy(*(key.name for key in keys)).agg(F.sum("ahead").alias("ahead"))
+            return shards.ask_broadcast(self._head, by_user, kernel).drop("run")
 
-    def _cut(self, banded: DataFrame, bands: list, smallest_ids: int) -> None:
-        sharded, _, last_shards = shards.cut_into_shards(
-            banded, "band", [band.band for band in bands], [band.bytes for band in bands]
-        )
-        first_bands = np.searchsorted(last_shards, np.arange(1, last_shards[-1] + 1))
-        self._tail_norms = [bands[index].norm for index in first_bands]
-        self._last_small_id = banded.select("id").orderBy("id").limit(smallest_ids).agg(F.max("id")).first()[0]
-        shard = F.when(F.col("id") <= self._last_small_id, 0).otherwise(F.col("shard"))
-        self._sharded = sharded.withColumn("shard", shard).drop("band")
-
-    def _tail_shards(self, floor: str) -> Column:
-        """Repeat a row for each shard after the head whose longest vector could reach its ``floor``."""
-        longest = F.expr(f"array({', '.join(f'{value * (1 + 1e-9)!r}D' for value in self._tail_norms)})")
-        needed_norm = F.coalesce(F.try_divide(floor, norm("features")), F.lit(0.0))
-        reach = F.transform(F.array(needed_norm), lambda needed: F.size(F.filter(longest, lambda top: top >= needed)))[0]
-        return F.explode(F.slice(F.sequence(F.lit(0), reach), 2, len(self._tail_norms)))
+        by_user = self._scratch.table(by_user)
+        in_head = shards.ask_broadcast(self._head, by_user.repartition(task_count(self._spark), "run"), kernel)
+        in_tail = shards.ask_shards(self._sharded.tracks, self._sharded.visits(by_user, "score"), kernel, ["run"])
+        return in_head.unionByName(in_tail).groupBy(*keys).agg(F.sum("ahead").alias("ahead"))
+
+    def _search_head(self, queries: DataFrame, bans: DataFrame | None, kernel: shards.Kernel) -> DataFrame:
+        requests = _with_bans(queries.withColumn("shard", F.lit(0)), bans).drop("shard")
+        return shards.ask_broadcast(self._head, requests.repartition(task_share(self._spark)), kernel)
 
     def _bans_per_shard(self, banned: DataFrame) -> DataFrame:
-        """A query's banned ids in each shard. However long its history, no set outgrows a shard."""
+        """A query's ``banned`` ids in each shard. However long its history, no set outgrows a shard."""
         if self._sharded is None:
             placed = banned.withColumn("shard", F.lit(0))
         else:
-            placed = lookup(banned, {"track_num_id": self._sharded.selectExpr("id AS track_num_id", "shard")})
-        keys = [name for name in placed.columns if name != "track_num_id"]
-        bans = placed.groupBy(*keys).agg(F.collect_set("track_num_id").alias("banned"))
+            placed = lookup(banned, {"track_num_id": self._sharded.tracks.selectExpr("id AS track_num_id", "shard")})
+        bans = placed.groupBy(placed.drop("track_num_id").columns).agg(F.collect_set("track_num_id").alias("banned"))
         return bans if self._sharded is None else self._scratch.table(bans)
 
 
 def _with_bans(requests: DataFrame, bans: DataFrame | None) -> DataFrame:
-    return requests if bans is None else requests.join(bans, bans.columns[:-1], "left")
+    return requests if bans is None else requests.join(bans, bans.drop("banned").columns, "left")
 
 
 def _improved(lists: DataFrame, challengers: DataFrame, k: int) -> DataFrame:
-    """Merge ``challengers`` into the few lists that have any, and pass the other lists on as they are."""
+    """Merge ``challengers`` into the lists that have any, and pass the other lists on as they are."""
     keys = shards.key_columns(lists)
     joined = lists.join(challengers.withColumnRenamed("entries", "challengers").hint("merge"), keys, "left")
     ordered = "sort_array(transform(concat(entries, challengers), e -> struct(0 - e.score, e.id, e AS entry))).entry"

@@ -3,6 +3,8 @@
 Training, warm starts and folding in are all this one step. It works on ``pairs`` of ``(id, partner,
 weight, repeats)``: the owner of the vector to solve for, the id of a fixed vector, and the summed
 count and number of the positive rows between the two. Merging repeated rows into pairs is exact.
+
+A solve returns ``(id, positive_rows, features)``; its ``element`` type is ``float`` or ``double``.
 """
 
 import math
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.kernels.arrow import from_matrix, in_slices, to_matrix
+from playfactor.kernels.arrow import ArrowColumn, from_matrix, in_slices, to_matrix
 from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.model import Setting
 from playfactor.operators.moments import gramian, sum_arrays
@@ -24,7 +26,6 @@ from playfactor.runtime.parallel import task_count, task_share
 from playfactor.runtime.scratch import Scratch
 
 _NUMPY_TYPES = {"float": np.float32, "double": np.float64}
-_OWNERS_AT_ONCE = 10_000
 
 # Below this product of pairs and rank, a task is mostly start-up cost.
 _LEAST_TASK_WORK = 1_500_000
@@ -38,7 +39,8 @@ _HISTORY = "sort_array(collect_list(IF(repeats > 0, struct(partner, weight, repe
 
 def merge_pairs(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys``, with the summed ``weight`` and the ``repeats`` of its positive counts."""
-    return rows.groupBy(*keys).agg(F.expr("sum(double(count)) AS weight"), F.expr("count_if(count > 0) AS repeats"))
+    count = F.col("count").cast("double")
+    return rows.groupBy(*keys).agg(F.sum(count).alias("weight"), F.count_if(count > 0).alias("repeats"))
 
 
 def can_broadcast(spark: SparkSession, vectors: int, rank: int) -> bool:
@@ -47,12 +49,12 @@ def can_broadcast(spark: SparkSession, vectors: int, rank: int) -> bool:
 
 
 def _result_schema(histories: DataFrame, element: str) -> str:
-    return f"id {histories.schema['id'].dataType.simpleString()}, positive_rows bigint, features array<{element}>"
+    return f"id {dict(histories.dtypes)['id']}, positive_rows bigint, features array<{element}>"
 
 
-def _result(ids: pa.Array, positive_rows: np.ndarray, vectors: np.ndarray, element: str) -> dict:
+def _result(ids: ArrowColumn, positive_rows: np.ndarray, vectors: np.ndarray, element: str) -> pa.Table:
     features = from_matrix(vectors.astype(_NUMPY_TYPES[element]))
-    return {"id": ids, "positive_rows": positive_rows.astype(np.int64), "features": features}
+    return pa.table({"id": ids, "positive_rows": positive_rows.astype(np.int64), "features": features})
 
 
 class BroadcastSolver:
@@ -62,10 +64,8 @@ class BroadcastSolver:
     """
 
     def __init__(self, pairs: DataFrame, pair_count: int | None = None):
-        self._pair_count = pair_count
-        self._partitions = task_count(pairs.sparkSession)
-        if pair_count is not None:
-            self._partitions = max(self._partitions, pair_count // _MOST_TASK_PAIRS)
+        self._spark, self._pair_count = pairs.sparkSession, pair_count
+        self._partitions = max(task_count(self._spark), (pair_count or 0) // _MOST_TASK_PAIRS)
         self._histories = pairs.repartition(self._partitions, "id").groupBy("id").agg(F.expr(_HISTORY))
 
     def cache(self, scratch: Scratch) -> None:
@@ -73,55 +73,26 @@ class BroadcastSolver:
         scratch.cache(self._histories).count()
 
     def solve(self, fixed: DataFrame, setting: Setting, element: str, scratch: Scratch) -> DataFrame:
-        """``(id, positive_rows, features)`` of every owner, given the ``(id, features)`` in ``fixed``."""
+        """The vector of every owner, given the ``(id, features)`` in ``fixed``."""
         shared = scratch.broadcast(fixed.selectExpr("id", "features").toArrow())
         rank, reg_param, alpha = setting.rank, setting.reg_param, setting.alpha
 
         def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             side = FixedSide.whole(shared.value, rank, reg_param, alpha)
-            for batch in in_slices(batches, _OWNERS_AT_ONCE):
+            for batch in in_slices(batches):
                 histories = Histories(batch["history"], side)
-                yield pa.record_batch(_result(batch["id"], histories.positive_rows, histories.solve(), element))
+                yield from _result(batch["id"], histories.positive_rows, histories.solve(), element).to_batches()
 
-        histories = self._histories.coalesce(self._tasks(rank))
-        return histories.mapInArrow(solve_partition, _result_schema(self._histories, element))
+        partitions = self._histories.coalesce(self._tasks(rank))
+        return partitions.mapInArrow(solve_partition, _result_schema(self._histories, element))
 
     def _tasks(self, rank: int) -> int:
         if self._pair_count is None:
             return self._partitions
-        worthwhile = min(self._pair_count * rank // _LEAST_TASK_WORK, task_share(self._histories.sparkSession))
+        worthwhile = min(self._pair_count * rank // _LEAST_TASK_WORK, task_share(self._spark))
         return max(1, worthwhile, self._pair_count // _MOST_TASK_PAIRS)
 
 
-class _Blocks(NamedTuple):
-    """Histories in ``count`` blocks, and the ids of the fixed vectors that each block needs."""
-
-    histories: DataFrame
-    needs: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, histories: DataFrame, pairs: int, rank: int) -> "_Blocks":
-        """Enough blocks that the vectors of one are within ``VECTOR_BYTES`` even if no two pairs share one."""
-        spark = histories.sparkSession
-        tasks = task_count(spark)
-        count = tasks * max(1, math.ceil(pairs * 8 * (rank + 4) / VECTOR_BYTES.of(spark) / tasks))
-        blocked = histories.selectExpr(f"int(pmod(xxhash64(id, piece), {count})) AS block", "id", "history")
-        needs = blocked.selectExpr("block AS needing_block", "explode(history.partner) AS id").distinct()
-        return cls(blocked.repartitionById(count, "block"), needs, count)
-
-    def map(self, fixed: DataFrame, objective: Objective, compute: Callable[..., dict], schema: str) -> DataFrame:
-        """Bring each block together with its fixed vectors, and apply ``compute(ids, histories)``."""
-
-        def block_rows(histories: pa.Table, partners: pa.Table) -> pa.Table:
-            side = FixedSide.part(partners, objective)
-            return pa.table(compute(histories["id"], Histories(histories["history"], side)))
-
-        partners = self.needs.join(fixed, "id").repartitionById(self.count, "needing_block")
-        groups = self.histories.groupBy("block").cogroup(partners.groupBy("needing_block"))
-        return groups.applyInArrow(block_rows, schema)
-
-
 class JoinSolver:
     """For a fixed side of any size: each block of histories is joined with just the vectors that it needs.
 
@@ -132,10 +103,12 @@ class JoinSolver:
     def __init__(self, pairs: DataFrame, rank: int, scratch: Scratch):
         limit = HOT_KEY_ROWS.of(pairs.sparkSession)
         hot = scratch.table(pairs.groupBy("id").count().where(F.col("count") > limit))
-        pieces = lookup(pairs, {"id": hot}, "left").withColumn(
-            "piece", F.expr(f"pmod(xxhash64(partner), ceil(count / {limit}))")
+        histories = scratch.table(
+            lookup(pairs, {"id": hot}, "left")
+            .withColumn("piece", F.expr(f"pmod(xxhash64(partner), ceil(count / {limit}))"))
+            .groupBy("id", "piece")
+            .agg(F.expr(_HISTORY), F.count("*").alias("pairs"))
         )
-        histories = scratch.table(pieces.groupBy("id", "piece").agg(F.expr(_HISTORY), F.count("*").alias("pairs")))
         is_split = F.col("piece").isNotNull()
         sizes = dict(histories.groupBy(is_split).agg(F.sum("pairs")).collect())
         self._whole = _Blocks.of(histories.where(~is_split), sizes.get(False, 0), rank)
@@ -144,28 +117,65 @@ class JoinSolver:
     def cache(self, scratch: Scratch) -> None:
         """Keep the blocks in place for many solves, so that only vectors are shuffled."""
         for blocks in filter(None, (self._whole, self._split)):
-            scratch.cache(blocks.histories)
-            scratch.cache(blocks.needs)
+            scratch.cache(blocks.histories).count()
+            scratch.cache(blocks.needs).count()
 
     def solve(self, fixed: DataFrame, setting: Setting, element: str, scratch: Scratch) -> DataFrame:
-        """``(id, positive_rows, features)`` of every owner, given the ``(id, features)`` in ``fixed``."""
+        """The vector of every owner, given the ``(id, features)`` in ``fixed``."""
         fixed = scratch.table(fixed.select("id", "features"))
         objective = Objective(gramian(fixed, setting.rank), setting.reg_param, setting.alpha)
-        schema = _result_schema(self._whole.histories, element)
 
-        def solve_whole(ids: pa.Array, histories: Histories) -> dict:
+        def solve_whole(ids: ArrowColumn, histories: Histories) -> pa.Table:
             return _result(ids, histories.positive_rows, histories.solve(), element)
 
-        def piece_equations(ids: pa.Array, histories: Histories) -> dict:
+        def equations_of_pieces(ids: ArrowColumn, histories: Histories) -> pa.Table:
             return _result(ids, histories.positive_rows, histories.equations(), "double")
 
         def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, _OWNERS_AT_ONCE):
-                equations = to_matrix(batch["features"])
-                yield pa.record_batch(_result(batch["id"], equations[:, -1], objective.solve_summed(equations), element))
+            for batch in in_slices(batches):
+                sums = to_matrix(batch["features"])
+                yield from _result(batch["id"], sums[:, -1], objective.solve_summed(sums), element).to_batches()
 
-        solved = self._whole.map(fixed, objective, solve_whole, schema)
+        solved = self._whole.map(fixed, objective, solve_whole, element)
         if self._split is None:
             return solved
-        pieces = self._split.map(fixed, objective, piece_equations, _result_schema(self._split.histories, "double"))
-        return solved.unionByName(sum_arrays(pieces, "id", "features").mapInArrow(solve_summed, schema))
+        summed = sum_arrays(self._split.map(fixed, objective, equations_of_pieces, "double"), "id", "features")
+        return solved.unionByName(summed.mapInArrow(solve_summed, solved.schema))
+
+
+class _Blocks(NamedTuple):
+    """Histories in blocks, the ids of the fixed vectors that each block needs, and the tasks they are in."""
+
+    histories: DataFrame
+    needs: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, histories: DataFrame, pairs: int, rank: int) -> "_Blocks":
+        """Enough blocks that the vectors of one are within ``VECTOR_BYTES`` even if no two pairs share one."""
+        spark = histories.sparkSession
+        tasks = max(task_count(spark), pairs // _MOST_TASK_PAIRS)
+        blocks_per_task = max(1, math.ceil(pairs * 8 * (rank + 4) / VECTOR_BYTES.of(spark) / tasks))
+        block = f"int(pmod(xxhash64(id, piece), {tasks * blocks_per_task}))"
+        needs = histories.selectExpr(f"{block} AS needing_block", "explode(history.partner) AS id").distinct()
+        blocked = histories.selectExpr(f"{block} AS block", "id", "history").repartitionById(tasks, "block")
+        return cls(blocked, needs, tasks)
+
+    def map(
+        self,
+        fixed: DataFrame,
+        objective: Objective,
+        compute: Callable[[ArrowColumn, Histories], pa.Table],
+        element: str,
+    ) -> DataFrame:
+        """Bring each block together with its fixed vectors, and apply ``compute`` to its ids and histories."""
+
+        def block_rows(histories: pa.Table, partners: pa.Table) -> pa.Table:
+            return compute(histories["id"], Histories(histories["history"], FixedSide.part(partners, objective)))
+
+        partners = self.needs.join(fixed, "id").repartitionById(self.tasks, "needing_block")
+        return (
+            self.histories.groupBy("block")
+            .cogroup(partners.groupBy("needing_block"))
+            .applyInArrow(block_rows, _result_schema(self.histories, element))
+        )

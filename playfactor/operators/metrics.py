@@ -13,10 +13,12 @@ from playfactor.functions import ranking
 from playfactor.model import LIST_LENGTH, Dictionaries, FactorModel
 from playfactor.operators.encoding import encode
 from playfactor.operators.exact_search import Catalog
-from playfactor.operators.skew import lookup_wide
+from playfactor.operators.skew import lookup
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table
 
+SUMMARY_COLUMNS = "users bigint, truth_pairs bigint, hits bigint, mean_ap double"
+
 
 def truth_pairs(held_out: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """The distinct ``(user_num_id, track_num_id)`` of held-out rows whose ids are both known."""
@@ -42,19 +44,23 @@ def truth_queries(model: FactorModel, truth: DataFrame) -> DataFrame:
 
 def place_truth(truth: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``pos`` to each truth pair: its place in the user's ``entries``, or null if it is not listed."""
-    listed = lookup_wide(truth, lists.selectExpr("user_num_id", "entries.id AS listed"), "user_num_id", "left")
-    return listed.withColumn("pos", F.expr("int(nullif(array_position(listed, track_num_id), 0))")).drop("listed")
-
+    listed = lists.selectExpr("user_num_id", "entries.id AS listed")
+    joined = lookup(truth, {"user_num_id": listed}, "left", broadcast=False)
+    return joined.withColumn("pos", F.expr("int(nullif(array_position(listed, track_num_id), 0))")).drop("listed")
 
-def user_scores(truth: DataFrame, lists: DataFrame, user: str = "user_num_id") -> DataFrame:
-    """Per ``user`` of the truth: ``truth_size``, the ``positions`` of the hits and ``average_precision``.
 
-    The truth decides who is scored; a user without a list scores 0.
-    """
-    users = place_truth(truth, lists).groupBy(user).agg(
-        F.count("*").alias("truth_size"), F.sort_array(F.collect_list("pos")).alias("positions")
+def score_places(placed: DataFrame, user: str) -> DataFrame:
+    """Per ``user`` of truth pairs with their ``pos``: ``truth_size``, hit ``positions`` and ``average_precision``."""
+    return (
+        placed.groupBy(user)
+        .agg(F.count("*").alias("truth_size"), F.sort_array(F.collect_list("pos")).alias("positions"))
+        .withColumn("average_precision", ranking.average_precision(F.col("positions"), F.col("truth_size")))
     )
-    return users.withColumn("average_precision", ranking.average_precision(F.col("positions"), F.col("truth_size")))
+
+
+def user_scores(truth: DataFrame, lists: DataFrame, user: str = "user_num_id") -> DataFrame:
+    """``score_places`` for the lists of a search. The truth decides who is scored; no list scores 0."""
+    return score_places(place_truth(truth, lists), user)
 
 
 def model_lists(model: FactorModel, truth: DataFrame, scratch: Scratch, k: int = LIST_LENGTH) -> DataFrame:

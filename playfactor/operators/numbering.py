@@ -15,11 +15,15 @@ def number_rows(rows: DataFrame, order: list[Column], name: str, scratch: Scratc
     Only one count per partition is collected, to shift each partition's own serial numbers. The
     numbers are ``int`` where they fit and ``bigint`` otherwise.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = scratch.table(ranged.selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _serial"))
+    stored = scratch.table(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
     runs = sorted(stored.groupBy("_run").agg(F.min("_serial"), F.count("*")).collect())
 
-    shifts, total = [0] * (runs[-1][0] + 1 if runs else 1), 0
+    shifts = [0] * (1 + max((run for run, *_ in runs), default=0))
+    total = 0
     for run, first_serial, size in runs:
         shifts[run] = total - first_serial
         total += size

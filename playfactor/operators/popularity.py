@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions import ranking
 from playfactor.functions.scalars import has_ids
 from playfactor.model import LIST_LENGTH
+from playfactor.operators.metrics import score_places
 from playfactor.operators.plays import distinct_pairs, heard, trainable
+from playfactor.operators.shards import list_rows
 from playfactor.operators.skew import lookup
 
 # 2^13 registers give a standard error of about 1%, and small sets are counted almost exactly.
@@ -33,11 +34,8 @@ def baseline_scores(held_out: DataFrame, users: DataFrame, listeners: DataFrame,
     """
     known = {"user_id": users, "track_id": listeners.select("track_id")}
     truth = lookup(distinct_pairs(held_out), known, "left_semi")
-    places = popular_list(listeners, k).selectExpr("posexplode(entries.track_id) AS (place, track_id)")
-    scores = truth.join(F.broadcast(places), "track_id", "left").groupBy("user_id").agg(
-        F.count("*").alias("truth_size"), F.expr("sort_array(collect_list(place + 1)) AS positions")
-    )
-    return scores.withColumn("average_precision", ranking.average_precision(F.col("positions"), F.col("truth_size")))
+    places = list_rows(popular_list(listeners, k))
+    return score_places(truth.join(F.broadcast(places), "track_id", "left"), "user_id")
 
 
 def approximate_listeners(plays: DataFrame, listens: DataFrame) -> DataFrame:

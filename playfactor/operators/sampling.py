@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import in_sample
-from playfactor.operators.skew import estimate_key_rows, lookup, partition_by_user
-from playfactor.runtime.limits import USER_FILE_ROWS
+from playfactor.operators.skew import lookup, oversized_users, partition_by_user
 
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 1
@@ -35,5 +34,4 @@ def downsample(
 
 def downsample_by_user(train: DataFrame, users: DataFrame, fraction: float, seed: int) -> DataFrame:
     """``downsample``, partitioned so that each user's rows are written to one file."""
-    at_most = estimate_key_rows(train, "user_id", USER_FILE_ROWS.of(train.sparkSession))
-    return partition_by_user(downsample(train, users, fraction, seed), "user_id", at_most)
+    return partition_by_user(downsample(train, users, fraction, seed), "user_id", oversized_users(train, "user_id"))

@@ -4,6 +4,7 @@ A catalog within ``VECTOR_BYTES`` is a single shard, which is broadcast. A large
 shards of that size, and each query is joined with only the shards that it names.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from playfactor.kernels.arrow import in_slices
 from playfactor.kernels.shard import Shard
@@ -21,13 +22,14 @@ from playfactor.kernels.top_k import STEERING, top_tracks
 from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
-from playfactor.runtime.session import local_table
+from playfactor.runtime.session import local_table, schema_with
 
-# List entries that one call of a kernel produces.
+# The most list entries, and the most requests, that one call of a kernel deals with.
 _ENTRIES_AT_ONCE = 1_000_000
+REQUESTS_AT_ONCE = 20_000
 
-# Calls of a kernel in one task of a sharded search. More requests than that get another copy of the shard.
-_CALLS_PER_TASK = 8
+# Calls of a kernel on one copy of a shard. More requests than that get another copy.
+_CALLS_PER_COPY = 8
 
 
 class Kernel(NamedTuple):
@@ -35,7 +37,15 @@ class Kernel(NamedTuple):
 
     answer: Callable[[pa.RecordBatch, Shard], pa.RecordBatch]
     schema: StructType
-    requests_at_once: int
+    requests_at_once: int = REQUESTS_AT_ONCE
+
+
+class Layout(NamedTuple):
+    """Tracks with their ``shard``, and for each group of tracks its first and its last shard."""
+
+    tracks: DataFrame
+    first_shards: np.ndarray
+    last_shards: np.ndarray
 
 
 def key_columns(requests: DataFrame) -> list[str]:
@@ -47,34 +57,38 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
     """The kernel that gives each query its ``entries``: the ``fields`` and ``score`` of its best tracks."""
     if k < 1:
         raise ValueError(f"lists must have at least one place, not {k}")
-    entry = StructType([*(StructField(name, tracks.schema[name].dataType) for name in fields), StructField("score", DoubleType())])
-    schema = StructType([*(queries.schema[name] for name in key_columns(queries)), StructField("entries", ArrayType(entry))])
-    at_once = min(20_000, max(1, _ENTRIES_AT_ONCE // k))
-    return Kernel(lambda requests, shard: top_tracks(requests, shard, k, fields), schema, at_once)
+    types = dict(tracks.dtypes)
+    entry = ", ".join(f"{name} {types[name]}" for name in fields)
+    return Kernel(
+        lambda requests, shard: top_tracks(requests, shard, k, fields),
+        schema_with(queries.select(key_columns(queries)), f"entries array<struct<{entry}, score double>>"),
+        min(REQUESTS_AT_ONCE, math.ceil(_ENTRIES_AT_ONCE / k)),
+    )
 
 
 def row_bytes(tracks: DataFrame) -> Column:
     """The memory that a track takes in a ``Shard``."""
-    texts = "".join(f" + octet_length({name})" for name, kind in tracks.dtypes if kind == "string")
+    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in tracks.dtypes if kind == "string")
     return F.expr(f"48L + 8 * size(features){texts}")
 
 
-def cut_into_shards(
-    tracks: DataFrame, group: str, groups: Sequence[int], sizes: Sequence[int]
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def cut_into_shards(tracks: DataFrame, group: str, groups: Sequence[int], sizes: Sequence[int]) -> Layout:
     """Lay the ``groups`` of tracks, with their ``sizes`` in bytes, end to end and cut them into shards.
 
-    Returns the tracks with their ``shard``, and the first and last shard of each group. A track's
-    place within its group is a hash, so nothing is sorted and a huge group just spans many shards.
+    A track's place within its group is a hash, so nothing is sorted and a huge group just spans many
+    shards. Callers keep the number of groups bounded, since their table is broadcast.
     """
     spark = tracks.sparkSession
     limit = VECTOR_BYTES.of(spark)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    layout = local_table(spark, zip(groups, starts, sizes), f"{group} int, _start bigint, _size bigint")
-    shard = F.expr(f"int((_start + pmod(xxhash64(id), _size)) div {limit})")
-    sharded = tracks.join(F.broadcast(layout), group).withColumn("shard", shard).drop("_start", "_size")
-    return sharded, starts // limit, (ends - 1) // limit
+    extents = local_table(spark, zip(groups, starts, sizes), f"{group} int, _start bigint, _size bigint")
+    sharded = (
+        tracks.join(F.broadcast(extents), group)
+        .withColumn("shard", F.expr(f"int((_start + pmod(xxhash64(id), _size)) div {limit})"))
+        .drop("_start", "_size")
+    )
+    return Layout(sharded, starts // limit, (ends - 1) // limit)
 
 
 def broadcast_shard(tracks: DataFrame, scratch: Scratch) -> Broadcast:
@@ -92,46 +106,54 @@ def ask_broadcast(shard: Broadcast, requests: DataFrame, kernel: Kernel) -> Data
     return requests.mapInArrow(answer_partition, kernel.schema)
 
 
-def ask_shards(tracks: DataFrame, requests: DataFrame, kernel: Kernel) -> DataFrame:
+def ask_shards(tracks: DataFrame, requests: DataFrame, kernel: Kernel, spread_by: Sequence[str]) -> DataFrame:
     """Answer every request from the tracks with the same ``shard``; ``requests`` is read twice.
 
-    A shard is copied once per task's worth of requests, so a shard that everyone needs is served by
-    many tasks, and one that nobody needs is not moved at all.
+    A shard is copied once per task's worth of requests, which the columns ``spread_by`` deal out. So
+    a shard that everyone needs is served by many tasks, and one that nobody needs is not moved at all.
     """
     spark = requests.sparkSession
     demand = dict(requests.groupBy("shard").count().collect())
     fair_share = max(sum(demand.values()) // task_count(spark), kernel.requests_at_once)
-    per_task = min(fair_share, kernel.requests_at_once * _CALLS_PER_TASK)
-    rows = [(shard, -(-count // per_task)) for shard, count in demand.items()]
+    per_copy = min(fair_share, kernel.requests_at_once * _CALLS_PER_COPY)
+    copies = {shard: math.ceil(count / per_copy) for shard, count in demand.items()}
+    first_tiles = np.cumsum([0, *copies.values()])
+    tasks = int(np.clip(first_tiles[-1], 1, 4 * task_count(spark)))
 
     def in_tiles(table: DataFrame, copy: Column) -> DataFrame:
-        copies = F.broadcast(local_table(spark, rows, "shard int, _copies int"))
-        copied = table.join(copies, "shard").withColumn("_copy", copy)
-        return copied.withColumn("_tile", F.expr("shiftleft(bigint(shard), 32) + _copy")).drop("shard", "_copies", "_copy")
+        tiles = local_table(spark, zip(copies, copies.values(), first_tiles), "shard int, _copies int, _first int")
+        return (
+            table.join(F.broadcast(tiles), "shard")
+            .withColumn("_copy", copy)
+            .withColumn("_tile", F.col("_first") + F.col("_copy"))
+            .drop("shard", "_copies", "_first", "_copy")
+            .repartitionById(tasks, "_tile")
+        )
 
-    result_schema = to_arrow_schema(kernel.schema)
+    no_answers = to_arrow_schema(kernel.schema).empty_table()
 
     def answer_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not (len(asked) and len(held)):
-            return result_schema.empty_table()
+            return no_answers
         shard = Shard(held.drop_columns("_tile"))
         batches = in_slices(asked.drop_columns("_tile").combine_chunks().to_batches(), kernel.requests_at_once)
         return pa.Table.from_batches([kernel.answer(batch, shard) for batch in batches])
 
-    tasks = max(1, 2 * sum(copies for _, copies in rows))
-    asked = in_tiles(requests, F.pmod(F.hash(*key_columns(requests)), F.col("_copies"))).repartition(tasks, "_tile")
-    held = in_tiles(tracks, F.expr("explode(sequence(0, _copies - 1))")).repartition(tasks, "_tile")
+    asked = in_tiles(requests, F.pmod(F.hash(*spread_by), F.col("_copies")))
+    held = in_tiles(tracks, F.expr("explode(sequence(0, _copies - 1))"))
     return asked.groupBy("_tile").cogroup(held.groupBy("_tile")).applyInArrow(answer_tile, kernel.schema)
 
 
 def merge_lists(parts: DataFrame, k: int) -> DataFrame:
     """Combine the ``entries`` that a query got from several shards into its best ``k``."""
     keys = key_columns(parts)
-    entries = parts.select(*keys, F.explode_outer("entries").alias("entry"))
     best_first = Window.partitionBy(*keys).orderBy(F.desc("entry.score"), "entry.id")
-    best = entries.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
-    return best.groupBy(*keys).agg(
-        F.expr("array_compact(sort_array(collect_list(struct(place, entry))).entry) AS entries")
+    return (
+        parts.select(*keys, F.explode_outer("entries").alias("entry"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= k)
+        .groupBy(*keys)
+        .agg(F.expr("array_compact(sort_array(collect_list(struct(place, entry))).entry) AS entries"))
     )
 
 

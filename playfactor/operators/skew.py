@@ -1,8 +1,8 @@
 """Joins and file layouts that stay balanced when one user or track holds much of a table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, is_small
@@ -10,88 +10,123 @@ from playfactor.runtime.parallel import task_count
 from playfactor.runtime.session import local_table
 
 # Only the largest keys are split, which bounds the table that is broadcast for it. Any other key
-# holds less than a ten-thousandth of the rows, and is shuffled whole.
+# holds a tiny share of the rows, and is shuffled whole like every ordinary key.
 MAX_HOT_KEYS = 10_000
 
-
-def estimate_key_rows(rows: DataFrame, key: str, around: int) -> DataFrame:
-    """``(key, row_count)``, from a sample just dense enough to find the keys with ``around`` rows."""
-    fraction = min(1.0, 2_000 / around)
-    return rows.select(key).sample(fraction, seed=1).groupBy(key).agg((F.count("*") / fraction).alias("row_count"))
-
-
-def _hot_keys(key_rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """``(_hot_key, _pieces)`` for the keys with more than ``limit`` rows, if there are any."""
-    spark = key_rows.sparkSession
-    pieces = F.least(F.ceil(F.col("row_count") / limit), F.lit(4 * task_count(spark))).cast("int")
-    largest = key_rows.where(F.col("row_count") > limit).orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS)
-    hot = largest.select(F.col(key).alias("_hot_key"), pieces.alias("_pieces"))
-    found = hot.collect()
-    return local_table(spark, found, hot.schema) if found else None
-
-
-def _with_piece_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
-    return joined.drop("_hot_key").fillna({"_pieces": 1})
-
-
-def _salted(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Give each row a ``_piece`` of its key.
-
-    The salt comes from the row's content and its input partition. That spreads exact repeats too,
-    and unlike a random number it is the same when a lost task is run again.
-    """
-    piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
-    return _with_piece_count(rows, key, hot).withColumn("_piece", piece).drop("_pieces")
-
-
-def _shuffled_join(rows: DataFrame, table: DataFrame, key: str, how: str, facts: DataFrame) -> DataFrame:
-    """Join with the hot keys of ``facts`` salted, and their rows in ``table`` repeated per piece."""
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    hot = _hot_keys(estimate_key_rows(facts, key, limit), key, limit)
-    if hot is None:
+# How many rows of a key that is just large enough to be split are expected in the sample.
+_SAMPLED_ROWS = 2_000
+
+
+def _key_hash(key: str) -> Column:
+    """A stand-in of fixed size for a key of any type, null included. A collision only splits one key more."""
+    return F.xxhash64(F.lit(key), F.col(key).cast("string"))
+
+
+class HotKeys:
+    """The keys with more than ``limit`` rows, and into how many pieces each is split."""
+
+    def __init__(self, sizes: DataFrame, limit: int):
+        spark = sizes.sparkSession
+        pieces = F.least(F.ceil(F.col("row_count") / limit), F.lit(4 * task_count(spark)))
+        largest = sizes.where(F.col("row_count") > limit).orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS)
+        self._spark = spark
+        self._pieces = largest.select("key", "key_hash", pieces).collect()
+
+    @classmethod
+    def from_sample(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "HotKeys":
+        """Find them for several columns in one pass. The sample decides only where rows go, never which stay."""
+        fraction = min(1.0, _SAMPLED_ROWS / limit)
+        hashes = [F.struct(F.lit(key).alias("key"), _key_hash(key).alias("key_hash")) for key in keys]
+        sizes = (
+            rows.select(*keys)
+            .sample(fraction, seed=1)
+            .select(F.inline(F.array(*hashes)))
+            .groupBy("key", "key_hash")
+            .agg((F.count("*") / fraction).alias("row_count"))
+        )
+        return cls(sizes, limit)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, limit: int) -> "HotKeys":
+        """Take them from a table that already has each key's ``row_count``."""
+        return cls(counts.select(F.lit(key).alias("key"), _key_hash(key).alias("key_hash"), "row_count"), limit)
+
+    def __contains__(self, key: str) -> bool:
+        """Whether the column ``key`` has a hot value."""
+        return any(row.key == key for row in self._pieces)
+
+    def salt(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each row one ``_piece`` of its key.
+
+        The salt comes from the row's content and its input partition. That spreads exact repeats too,
+        and unlike a random number it is the same when a lost task is run again.
+        """
+        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
+        return self._with_piece(rows, key, piece)
+
+    def replicate(self, rows: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for every ``_piece`` of its key."""
+        return self._with_piece(rows, key, F.expr("explode(sequence(0, _pieces - 1))"))
+
+    def _with_piece(self, rows: DataFrame, key: str, piece: Column) -> DataFrame:
+        hot = local_table(self._spark, (row[1:] for row in self._pieces if row.key == key), "_hash bigint, _pieces int")
+        return (
+            rows.join(F.broadcast(hot), _key_hash(key) == F.col("_hash"), "left")
+            .fillna({"_pieces": 1})
+            .withColumn("_piece", piece)
+            .drop("_hash", "_pieces")
+        )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
+    if key not in hot:
         return rows.join(table, key, how)
-    copies = _with_piece_count(table, key, hot).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-    return _salted(rows, key, hot).join(copies.drop("_pieces"), [key, "_piece"], how).drop("_piece")
+    return hot.salt(rows, key).join(hot.replicate(table, key), [key, "_piece"], how).drop("_piece")
 
 
-def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", broadcast: bool = True) -> DataFrame:
     """Join ``facts`` with each table on the column that the table is listed under.
 
     A key may hold any share of the facts, but only few rows of its table. A table that is checked to
-    be small is broadcast; otherwise the join is shuffled, with hot keys split over many tasks.
+    be small is broadcast; otherwise the join is shuffled, with hot keys split over many tasks. Turn
+    ``broadcast`` off for search results, which are far larger than the queries they were read from.
     """
-    harmless = is_small(facts)
+    if not broadcast:
+        tables = {key: table.hint("merge") for key, table in tables.items()}
     joined = facts
-    for key, table in tables.items():
-        if harmless:
+    if is_small(facts):
+        for key, table in tables.items():
             joined = joined.join(table, key, how)
-        elif is_small(table):
-            joined = joined.join(F.broadcast(table), key, how)
+        return joined
+
+    shuffled = [key for key, table in tables.items() if not (broadcast and is_small(table))]
+    hot = HotKeys.from_sample(facts, shuffled, HOT_KEY_ROWS.of(facts.sparkSession)) if shuffled else None
+    for key, table in tables.items():
+        if key in shuffled:
+            joined = _salted_join(joined, table, key, how, hot)
         else:
-            joined = _shuffled_join(joined, table, key, how, facts)
+            joined = joined.join(F.broadcast(table), key, how)
     return joined
 
 
-def lookup_wide(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like ``lookup``, for a table that must never be broadcast.
+def not_yet_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose unique ``key`` is not in ``stored``.
 
-    Search results are such a table: Spark takes them to be as small as the queries they came from.
+    A plain anti-join shuffles all stored keys. A small batch is sent to them instead.
     """
-    table = table.hint("merge")
-    return facts.join(table, key, how) if is_small(facts) else _shuffled_join(facts, table, key, how, facts)
+    known = stored.select(key)
+    if is_small(batch) and not is_small(stored):
+        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return batch.join(known, key, "left_anti")
 
 
-def partition_by_user(rows: DataFrame, key: str, user_rows: DataFrame | None = None) -> DataFrame:
-    """Put each user's rows in one partition, and so in one file when they are written.
+def oversized_users(plays: DataFrame, key: str) -> HotKeys | None:
+    """The users beyond ``USER_FILE_ROWS``, whose rows one task could not write in good time."""
+    return None if is_small(plays) else HotKeys.from_sample(plays, [key], USER_FILE_ROWS.of(plays.sparkSession))
 
-    The exception is a user beyond ``USER_FILE_ROWS``, whom one task could not write in good time.
-    ``user_rows`` has ``(key, row_count)``, where that is cheaper to get than from ``rows`` itself.
-    """
-    hot = None
-    if not is_small(rows):
-        limit = USER_FILE_ROWS.of(rows.sparkSession)
-        hot = _hot_keys(estimate_key_rows(rows, key, limit) if user_rows is None else user_rows, key, limit)
-    if hot is None:
+
+def partition_by_user(rows: DataFrame, key: str, oversized: HotKeys | None) -> DataFrame:
+    """Put each user's rows in one partition, and so in one written file, unless the user is ``oversized``."""
+    if oversized is None or key not in oversized:
         return rows.repartition(key)
-    return _salted(rows, key, hot).repartition(key, "_piece").drop("_piece")
+    return oversized.salt(rows, key).repartition(key, "_piece").drop("_piece")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import is_finite
 
-PARAMETERS = ("model_rank", "reg_param", "alpha")
-SETTING = (*PARAMETERS, "max_iter")
+PARAMETERS = ["model_rank", "reg_param", "alpha"]
+SETTING = [*PARAMETERS, "max_iter"]
 
 
 def _is_scored() -> Column:
@@ -20,35 +20,55 @@ def _scored(trials: DataFrame) -> DataFrame:
 
 def best_trials(trials: DataFrame) -> DataFrame:
     """The highest-scoring trial of each run, the earliest on ties, with the run's ``scored_trials``."""
-    trial = F.struct("trial", "count_variant", *SETTING, "logged_map")
-    runs = _scored(trials).groupBy("run_id").agg(
-        F.min_by(trial, F.expr("struct(0 - logged_map, trial)")).alias("winner"), F.count("*").alias("scored_trials")
+    winner = F.min_by(
+        F.struct("trial", "count_variant", *SETTING, "logged_map"), F.expr("struct(0 - logged_map, trial)")
+    )
+    return (
+        _scored(trials)
+        .groupBy("run_id")
+        .agg(winner.alias("winner"), F.count("*").alias("scored_trials"))
+        .select("run_id", "winner.*", "scored_trials")
     )
-    return runs.select("run_id", "winner.*", "scored_trials")
 
 
 def time_summary(trials: DataFrame) -> DataFrame:
     """Per run: its trials, those without a score, and the total and mean time of those that were timed."""
-    seconds = F.when(is_finite(F.col("wall_seconds")) & (F.col("wall_seconds") >= 0), F.col("wall_seconds"))
-    return trials.select("run_id", "trial", "logged_map", "wall_seconds").distinct().groupBy("run_id").agg(
-        F.count("*").alias("trials"),
-        F.count_if(~_is_scored()).alias("unscored_trials"),
-        F.count(seconds).alias("timed_trials"),
-        F.sum(seconds).alias("total_seconds"),
-        F.avg(seconds).alias("mean_seconds"),
+    logged = F.col("wall_seconds")
+    seconds = F.when(is_finite(logged) & (logged >= 0), logged)
+    return (
+        trials.select("run_id", "trial", "logged_map", "wall_seconds")
+        .distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("trials"),
+            F.count_if(~_is_scored()).alias("unscored_trials"),
+            F.count(seconds).alias("timed_trials"),
+            F.sum(seconds).alias("total_seconds"),
+            F.avg(seconds).alias("mean_seconds"),
+        )
     )
 
 
-def variant_comparison(trials: DataFrame, baseline: str = "raw") -> DataFrame:
-    """Each count variant beside ``baseline``, over just the settings that were tried with both."""
-    complete = _scored(trials).dropna(subset=["count_variant", *SETTING])
-    means = complete.groupBy("count_variant", *SETTING).agg(F.avg("logged_map").alias("variant_map"))
-    is_baseline = F.col("count_variant") == baseline
-    of_baseline = means.where(is_baseline).select(*SETTING, F.col("variant_map").alias("raw_map"))
-    compared = means.where(~is_baseline).join(of_baseline, list(SETTING)).groupBy("count_variant").agg(
-        F.count("*").alias("shared_settings"), F.avg("variant_map").alias("variant_map"), F.avg("raw_map").alias("raw_map")
+def variant_comparison(trials: DataFrame) -> DataFrame:
+    """Each count variant beside raw counts, over just the settings that were tried with both."""
+    means = (
+        _scored(trials)
+        .dropna(subset=["count_variant", *SETTING])
+        .groupBy("count_variant", *SETTING)
+        .agg(F.avg("logged_map").alias("score"))
+    )
+    raw = means.where("count_variant = 'raw'").selectExpr(*SETTING, "score AS raw_score")
+    return (
+        means.where("count_variant != 'raw'")
+        .join(raw, SETTING)
+        .groupBy("count_variant")
+        .agg(
+            F.count("*").alias("shared_settings"),
+            F.avg("score").alias("variant_map"),
+            F.avg("raw_score").alias("raw_map"),
+        )
+        .withColumn("ratio", F.try_divide("variant_map", "raw_map"))
     )
-    return compared.withColumn("ratio", F.try_divide("variant_map", "raw_map"))
 
 
 def parameter_effects(trials: DataFrame) -> DataFrame:
@@ -56,13 +76,19 @@ def parameter_effects(trials: DataFrame) -> DataFrame:
 
     A best value that equals the largest suggests that the next search should go further.
     """
-    scored = _scored(trials).dropna(subset="count_variant").withColumn("model_rank", F.col("model_rank").cast("double"))
-    values = scored.unpivot(["run_id", "trial", "count_variant", "logged_map"], list(PARAMETERS), "parameter", "value")
     both_vary = "min(value) < max(value) AND min(logged_map) < max(logged_map)"
     pearson = "try_divide(covar_pop(value, logged_map), stddev_pop(value) * stddev_pop(logged_map))"
-    return values.where(is_finite(F.col("value"))).groupBy("count_variant", "parameter").agg(
-        F.count("*").alias("trials"),
-        F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
-        F.expr("min_by(value, struct(0 - logged_map, run_id, trial)) AS best_value"),
-        F.max("value").alias("max_value"),
+    return (
+        _scored(trials)
+        .dropna(subset="count_variant")
+        .withColumn("model_rank", F.col("model_rank").cast("double"))
+        .unpivot(["run_id", "trial", "count_variant", "logged_map"], PARAMETERS, "parameter", "value")
+        .where(is_finite(F.col("value")))
+        .groupBy("count_variant", "parameter")
+        .agg(
+            F.count("*").alias("trials"),
+            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
+            F.expr("min_by(value, struct(0 - logged_map, run_id, trial)) AS best_value"),
+            F.max("value").alias("max_value"),
+        )
     )

@@ -45,7 +45,8 @@ def run_study(
         "settings": list(map(asdict, settings)),
     }
     stages = Stages(spark, output_folder, parameters)
-    dictionaries, encoded = downsample_and_encode(stages, splits._replace(train=trainable(splits.train)), fraction, seed)
+    usable = splits._replace(train=trainable(splits.train))
+    dictionaries, encoded = downsample_and_encode(stages, usable, fraction, seed)
 
     search = Search(spark, join(output_folder, "search"), settings)
     if search.missing():

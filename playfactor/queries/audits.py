@@ -69,7 +69,7 @@ WHERE split <> 'train' GROUP BY user_id
 def encoding_loss_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many rows of each split encoding drops, and why."""
     splits = DataFolder(spark, data_folder).splits()
-    return audits.encoding_losses(splits.named(), splits.train)
+    return audits.encoding_losses(splits.train, splits.held_out())
 
 
 ENCODING_LOSS_REPORT_SQL = f"""

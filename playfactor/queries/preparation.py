@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playfactor.functions.counts import log2_floor
 from playfactor.operators import encoding, sampling
 from playfactor.operators.plays import stack
-from playfactor.operators.skew import partition_by_user
+from playfactor.operators.skew import oversized_users, partition_by_user
 from playfactor.plans import prepare
 from playfactor.queries.common_sql import HAS_IDS, HELD_OUT_USERS, SPLITS
 from playfactor.runtime.scratch import scratch_path
@@ -108,7 +108,8 @@ def log2_integer_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table with each count's whole-number base-2 logarithm beside it."""
     train = DataFolder(spark, data_folder).read("plays_train")
     compressed = train.select("user_id", "track_id", "count", log2_floor(F.col("count")).alias("log_count"))
-    return write_table(partition_by_user(compressed, "user_id"), scratch_path(spark, "log2-int"))
+    by_user = partition_by_user(compressed, "user_id", oversized_users(train, "user_id"))
+    return write_table(by_user, scratch_path(spark, "log2-int"))
 
 
 LOG2_INTEGER_COUNTS_SQL = """

@@ -50,7 +50,8 @@ def score_ranked_lists(spark: SparkSession, data_folder: str) -> DataFrame:
     data = DataFolder(spark, data_folder)
     lists = data.read("ranked_lists")
     scores = {
-        split: rankers.score_rankers(lists, distinct_pairs(data.read(f"plays_{split}"))) for split in ("validation", "test")
+        split: rankers.score_rankers(lists, distinct_pairs(data.read(f"plays_{split}")))
+        for split in ("validation", "test")
     }
     return stack(scores, "split").select("ranker", "split", "users", "served_users", "mean_ap")
 
@@ -121,7 +122,8 @@ FROM rankers LEFT JOIN exposures USING (ranker) GROUP BY ranker
 def exposure_by_tag(spark: SparkSession, data_folder: str) -> DataFrame:
     """The tags that each ranker shows more or less often than test users play them."""
     data = DataFolder(spark, data_folder)
-    return rankers.tag_exposure(data.read("ranked_lists"), distinct_pairs(data.read("plays_test")), data.read("track_tags"))
+    truth = distinct_pairs(data.read("plays_test"))
+    return rankers.tag_exposure(data.read("ranked_lists"), truth, data.read("track_tags"))
 
 
 EXPOSURE_BY_TAG_SQL = f"""

@@ -1,7 +1,9 @@
 """Folders and small JSON files on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def escape_pattern(path: str) -> str:
+    """A Hadoop pattern that matches just this path."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
 class Files:
     """The file operations that the DataFrame API lacks, through the session's Hadoop configuration."""
 
@@ -35,12 +42,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+    def json_files(self, folder: str) -> Iterator[str]:
+        """The paths of the JSON files in a folder, if there is one, by descending name."""
+        system, pattern = self._locate(join(escape_pattern(folder), "*.json"))
+        found = system.globStatus(pattern) or []
+        return (join(folder, found[index].getPath().getName()) for index in reversed(range(len(found))))
 
     def require_absent(self, *paths: str) -> None:
         """Fail before any work is done if one of the outputs is already there."""

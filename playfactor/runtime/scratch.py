@@ -8,6 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.runtime.files import Files
+from playfactor.runtime.parallel import concurrently
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +67,10 @@ class Scratch(ExitStack):
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def tables(self, *tables: DataFrame) -> list[DataFrame]:
+        """``table`` for several independent tables, side by side."""
+        return concurrently(self.spark, self.table, tables)
+
     def cache(self, table: DataFrame) -> DataFrame:
         """Keep ``table`` on the executors. Lost partitions are recomputed from its lineage."""
         self.callback(table.unpersist)

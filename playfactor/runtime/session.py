@@ -1,17 +1,14 @@
 """Creating a session, and small conveniences around one."""
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Result = TypeVar("Result")
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the executors come from ``spark-submit``."""
@@ -43,7 +40,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def timed(action: Callable[[], Result]) -> tuple[Result, float]:
-    """The result of an action, and the seconds that it took."""
-    start = time.perf_counter()
-    return action(), time.perf_counter() - start
+def schema_with(table: DataFrame, columns: str) -> StructType:
+    """The schema of ``table`` followed by more columns, given as DDL."""
+    return StructType([*table.schema, *StructType.fromDDL(columns)])
+
+
+class Stopwatch:
+    """Measures the wall time of a ``with`` block, in ``seconds``."""
+
+    def __enter__(self) -> "Stopwatch":
+        self._start = time.perf_counter()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.seconds = time.perf_counter() - self._start

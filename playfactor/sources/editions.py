@@ -33,9 +33,9 @@ class Editions:
         self.folder = folder
         self._merges = merges or {}
         self._files = Files(spark)
-        manifests = [name for name in self._files.names(join(folder, "_editions")) if name.endswith(".json")]
-        self.number = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        manifest = self._files.read_json(self._manifest_path(self.number)) if manifests else {}
+        newest = next(self._files.json_files(join(folder, "_editions")), None)
+        manifest = self._files.read_json(newest) if newest else {}
+        self.number: int = manifest.get("number", 0)
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
 
@@ -66,7 +66,8 @@ class Editions:
         written = concurrently(self.spark, lambda change: (change[0], self._write(*change)), changes)
         tables = self._tables | dict(written)
         notes = self.notes if notes is None else dict(notes)
-        self._files.write_json(self._manifest_path(self.number + 1), {"tables": tables, "notes": notes})
+        manifest = {"number": self.number + 1, "notes": notes, "tables": tables}
+        self._files.write_json(join(self.folder, "_editions", f"{self.number + 1:010d}.json"), manifest)
 
         unreachable = _folders(self._tables) - _folders(tables)
         self.number, self.notes, self._tables = self.number + 1, notes, tables
@@ -83,7 +84,7 @@ class Editions:
                 break
             rows = self._merged(name, self._scan(name, peers).unionByName(rows))
             parts, generation = parts[: -len(peers)], generation + 1
-        path = self._files.new_path(join(self.folder, name), f"{self.number + 1:08d}")
+        path = self._files.new_path(join(self.folder, name), f"{self.number + 1:010d}")
         rows.write.parquet(path)
         part = {"folder": join(name, path.rpartition("/")[2]), "generation": generation}
         return {"schema": rows.schema.jsonValue(), "parts": [*parts, part]}
@@ -95,9 +96,6 @@ class Editions:
     def _merged(self, name: str, rows: DataFrame) -> DataFrame:
         return self._merges[name](rows) if name in self._merges else rows
 
-    def _manifest_path(self, number: int) -> str:
-        return join(self.folder, "_editions", f"{number:08d}.json")
-
 
 def _folders(tables: dict) -> set[str]:
     return {part["folder"] for table in tables.values() for part in table["parts"]}

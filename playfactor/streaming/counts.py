@@ -25,8 +25,10 @@ def _highest_counts(counts: DataFrame) -> DataFrame:
 
 def start_listen_counts(listens: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a stored table of how often, and when last, each user played each track."""
-    counts = distinct_listens(listens).groupBy("user_id", "track_id").agg(
-        F.count("*").alias("count"), F.max("played_at").alias("last_played_at")
+    counts = (
+        distinct_listens(listens)
+        .groupBy("user_id", "track_id")
+        .agg(F.count("*").alias("count"), F.max("played_at").alias("last_played_at"))
     )
     merges = {"counts": _highest_counts}
     return start(counts, folder, lambda batch: batch.commit(append={"counts": batch.rows}), merges, every)
@@ -38,7 +40,9 @@ def read_listen_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("user_id", "count", "track_id", "last_played_at")
 
 
-def start_encoding(plays: DataFrame, dictionaries: Dictionaries, folder: str, every: str | None = None) -> StreamingQuery:
+def start_encoding(
+    plays: DataFrame, dictionaries: Dictionaries, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append arriving plays to the table ``encoded``, or to ``quarantine`` if an id is null or unknown."""
 
     def apply(batch: Batch) -> None:

@@ -27,9 +27,8 @@ _COVERAGE_MERGES = {"coverage": _sum_per("received_date")}
 def start_list_hit_rate(listens: DataFrame, lists: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count, per ranker and UTC day of play, its users' listens and those of a track in their list."""
     listed = lists.selectExpr("user_id", "ranker", "recommendations.track_id AS listed")
-    dated = distinct_listens(listens.dropna(subset="played_at")).select(
-        "user_id", "track_id", utc_date(F.col("played_at")).alias("play_date")
-    )
+    play_date = utc_date(F.col("played_at")).alias("play_date")
+    dated = distinct_listens(listens.dropna(subset="played_at")).select("user_id", "track_id", play_date)
 
     def apply(batch: Batch) -> None:
         outcomes = lookup(batch.stored_rows(), {"user_id": listed}).selectExpr(
@@ -49,7 +48,8 @@ def start_model_staleness(
     listens: DataFrame, dictionaries: Dictionaries, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Count, per UTC day of arrival, the listens whose user or track a model's dictionaries lack."""
-    dated = distinct_listens(listens).select("user_id", "track_id", utc_date(F.col("received_at")).alias("received_date"))
+    received_date = utc_date(F.col("received_at")).alias("received_date")
+    dated = distinct_listens(listens).select("user_id", "track_id", received_date)
 
     def apply(batch: Batch) -> None:
         outcomes = with_numbers(batch.stored_rows(), dictionaries, "left").selectExpr(

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playfactor.model import LIST_LENGTH, FactorModel
 from playfactor.operators.fold_in import fold_in
 from playfactor.operators.index import assign_cells, build_index
-from playfactor.operators.recommend import distinct_users, recommend
-from playfactor.operators.skew import lookup
+from playfactor.operators.plays import distinct_users
+from playfactor.operators.recommend import recommend
+from playfactor.operators.skew import lookup, not_yet_in
 from playfactor.sources.editions import Editions
 from playfactor.sources.indexes import current_index, index_tables
 from playfactor.streaming.counts import distinct_listens
@@ -92,7 +93,7 @@ def start_index_updates(tracks: DataFrame, folder: str, every: str | None = None
             return
         index = current_index(batch.tables)
         held = index.postings.select(*arrived.columns)
-        arrived = batch.scratch.table(arrived.join(held, "id", "left_anti"))
+        arrived = batch.scratch.table(not_yet_in(arrived, held, "id"))
         earlier = held.count()
         size, learned_from = earlier + arrived.count(), batch.tables.notes.get("learned_from", earlier)
         if size > RELEARN_GROWTH * learned_from:

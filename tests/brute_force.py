@@ -55,8 +55,9 @@ def solve(triples: list[tuple], fixed: Vectors, reg_param: float = 0.1, alpha: f
     systems, sides = defaultdict(lambda: matrix.T @ matrix), defaultdict(lambda: np.zeros(len(identity)))
     for owner, partner, count in triples:
         if partner in fixed:
-            sides[owner] += (count > 0) * (1 + alpha * count) * fixed[partner]
-            systems[owner] += (count > 0) * (alpha * count * np.outer(fixed[partner], fixed[partner]) + reg_param * identity)
+            vector, is_positive = fixed[partner], count > 0
+            sides[owner] += is_positive * (1 + alpha * count) * vector
+            systems[owner] += is_positive * (alpha * count * np.outer(vector, vector) + reg_param * identity)
     return {owner: np.linalg.solve(systems[owner], side) if side.any() else side for owner, side in sides.items()}
 
 

@@ -117,7 +117,8 @@ def _tags(draw: random.Random) -> list[tuple]:
 def _audio(draw: random.Random) -> list[tuple]:
     sounds = [[draw.gauss(100, 30), 1.0, *(draw.gauss(0, 1) for _ in range(10))] for _ in TRACKS]
     sounds[-1] = sounds[10]
-    sounds[:7] = [None, [], sounds[0][:11], [*sounds[0], 1.0], *([x, *sounds[0][1:]] for x in (None, math.nan, math.inf))]
+    sounds[:4] = [None, [], sounds[7][:11], [*sounds[7], 1.0]]
+    sounds[4:7] = [[spoiled, *sounds[7][1:]] for spoiled in (None, math.nan, math.inf)]
     return list(zip(TRACKS, sounds))
 
 

@@ -50,8 +50,9 @@ def test_top_tracks_equal_a_full_sort(seed, k, steering):
     }
     types = {"floor": pa.float64(), "cells": pa.list_(pa.int32()), "banned": pa.list_(pa.int64())}
     columns = {name: pa.array(choices[name], types[name]) for name in steering}
+    requests = pa.record_batch({"key": range(12), "features": from_matrix(queries), **columns})
 
-    found = top_tracks(pa.record_batch({"key": range(12), "features": from_matrix(queries), **columns}), shard, k, ["id"])
+    found = top_tracks(requests, shard, k, ["id"])
 
     for query, entries in enumerate(found["entries"].to_pylist()):
         allowed = np.ones(len(ids), bool)
@@ -101,7 +102,8 @@ def test_solves_equal_the_normal_equations(seed, rank, reg_param, alpha):
     expected = {0: np.zeros(rank)} | brute_force.solve(triples, dict(zip(ids, vectors)), reg_param, alpha)
 
     whole = Histories(history_column(histories), side).solve()
-    pieces = sum(Histories(history_column([history[start::3] for history in histories]), side).equations() for start in range(3))
+    thirds = [history_column([history[start::3] for history in histories]) for start in range(3)]
+    pieces = sum(Histories(third, side).equations() for third in thirds)
 
     brute_force.assert_same_vectors(dict(enumerate(whole)), expected, 1e-8)
     brute_force.assert_same_vectors(dict(enumerate(side.objective.solve_summed(pieces))), expected, 1e-8)
@@ -134,7 +136,8 @@ def test_a_route_holds_exactly_the_cells_within_its_effort(effort):
     queries = draw.normal(size=(20, 5))
 
     counts, visited, scored = router.route(queries, effort)
-    within = router.effort_to_reach(queries, np.repeat(np.arange(20), 100), np.tile(cells, 20)).reshape(20, 100) <= effort
+    needed = router.effort_to_reach(queries, np.repeat(np.arange(20), 100), np.tile(cells, 20))
+    within = needed.reshape(20, 100) <= effort
 
     assert [sorted(route) for route in np.split(visited, counts.cumsum()[:-1])] == [list(cells[row]) for row in within]
     assert (scored == within @ sizes).all() and scored.min() >= min(effort, sizes.sum())

@@ -71,7 +71,8 @@ def test_lists_equal_those_of_mllib_up_to_ties(spark, medium, scratch, tmp_path)
     ours = recommend.recommend_for_all(medium.model(), scratch, 500)
 
     # MLlib orders equal scores its own way and computes in single precision, so scores are compared by place.
-    their_scores, our_scores = (dict(lists.select("user_id", "recommendations.rating").collect()) for lists in (theirs, ours))
+    their_scores = dict(theirs.select("user_id", "recommendations.rating").collect())
+    our_scores = dict(ours.select("user_id", "recommendations.rating").collect())
     assert our_scores.keys() == their_scores.keys()
     assert all(np.allclose(our_scores[user], their_scores[user], rtol=0, atol=1e-6) for user in our_scores)
 

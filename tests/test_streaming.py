@@ -63,7 +63,10 @@ def test_a_stream_counts_every_row_once(spark, odd, run_roughly, job):
 
 
 def test_a_track_can_drop_out_of_a_daily_list_and_return(spark, odd, run_roughly):
-    result = run_roughly(odd.path("listens"), lambda *paths: jobs.rank_daily_tracks(spark, *paths, 3, files_per_batch=1))
+    def job(inbox, output):
+        return jobs.rank_daily_tracks(spark, inbox, output, k=3, files_per_batch=1)
+
+    result = run_roughly(odd.path("listens"), job)
     assert_same_rows(result, run_sql(f"FROM ({streams.STREAM_DAILY_TOP_TRACKS_SQL}) WHERE pos <= 3", odd.folder))
 
 

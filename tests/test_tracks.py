@@ -16,7 +16,8 @@ def converged_cost(points, clusters, seed):
     centres = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:clusters]
     for _ in range(60):
         squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-        centres = np.array([points[squares.argmin(axis=1) == cell].mean(axis=0) for cell in set(squares.argmin(axis=1))])
+        cells = squares.argmin(axis=1)
+        centres = np.array([points[cells == cell].mean(axis=0) for cell in set(cells)])
     return squares.min(axis=1).sum()
 
 
@@ -81,7 +82,7 @@ def test_sound_explains_much_of_the_vectors(spark, medium):
 
 def test_only_complete_sound_is_used_and_equal_sound_gives_equal_vectors(spark, odd):
     sounds = {row["track_id"]: tuple(row["descriptors"] or ()) for row in brute_force.rows(odd, "track_audio")}
-    usable = {track for track, sound in sounds.items() if len(sound) == 12 and np.isfinite(np.array(sound, float)).all()}
+    usable = {track for track, sound in sounds.items() if np.isfinite(np.array(sound, float)).sum() == len(sound) == 12}
     found = tracks.cold_start_track_vectors(spark, odd.folder).collect()
 
     assert {row.track_id for row in found} == usable
@@ -91,8 +92,7 @@ def test_only_complete_sound_is_used_and_equal_sound_gives_equal_vectors(spark,
 
 
 @pytest.mark.parametrize(
-    "query",
-    [tracks.similar_tracks, tracks.cluster_track_vectors, tracks.track_map_coordinates, tracks.cold_start_track_vectors],
+    "name", ["similar_tracks", "cluster_track_vectors", "track_map_coordinates", "cold_start_track_vectors"]
 )
-def test_no_tracks_give_no_rows(spark, empty, query):
-    assert query(spark, empty.folder).collect() == []
+def test_no_tracks_give_no_rows(spark, empty, name):
+    assert getattr(tracks, name)(spark, empty.folder).collect() == []

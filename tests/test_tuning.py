@@ -7,10 +7,12 @@ import pytest
 
 from playfactor.model import Setting
 from playfactor.operators import als
-from playfactor.plans import evaluate, study, tune
+from playfactor.plans import evaluate, experiments, study, tune
 from playfactor.queries import audits, tracks, training
 from playfactor.sources.models import load_model
+from playfactor.sources.schemas import PLAYS
 from tests import brute_force
+from tests.odd_tables import write_table
 
 # About what lists in random order score on the medium tables.
 RANDOM_SCORE = 0.012
@@ -118,6 +120,14 @@ def test_count_variants_face_the_same_users(spark, medium):
     assert results[0].variant == "raw" and results[0].mean_ap > 3 * RANDOM_SCORE
 
 
+def test_count_variants_leave_out_users_and_tracks_without_a_play(spark, tmp_path):
+    train = [("a", 2, "x"), ("b", 1, "y"), ("b", 0, "mute"), ("silent", 0, "x")]
+    validation = [("a", 1, "y"), ("b", 1, "mute"), ("silent", 1, "y")]
+    paths = write_table(tmp_path / "train", train, PLAYS), write_table(tmp_path / "validation", validation, PLAYS)
+    results = experiments.compare_count_variants(spark, *paths, ["raw", "drop3"], Setting(2, iterations=1))
+    assert results.select("positive_rows", "users").collect() == [(2, 1), (0, 1)]
+
+
 def test_the_downsampling_curve_keeps_the_expected_rows(spark, medium):
     curve = training.downsample_fraction_curve(spark, medium.folder).collect()
     held_out = {row["user_id"] for name in ("plays_validation", "plays_test") for row in brute_force.rows(medium, name)}

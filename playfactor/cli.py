@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.model import Setting
-from playfactor.plans import evaluate, experiments, prepare, refresh, serve, study, train, tune
+from playfactor.plans import evaluate, experiments, halving, prepare, refresh, serve, study, train, tune
 from playfactor.queries import all_queries
 from playfactor.runtime.session import build_session
 from playfactor.sources.tables import write_table
@@ -30,6 +30,7 @@ def run_query(spark: SparkSession, name: str, data_folder: str) -> DataFrame:
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "sql": prepare.run_sql,
+    "split": prepare.make_splits,
     "validate": prepare.validate_splits,
     "downsample": prepare.downsample_train,
     "fit-dictionaries": prepare.fit_dictionaries,
@@ -42,12 +43,14 @@ COMMANDS: dict[str, Callable] = {
     "refit": train.refit_model,
     "grid-search": tune.grid_search,
     "random-search": tune.random_search,
+    "halving-search": halving.halving_search,
     "study": study.run_study,
     "compare-variants": experiments.compare_count_variants,
     "downsampling-curve": experiments.downsampling_curve,
     "convergence": experiments.follow_convergence,
     "cold-start": experiments.simulate_cold_start,
     "evaluate": evaluate.evaluate_model,
+    "compare-models": evaluate.compare_models,
     "export-truth": evaluate.export_ground_truth,
     "evaluate-search": evaluate.evaluate_fast_search,
     "sweep-search": evaluate.sweep_search_effort,

@@ -22,18 +22,20 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
 
-def in_sample(columns: list[str], fraction: float, seed: int) -> Column:
-    """Whether a row falls in a random sample that any engine can reproduce.
+def portable_hash(columns: list[str], seed: int) -> Column:
+    """A random number that any engine can reproduce: the first eight hex digits of the MD5 of ``seed:a:b...``.
 
-    The first eight hex digits of the MD5 of ``seed:value:value...`` pick one of 10,000 buckets. The
-    choice depends on content alone, so partitioning and retries never change it, and a sample
-    contains every smaller one with the same seed.
+    It depends on content alone, so partitioning and retries never change it.
     """
+    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(column).cast("string") for column in columns))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def in_sample(columns: list[str], fraction: float, seed: int) -> Column:
+    """Whether a row's ``portable_hash`` falls in a sample, which holds every smaller one of the same seed."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")
-    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(column).cast("string") for column in columns))
-    number = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return number % SAMPLE_BUCKETS < round(fraction * SAMPLE_BUCKETS)
+    return portable_hash(columns, seed) % SAMPLE_BUCKETS < round(fraction * SAMPLE_BUCKETS)
 
 
 def clean_tag(tag: Column) -> Column:

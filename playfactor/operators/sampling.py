@@ -1,15 +1,35 @@
-"""Shrinking a training table without touching the users that models are scored on."""
+"""Choosing the users that models are scored on, and shrinking a training table without touching them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.scalars import in_sample
+from playfactor.functions.scalars import has_ids, in_sample, portable_hash
 from playfactor.operators.skew import lookup, oversized_users, partition_by_user
 
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 1
 
 
+def assign_splits(plays: DataFrame, validation_share: float, test_share: float, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Add each row's ``split``, holding out about half the tracks of the given shares of the users.
+
+    A chosen user's track is held out if its hash lies in the upper half of the range of that user's
+    hashes. That takes no sorting, keeps all rows of a pair together, and always leaves a history.
+    """
+    held_out_split = F.when(in_sample(["user_id"], validation_share, seed), "validation").when(
+        in_sample(["user_id"], validation_share + test_share, seed), "test"
+    )
+    pair_hash = F.when(has_ids(), portable_hash(["user_id", "track_id"], seed))
+    chosen = (
+        plays.where(has_ids() & held_out_split.isNotNull())
+        .groupBy("user_id")
+        .agg(((F.min(pair_hash) + F.max(pair_hash)) / 2).alias("middle"))
+        .withColumn("held_out_split", held_out_split)
+    )
+    split = F.when(F.col("middle") < pair_hash, F.col("held_out_split")).otherwise("train")
+    return lookup(plays, {"user_id": chosen}, "left").select(split.alias("split"), *plays.columns)
+
+
 def held_out_users(validation: DataFrame, test: DataFrame) -> DataFrame:
     """The distinct ``user_id`` values of the two held-out tables."""
     return validation.select("user_id").union(test.select("user_id")).dropna().distinct()

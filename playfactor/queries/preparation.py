@@ -13,7 +13,9 @@ from playfactor.runtime.scratch import scratch_path
 from playfactor.sources.folder import DataFolder
 from playfactor.sources.tables import write_table
 
-_SAMPLED = "('0x' || md5(concat_ws(':', 1, user_id, track_id, count))[:8])::BIGINT % 10000 < 500"
+_HASH = "('0x' || md5(concat_ws(':', 1, {}))[:8])::BIGINT"
+
+_SAMPLED = f"{_HASH.format('user_id, track_id, count')} % 10000 < 500"
 
 _DICTIONARIES_OF_KEPT = f"""
 users AS (
@@ -34,6 +36,25 @@ LATERAL (VALUES ('drop1', IF(count <= 1, 0, count)::DOUBLE),
                 ('log2', log2(IF(count > 0, count, NULL)))) variants(variant, value)"""
 
 
+def make_holdout_splits(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The training table divided afresh into training, validation and test, as a new play table would be."""
+    train_path = DataFolder(spark, data_folder).path("plays_train")
+    return stack(prepare.make_splits(spark, train_path, scratch_path(spark, "splits")).named(), "split")
+
+
+MAKE_HOLDOUT_SPLITS_SQL = f"""
+WITH hashed AS (
+    SELECT *, {_HASH.format("user_id")} % 10000 AS lot,
+           IF({HAS_IDS}, {_HASH.format("user_id, track_id")}, NULL) AS pair_hash
+    FROM plays_train
+)
+SELECT IF(lot < 1600 AND 2 * pair_hash > min(pair_hash) OVER history + max(pair_hash) OVER history,
+          IF(lot < 400, 'validation', 'test'), 'train') AS split,
+       user_id, count, track_id
+FROM hashed WINDOW history AS (PARTITION BY user_id)
+"""
+
+
 def held_out_histories(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training rows of all held-out users, asked for in SQL over the named splits."""
     statement = """

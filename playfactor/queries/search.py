@@ -35,6 +35,32 @@ FROM unheard QUALIFY pos <= 500
 """
 
 
+def explain_recommendations(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each test user's ten best unheard tracks, with the played track that each is most like."""
+    data, scratch = DataFolder(spark, data_folder), Scratch(spark)
+    model, history = data.model(), data.read("plays_train")
+    recommended = scratch.table(recommend.recommend_unheard(model, data.read("plays_test"), history, scratch, k=10))
+    return recommend.explain(recommended, history, model.tracks)
+
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH {HEARD},
+recommended AS (FROM ({RECOMMEND_UNHEARD_TRACKS_SQL}) WHERE pos <= 10),
+unit AS (
+    SELECT track_id, [x / norm FOR x IN vector] AS features
+    FROM (SELECT *, features::DOUBLE[] AS vector, sqrt(list_dot_product(vector, vector)) AS norm FROM track_factors)
+    WHERE norm > 0
+),
+reasons AS (
+    SELECT user_id, pos, u.track_id AS because_of, {DOT} AS similarity
+    FROM recommended JOIN unit t USING (track_id)
+    JOIN heard USING (user_id) JOIN unit u ON u.track_id = heard.track_id
+    QUALIFY row_number() OVER (PARTITION BY user_id, pos ORDER BY similarity DESC, because_of) = 1
+)
+FROM recommended LEFT JOIN reasons USING (user_id, pos)
+"""
+
+
 def recommend_with_fallback(spark: SparkSession, data_folder: str) -> DataFrame:
     """A list for every test user: personal where the model knows them, else the most widely played tracks."""
     data = DataFolder(spark, data_folder)

@@ -81,17 +81,20 @@ def rankings(users: Vectors, tracks: Vectors, k: int = 500) -> dict[str, list[tu
     return result
 
 
+def average_precision(ranking: list[tuple[str, float]], truth: set[str]) -> float:
+    """The precision at each hit, summed and divided by the size of the truth."""
+    places = [place for place, (track, _) in enumerate(ranking, 1) if track in truth]
+    return sum(hits / place for hits, place in enumerate(places, 1)) / len(truth)
+
+
 def average_precisions(held_out: list[tuple], users: Vectors, tracks: Vectors) -> np.ndarray:
     """The average precision of each held-out user, over the pairs that the model knows."""
     truth = defaultdict(set)
     for user, track, _ in held_out:
         if user in users and track in tracks:
             truth[user].add(track)
-    values = []
-    for user, ranking in rankings({user: users[user] for user in truth}, tracks).items():
-        places = [place for place, (track, _) in enumerate(ranking, 1) if track in truth[user]]
-        values.append(sum(hits / place for hits, place in enumerate(places, 1)) / len(truth[user]))
-    return np.array(values)
+    lists = rankings({user: users[user] for user in truth}, tracks)
+    return np.array([average_precision(lists[user], truth[user]) for user in truth])
 
 
 def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1e-9) -> None:

@@ -50,7 +50,7 @@ def test_a_hand_worked_search(spark, scratch):
 @pytest.mark.parametrize("k", [1, 4, 25])
 def test_short_lists_are_exact_although_shards_are_skipped(odd, scratch, k, as_large_data):
     expected = brute_force.rankings(*(brute_force.stored_vectors(odd, kind) for kind in ("user", "track")), k)
-    assert dict(recommend.recommend_for_all(odd.model(), scratch, k).collect()) == expected
+    assert dict(recommend.rated_lists(odd.model(), scratch, k).collect()) == expected
 
 
 def test_short_unheard_lists_stay_full(odd, scratch, either_strategy):
@@ -68,7 +68,7 @@ def test_short_unheard_lists_stay_full(odd, scratch, either_strategy):
 def test_lists_equal_those_of_mllib_up_to_ties(spark, medium, scratch, tmp_path):
     numbers = serve.export_for_mllib(spark, medium.folder, str(tmp_path)).users
     theirs = ALSModel.load(str(tmp_path / "model")).recommendForAllUsers(500).join(numbers, "user_num_id")
-    ours = recommend.recommend_for_all(medium.model(), scratch, 500)
+    ours = recommend.rated_lists(medium.model(), scratch, 500)
 
     # MLlib orders equal scores its own way and computes in single precision, so scores are compared by place.
     their_scores = dict(theirs.select("user_id", "recommendations.rating").collect())

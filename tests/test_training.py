@@ -1,5 +1,6 @@
 """The solver against the equations it is meant to solve, and against MLlib."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -114,6 +115,22 @@ def test_a_warm_start_is_three_plain_iterations(spark, odd):
         assert_same_vectors(side, expected, 1e-7)
 
 
+def test_two_models_are_compared_on_all_held_out_pairs(spark, small):
+    truth = defaultdict(set)
+    for user, track, _ in brute_force.plays(small, "validation", None):
+        truth[user].add(track)
+    current = brute_force.rankings(*(brute_force.stored_vectors(small, kind) for kind in ("user", "track")))
+    candidate = brute_force.rankings(*both_sides(refresh.warm_start_refit(spark, small.folder)))
+    new, old = (
+        np.array([brute_force.average_precision(lists.get(user, []), tracks) for user, tracks in truth.items()])
+        for lists in (candidate, current)
+    )
+
+    report = refresh.compare_refreshed_model(spark, small.folder).first()
+    assert report[:4] == pytest.approx((len(truth), (new > old).sum(), (new < old).sum(), (new - old).mean()))
+    assert 0 < report.top_ten_jaccard < 1
+
+
 def test_folding_in_users(spark, odd, either_strategy):
     plays, tracks = brute_force.plays(odd, least=1), brute_force.stored_vectors(odd, "track")
     result = refresh.fold_in_users(spark, odd.folder)

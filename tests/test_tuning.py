@@ -86,6 +86,16 @@ def test_a_search_is_not_resumed_on_other_data(spark, odd, small, tmp_path):
         tune.search_settings(spark, small.path("plays_train"), *rest)
 
 
+def test_halving_continues_the_best_fits_to_the_same_end(spark, small, tmp_path):
+    trials = training.tune_successive_halving(spark, small.folder).collect()
+    (winner,) = (trial for trial in trials if trial.is_best)
+    setting = Setting(winner.model_rank, winner.reg_param, winner.alpha)
+    unbroken = tune.search_settings(spark, *small.split_paths()[:2], str(tmp_path), [setting]).first()
+
+    assert sorted(trial.iterations for trial in trials) == [2] * 6 + [5] * 2 + [10]
+    assert (winner.iterations, winner.mean_ap) == pytest.approx((10, unbroken.mean_ap))
+
+
 def test_a_study_scores_only_its_winner_and_resumes_without_fitting(spark, small, tmp_path, monkeypatch):
     def run():
         return study.run_study(spark, *small.split_paths(), str(tmp_path), [6], [0.01, 1], iterations=3).collect()

@@ -18,7 +18,7 @@ from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import LIST_LENGTH
 from playfactor.operators import shards
 from playfactor.operators.skew import lookup
-from playfactor.runtime.limits import VECTOR_BYTES
+from playfactor.runtime.limits import VECTOR_BYTES, row_bytes
 from playfactor.runtime.parallel import task_count, task_share
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import schema_with
@@ -44,7 +44,7 @@ class _Sharded(NamedTuple):
     @classmethod
     def of(cls, tracks: DataFrame, tracks_per_shard: int) -> "_Sharded":
         banded = tracks.withColumn("norm", norm("features")).withColumn("band", F.expr(_BAND))
-        summary = banded.groupBy("band").agg(F.sum(shards.row_bytes(tracks)), F.max("norm"))
+        summary = banded.groupBy("band").agg(F.sum(row_bytes(tracks)), F.max("norm"))
         bands, sizes, norms = zip(*sorted(summary.collect()))
         layout = shards.cut_into_shards(banded, "band", bands, sizes)
         first_bands = np.searchsorted(layout.last_shards, np.arange(1, layout.last_shards[-1] + 1))
@@ -76,7 +76,7 @@ class Catalog:
         self._spark, self._scratch = tracks.sparkSession, scratch
         self._fields = ["id", *fields]
         self._tracks = tracks.select(*self._fields, "features")
-        self.size, size_in_bytes = self._tracks.agg(F.count("*"), F.sum(shards.row_bytes(self._tracks))).first()
+        self.size, size_in_bytes = self._tracks.agg(F.count("*"), F.sum(row_bytes(self._tracks))).first()
 
         limit = VECTOR_BYTES.of(self._spark)
         self._sharded, head = None, self._tracks

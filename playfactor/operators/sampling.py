@@ -5,29 +5,33 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import has_ids, in_sample, portable_hash
 from playfactor.operators.skew import lookup, oversized_users, partition_by_user
+from playfactor.runtime.scratch import Scratch
 
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 1
 
 
-def assign_splits(plays: DataFrame, validation_share: float, test_share: float, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Add each row's ``split``, holding out about half the tracks of the given shares of the users.
+def split_plays(
+    plays: DataFrame, validation_share: float, test_share: float, seed: int, scratch: Scratch
+) -> dict[str, DataFrame]:
+    """Divide plays into three splits, holding out about half the tracks of the given shares of the users.
 
     A chosen user's track is held out if its hash lies in the upper half of the range of that user's
     hashes. That takes no sorting, keeps all rows of a pair together, and always leaves a history.
     """
-    held_out_split = F.when(in_sample(["user_id"], validation_share, seed), "validation").when(
-        in_sample(["user_id"], validation_share + test_share, seed), "test"
-    )
-    pair_hash = F.when(has_ids(), portable_hash(["user_id", "track_id"], seed))
-    chosen = (
-        plays.where(has_ids() & held_out_split.isNotNull())
-        .groupBy("user_id")
-        .agg(((F.min(pair_hash) + F.max(pair_hash)) / 2).alias("middle"))
-        .withColumn("held_out_split", held_out_split)
-    )
-    split = F.when(F.col("middle") < pair_hash, F.col("held_out_split")).otherwise("train")
-    return lookup(plays, {"user_id": chosen}, "left").select(split.alias("split"), *plays.columns)
+    is_chosen = has_ids() & in_sample(["user_id"], validation_share + test_share, seed)
+    for_validation = in_sample(["user_id"], validation_share, seed)
+    pair_hash = portable_hash(["user_id", "track_id"], seed)
+    middle = ((F.min(pair_hash) + F.max(pair_hash)) / 2).alias("middle")
+    middles = {"user_id": scratch.table(plays.where(is_chosen).groupBy("user_id").agg(middle))}
+
+    is_held_out = has_ids() & (pair_hash > F.col("middle")).eqNullSafe(True)
+    held_out = scratch.table(lookup(plays.where(is_chosen), middles).where(is_held_out).select(plays.columns))
+    return {
+        "train": lookup(plays, middles, "left").where(~is_held_out).select(plays.columns),
+        "validation": held_out.where(for_validation),
+        "test": held_out.where(~for_validation),
+    }
 
 
 def held_out_users(validation: DataFrame, test: DataFrame) -> DataFrame:

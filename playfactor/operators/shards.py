@@ -66,12 +66,6 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
     )
 
 
-def row_bytes(tracks: DataFrame) -> Column:
-    """The memory that a track takes in a ``Shard``."""
-    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in tracks.dtypes if kind == "string")
-    return F.expr(f"48L + 8 * size(features){texts}")
-
-
 def cut_into_shards(tracks: DataFrame, group: str, groups: Sequence[int], sizes: Sequence[int]) -> Layout:
     """Lay the ``groups`` of tracks, with their ``sizes`` in bytes, end to end and cut them into shards.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, is_small
+from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, fits_broadcast, is_small
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.session import local_table
 
@@ -87,9 +87,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Hot
 def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", broadcast: bool = True) -> DataFrame:
     """Join ``facts`` with each table on the column that the table is listed under.
 
-    A key may hold any share of the facts, but only few rows of its table. A table that is checked to
+    A key may hold any share of the facts, but only few rows of its table. A table that is measured to
     be small is broadcast; otherwise the join is shuffled, with hot keys split over many tasks. Turn
-    ``broadcast`` off for search results, which are far larger than the queries they were read from.
+    ``broadcast`` off for search results, which are costly to measure and far larger than Spark expects.
     """
     if not broadcast:
         tables = {key: table.hint("merge") for key, table in tables.items()}
@@ -99,7 +99,7 @@ def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
             joined = joined.join(table, key, how)
         return joined
 
-    shuffled = [key for key, table in tables.items() if not (broadcast and is_small(table))]
+    shuffled = [key for key, table in tables.items() if not (broadcast and fits_broadcast(table))]
     hot = HotKeys.from_sample(facts, shuffled, HOT_KEY_ROWS.of(facts.sparkSession)) if shuffled else None
     for key, table in tables.items():
         if key in shuffled:
@@ -114,9 +114,9 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     A plain anti-join shuffles all stored keys. A small batch is sent to them instead.
     """
-    known = stored.select(key)
-    if is_small(batch) and not is_small(stored):
-        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
+    known, arriving = stored.select(key), batch.select(key)
+    if not is_small(known) and fits_broadcast(arriving):
+        known = known.join(F.broadcast(arriving), key, "left_semi")
     return batch.join(known, key, "left_anti")
 
 

@@ -1,11 +1,13 @@
-"""Size limits that choose between execution strategies.
+"""Size limits that choose between execution strategies, and the checks against them.
 
 No limit changes a result. Each is a session setting, so a cluster can fit it to its executors.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 
 @dataclass(frozen=True)
@@ -23,21 +25,53 @@ class Limit:
 # The most vector data that is broadcast or held by one task. Larger tables are cut and shuffled.
 VECTOR_BYTES = Limit("spark.playfactor.vectorBytes", 128 << 20)
 
+# The largest side of a join that is broadcast, as measured on its rows.
+BROADCAST_BYTES = Limit("spark.playfactor.broadcastBytes", 64 << 20)
+
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.playfactor.hotKeyRows", 100_000)
 
-# Input of at most this size on disk cannot overload a task, and is safe to broadcast.
-SMALL_INPUT_BYTES = Limit("spark.playfactor.smallInputBytes", 32 << 20)
+# No key can overload a task in input of at most this size on disk, so none is looked for.
+SMALL_INPUT_BYTES = Limit("spark.playfactor.smallInputBytes", 16 << 20)
 
 # A user's rows share one file up to this many; beyond it they are written by several tasks.
 USER_FILE_ROWS = Limit("spark.playfactor.userFileRows", 50_000_000)
 
+# A table that is computed from more than this many times ``BROADCAST_BYTES`` is not worth measuring.
+_MEASURED_UP_TO = 4
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all that ``table`` reads is within ``SMALL_INPUT_BYTES``.
 
-    This uses file sizes that Spark already knows, and runs no job. An unknown size counts as large.
-    """
+def _input_bytes(table: DataFrame) -> int:
+    """The size of all that ``table`` reads, from what Spark knows without a job; huge where it knows nothing."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return size <= SMALL_INPUT_BYTES.of(table.sparkSession)
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8L + 8L * nvl(array_size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"8L + nvl(aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)}), 0)"
+    return "8L"
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row takes, with numbers as doubles and some bookkeeping."""
+    return F.expr(" + ".join(["32L", *(_value_bytes(field.name, field.dataType) for field in table.schema)]))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether all that ``table`` reads is within ``SMALL_INPUT_BYTES``."""
+    return _input_bytes(table) <= SMALL_INPUT_BYTES.of(table.sparkSession)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows of ``table`` add up to at most ``BROADCAST_BYTES``. Compressed size would prove nothing."""
+    limit = BROADCAST_BYTES.of(table.sparkSession)
+    if _input_bytes(table) > _MEASURED_UP_TO * limit:
+        return False
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit

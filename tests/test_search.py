@@ -14,12 +14,13 @@ from playfactor.operators import metrics, recommend
 from playfactor.operators.bootstrap import bootstrap_mean
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.geometry import augment_tracks
-from playfactor.plans import serve
+from playfactor.plans import evaluate, serve
 from playfactor.queries import evaluation, search, streams, tracks
-from playfactor.runtime.session import local_table
+from playfactor.runtime.session import local_table, temporary_settings
 from playfactor.sources.indexes import load_index
 from tests import brute_force
 from tests.comparison import assert_same_rows
+from tests.conftest import LARGE_DATA_SETTINGS
 
 
 def recall_of(lists, data, split):
@@ -115,6 +116,24 @@ def test_a_stored_index_is_exact_at_full_effort(spark, odd, tmp_path, either_str
     assert_same_rows(found.drop("distance"), exact)
 
 
+def test_a_sharded_index_gives_the_same_lists(spark, odd, scratch, tmp_path):
+    index = serve.build_search_index(spark, odd.folder, str(tmp_path), cells=9)
+
+    def lists():
+        return recommend.recommend_from_index(index, odd.model().users, scratch, k=5, effort=12).toArrow()
+
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
+        sharded = lists()
+    assert_same_rows(sharded, lists())
+
+
+def test_every_index_setting_is_reported_with_its_times(spark, odd):
+    rows = evaluate.evaluate_fast_search(spark, odd.folder, odd.path("plays_test"), [1, 8], [3, 30], k=3).collect()
+    assert [(row.cells > 1, row.effort) for row in rows] == [(False, 3), (False, 30), (True, 3), (True, 30)]
+    assert rows[2].recall < rows[3].recall <= rows[0].recall == 1
+    assert all(min(row.build_seconds, row.search_seconds_per_user, row.exact_seconds) > 0 for row in rows)
+
+
 def test_the_sweep_reaches_each_target_with_growing_work(spark, large):
     rows = search.search_effort_sweep(spark, large.folder).collect()
     exact_map = evaluation.evaluate_saved_model(spark, large.folder).first().mean_ap

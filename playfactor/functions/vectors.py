@@ -21,9 +21,18 @@ def norm(vector: str) -> Column:
     return F.sqrt(squared_norm(vector))
 
 
-def divided(vector: str, divisor: str) -> Column:
-    """The vector with every coordinate divided by another column."""
-    return F.expr(f"transform({vector}, a -> double(a) / {divisor})")
+def is_nonzero(vector: str) -> Column:
+    """Whether any coordinate differs from 0."""
+    return F.expr(f"exists({vector}, a -> a != 0)")
+
+
+def normalized(vector: str) -> Column:
+    """A non-zero vector scaled to length 1.
+
+    Dividing inside ``aggregate`` keeps the optimizer from computing the length anew for every coordinate.
+    """
+    scaled = f"square -> transform({vector}, a -> a / sqrt(square))"
+    return F.expr(f"aggregate({vector}, 0D, (sum, a) -> sum + double(a) * a, {scaled})")
 
 
 def extended(vector: str, value: Column) -> Column:

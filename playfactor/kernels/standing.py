@@ -21,17 +21,17 @@ def tracks_ahead(requests: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
     starts = np.flatnonzero(np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)])
     ends = np.r_[starts[1:], len(vectors)]
 
-    field = _Field(shard)
+    distinct = _DistinctVectors(shard)
     ahead = np.zeros(len(requests))
-    at_once = max(1, _BLOCK_SCORES // len(field.vectors))
+    at_once = max(1, _BLOCK_SCORES // len(distinct.vectors))
     for first in range(0, len(starts), at_once):
         block = slice(first, first + at_once)
-        for low, high, estimates in zip(starts[block], ends[block], vectors[starts[block]] @ field.vectors.T):
-            ahead[low:high] = field.count_ahead(vectors[low], estimates, scores[low:high], is_here[low:high])
+        for low, high, estimates in zip(starts[block], ends[block], vectors[starts[block]] @ distinct.vectors.T):
+            ahead[low:high] = distinct.count_ahead(vectors[low], estimates, scores[low:high], is_here[low:high])
     return requests.drop_columns("features").append_column("ahead", pa.array(ahead))
 
 
-class _Field:
+class _DistinctVectors:
     """The distinct vectors of a shard, each standing for all its copies."""
 
     def __init__(self, shard: Shard):

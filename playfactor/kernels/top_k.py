@@ -1,18 +1,23 @@
 """The best tracks of one shard for a batch of queries."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from playfactor.kernels.arrow import from_ragged, to_matrix, to_pairs
+from playfactor.kernels.merge import best_of_each
 from playfactor.kernels.shard import Shard
 
-# The columns of a request that steer the search. All others identify the query and are passed on.
+# The columns of a request that steer the search. All others are passed on.
 STEERING = ("features", "floor", "cells", "banned")
 
+# Scores are computed in blocks that stay in the processor's cache.
 _BLOCK_TRACKS = 4096
 _BLOCK_SCORES = 1 << 18
+
+# Below every real score, yet above the minus infinity that marks a banned track.
 _LOWEST = -1e300
 
 
@@ -71,12 +76,11 @@ class _Shortlist:
         # Ties go to the smaller id, so among equal scores a query can list only this many first tracks.
         self._reach = k + np.bincount(self._banned_for, minlength=len(requests))
 
+        # Chunks of three parallel arrays: the query, the shard row and the estimated score of each find.
         self._found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         self._size = 0
         for query in np.flatnonzero(self._norms == 0):
-            banned = self._banned_rows[self._banned_for == query]
-            rows = np.setdiff1d(shard.by_id[: self._reach[query]], banned, assume_unique=True)
-            self._found.append((np.full(len(rows), query), rows, np.zeros(len(rows))))
+            self._answer_zero_query(query)
 
     def visit(self, visitors: np.ndarray, rows: np.ndarray) -> None:
         """Consider the rows of one cell. Late copies of a vector go only to the queries that can reach them."""
@@ -91,14 +95,15 @@ class _Shortlist:
         self._tighten()
         asking, rows, _ = self._found[0]
         scores = self._shard.exact_scores(self._queries, asking, rows)
-        ids, descending = self._shard.ids[rows], -scores
-        best = [
-            low + np.lexsort((ids[low:high], descending[low:high]))[: self._k]
-            for low, high in self._spans(asking).tolist()
-        ]
-        best = np.concatenate(best)
+        best = best_of_each(self._bounds(asking), self._shard.ids[rows], scores, self._k)
         return asking[best], rows[best], scores[best]
 
+    def _answer_zero_query(self, query: int) -> None:
+        """All tracks tie at 0, so the smallest ids win without a scan."""
+        banned = self._banned_rows[self._banned_for == query]
+        rows = np.setdiff1d(self._shard.by_id[: self._reach[query]], banned, assume_unique=True)
+        self._found.append((np.full(len(rows), query), rows, np.zeros(len(rows))))
+
     def _scan(self, visitors: np.ndarray, rows: np.ndarray) -> None:
         """Score rows of descending norm. A query stops where they become too short to reach its floor."""
         for start in range(0, len(rows), _BLOCK_TRACKS):
@@ -115,6 +120,7 @@ class _Shortlist:
                 self._tighten()
 
     def _offer(self, asking: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        """Keep the scores of one block that reach the floors, first raising the floors if too many do."""
         scores = self._queries[asking] @ vectors.T
         self._ban(scores, asking, rows)
         error = self._shard.error(self._norms[asking], self._shard.norms[rows[0]])
@@ -142,7 +148,7 @@ class _Shortlist:
         asking, rows, scores = asking[order], rows[order], scores[order]
         error = self._shard.error(self._norms[asking], self._shard.norms[rows])
         assured = scores - error
-        for query, (low, high) in enumerate(self._spans(asking).tolist()):
+        for query, (low, high) in enumerate(pairwise(self._bounds(asking).tolist())):
             if high - low > self._k:
                 kth = np.partition(assured[low:high], -self._k)[-self._k]
                 self._floors[query] = max(self._floors[query], kth)
@@ -150,6 +156,6 @@ class _Shortlist:
         self._found = [(asking[alive], rows[alive], scores[alive])]
         self._size = np.count_nonzero(alive)
 
-    def _spans(self, asking: np.ndarray) -> np.ndarray:
-        bounds = np.searchsorted(asking, np.arange(len(self._queries) + 1))
-        return np.column_stack([bounds[:-1], bounds[1:]])
+    def _bounds(self, asking: np.ndarray) -> np.ndarray:
+        """Where each query's finds begin, and the last one's end, once they are ordered by query."""
+        return np.searchsorted(asking, np.arange(len(self._queries) + 1))

@@ -23,24 +23,27 @@ _OTHER = {"user": "track", "track": "user"}
 
 
 class TrainingSet:
-    """Encoded plays, merged into pairs and laid out once for any number of fits, also concurrent ones."""
+    """Encoded plays, merged into pairs and laid out once for any number of fits, also concurrent ones.
 
-    def __init__(self, encoded: DataFrame, dictionaries: Dictionaries, scratch: Scratch):
+    Fits of all ranks up to ``largest_rank`` share one layout.
+    """
+
+    def __init__(self, encoded: DataFrame, dictionaries: Dictionaries, scratch: Scratch, largest_rank: int = 1):
         self.spark = encoded.sparkSession
         self.dictionaries = dictionaries
         self.pairs = scratch.table(merge_pairs(encoded, "user_num_id", "track_num_id"))
         self.pair_count, *sizes = concurrently(self.spark, lambda table: table.count(), [self.pairs, *dictionaries])
         self.sizes = dict(zip(KINDS, sizes))
-        self._scratch = scratch
+        self._scratch, self._largest_rank = scratch, largest_rank
         self._solvers = {}
-        self._lock = threading.Lock()
+        self._locks = {side: threading.Lock() for side in KINDS}
 
     @classmethod
-    def from_plays(cls, plays: DataFrame, scratch: Scratch) -> "TrainingSet":
+    def from_plays(cls, plays: DataFrame, scratch: Scratch, largest_rank: int = 1) -> "TrainingSet":
         """Number and encode the rows of ``plays`` that have both ids and a count of at least 0."""
         plays = trainable(plays)
         dictionaries = fit_dictionaries(plays, scratch)
-        return cls(encode(plays, dictionaries), dictionaries, scratch)
+        return cls(encode(plays, dictionaries), dictionaries, scratch, largest_rank)
 
     def fingerprint(self) -> str:
         """A short text that differs between different training sets."""
@@ -50,14 +53,15 @@ class TrainingSet:
     def solver(self, side: str, rank: int) -> BroadcastSolver | JoinSolver:
         """The solver for the vectors of ``side``, chosen by the size of the other side at this rank."""
         broadcasts = can_broadcast(self.spark, self.sizes[_OTHER[side]], rank)
-        key = (side, None if broadcasts else rank)
-        with self._lock:
+        layout_rank = max(rank, self._largest_rank)
+        key = (side, None if broadcasts else layout_rank)
+        with self._locks[side]:
             if key not in self._solvers:
                 pairs = self.pairs.withColumnsRenamed({f"{side}_num_id": "id", f"{_OTHER[side]}_num_id": "partner"})
                 if broadcasts:
                     solver = BroadcastSolver(pairs, self.pair_count)
                 else:
-                    solver = JoinSolver(pairs, rank, self._scratch)
+                    solver = JoinSolver(pairs, layout_rank, self._scratch)
                 solver.cache(self._scratch)
                 self._solvers[key] = solver
             return self._solvers[key]
@@ -112,13 +116,15 @@ def _alternate(
     after_iteration: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> FactorModel:
     """A solve stores the vectors it is given, so lineage never grows and the step before can be freed."""
+    sides = first, _OTHER[first]
+    solvers = concurrently(training.spark, lambda side: training.solver(side, setting.rank), sides)
     final = {}
     with Scratch(training.spark) as steps:
         step = Scratch(training.spark)
         for iteration in range(1, setting.iterations + 1):
-            for side in (first, _OTHER[first]):
+            for side, solver in zip(sides, solvers):
                 earlier_step, step = step, steps.enter_context(Scratch(training.spark))
-                vectors = training.solver(side, setting.rank).solve(vectors, setting, element, step)
+                vectors = solver.solve(vectors, setting, element, step)
                 earlier_step.close()
                 if after_iteration and side != first:
                     vectors = after_iteration(iteration, vectors)

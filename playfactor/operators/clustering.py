@@ -12,9 +12,13 @@ from playfactor.operators.geometry import directions
 from playfactor.operators.index import assign_cells, cell_means
 from playfactor.runtime.scratch import Scratch
 
+# The layout that k-means runs on follows from the data alone, so that any session finds the same groups.
 _TASK_POINTS = 25_000
 _MOST_TASKS = 4_096
 
+# Directions whose squared distance is below this are the same, up to floating point.
+_SAME_DIRECTION = 1e-24
+
 
 def cluster_tracks(tracks: DataFrame, scratch: Scratch, clusters: int = 16, seed: int = 1) -> DataFrame:
     """``(track_id, cluster_id, squared_distance)`` by k-means on the vectors scaled to length 1.
@@ -61,7 +65,7 @@ def _without_empty_clusters(unit: DataFrame, centres: np.ndarray, clusters: int)
         if len(centres) == clusters or not attempts_left:
             break
         farthest = assign_cells(unit, centres).orderBy(F.desc("offset"), "features").first()
-        if farthest.offset < 1e-24:
+        if farthest.offset < _SAME_DIRECTION:
             break
         centres = np.vstack([centres, farthest.features])
     return centres, means

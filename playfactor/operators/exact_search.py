@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.vectors import norm
+from playfactor.functions.vectors import is_nonzero, norm
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import LIST_LENGTH
 from playfactor.operators import shards
@@ -26,6 +26,9 @@ from playfactor.runtime.session import schema_with
 # Bands of norms within 2% of each other, longest first and zero last. The range of a double bounds their number.
 _BAND = "int(coalesce(floor(-32 * log2(norm)), 100000))"
 
+# Norms are stretched by this factor, so that floating point never rules out a shard that is needed.
+_NORM_MARGIN = 1 + 1e-9
+
 # All tracks tie for a zero query, which therefore gets the smallest ids. With this many of them in
 # the head, it need not visit any other shard.
 _SMALLEST_IDS = 2_000
@@ -57,13 +60,11 @@ class _Sharded(NamedTuple):
 
     def visits(self, queries: DataFrame, floor: str) -> DataFrame:
         """Repeat each query for every ``shard`` after the head whose longest vector could reach its ``floor``."""
-        longest = ", ".join(f"{value * (1 + 1e-9)!r}D" for value in self.tail_norms)
-        reachable = f"filter(array({longest}), longest -> longest >= _needed_norm)"
-        return (
-            queries.withColumn("_needed_norm", F.coalesce(F.try_divide(floor, norm("features")), F.lit(0.0)))
-            .withColumn("shard", F.expr(f"explode(transform({reachable}, (longest, place) -> place + 1))"))
-            .drop("_needed_norm")
-        )
+        longest = F.expr(f"array({', '.join(f'{value * _NORM_MARGIN!r}D' for value in self.tail_norms)})")
+        needed = F.coalesce(F.try_divide(floor, norm("features")), F.lit(0.0))
+        margins = F.zip_with(longest, F.array_repeat(needed, len(self.tail_norms)), lambda has, needs: has - needs)
+        reachable = F.transform(F.filter(margins, lambda margin: margin >= 0), lambda _, place: place + 1)
+        return queries.withColumn("shard", F.explode(reachable))
 
 
 class Catalog:
@@ -88,8 +89,8 @@ class Catalog:
     def top(self, queries: DataFrame, k: int = LIST_LENGTH, banned: DataFrame | None = None) -> DataFrame:
         """Replace each query's ``features`` by ``entries``, its best ``k`` tracks; ties go to the smaller id.
 
-        The other columns of ``queries`` must identify a query. ``banned`` has one of them and
-        ``track_num_id``; those tracks are left out without shortening the list.
+        The first other column must identify a query, and further ones are passed on. ``banned`` has that
+        column and ``track_num_id``; those tracks are left out without shortening the list.
         """
         kernel = shards.top_k_kernel(queries, self._tracks, k, self._fields)
         bans = None if banned is None else self._bans_per_shard(banned)
@@ -101,12 +102,12 @@ class Catalog:
         from_head = self._search_head(queries, bans, kernel)
         from_head = self._scratch.table(from_head.withColumns({"floor": last["score"], "last_id": last["id"]}))
 
-        keys = shards.key_columns(queries)
-        is_settled = (norm("features") == 0) & (F.col("last_id") <= self._sharded.last_small_id)
-        unsettled = queries.join(from_head.drop("entries"), keys).where(~is_settled.eqNullSafe(True))
+        query = shards.key_columns(queries)[0]
+        is_settled = ~is_nonzero("features") & (F.col("last_id") <= self._sharded.last_small_id)
+        unsettled = queries.join(from_head.select(query, "floor", "last_id"), query).where(~is_settled.eqNullSafe(True))
         requests = _with_bans(self._sharded.visits(unsettled.drop("last_id"), "floor"), bans)
-        from_tail = shards.ask_shards(self._sharded.tracks, requests, kernel, keys).where("size(entries) > 0")
-        return _improved(from_head.drop("floor", "last_id"), shards.merge_lists(from_tail, k), k)
+        from_tail = shards.ask_shards(self._sharded.tracks, requests, kernel, query).where("size(entries) > 0")
+        return shards.merge_lists(from_head.drop("floor", "last_id").unionByName(from_tail), k)
 
     def count_ahead(self, targets: DataFrame) -> DataFrame:
         """Replace ``features`` by ``ahead``: how many tracks beat the target, other ties counting half.
@@ -127,7 +128,7 @@ class Catalog:
 
         by_user = self._scratch.table(by_user)
         in_head = shards.ask_broadcast(self._head, by_user.repartition(task_count(self._spark), "run"), kernel)
-        in_tail = shards.ask_shards(self._sharded.tracks, self._sharded.visits(by_user, "score"), kernel, ["run"])
+        in_tail = shards.ask_shards(self._sharded.tracks, self._sharded.visits(by_user, "score"), kernel, "run")
         return in_head.unionByName(in_tail).groupBy(*keys).agg(F.sum("ahead").alias("ahead"))
 
     def _search_head(self, queries: DataFrame, bans: DataFrame | None, kernel: shards.Kernel) -> DataFrame:
@@ -146,11 +147,3 @@ class Catalog:
 
 def _with_bans(requests: DataFrame, bans: DataFrame | None) -> DataFrame:
     return requests if bans is None else requests.join(bans, bans.drop("banned").columns, "left")
-
-
-def _improved(lists: DataFrame, challengers: DataFrame, k: int) -> DataFrame:
-    """Merge ``challengers`` into the lists that have any, and pass the other lists on as they are."""
-    keys = shards.key_columns(lists)
-    joined = lists.join(challengers.withColumnRenamed("entries", "challengers").hint("merge"), keys, "left")
-    ordered = "sort_array(transform(concat(entries, challengers), e -> struct(0 - e.score, e.id, e AS entry))).entry"
-    return joined.selectExpr(*keys, f"IF(challengers IS NULL, entries, slice({ordered}, 1, {k})) AS entries")

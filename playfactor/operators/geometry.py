@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import clean_tag
-from playfactor.functions.vectors import divided, dot, extended, norm, squared_norm
+from playfactor.functions.vectors import dot, extended, is_nonzero, normalized, squared_norm
 from playfactor.model import vector_length
 from playfactor.operators.moments import mean_and_covariance
 
 
 def directions(vectors: DataFrame) -> DataFrame:
     """The rows with non-zero ``features``, scaled to length 1."""
-    measured = vectors.withColumn("_norm", norm("features")).where("_norm > 0")
-    return measured.withColumn("features", divided("features", "_norm")).drop("_norm")
+    return vectors.where(is_nonzero("features")).withColumn("features", normalized("features"))
 
 
 def augment_tracks(tracks: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playfactor.kernels.arrow import in_slices
+from playfactor.kernels.merge import merge_sorted
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.top_k import STEERING, top_tracks
 from playfactor.runtime.limits import VECTOR_BYTES
@@ -26,7 +27,7 @@ from playfactor.runtime.session import local_table, schema_with
 
 # The most list entries, and the most requests, that one call of a kernel deals with.
 _ENTRIES_AT_ONCE = 1_000_000
-REQUESTS_AT_ONCE = 20_000
+_REQUESTS_AT_ONCE = 20_000
 
 # Calls of a kernel on one copy of a shard. More requests than that get another copy.
 _CALLS_PER_COPY = 8
@@ -37,7 +38,7 @@ class Kernel(NamedTuple):
 
     answer: Callable[[pa.RecordBatch, Shard], pa.RecordBatch]
     schema: StructType
-    requests_at_once: int = REQUESTS_AT_ONCE
+    requests_at_once: int = _REQUESTS_AT_ONCE
 
 
 class Layout(NamedTuple):
@@ -49,10 +50,14 @@ class Layout(NamedTuple):
 
 
 def key_columns(requests: DataFrame) -> list[str]:
-    """The columns that identify a query."""
+    """The columns that a search passes on. The first identifies the query."""
     return [name for name in requests.columns if name not in (*STEERING, "shard", "entries")]
 
 
+def _lists_at_once(k: int) -> int:
+    return min(_REQUESTS_AT_ONCE, math.ceil(_ENTRIES_AT_ONCE / k))
+
+
 def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence[str]) -> Kernel:
     """The kernel that gives each query its ``entries``: the ``fields`` and ``score`` of its best tracks."""
     if k < 1:
@@ -62,7 +67,7 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
     return Kernel(
         lambda requests, shard: top_tracks(requests, shard, k, fields),
         schema_with(queries.select(key_columns(queries)), f"entries array<struct<{entry}, score double>>"),
-        min(REQUESTS_AT_ONCE, math.ceil(_ENTRIES_AT_ONCE / k)),
+        _lists_at_once(k),
     )
 
 
@@ -100,10 +105,10 @@ def ask_broadcast(shard: Broadcast, requests: DataFrame, kernel: Kernel) -> Data
     return requests.mapInArrow(answer_partition, kernel.schema)
 
 
-def ask_shards(tracks: DataFrame, requests: DataFrame, kernel: Kernel, spread_by: Sequence[str]) -> DataFrame:
+def ask_shards(tracks: DataFrame, requests: DataFrame, kernel: Kernel, spread_by: str) -> DataFrame:
     """Answer every request from the tracks with the same ``shard``; ``requests`` is read twice.
 
-    A shard is copied once per task's worth of requests, which the columns ``spread_by`` deal out. So
+    A shard is copied once per task's worth of requests, which the column ``spread_by`` deals out. So
     a shard that everyone needs is served by many tasks, and one that nobody needs is not moved at all.
     """
     spark = requests.sparkSession
@@ -133,22 +138,19 @@ def ask_shards(tracks: DataFrame, requests: DataFrame, kernel: Kernel, spread_by
         batches = in_slices(asked.drop_columns("_tile").combine_chunks().to_batches(), kernel.requests_at_once)
         return pa.Table.from_batches([kernel.answer(batch, shard) for batch in batches])
 
-    asked = in_tiles(requests, F.pmod(F.hash(*spread_by), F.col("_copies")))
+    asked = in_tiles(requests, F.pmod(F.hash(spread_by), F.col("_copies")))
     held = in_tiles(tracks, F.expr("explode(sequence(0, _copies - 1))"))
     return asked.groupBy("_tile").cogroup(held.groupBy("_tile")).applyInArrow(answer_tile, kernel.schema)
 
 
 def merge_lists(parts: DataFrame, k: int) -> DataFrame:
-    """Combine the ``entries`` that a query got from several shards into its best ``k``."""
-    keys = key_columns(parts)
-    best_first = Window.partitionBy(*keys).orderBy(F.desc("entry.score"), "entry.id")
-    return (
-        parts.select(*keys, F.explode_outer("entries").alias("entry"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= k)
-        .groupBy(*keys)
-        .agg(F.expr("array_compact(sort_array(collect_list(struct(place, entry))).entry) AS entries"))
-    )
+    """Combine the ``entries`` that a query got from several shards into its best ``k``.
+
+    Lists are shuffled whole. A window would sort ``k`` times as many rows.
+    """
+    query, at_once = parts.columns[0], _lists_at_once(k)
+    by_query = parts.repartition(query).sortWithinPartitions(query)
+    return by_query.mapInArrow(lambda batches: merge_sorted(in_slices(batches, at_once), k), parts.schema)
 
 
 def list_rows(lists: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def run_study(
     if search.missing():
         with Scratch(spark) as scratch:
             truth = scratch.table(encoded.validation.drop("count").distinct())
-            search.run(TrainingSet(encoded.train, dictionaries, scratch), truth)
+            search.run(TrainingSet(encoded.train, dictionaries, scratch, max(ranks)), truth)
 
     model_path = join(output_folder, "model")
     if not Editions(spark, model_path).number:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.model import FactorModel
 from playfactor.runtime.files import join
+from playfactor.runtime.parallel import concurrently
 from playfactor.sources import schemas
 from playfactor.sources.tables import Splits, read_splits, read_table
 
@@ -47,4 +48,4 @@ class DataFolder:
 
     def model(self) -> FactorModel:
         """The model made up of the two factor tables."""
-        return FactorModel(self.read("user_factors"), self.read("track_factors"))
+        return FactorModel(*concurrently(self.spark, self.read, ("user_factors", "track_factors")))

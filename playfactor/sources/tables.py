@@ -40,7 +40,7 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
 
 def read_splits(spark: SparkSession, train_path: str, validation_path: str, test_path: str) -> Splits:
     """Read the three raw splits."""
-    return Splits(*(read_plays(spark, path) for path in (train_path, validation_path, test_path)))
+    return Splits(*concurrently(spark, lambda path: read_plays(spark, path), (train_path, validation_path, test_path)))
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:

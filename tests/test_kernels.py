@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playfactor.kernels.arrow import from_matrix, to_matrix
-from playfactor.kernels.cells import Router, nearest_cells
+from playfactor.kernels.cells import Router, nearest_cells, per_shard
 from playfactor.kernels.least_squares import FixedSide, Histories
+from playfactor.kernels.merge import merge_sorted
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.kernels.top_k import top_tracks
@@ -82,6 +83,35 @@ def test_tracks_ahead_count_ties_half(seed):
     assert tracks_ahead(pa.record_batch(requests), shard)["ahead"].to_pylist() == expected.tolist()
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_lists_are_merged_across_batches(batch_rows):
+    draw = np.random.default_rng(8)
+    ids = iter(draw.permutation(1_000).tolist())
+    lengths = {"a": [2], "b": [0, 0], "c": [4] * 9, "d": [1, 0, 2]}
+    parts = [
+        {"user": user, "vector": [1.0], "entries": [{"id": next(ids), "score": x // 0.3} for x in draw.random(length)]}
+        for user in lengths
+        for length in lengths[user]
+    ]
+    merged = pa.Table.from_batches(merge_sorted(pa.Table.from_pylist(parts).to_batches(batch_rows), 4)).to_pylist()
+
+    assert [(row["user"], row["vector"]) for row in merged] == [(user, [1.0]) for user in lengths]
+    for row in merged:
+        own = [entry for part in parts if part["user"] == row["user"] for entry in part["entries"]]
+        assert row["entries"] == sorted(own, key=lambda entry: (-entry["score"], entry["id"]))[:4]
+
+
+def test_a_query_asks_each_shard_for_just_its_cells_there():
+    routed = pa.record_batch({"user": ["a", "b"], "cells": [[2, 0, 1], [2]]})
+    requests = per_shard(routed, np.array([0, 0, 2]), np.array([0, 2, 2]))
+    assert [tuple(row.values()) for row in requests.to_pylist()] == [
+        ("a", 0, [0, 1]),
+        ("a", 1, [1]),
+        ("a", 2, [2, 1]),
+        ("b", 2, [2]),
+    ]
+
+
 def history_column(histories):
     entry = pa.struct({"partner": pa.int64(), "weight": pa.float64(), "repeats": pa.int64()})
     return pa.array(histories, pa.list_(entry))

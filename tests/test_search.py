@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from playfactor.kernels.arrow import from_matrix
 from playfactor.operators import metrics, recommend
+from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.bootstrap import bootstrap_mean
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.geometry import augment_tracks
+from playfactor.operators.index import build_index
 from playfactor.plans import evaluate, serve
 from playfactor.queries import evaluation, search, streams, tracks
 from playfactor.runtime.session import local_table, temporary_settings
@@ -127,6 +129,19 @@ def test_a_sharded_index_gives_the_same_lists(spark, odd, scratch, tmp_path):
     assert_same_rows(sharded, lists())
 
 
+@pytest.mark.parametrize("vector", ["array(0F, 0F)", "array(1F, 2F)", "array(float(pow(10, id - 15)), 1F)"])
+def test_a_degenerate_catalog_can_be_indexed(spark, scratch, vector):
+    catalog = spark.range(30).selectExpr("id", f"{vector} AS features")
+    queries = spark.range(1).selectExpr("id", "array(1F, 0F) AS features")
+    found = IndexSearch(build_index(catalog), scratch).top(queries, effort=5, k=5)
+    assert_same_rows(found.drop("scored"), Catalog(catalog, scratch).top(queries, 5))
+
+
+def test_a_much_copied_long_vector_takes_only_one_cell(spark):
+    catalog = spark.range(300).selectExpr("id", "IF(id % 3 = 0, array(9D, 9D), array(sin(id), cos(id))) AS features")
+    assert len(build_index(catalog, cells=20).centroids) == 20
+
+
 def test_every_index_setting_is_reported_with_its_times(spark, odd):
     rows = evaluate.evaluate_fast_search(spark, odd.folder, odd.path("plays_test"), [1, 8], [3, 30], k=3).collect()
     assert [(row.cells > 1, row.effort) for row in rows] == [(False, 3), (False, 30), (True, 3), (True, 30)]

@@ -58,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "build-index": serve.build_search_index,
     "search-index": serve.search_index,
     "publish": serve.publish_lists,
+    "decode-model": serve.decode_model,
     "export-mllib": serve.export_for_mllib,
     "start-counts": refresh.start_play_counts,
     "merge-listens": refresh.merge_listens,
@@ -135,7 +136,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playfactor").setLevel(logging.INFO)
 
     job = COMMANDS[parsed["command"]]
-    result = job(build_session(f"playfactor {parsed['command']}"), **_job_arguments(job, parsed))
+    try:
+        result = job(build_session(f"playfactor {parsed['command']}"), **_job_arguments(job, parsed))
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"playfactor {parsed['command']}: {refusal}") from refusal
     if isinstance(result, DataFrame):
         shown = write_table(result, parsed["save"]) if parsed["save"] else result
         shown.show(_SHOWN_ROWS, truncate=60)

@@ -7,6 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The two sides of a model, in the order in which pairs of tables hold them.
+KINDS = ("user", "track")
+
 LIST_LENGTH = 500
 
 

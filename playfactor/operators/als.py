@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.vectors import seeded_random, zeros
-from playfactor.model import Dictionaries, FactorModel, Setting
-from playfactor.operators.encoding import KINDS, encode, fit_dictionaries
+from playfactor.model import KINDS, Dictionaries, FactorModel, Setting
+from playfactor.operators.encoding import encode, fit_dictionaries
 from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs
 from playfactor.operators.plays import trainable
 from playfactor.runtime.parallel import concurrently

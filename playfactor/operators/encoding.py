@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import has_ids
-from playfactor.model import Dictionaries
+from playfactor.model import KINDS, Dictionaries
 from playfactor.operators.numbering import number_rows
 from playfactor.operators.plays import stack
 from playfactor.operators.skew import HotKeys, lookup, partition_by_user
@@ -12,8 +12,6 @@ from playfactor.runtime.limits import USER_FILE_ROWS, is_small
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
 
-KINDS = ("user", "track")
-
 
 def _number_by_frequency(counted: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
     return number_rows(counted, [F.desc("row_count"), F.asc(f"{kind}_id")], f"{kind}_num_id", scratch)

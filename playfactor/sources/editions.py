@@ -6,43 +6,62 @@ intact. Replaced data is deleted if the same process wrote it. Data from earlier
 unreachable but stays on disk, for the owner's retention policy to remove.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import concurrently
 
-Merge = Callable[[DataFrame], DataFrame]
-
 # This many appended parts of one generation are rewritten as one part of the next. Readers then open
 # few folders, and a row is rewritten only a logarithmic number of times.
 PARTS_PER_GENERATION = 16
 
+_MANIFESTS = "_editions"
+
+
+class Merge(NamedTuple):
+    """How rows with equal ``keys`` combine: an associative SQL aggregate, with ``{}`` for each other column."""
+
+    keys: Sequence[str]
+    aggregate: str = "sum({})"
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        values = [F.expr(self.aggregate.format(name)).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values)
+
+
+def has_editions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds editions."""
+    return Files(spark).exists(join(folder, _MANIFESTS))
+
 
 class Editions:
     """The tables in ``folder``, for one writer at a time.
 
-    ``merges`` says for each table how appended rows combine with earlier ones, for example by
-    summing per key. A merge keeps the columns and must be associative. Without one, all rows stay.
+    A writer's ``merges`` say how appended rows update earlier ones; without one, all rows of a table
+    stay. They go into the manifest, so readers need not know them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge] | None = None):
         self.spark = spark
         self.folder = folder
-        self._merges = merges or {}
         self._files = Files(spark)
-        newest = next(self._files.json_files(join(folder, "_editions")), None)
+        newest = next(self._files.json_files(join(folder, _MANIFESTS)), None)
         manifest = self._files.read_json(newest) if newest else {}
         self.number: int = manifest.get("number", 0)
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
+        self._merges = {name: Merge(*merge) for name, merge in manifest.get("merges", {}).items()} | dict(merges or {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, only: Merge | None = None) -> DataFrame:
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """A table of the current edition. ``only`` selects keys before their rows are merged."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} has no complete edition of {name}")
@@ -64,13 +83,13 @@ class Editions:
         changes = [(name, rows, None) for name, rows in (replace or {}).items()]
         changes += [(name, rows, 0) for name, rows in (append or {}).items()]
         written = concurrently(self.spark, lambda change: (change[0], self._write(*change)), changes)
-        tables = self._tables | dict(written)
+        number, tables = self.number + 1, self._tables | dict(written)
         notes = self.notes if notes is None else dict(notes)
-        manifest = {"number": self.number + 1, "notes": notes, "tables": tables}
-        self._files.write_json(join(self.folder, "_editions", f"{self.number + 1:010d}.json"), manifest)
+        manifest = {"number": number, "notes": notes, "merges": self._merges, "tables": tables}
+        self._files.write_json(join(self.folder, _MANIFESTS, f"{number:010d}.json"), manifest)
 
         unreachable = _folders(self._tables) - _folders(tables)
-        self.number, self.notes, self._tables = self.number + 1, notes, tables
+        self.number, self.notes, self._tables = number, notes, tables
         if not keep_replaced:
             for folder in unreachable:
                 self._files.discard(join(self.folder, folder))
@@ -94,7 +113,7 @@ class Editions:
         return self.spark.read.schema(schema).parquet(*(join(self.folder, part["folder"]) for part in parts))
 
     def _merged(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._merges[name](rows) if name in self._merges else rows
+        return self._merges[name].apply(rows) if name in self._merges else rows
 
 
 def _folders(tables: dict) -> set[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playfactor.model import FactorModel
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.session import local_table
-from playfactor.sources.editions import Editions
+from playfactor.sources.editions import Editions, has_editions
 from playfactor.sources.folder import DataFolder
 from playfactor.sources.tables import write_tables
 
@@ -35,7 +35,7 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     tables ``user_factors.parquet`` and ``track_factors.parquet``.
     """
     files = Files(spark)
-    if files.exists(join(path, "_editions")):
+    if has_editions(spark, path):
         return _current(Editions(spark, path))
     if files.exists(DataFolder(spark, path).path("user_factors")):
         return DataFolder(spark, path).model()
@@ -47,7 +47,7 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
 def load_tracks(spark: SparkSession, path: str) -> DataFrame:
     """The track vectors of the model in a folder, which need not have a table of users."""
     files, plain = Files(spark), DataFolder(spark, path)
-    if files.exists(plain.path("track_factors")) and not files.exists(join(path, "_editions")):
+    if files.exists(plain.path("track_factors")) and not has_editions(spark, path):
         return plain.read("track_factors")
     return load_model(spark, path).tracks
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import concurrently
 from playfactor.sources import schemas
+from playfactor.sources.editions import Editions, has_editions
 from playfactor.sources.schemas import conform
 
 
@@ -28,9 +29,17 @@ class Splits(NamedTuple):
         return {"validation": self.validation, "test": self.test}
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder; or, inside a folder of editions, the current edition of that table."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if folder and not folder.endswith("/") and has_editions(spark, folder):
+        return Editions(spark, folder).read(name)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder, failing at once unless it has the columns of ``schema``."""
-    return conform(spark.read.parquet(path), schema, path)
+    """Open a table, failing at once unless it has the columns of ``schema``."""
+    return conform(open_table(spark, path), schema, path)
 
 
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +58,7 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     That is raw plays, encoded plays, a count variant of either, or exported truth lists. In encoded
     tables the digits of a number serve as the id, so a model trained on one is scored on another.
     """
-    table = spark.read.parquet(path)
+    table = open_table(spark, path)
     if "label" in table.columns and "count" not in table.columns:
         if "user_num_id" not in table.columns:
             table = table.withColumnRenamed("user_id", "user_num_id")
@@ -65,7 +74,7 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``user_id`` column of any table, or the digits of its ``user_num_id`` if it is encoded."""
-    table = spark.read.parquet(path)
+    table = open_table(spark, path)
     if schemas.is_encoded(table):
         return conform(table, "user_num_id bigint", path).selectExpr("string(user_num_id) AS user_id")
     return conform(table, schemas.USERS, path)

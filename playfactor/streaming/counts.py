@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playfactor.functions.scalars import MICROS_PER_DAY, has_ids, utc_date
 from playfactor.model import LIST_LENGTH, Dictionaries
 from playfactor.operators.encoding import encode_with_status
-from playfactor.sources.editions import Editions
+from playfactor.sources.editions import Editions, Merge
 from playfactor.streaming.runner import Batch, start
 
 
@@ -16,28 +16,21 @@ def distinct_listens(listens: DataFrame) -> DataFrame:
     return listens.where(has_ids()).dropDuplicates(["listen_id"])
 
 
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    """Counts and times only grow, so a pair's highest values are its current ones."""
-    return counts.groupBy("user_id", "track_id").agg(
-        F.max("count").alias("count"), F.max("last_played_at").alias("last_played_at")
-    )
-
-
 def start_listen_counts(listens: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep a stored table of how often, and when last, each user played each track."""
+    """Keep the stored table ``counts``: how often, and when last, each user played each track."""
     counts = (
         distinct_listens(listens)
         .groupBy("user_id", "track_id")
         .agg(F.count("*").alias("count"), F.max("played_at").alias("last_played_at"))
     )
-    merges = {"counts": _highest_counts}
+    # Counts and times only grow, so a pair's highest values are its current ones.
+    merges = {"counts": Merge(["user_id", "track_id"], "max({})")}
     return start(counts, folder, lambda batch: batch.commit(append={"counts": batch.rows}), merges, every)
 
 
 def read_listen_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_id, count, track_id, last_played_at)`` as of the last complete batch."""
-    counts = Editions(spark, folder, {"counts": _highest_counts}).read("counts")
-    return counts.select("user_id", "count", "track_id", "last_played_at")
+    return Editions(spark, folder).read("counts").select("user_id", "count", "track_id", "last_played_at")
 
 
 def start_encoding(

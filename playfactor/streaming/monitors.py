@@ -16,32 +16,25 @@ from playfactor.streaming.counts import distinct_listens
 from playfactor.streaming.runner import Batch, start
 
 
-def _sum_per(*keys: str) -> Merge:
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
-_HIT_MERGES = {"hits": _sum_per("ranker", "play_date")}
-_COVERAGE_MERGES = {"coverage": _sum_per("received_date")}
-
-
 def start_list_hit_rate(listens: DataFrame, lists: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count, per ranker and UTC day of play, its users' listens and those of a track in their list."""
     listed = lists.selectExpr("user_id", "ranker", "recommendations.track_id AS listed")
     play_date = utc_date(F.col("played_at")).alias("play_date")
     dated = distinct_listens(listens.dropna(subset="played_at")).select("user_id", "track_id", play_date)
+    daily = Merge(["ranker", "play_date"])
 
     def apply(batch: Batch) -> None:
         outcomes = lookup(batch.stored_rows(), {"user_id": listed}).selectExpr(
             "ranker", "play_date", "1 AS listen_count", "int(array_contains(listed, track_id) IS TRUE) AS hits"
         )
-        batch.commit(append={"hits": _HIT_MERGES["hits"](outcomes)})
+        batch.commit(append={"hits": daily.apply(outcomes)})
 
-    return start(dated, folder, apply, _HIT_MERGES, every)
+    return start(dated, folder, apply, {"hits": daily}, every)
 
 
 def read_list_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """``(ranker, play_date, listen_count, hits, hit_rate)`` as of the last complete batch."""
-    return Editions(spark, folder, _HIT_MERGES).read("hits").selectExpr("*", "hits / listen_count AS hit_rate")
+    return Editions(spark, folder).read("hits").selectExpr("*", "hits / listen_count AS hit_rate")
 
 
 def start_model_staleness(
@@ -50,6 +43,7 @@ def start_model_staleness(
     """Count, per UTC day of arrival, the listens whose user or track a model's dictionaries lack."""
     received_date = utc_date(F.col("received_at")).alias("received_date")
     dated = distinct_listens(listens).select("user_id", "track_id", received_date)
+    daily = Merge(["received_date"])
 
     def apply(batch: Batch) -> None:
         outcomes = with_numbers(batch.stored_rows(), dictionaries, "left").selectExpr(
@@ -59,12 +53,12 @@ def start_model_staleness(
             "int(track_num_id IS NULL) AS unknown_track_listens",
             "int(user_num_id IS NOT NULL AND track_num_id IS NOT NULL) AS covered",
         )
-        batch.commit(append={"coverage": _COVERAGE_MERGES["coverage"](outcomes)})
+        batch.commit(append={"coverage": daily.apply(outcomes)})
 
-    return start(dated, folder, apply, _COVERAGE_MERGES, every)
+    return start(dated, folder, apply, {"coverage": daily}, every)
 
 
 def read_model_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts, with the ``covered_share`` of listens that the model knows both sides of."""
-    days = Editions(spark, folder, _COVERAGE_MERGES).read("coverage")
+    days = Editions(spark, folder).read("coverage")
     return days.selectExpr("* EXCEPT (covered)", "covered / listen_count AS covered_share")

@@ -1,7 +1,6 @@
 """Streams that keep recommendations current between two trainings: answers, user vectors and the index."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playfactor.model import LIST_LENGTH, FactorModel
@@ -10,7 +9,7 @@ from playfactor.operators.index import assign_cells, build_index
 from playfactor.operators.plays import distinct_users
 from playfactor.operators.recommend import recommend
 from playfactor.operators.skew import lookup, not_yet_in
-from playfactor.sources.editions import Editions
+from playfactor.sources.editions import Editions, Merge
 from playfactor.sources.indexes import current_index, index_tables
 from playfactor.streaming.counts import distinct_listens
 from playfactor.streaming.runner import Batch, start
@@ -36,18 +35,6 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     return Editions(spark, folder).read("answers")
 
 
-def _summed_plays(plays: DataFrame) -> DataFrame:
-    return plays.groupBy("user_id", "track_id").agg(F.sum("count").alias("count"))
-
-
-def _newest_vectors(vectors: DataFrame) -> DataFrame:
-    newest = F.expr("max_by(struct(tracks, features, batch), batch) AS newest")
-    return vectors.groupBy("user_id").agg(newest).select("user_id", "newest.*")
-
-
-_VECTOR_MERGES = {"plays": _summed_plays, "vectors": _newest_vectors}
-
-
 def start_user_vectors(
     listens: DataFrame,
     tracks: DataFrame,
@@ -60,24 +47,25 @@ def start_user_vectors(
 
     A batch solves and writes only the users that it names.
     """
+    merges = {"plays": Merge(["user_id", "track_id"]), "vectors": Merge(["user_id"], "max_by({}, batch)")}
 
     def apply(batch: Batch) -> None:
         plays = added = batch.scratch.table(batch.rows.groupBy("user_id", "track_id").count())
         if "plays" in batch.tables:
             active = {"user_id": distinct_users(added)}
             earlier = batch.tables.read("plays", only=lambda stored: lookup(stored, active, "left_semi"))
-            plays = _summed_plays(earlier.unionByName(added))
+            plays = merges["plays"].apply(earlier.unionByName(added))
         vectors = fold_in(plays, "user_id", tracks, batch.scratch, reg_param, alpha).selectExpr(
             "user_id", "positive_rows AS tracks", "features", f"{batch.number}L AS batch"
         )
         batch.commit(append={"plays": added, "vectors": vectors})
 
-    return start(distinct_listens(listens), folder, apply, _VECTOR_MERGES, every)
+    return start(distinct_listens(listens), folder, apply, merges, every)
 
 
 def read_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_id, tracks, features)`` as of the last complete batch."""
-    return Editions(spark, folder, _VECTOR_MERGES).read("vectors").drop("batch")
+    return Editions(spark, folder).read("vectors").drop("batch")
 
 
 def start_index_updates(tracks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

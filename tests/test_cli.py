@@ -3,7 +3,9 @@
 import pytest
 
 from playfactor import cli
+from playfactor.plans.evaluate import evaluate_model
 from playfactor.sources.models import load_model
+from tests.comparison import assert_same_rows
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -17,9 +19,18 @@ def test_from_raw_splits_to_a_saved_score(spark, odd, tmp_path):
     cli.main(["prepare", *odd.split_paths(), f"{tmp_path}/data", "--fraction", "0.5", "--variants", "log2", "drop1"])
     cli.main(["train", f"{tmp_path}/data/log2", f"{tmp_path}/model", "--rank", "3", "--iterations", "1"])
     cli.main(["evaluate", f"{tmp_path}/model", f"{tmp_path}/data/test", "--k", "10", "--save", f"{tmp_path}/score"])
+    cli.main(["decode-model", f"{tmp_path}/model", f"{tmp_path}/data", f"{tmp_path}/raw"])
 
+    score = spark.read.parquet(f"{tmp_path}/score")
     assert load_model(spark, f"{tmp_path}/model").rank() == 3
-    assert 0 < spark.read.parquet(f"{tmp_path}/score").first().mean_ap < 1
+    assert 0 < score.first().mean_ap < 1
+    assert_same_rows(evaluate_model(spark, f"{tmp_path}/raw", odd.path("plays_test"), k=10), score)
+
+
+def test_the_table_of_a_stream_can_be_trained_on(spark, odd, tmp_path):
+    cli.main(["stream-counts", odd.path("listens"), f"{tmp_path}/stream"])
+    cli.main(["train", f"{tmp_path}/stream/counts", f"{tmp_path}/model", "--iterations", "1"])
+    assert load_model(spark, f"{tmp_path}/model").users.where("user_id = 'newcomer'").count() == 1
 
 
 def test_sql_and_named_queries_show_their_result(spark, odd, capsys):
@@ -30,5 +41,5 @@ def test_sql_and_named_queries_show_their_result(spark, odd, capsys):
 
 
 def test_an_unknown_query_lists_the_known_ones(spark, odd):
-    with pytest.raises(ValueError, match="profile_splits"):
+    with pytest.raises(SystemExit, match="profile_splits"):
         cli.main(["query", "nothing", odd.folder])

@@ -11,7 +11,7 @@ from playfactor.runtime.files import Files
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch, shared_folder
 from playfactor.sources import editions, schemas
-from playfactor.sources.editions import Editions
+from playfactor.sources.editions import Editions, Merge
 from playfactor.sources.models import load_model, save_model
 from playfactor.sources.stages import Stages
 from playfactor.sources.tables import read_interactions, read_plays, read_users
@@ -89,12 +89,12 @@ def test_a_stopped_commit_leaves_the_previous_edition(spark, tmp_path):
 
 def test_appended_parts_are_merged_and_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(editions, "PARTS_PER_GENERATION", 3)
-    merges = {"sums": lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total"))}
+    merges = {"sums": Merge(["id"])}
     Editions(spark, str(tmp_path), merges).commit(replace={"sums": spark.range(1).selectExpr("id", "100L AS total")})
     for _ in range(13):
-        Editions(spark, str(tmp_path), merges).commit(append={"sums": spark.range(2).selectExpr("id", "1L AS total")})
+        Editions(spark, str(tmp_path)).commit(append={"sums": spark.range(2).selectExpr("id", "1L AS total")})
 
-    assert dict(Editions(spark, str(tmp_path), merges).read("sums").collect()) == {0: 113, 1: 13}
+    assert dict(Editions(spark, str(tmp_path)).read("sums").collect()) == {0: 113, 1: 13}
     assert len(list((tmp_path / "sums").iterdir())) == 4
 
 

@@ -10,6 +10,7 @@ from playfactor.plans import serve
 from playfactor.plans.refresh import PlayCounts
 from playfactor.queries import refresh, streams
 from playfactor.sources.editions import Editions
+from playfactor.sources.tables import open_table
 from playfactor.streaming import jobs
 from playfactor.streaming.runner import Batch
 from tests import brute_force
@@ -116,5 +117,5 @@ def test_publishing_replaces_the_edition_and_lets_its_readers_finish(spark, odd,
     previous = serve.publish_lists(spark, small.folder, str(tmp_path))
     serve.publish_lists(spark, odd.folder, str(tmp_path))
 
-    assert serve.read_published_lists(spark, str(tmp_path)).count() == odd.read("user_factors").count()
+    assert open_table(spark, str(tmp_path / "lists")).count() == odd.read("user_factors").count()
     assert previous.count() == small.read("user_factors").count()

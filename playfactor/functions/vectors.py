@@ -51,5 +51,5 @@ def seeded_random(key: str, length: int, seed: int) -> Column:
     Unlike ``rand``, it is the same under any partitioning and after any retry.
     """
     scale = math.sqrt(3 / length) / 2**63
-    coordinate = f"float(xxhash64({seed}L, {key}, d) * {scale!r}D)"
-    return F.expr(f"transform(sequence(1, {length}), d -> {coordinate})")
+    coordinate = f"(source, place) -> float(xxhash64(source, place) * {scale!r}D)"
+    return F.expr(f"transform(array_repeat(xxhash64({seed}L, {key}), {length}), {coordinate})")

@@ -97,6 +97,21 @@ def average_precisions(held_out: list[tuple], users: Vectors, tracks: Vectors) -
     return np.array([average_precision(lists[user], truth[user]) for user in truth])
 
 
+def recall_of(lists: DataFrame, data: DataFolder, split: str) -> float:
+    """Check ``(user_id, pos, track_id, score)`` lists for their form, and return the share of right entries."""
+    users, vectors = stored_vectors(data, "user"), stored_vectors(data, "track")
+    asked = {row["user_id"] for row in rows(data, f"plays_{split}")} & users.keys()
+    exact = rankings({user: users[user] for user in asked}, vectors)
+    found, right = lists.toPandas().sort_values("pos"), []
+    assert set(found.user_id) == asked
+    for user, entries in found.groupby("user_id"):
+        assert list(entries.pos) == list(range(1, len(exact[user]) + 1))
+        assert entries.track_id.is_unique and entries.score.is_monotonic_decreasing
+        assert np.allclose(entries.score, np.array([vectors[track] for track in entries.track_id]) @ users[user])
+        right.extend(entries.score >= exact[user][-1][1])
+    return np.mean(right)
+
+
 def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1e-9) -> None:
     """Require the same owners, each with a vector within ``tolerance`` of the expected one's length."""
     assert actual.keys() == expected.keys()

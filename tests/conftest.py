@@ -4,20 +4,11 @@ import os
 
 import pytest
 
-from playfactor.runtime import limits
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import build_session, temporary_settings
 from playfactor.sources.folder import DataFolder
 from tests import odd_tables
-
-# Limits so low that a few hundred rows take the paths meant for large data.
-LARGE_DATA_SETTINGS = {
-    limits.VECTOR_BYTES.name: 3_000,
-    limits.BROADCAST_BYTES.name: 0,
-    limits.HOT_KEY_ROWS.name: 20,
-    limits.SMALL_INPUT_BYTES.name: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.strategies import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")

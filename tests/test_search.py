@@ -21,23 +21,9 @@ from playfactor.queries import evaluation, search, streams, tracks
 from playfactor.runtime.session import local_table, temporary_settings
 from playfactor.sources.indexes import load_index
 from tests import brute_force
+from tests.brute_force import recall_of
 from tests.comparison import assert_same_rows
-from tests.conftest import LARGE_DATA_SETTINGS
-
-
-def recall_of(lists, data, split):
-    """Check ``(user_id, pos, track_id, score)`` lists for their form, and return the share of right entries."""
-    users, vectors = brute_force.stored_vectors(data, "user"), brute_force.stored_vectors(data, "track")
-    asked = {row["user_id"] for row in brute_force.rows(data, f"plays_{split}")} & users.keys()
-    exact = brute_force.rankings({user: users[user] for user in asked}, vectors)
-    found, right = lists.toPandas().sort_values("pos"), []
-    assert set(found.user_id) == asked
-    for user, entries in found.groupby("user_id"):
-        assert list(entries.pos) == list(range(1, len(exact[user]) + 1))
-        assert entries.track_id.is_unique and entries.score.is_monotonic_decreasing
-        assert np.allclose(entries.score, np.array([vectors[track] for track in entries.track_id]) @ users[user])
-        right.extend(entries.score >= exact[user][-1][1])
-    return np.mean(right)
+from tests.strategies import LARGE_DATA_SETTINGS
 
 
 def test_a_hand_worked_search(spark, scratch):

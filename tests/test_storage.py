@@ -1,6 +1,6 @@
 """Schema checks, scratch space, editions, stages and model folders."""
 
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +65,15 @@ def test_scratch_lives_in_the_shared_folder_and_is_freed(spark):
     assert not Files(spark).exists(file) and not cached.is_cached
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"
+
+
 def test_a_given_path_is_never_deleted(spark, tmp_path):
     Files(spark).discard(str(tmp_path))
     assert tmp_path.exists()
@@ -124,7 +133,7 @@ def test_stages_skip_finished_tables_and_distrust_unfinished_ones(spark, tmp_pat
 def test_saving_over_a_model_leaves_nothing_of_it(spark, odd, small, tmp_path):
     save_model(small.model(), str(tmp_path / "model"))
     save_model(odd.model(), str(tmp_path / "model"))
-    moved = Path(tmp_path / "model").rename(tmp_path / "elsewhere")
+    moved = (tmp_path / "model").rename(tmp_path / "elsewhere")
 
     assert_same_rows(load_model(spark, str(moved)).export(), odd.model().export())
     assert Editions(spark, str(moved)).notes == {"rank": 20}

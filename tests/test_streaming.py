@@ -14,8 +14,8 @@ from playfactor.sources.tables import open_table
 from playfactor.streaming import jobs
 from playfactor.streaming.runner import Batch
 from tests import brute_force
+from tests.brute_force import recall_of
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_search import recall_of
 
 # For each job: its input table, the tables or model that it also reads, and the SQL for its result.
 JOBS = {

@@ -22,7 +22,7 @@ from playfactor.sources.editions import Editions
 from playfactor.sources.models import from_mllib
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, both_sides, flipped
-from tests.conftest import LARGE_DATA_SETTINGS
+from tests.strategies import LARGE_DATA_SETTINGS
 
 
 def fitted(plays, setting, scratch):

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import concurrently
@@ -52,32 +51,21 @@ def read_splits(spark: SparkSession, train_path: str, validation_path: str, test
     return Splits(*concurrently(spark, lambda path: read_plays(spark, path), (train_path, validation_path, test_path)))
 
 
-def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table that models are trained or scored on, as ``(user_id, count, track_id)``.
+def as_interactions(table: DataFrame, name: str) -> DataFrame:
+    """Raw plays, encoded plays or a count variant of either, as ``(user_id, count, track_id)``.
 
-    That is raw plays, encoded plays, a count variant of either, or exported truth lists. In encoded
-    tables the digits of a number serve as the id, so a model trained on one is scored on another.
+    In encoded tables the digits of a number serve as the id, so a model trained on one is scored on another.
     """
-    table = open_table(spark, path)
-    if "label" in table.columns and "count" not in table.columns:
-        if "user_num_id" not in table.columns:
-            table = table.withColumnRenamed("user_id", "user_num_id")
-        table = conform(table, schemas.TRUTH_LISTS, path).select(
-            "user_num_id", F.explode("label").alias("track_num_id"), F.lit(1).alias("count")
-        )
     if schemas.is_encoded(table):
-        return conform(table, schemas.WEIGHTED_ENCODED_PLAYS, path).selectExpr(
+        return conform(table, schemas.WEIGHTED_ENCODED_PLAYS, name).selectExpr(
             "string(user_num_id) AS user_id", "count", "string(track_num_id) AS track_id"
         )
-    return conform(table, schemas.WEIGHTED_PLAYS, path)
+    return conform(table, schemas.WEIGHTED_PLAYS, name)
 
 
-def read_users(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``user_id`` column of any table, or the digits of its ``user_num_id`` if it is encoded."""
-    table = open_table(spark, path)
-    if schemas.is_encoded(table):
-        return conform(table, "user_num_id bigint", path).selectExpr("string(user_num_id) AS user_id")
-    return conform(table, schemas.USERS, path)
+def read_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read any play table that models are trained or scored on; see ``as_interactions``."""
+    return as_interactions(open_table(spark, path), path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

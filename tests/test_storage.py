@@ -12,9 +12,10 @@ from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch, shared_folder
 from playfactor.sources import editions, schemas
 from playfactor.sources.editions import Editions, Merge
+from playfactor.sources.held_out import read_truth, read_users
 from playfactor.sources.models import load_model, save_model
 from playfactor.sources.stages import Stages
-from playfactor.sources.tables import read_interactions, read_plays, read_users
+from playfactor.sources.tables import read_interactions, read_plays
 from tests.comparison import assert_same_rows
 from tests.odd_tables import write_table
 
@@ -44,16 +45,39 @@ def test_narrow_numbers_are_widened_and_other_columns_ignored(spark, tmp_path):
     [
         (schemas.PLAYS, ("7", 1, "9")),
         ("user_num_id int, track_num_id int, count double", (7, 9, 1.0)),
-        (schemas.TRUTH_LISTS, (7, [9])),
-        ("user_id int, label array<int>", (7, [9])),
     ],
 )
 def test_models_are_trained_and_scored_on_any_play_layout(spark, tmp_path, schema, row):
     assert read_interactions(spark, write_table(tmp_path / "plays", [row], schema)).collect() == [("7", 1.0, "9")]
 
 
-def test_encoded_query_users_are_read_as_ids(spark, tmp_path):
-    assert read_users(spark, write_table(tmp_path / "users", [(7,)], "user_num_id int")).collect() == [("7",)]
+@pytest.fixture
+def renumbered(spark):
+    """A model trained on encoded tables, whose own numbers differ from theirs."""
+    return FactorModel(
+        spark.range(1).selectExpr("70L AS id", "'7' AS user_id"),
+        spark.range(1).selectExpr("90L AS id", "'9' AS track_id"),
+    )
+
+
+@pytest.mark.parametrize(
+    "schema, row",
+    [
+        (schemas.PLAYS, ("7", 1, "9")),
+        (schemas.ENCODED_PLAYS, (7, 9, 1)),
+        (schemas.TRUTH_LISTS, (70, [90, 90])),
+        ("user_id int, label array<int>", (70, [90])),
+    ],
+)
+def test_truth_is_read_in_the_numbers_of_the_model(spark, tmp_path, renumbered, schema, row):
+    assert read_truth(spark, write_table(tmp_path / "truth", [row], schema), renumbered).collect() == [(70, 90)]
+
+
+@pytest.mark.parametrize(
+    "schema, row", [(schemas.USERS, ("7",)), (schemas.ENCODED_PLAYS, (7, 9, 1)), ("user_num_id int", (70,))]
+)
+def test_query_users_are_read_as_ids(spark, tmp_path, renumbered, schema, row):
+    assert read_users(spark, write_table(tmp_path / "users", [row], schema), renumbered).collect() == [("7",)]
 
 
 def test_scratch_lives_in_the_shared_folder_and_is_freed(spark):

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from playfactor.runtime.scratch import Scratch
 
-_INT_LIMIT = 2**31
+# How many rows each type of number can count from 0.
+_CAPACITY = {"smallint": 2**15, "int": 2**31, "bigint": 2**63}
 
 
-def number_rows(rows: DataFrame, order: list[Column], name: str, scratch: Scratch) -> DataFrame:
+def number_rows(rows: DataFrame, order: list[Column], name: str, scratch: Scratch, kind: str = "int") -> DataFrame:
     """Add the column ``name``, counting from 0 without gaps along ``order``, which must have no ties.
 
     The rows are range-partitioned, sorted and written, so that their places cannot change any more.
     Only one count per partition is collected, to shift each partition's own serial numbers. The
-    numbers are ``int`` where they fit and ``bigint`` otherwise.
+    numbers have the type ``kind``; an ``OverflowError`` says that there are too many rows for it.
     """
+    capacity = _CAPACITY[kind]
     stored = scratch.table(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -27,5 +29,7 @@ def number_rows(rows: DataFrame, order: list[Column], name: str, scratch: Scratc
     for run, first_serial, size in runs:
         shifts[run] = total - first_serial
         total += size
+    if total > capacity:
+        raise OverflowError(f"{total} rows cannot be numbered as {kind}; ask for a wider type")
     number = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_run]")
-    return stored.select(*rows.columns, number.cast("int" if total <= _INT_LIMIT else "bigint").alias(name))
+    return stored.select(*rows.columns, number.cast(kind).alias(name))

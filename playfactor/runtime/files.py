@@ -32,6 +32,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """``path`` in full, with its scheme, so that it means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, location = self._locate(path)
@@ -54,6 +59,11 @@ class Files:
             if self.exists(path):
                 raise FileExistsError(f"{path} already exists")
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is there."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def move(self, path: str, target: str) -> None:
         """Rename ``path`` to a ``target`` that must not exist yet."""
         self.require_absent(target)

@@ -2,6 +2,7 @@
 
 import pickle
 import tempfile
+from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark import Broadcast, cloudpickle
@@ -44,8 +45,8 @@ class _WithCode:
 class Scratch(ExitStack):
     """Owns the caches, broadcasts and intermediate tables of a piece of work, and frees them at its end.
 
-    DataFrames built on them can be used only until the end of the ``with`` block. To hand out a lazy
-    result, leave its ``Scratch`` open: Spark frees the broadcasts once the result is gone.
+    DataFrames built on them can be used only until the end of the ``with`` block; pass one through
+    ``result`` to keep it longer.
     """
 
     def __init__(self, spark: SparkSession):
@@ -58,13 +59,19 @@ class Scratch(ExitStack):
         self.callback(Files(self.spark).discard, path)
         return path
 
-    def table(self, table: DataFrame) -> DataFrame:
-        """Compute ``table`` once, and continue from a Parquet copy in the shared folder.
+    def table(self, table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``table`` once, and continue from a Parquet copy in the shared folder, written with ``options``.
 
         This cuts the lineage, and tells the planner the true size of the table.
         """
-        path = self.path("table")
-        table.write.parquet(path)
+        return self._stored(table, self.path("table"), options)
+
+    def result(self, table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Like ``table``, but the copy outlives this scratch space and depends on nothing in it."""
+        return self._stored(table, scratch_path(self.spark, "result"), options)
+
+    def _stored(self, table: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
+        table.write.options(**options or {}).parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def tables(self, *tables: DataFrame) -> list[DataFrame]:

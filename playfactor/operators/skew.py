@@ -68,6 +68,12 @@ class HotKeys:
         """Repeat each row for every ``_piece`` of its key."""
         return self._with_piece(rows, key, F.expr("explode(sequence(0, _pieces - 1))"))
 
+    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` with a table that has few rows per key, with each hot key split over its pieces."""
+        if key not in self:
+            return rows.join(table, key, how)
+        return self.salt(rows, key).join(self.replicate(table, key), [key, "_piece"], how).drop("_piece")
+
     def _with_piece(self, rows: DataFrame, key: str, piece: Column) -> DataFrame:
         hot = local_table(self._spark, (row[1:] for row in self._pieces if row.key == key), "_hash bigint, _pieces int")
         return (
@@ -78,12 +84,6 @@ class HotKeys:
         )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
-    if key not in hot:
-        return rows.join(table, key, how)
-    return hot.salt(rows, key).join(hot.replicate(table, key), [key, "_piece"], how).drop("_piece")
-
-
 def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", broadcast: bool = True) -> DataFrame:
     """Join ``facts`` with each table on the column that the table is listed under.
 
@@ -103,7 +103,7 @@ def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
     hot = HotKeys.from_sample(facts, shuffled, HOT_KEY_ROWS.of(facts.sparkSession)) if shuffled else None
     for key, table in tables.items():
         if key in shuffled:
-            joined = _salted_join(joined, table, key, how, hot)
+            joined = hot.join(joined, table, key, how)
         else:
             joined = joined.join(F.broadcast(table), key, how)
     return joined

@@ -73,7 +73,8 @@ def _index_batch(docs: DataFrame, index: DigestIndex, scratch: Scratch) -> tuple
     """Add a batch to the index: its ``(doc_id, digest)`` rows and its ``(digest, group_size, keep_id)`` groups."""
     digests = scratch.table(identified_texts(docs).select("doc_id", text_digest().alias("digest")))
     index.add(digests.withColumnRenamed("doc_id", "keep_id"))
-    return digests, index.merge_join(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    return digests, scratch.table(index.merge_join(sizes, "inner"))
 
 
 def mark_copies(docs: DataFrame, index: DigestIndex, scratch: Scratch) -> DataFrame:
@@ -83,7 +84,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex, scratch: Scratch) -> DataFr
     row is counted and returned each time. Rows without an id are left out.
     """
     digests, groups = _index_batch(docs, index, scratch)
-    return spread_join(digests, groups, "digest", spread_by="doc_id").selectExpr(
+    return spread_join(digests, groups, ["digest"], spread_by="doc_id").selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
     )
 

@@ -46,15 +46,15 @@ def salt(spark: SparkSession, column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(task_count(spark))).cast("int")
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per ``key``, however many of ``rows`` share a key.
 
     The rows of a key are dealt over all tasks by the column ``spread_by``, and a row of the table is
     copied only to the tasks that need it. ``rows`` is read twice, so pass a stored table.
     """
     salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

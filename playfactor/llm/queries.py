@@ -9,15 +9,19 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.llm import exact_dedup, packing, sharding, token_store, top_k
+from playfactor.llm import exact_dedup, katz, near_dedup, packing, quality, secret_scan, sharding, token_store, top_k
+from playfactor.llm.byte_bpe import BytePairCodec
+from playfactor.llm.frames import in_fold
+from playfactor.llm.minhash import Similarity
 from playfactor.llm.tokens import Vocabulary, tokenizer_file
 from playfactor.runtime.files import join
 from playfactor.runtime.scratch import Scratch
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, data_folder: str, table: str = "documents") -> DataFrame:
@@ -52,6 +56,19 @@ def store_token_ids(spark: SparkSession, data_folder: str) -> DataFrame:
         return scratch.result(store.read().select("doc_id", "start", tokens, checksum("ids").alias("ids_crc32")))
 
 
+def score_with_katz_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every document's log10 probability under a bigram backoff model, with a tenth held out from training."""
+    held_out = in_fold(0, 10)
+    with Scratch(spark) as scratch:
+        model, corpus = katz.train_katz(read(spark, data_folder), scratch.path("katz"), scratch, 2, training=~held_out)
+        learned_from = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+        return scratch.result(
+            model.score(corpus, scratch).select(
+                "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", learned_from, "base_score", "score"
+            )
+        )
+
+
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS steps
@@ -76,6 +93,64 @@ def nearest_embeddings(spark: SparkSession, data_folder: str) -> DataFrame:
         return scratch.result(top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20))
 
 
+MARK_NEAR_COPIES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM words
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, other_id
+    FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other_id
+    WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)
+), reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
+def mark_near_copies(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's component among documents whose five-word shingles overlap by at least 85%."""
+    with Scratch(spark) as scratch:
+        return scratch.result(near_dedup.mark_near_copies(read(spark, data_folder), scratch, Similarity(percent=85)))
+
+
+def score_quality(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every document's probability of being good, with the labels of a third held out from training."""
+    docs, held_out = read(spark, data_folder), in_fold(1, 3)
+    model = quality.fit_quality_model(docs, read(spark, data_folder, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again; report hashes of the ids and of the bytes."""
+    coded = BytePairCodec.load(tokenizer_file(BYTE_RANKS)).round_trip(read(spark, data_folder))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 MARK_EXACT_COPIES_SQL = r"""
 WITH digests AS (
     SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
@@ -101,3 +176,18 @@ def pack_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     with Scratch(spark) as scratch:
         checked = scratch.table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
         return scratch.result(packing.place_pieces(checked))
+
+
+def scan_for_secrets(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Per document: how many secrets each rule finds, a hash of their spans, and all spans with the random ones."""
+    docs = read(spark, data_folder)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return secret_scan.find_secrets(docs, secret_scan.fit_cutoffs(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(secret_scan.spans_as_text(of_kind(*secret_scan.RULES)), 256).alias("base_sha256"),
+        secret_scan.spans_as_text(F.col("spans")).alias("spans"),
+    )

@@ -37,7 +37,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def links_within(rows: DataFrame, key: str) -> DataFrame:
     """``(doc_id, neighbour)`` from each row to the smallest id with the same ``key``: a star, not all pairs."""
     hubs = rows.groupBy(key).agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("members")).where("members > 1")
-    return spread_join(rows.select("doc_id", key), hubs, key, spread_by="doc_id").select("doc_id", "neighbour")
+    return spread_join(rows.select("doc_id", key), hubs, [key], spread_by="doc_id").select("doc_id", "neighbour")
 
 
 def assign_shards(

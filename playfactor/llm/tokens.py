@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,12 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 24 << 20
-_SEGMENTS_PER_CALL = 2_000
+_SEGMENTS_PER_CALL = 200
 
-# Has every kind of place at which ``cut_at_spaces`` cuts.
-_PROBE = "One of  the 1 000 words , isn 't\n it ? \t é \u0301 x  y .\n\n end  "
+_WORD_ENDINGS = np.isin(np.arange(256), list(b".,;:!?\n"))
+
+# Has every kind of place at which ``cut_segments`` cuts and ``_fold`` changes a byte.
+_PROBE = "One of  THE 1 000 words , isn't\nit?! So: \t é \u0301 x;  y, z.\n\n End!  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,11 +38,12 @@ def regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that touches a visible ASCII character: the segments, and each text's bounds.
+def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into words and what lies between them: the segments, and each text's bounds among them.
 
-    A tokenizer that drops spaces, or attaches them to the next word, has a token boundary at every such
-    place, and treats what lies on either side of it independently.
+    A cut lies before a space that touches a visible ASCII character, or between an ASCII letter and a
+    punctuation mark or line end. A tokenizer that parts letters from punctuation, and drops spaces or
+    attaches them to the next word, treats the two sides of such a place independently.
     """
     data, bounds = as_bytes(texts)
     is_start = np.zeros(len(data) + 1, bool)
@@ -49,6 +53,7 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     touches[1:] = visible[:-1]
     touches[:-1] |= visible[1:] & ~is_start[1:-1]
     is_start[:-1] |= touches & (data == 0x20)
+    is_start[1:-1] |= ((data[:-1] | 0x20) - ord("a") < 26) & _WORD_ENDINGS.take(data[1:])
     starts = np.flatnonzero(is_start)
     return from_bytes(data, starts, pa.string()), np.searchsorted(starts, bounds)
 
@@ -62,7 +67,7 @@ class SegmentCache:
         self._ids = pa.array([], ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        segments, bounds = cut_at_spaces(texts)
+        segments, bounds = cut_segments(texts)
         known = len(self._segments)
         if self._segments.nbytes + self._ids.nbytes > _CACHE_BYTES:
             known //= 2
@@ -90,26 +95,50 @@ class Vocabulary:
     def encoder(self, end_id: int) -> Encoder:
         """A function that encodes whole texts without adding special tokens, and ends each with ``end_id``.
 
-        It works word by word if that gives the tokenizer's own result on a probe, and text by text otherwise.
+        Of three ways, it takes the fastest that gives the tokenizer's own result on a probe: by distinct
+        words without case and white space, by distinct segments, or text by text.
         """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        by_text = partial(_in_calls, partial(_encode_apart, tokenizer))
+        by_word = SegmentCache(partial(_in_calls, partial(_encode_joined, tokenizer)))
+        ways = (lambda texts: by_word(_fold(texts)), SegmentCache(by_text), by_text)
 
-        def separately(texts: pa.Array) -> pa.ListArray:
-            parts = [pa.array([], ID_LISTS)]
-            for start in range(0, len(texts), _SEGMENTS_PER_CALL):
-                some = texts[start : start + _SEGMENTS_PER_CALL].to_pylist()
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-                parts.append(from_ragged(lengths, np.array(encoding.ids, np.int32)))
-            return pa.concat_arrays(parts)
-
-        by_word, probe = SegmentCache(separately), pa.array([_PROBE])
-        encode = by_word if by_word(probe).equals(separately(probe)) else separately
+        probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        encode = next(way for way in ways if way(probe).equals(by_text(probe)))
         return lambda texts: _append(encode(texts), end_id)
 
 
+def _fold(texts: pa.Array) -> pa.Array:
+    """Turn line ends into spaces, and lower a word's initial ASCII capital where no accent could combine with it."""
+    data, bounds = as_bytes(texts)
+    folded = np.where(data == ord("\n"), np.uint8(0x20), data)
+    folded[1:-1][(folded[:-2] == 0x20) & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80)] |= 0x20
+    return from_bytes(folded, bounds, pa.string())
+
+
+def _in_calls(encode: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    parts = [encode(texts[at : at + _SEGMENTS_PER_CALL].to_pylist()) for at in range(0, len(texts), _SEGMENTS_PER_CALL)]
+    return pa.concat_arrays([pa.array([], ID_LISTS), *parts])
+
+
+def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+    return from_ragged(lengths, np.array(encoding.ids, np.int32))
+
+
+def _encode_joined(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    """Encode texts as one, each followed by a marker, which takes half the time; or apart if one has the marker."""
+    (encoding,) = tokenizer.encode_batch_fast([" \x01 ".join([*texts, ""])], add_special_tokens=False)
+    ids = np.array(encoding.ids, np.int32)
+    markers = np.flatnonzero(ids == ids[-1:])
+    if len(markers) != len(texts):
+        return _encode_apart(tokenizer, texts)
+    return from_ragged(np.diff(markers, prepend=-1) - 1, np.delete(ids, markers))
+
+
 def _append(lists: pa.ListArray, value: int) -> pa.ListArray:
     lengths = lists.value_lengths().to_numpy()
     return from_ragged(lengths + 1, np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), value))

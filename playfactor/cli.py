@@ -35,6 +35,7 @@ COMMANDS: dict[str, Callable] = {
     "downsample": prepare.downsample_train,
     "fit-dictionaries": prepare.fit_dictionaries,
     "encode": prepare.encode_splits,
+    "encode-variant": prepare.encode_variant,
     "count-variants": prepare.write_count_variants,
     "prepare": prepare.prepare_training_data,
     "train": train.train_model,
@@ -52,6 +53,8 @@ COMMANDS: dict[str, Callable] = {
     "evaluate": evaluate.evaluate_model,
     "compare-models": evaluate.compare_models,
     "export-truth": evaluate.export_ground_truth,
+    "export-search-inputs": evaluate.export_search_inputs,
+    "backtest": evaluate.backtest,
     "evaluate-search": evaluate.evaluate_fast_search,
     "sweep-search": evaluate.sweep_search_effort,
     "recommend": serve.write_recommendations,
@@ -59,10 +62,13 @@ COMMANDS: dict[str, Callable] = {
     "search-index": serve.search_index,
     "publish": serve.publish_lists,
     "decode-model": serve.decode_model,
+    "import-model": serve.import_model,
+    "list-replaced": serve.list_replaced,
     "export-mllib": serve.export_for_mllib,
     "start-counts": refresh.start_play_counts,
     "merge-listens": refresh.merge_listens,
     "extend-dictionaries": refresh.extend_dictionaries,
+    "update": refresh.update_and_publish,
     "stream-counts": streaming.count_listens,
     "stream-encode": streaming.encode_plays,
     "stream-daily-top": streaming.rank_daily_tracks,
@@ -90,6 +96,8 @@ def _add_argument(command: argparse.ArgumentParser, name: str, kind: type, defau
     container, inner = typing.get_origin(kind), typing.get_args(kind)
     if container is Mapping:
         details = {"type": _named_path, "nargs": "+", "metavar": "NAME=PATH"}
+    elif kind is bool:
+        details = {"action": argparse.BooleanOptionalAction}
     else:
         details = {"type": inner[0] if inner else kind, "nargs": "+" if container is Sequence else None}
     if default is inspect.Parameter.empty:
@@ -138,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = COMMANDS[parsed["command"]]
     try:
         result = job(build_session(f"playfactor {parsed['command']}"), **_job_arguments(job, parsed))
-    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, OverflowError, ValueError) as refusal:
         raise SystemExit(f"playfactor {parsed['command']}: {refusal}") from refusal
     if isinstance(result, DataFrame):
         shown = write_table(result, parsed["save"]) if parsed["save"] else result

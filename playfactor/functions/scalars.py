@@ -1,5 +1,7 @@
 """Small expressions on ids, numbers, tags and times."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ def portable_hash(columns: list[str], seed: int) -> Column:
 
 def in_sample(columns: list[str], fraction: float, seed: int) -> Column:
     """Whether a row's ``portable_hash`` falls in a sample, which holds every smaller one of the same seed."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")
-    return portable_hash(columns, seed) % SAMPLE_BUCKETS < round(fraction * SAMPLE_BUCKETS)
+    buckets = fraction * SAMPLE_BUCKETS
+    if not (0 <= fraction <= 1 and math.isclose(buckets, round(buckets))):
+        raise ValueError(f"the fraction must lie between 0 and 1 in steps of {1 / SAMPLE_BUCKETS}, not {fraction}")
+    return portable_hash(columns, seed) % SAMPLE_BUCKETS < round(buckets)
 
 
 def clean_tag(tag: Column) -> Column:

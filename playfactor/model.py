@@ -4,9 +4,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playfactor.kernels.arrow import to_matrix
+
 # The two sides of a model, in the order in which pairs of tables hold them.
 KINDS = ("user", "track")
 
@@ -50,11 +53,13 @@ class FactorModel:
     """A vector per user and per track; their dot product is the track's score for the user.
 
     ``users`` has ``(id, features, user_id)`` and ``tracks`` has ``(id, features, track_id)``, where
-    ``id`` is the model's own number. Both stay distributed.
+    ``id`` is the model's number. Both stay distributed. A model trained on raw plays has
+    ``private_numbers``, which no encoded table shares; one trained on an encoded table keeps that table's.
     """
 
     users: DataFrame
     tracks: DataFrame
+    private_numbers: bool = False
 
     @property
     def dictionaries(self) -> Dictionaries:
@@ -76,11 +81,20 @@ class FactorModel:
 
 
 class SearchIndex(NamedTuple):
-    """A centroid per cell, and ``postings``: the tracks with their ``cell`` and squared ``offset`` from it."""
+    """An inverted file. ``postings`` has the tracks with their ``cell`` and squared ``offset`` from its centroid.
+
+    ``cells`` has a row for each occupied ``cell`` in ascending order: its number of ``tracks``, their summed
+    ``offsets`` and ``bytes``, their ``max_norm``, how many it had when it was ``learned``, and its ``centroid``.
+    """
 
-    centroids: np.ndarray
+    cells: pa.Table
     postings: DataFrame
 
+    @property
+    def centroids(self) -> np.ndarray:
+        """The centroids as the rows of a matrix."""
+        return to_matrix(self.cells["centroid"])
+
 
 def vector_length(vectors: DataFrame) -> int:
     """The length shared by all ``features`` of a table; 0 if it is empty."""

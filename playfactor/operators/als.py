@@ -7,6 +7,7 @@ and because MLlib cannot continue from given vectors.
 
 import threading
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from playfactor.functions.vectors import seeded_random, zeros
 from playfactor.model import KINDS, Dictionaries, FactorModel, Setting
 from playfactor.operators.encoding import encode, fit_dictionaries
-from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs
+from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs, vector_bytes
 from playfactor.operators.plays import trainable
+from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
 
@@ -25,16 +27,18 @@ _OTHER = {"user": "track", "track": "user"}
 class TrainingSet:
     """Encoded plays, merged into pairs and laid out once for any number of fits, also concurrent ones.
 
-    Fits of all ranks up to ``largest_rank`` share one layout.
+    Fits of all ranks up to ``largest_rank`` share one layout. Without ``dictionaries``, the digits of each
+    number serve as its raw id.
     """
 
-    def __init__(self, encoded: DataFrame, dictionaries: Dictionaries, scratch: Scratch, largest_rank: int = 1):
+    def __init__(self, encoded: DataFrame, dictionaries: Dictionaries | None, scratch: Scratch, largest_rank: int = 1):
         self.spark = encoded.sparkSession
-        self.dictionaries = dictionaries
         self.pairs = scratch.table(merge_pairs(encoded, "user_num_id", "track_num_id"))
-        self.pair_count, *sizes = concurrently(self.spark, lambda table: table.count(), [self.pairs, *dictionaries])
+        self.dictionaries = dictionaries or Dictionaries(*scratch.tables(*map(self._spelled_out, KINDS)))
+        tables = [self.pairs, *self.dictionaries]
+        self.pair_count, *sizes = concurrently(self.spark, lambda table: table.count(), tables)
         self.sizes = dict(zip(KINDS, sizes))
-        self._scratch, self._largest_rank = scratch, largest_rank
+        self._scratch, self._largest_rank, self._private_numbers = scratch, largest_rank, False
         self._solvers = {}
         self._locks = {side: threading.Lock() for side in KINDS}
 
@@ -42,8 +46,27 @@ class TrainingSet:
     def from_plays(cls, plays: DataFrame, scratch: Scratch, largest_rank: int = 1) -> "TrainingSet":
         """Number and encode the rows of ``plays`` that have both ids and a count of at least 0."""
         plays = trainable(plays)
-        dictionaries = fit_dictionaries(plays, scratch)
-        return cls(encode(plays, dictionaries), dictionaries, scratch, largest_rank)
+        dictionaries = fit_dictionaries(plays, scratch, "bigint")
+        training = cls(encode(plays, dictionaries), dictionaries, scratch, largest_rank)
+        training._private_numbers = True
+        return training
+
+    @classmethod
+    def from_encoded(cls, encoded: DataFrame, scratch: Scratch, largest_rank: int = 1) -> "TrainingSet":
+        """The rows of ``encoded`` that have both numbers and a count of at least 0, under those very numbers."""
+        return cls(encoded.dropna().where(F.col("count") >= 0), None, scratch, largest_rank)
+
+    def _spelled_out(self, kind: str) -> DataFrame:
+        return self.pairs.select(f"{kind}_num_id").distinct().selectExpr(f"string({kind}_num_id) AS {kind}_id", "*")
+
+    def model(self, vectors: FactorModel) -> FactorModel:
+        """Vectors that were fitted on this set, as a model that stands on its own."""
+        return replace(labelled(vectors, self.dictionaries), private_numbers=self._private_numbers)
+
+    def fits_at_once(self, wanted: int) -> int:
+        """How many of ``wanted`` fits can run side by side with all their broadcasts within ``VECTOR_BYTES``."""
+        largest = vector_bytes(max(1, *self.sizes.values()), self._largest_rank)
+        return max(1, min(wanted, VECTOR_BYTES.of(self.spark) // largest))
 
     def fingerprint(self) -> str:
         """A short text that differs between different training sets."""
@@ -115,7 +138,7 @@ def _alternate(
     element: str,
     after_iteration: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> FactorModel:
-    """A solve stores the vectors it is given, so lineage never grows and the step before can be freed."""
+    """Fixing a side stores its vectors, so lineage never grows and the step before can be freed."""
     sides = first, _OTHER[first]
     solvers = concurrently(training.spark, lambda side: training.solver(side, setting.rank), sides)
     final = {}
@@ -124,7 +147,7 @@ def _alternate(
         for iteration in range(1, setting.iterations + 1):
             for side, solver in zip(sides, solvers):
                 earlier_step, step = step, steps.enter_context(Scratch(training.spark))
-                vectors = solver.solve(vectors, setting, element, step)
+                vectors = solver.solve(solver.fix(vectors, setting, step), element)
                 earlier_step.close()
                 if after_iteration and side != first:
                     vectors = after_iteration(iteration, vectors)

@@ -8,38 +8,41 @@ from playfactor.model import KINDS, Dictionaries
 from playfactor.operators.numbering import number_rows
 from playfactor.operators.plays import stack
 from playfactor.operators.skew import HotKeys, lookup, partition_by_user
-from playfactor.runtime.limits import USER_FILE_ROWS, is_small
+from playfactor.runtime.limits import HOT_KEY_ROWS, is_small
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
 
 
-def _number_by_frequency(counted: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
-    return number_rows(counted, [F.desc("row_count"), F.asc(f"{kind}_id")], f"{kind}_num_id", scratch)
+def _row_counts(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.dropna(subset=f"{kind}_id").groupBy(f"{kind}_id").agg(F.count("*").alias("row_count"))
 
 
-def fit_dictionary(train: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
+def _number_by_frequency(counted: DataFrame, kind: str, scratch: Scratch, id_type: str) -> DataFrame:
+    return number_rows(counted, [F.desc("row_count"), F.asc(f"{kind}_id")], f"{kind}_num_id", scratch, id_type)
+
+
+def fit_dictionary(train: DataFrame, kind: str, scratch: Scratch, id_type: str = "int") -> DataFrame:
     """Number the users or the tracks from 0 by descending ``row_count``, ties in code point order.
 
-    Rows without a user can never be encoded, so they do not count for their track either.
+    Rows without a user can never be encoded, so they do not count for their track either. It fails if
+    there are more ids than ``id_type`` can number; ask for ``bigint`` then.
     """
-    rows = train.dropna(subset=["user_id", f"{kind}_id"])
-    counted = rows.groupBy(f"{kind}_id").agg(F.count("*").alias("row_count"))
-    return _number_by_frequency(counted, kind, scratch).select(f"{kind}_id", f"{kind}_num_id", "row_count")
+    counted = _row_counts(train.dropna(subset="user_id"), kind)
+    return _number_by_frequency(counted, kind, scratch, id_type).select(f"{kind}_id", f"{kind}_num_id", "row_count")
 
 
-def fit_dictionaries(train: DataFrame, scratch: Scratch) -> Dictionaries:
+def fit_dictionaries(train: DataFrame, scratch: Scratch, id_type: str = "int") -> Dictionaries:
     """Both dictionaries of a training table."""
-    return Dictionaries(*concurrently(train.sparkSession, lambda kind: fit_dictionary(train, kind, scratch), KINDS))
+    return Dictionaries(*concurrently(scratch.spark, lambda kind: fit_dictionary(train, kind, scratch, id_type), KINDS))
 
 
-def extend_dictionary(known: DataFrame, listens: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
-    """Add the ids in ``listens`` that ``known`` lacks, marked ``is_new``, after its largest number.
+def extend_dictionary(known: DataFrame, rows: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
+    """Add the ids in ``rows`` that ``known`` lacks, marked ``is_new``, after its largest number.
 
-    The most played come first. Existing numbers never change, so tables encoded earlier stay valid.
+    Those with the most rows come first. Existing numbers never change, so tables encoded earlier stay valid.
     """
     label, number = f"{kind}_id", f"{kind}_num_id"
-    counted = listens.dropna(subset=label).groupBy(label).agg(F.count_distinct("listen_id").alias("row_count"))
-    added = _number_by_frequency(counted.join(known, label, "left_anti"), kind, scratch)
+    added = _number_by_frequency(_row_counts(rows, kind).join(known, label, "left_anti"), kind, scratch, "bigint")
     first_free = known.agg(F.coalesce(F.max(number).cast("bigint") + 1, F.lit(0))).scalar()
     added = added.select(label, (F.col(number) + first_free).alias(number))
     return stack({False: known.select(label, number), True: added}, "is_new").select(label, number, "is_new")
@@ -68,11 +71,11 @@ def encode(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return with_numbers(plays, dictionaries).select("user_num_id", "track_num_id", "count")
 
 
-def partition_encoded(encoded: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+def partition_encoded(encoded: DataFrame, dictionaries: Dictionaries, split_hot_users: bool = False) -> DataFrame:
     """``partition_by_user`` for the table that the dictionaries were fitted on, whose row counts they hold."""
-    limit = USER_FILE_ROWS.of(encoded.sparkSession)
-    oversized = None if is_small(encoded) else HotKeys.from_counts(dictionaries.users, "user_num_id", limit)
-    return partition_by_user(encoded, "user_num_id", oversized)
+    limit = HOT_KEY_ROWS.of(encoded.sparkSession)
+    hot = None if is_small(encoded) else HotKeys.from_counts(dictionaries.users, "user_num_id", limit)
+    return partition_by_user(encoded, "user_num_id", hot, split_hot_users)
 
 
 def encode_with_status(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:

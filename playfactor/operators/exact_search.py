@@ -6,6 +6,7 @@ that are too short, and the query is joined with the remaining ones only (after
 and Mykytiuk, SIGMOD 2015). Scores are computed as matrix products and never become rows.
 """
 
+import copy
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -86,6 +87,12 @@ class Catalog:
             head = self._sharded.tracks.where("shard = 0").drop("shard")
         self._head = shards.broadcast_shard(head, scratch)
 
+    def within(self, scratch: Scratch) -> "Catalog":
+        """The same catalog, not prepared again, whose searches keep their working tables in another scratch space."""
+        other = copy.copy(self)
+        other._scratch = scratch
+        return other
+
     def top(self, queries: DataFrame, k: int = LIST_LENGTH, banned: DataFrame | None = None) -> DataFrame:
         """Replace each query's ``features`` by ``entries``, its best ``k`` tracks; ties go to the smaller id.
 

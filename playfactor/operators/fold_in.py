@@ -10,26 +10,39 @@ from playfactor.operators.skew import lookup
 from playfactor.runtime.scratch import Scratch
 
 
+class FoldIn:
+    """One side of a model, made ready once for solving any number of batches of the other.
+
+    ``owner`` is ``user_id`` or ``track_id``, and ``fixed`` is the model's stored table of the other side.
+    """
+
+    def __init__(self, owner: str, fixed: DataFrame, scratch: Scratch, reg_param: float = 0.1, alpha: float = 1.0):
+        partner = "track_id" if owner == "user_id" else "user_id"
+        self._owner, self._numbers = owner, {partner: fixed.selectExpr(partner, "id AS partner")}
+        count, rank = vector_shape(fixed)
+        setting = Setting(max(rank, 1), reg_param, alpha)
+        self._broadcasts = can_broadcast(scratch.spark, count, rank)
+        self._fixed = BroadcastSolver.fix(fixed, setting, scratch) if self._broadcasts else JoinSolver.fix(fixed, setting)
+
+    def solve(self, plays: DataFrame, scratch: Scratch) -> DataFrame:
+        """``(owner, positive_rows, features)`` in double precision.
+
+        Only rows with a positive count and a known partner are used, and only their owners get a vector.
+        """
+        known = lookup(heard(plays), self._numbers)
+        pairs = merge_pairs(known.withColumnRenamed(self._owner, "id"), "id", "partner")
+        if self._broadcasts:
+            solver = BroadcastSolver(pairs)
+        else:
+            solver = JoinSolver(scratch.table(pairs), self._fixed.objective.rank, scratch)
+        return solver.solve(self._fixed, "double").withColumnRenamed("id", self._owner)
+
+
 def fold_in(
     plays: DataFrame, owner: str, fixed: DataFrame, scratch: Scratch, reg_param: float = 0.1, alpha: float = 1.0
 ) -> DataFrame:
-    """``(owner, positive_rows, features)`` in double precision; ``owner`` is ``user_id`` or ``track_id``.
-
-    ``fixed`` is the model's table of the other side. Only rows with a positive count and a partner
-    in it are used, and only their owners get a vector.
-    """
-    spark = plays.sparkSession
-    partner = "track_id" if owner == "user_id" else "user_id"
-    known = lookup(heard(plays), {partner: fixed.selectExpr(partner, "id AS partner")})
-    pairs = merge_pairs(known.withColumnRenamed(owner, "id"), "id", "partner")
-
-    count, rank = vector_shape(fixed)
-    if can_broadcast(spark, count, rank):
-        solver = BroadcastSolver(pairs)
-    else:
-        solver = JoinSolver(scratch.table(pairs), rank, scratch)
-    solved = solver.solve(fixed, Setting(max(rank, 1), reg_param, alpha), "double", scratch)
-    return solved.withColumnRenamed("id", owner)
+    """``FoldIn.solve`` for a single batch."""
+    return FoldIn(owner, fixed, scratch, reg_param, alpha).solve(plays, scratch)
 
 
 def fold_in_users(model: FactorModel, plays: DataFrame, scratch: Scratch, **parameters: float) -> DataFrame:

@@ -4,7 +4,8 @@ Training, warm starts and folding in are all this one step. It works on ``pairs`
 weight, repeats)``: the owner of the vector to solve for, the id of a fixed vector, and the summed
 count and number of the positive rows between the two. Merging repeated rows into pairs is exact.
 
-A solve returns ``(id, positive_rows, features)``; its ``element`` type is ``float`` or ``double``.
+A solver first ``fix``es the other side, which computes its Gramian once for all tasks and for any number of
+solves. A solve returns ``(id, positive_rows, features)``; its ``element`` type is ``float`` or ``double``.
 """
 
 import math
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ _LEAST_TASK_WORK = 1_500_000
 # Above this many pairs, losing a task costs too much.
 _MOST_TASK_PAIRS = 5_000_000
 
+# The memory of one entry of a history.
+_PAIR_BYTES = 24
+
+# Vectors neither repeat nor compress, so Parquet need not try.
+_RAW_NUMBERS = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 # Sorted, so that sums run in the same order under any partitioning.
 _HISTORY = "sort_array(collect_list(IF(repeats > 0, struct(partner, weight, repeats), NULL))) AS history"
 
@@ -43,9 +51,21 @@ def merge_pairs(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(count).alias("weight"), F.count_if(count > 0).alias("repeats"))
 
 
+def vector_bytes(vectors: int, rank: int) -> int:
+    """The memory that many vectors take as doubles and with their ids."""
+    return vectors * 8 * (rank + 1)
+
+
 def can_broadcast(spark: SparkSession, vectors: int, rank: int) -> bool:
-    """Whether that many vectors, as doubles and with their ids, are within ``VECTOR_BYTES``."""
-    return vectors * 8 * (rank + 1) <= VECTOR_BYTES.of(spark)
+    """Whether that many vectors are within ``VECTOR_BYTES``."""
+    return vector_bytes(vectors, rank) <= VECTOR_BYTES.of(spark)
+
+
+class Fixed(NamedTuple):
+    """The side that is held fixed, as a broadcast ``FixedSide`` or as a stored table, and its objective."""
+
+    vectors: Broadcast | DataFrame
+    objective: Objective
 
 
 def _result_schema(histories: DataFrame, element: str) -> str:
@@ -72,25 +92,31 @@ class BroadcastSolver:
         """Keep the histories ready for many solves."""
         scratch.cache(self._histories).count()
 
-    def solve(self, fixed: DataFrame, setting: Setting, element: str, scratch: Scratch) -> DataFrame:
-        """The vector of every owner, given the ``(id, features)`` in ``fixed``."""
-        shared = scratch.broadcast(fixed.selectExpr("id", "features").toArrow())
-        rank, reg_param, alpha = setting.rank, setting.reg_param, setting.alpha
+    @staticmethod
+    def fix(vectors: DataFrame, setting: Setting, scratch: Scratch) -> Fixed:
+        """Broadcast ``(id, features)`` sorted and rotated, so that no task has to prepare them."""
+        table = vectors.selectExpr("id", "features").toArrow()
+        side = FixedSide.whole(table, setting.rank, setting.reg_param, setting.alpha)
+        return Fixed(scratch.broadcast(side), side.objective)
+
+    def solve(self, fixed: Fixed, element: str) -> DataFrame:
+        """The vector of every owner."""
+        side = fixed.vectors
 
         def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            side = FixedSide.whole(shared.value, rank, reg_param, alpha)
             for batch in in_slices(batches):
-                histories = Histories(batch["history"], side)
+                histories = Histories(batch["history"], side.value)
                 yield from _result(batch["id"], histories.positive_rows, histories.solve(), element).to_batches()
 
-        partitions = self._histories.coalesce(self._tasks(rank))
+        partitions = self._histories.coalesce(self._tasks(fixed.objective.rank))
         return partitions.mapInArrow(solve_partition, _result_schema(self._histories, element))
 
     def _tasks(self, rank: int) -> int:
+        """Twice this solve's share of the cluster, so that it can use the cores that other fits leave idle."""
         if self._pair_count is None:
             return self._partitions
-        worthwhile = min(self._pair_count * rank // _LEAST_TASK_WORK, task_share(self._spark))
-        return max(1, worthwhile, self._pair_count // _MOST_TASK_PAIRS)
+        worthwhile = min(self._pair_count * rank // _LEAST_TASK_WORK, 2 * task_share(self._spark))
+        return max(2, worthwhile, self._pair_count // _MOST_TASK_PAIRS)
 
 
 class JoinSolver:
@@ -120,10 +146,16 @@ class JoinSolver:
             scratch.cache(blocks.histories).count()
             scratch.cache(blocks.needs).count()
 
-    def solve(self, fixed: DataFrame, setting: Setting, element: str, scratch: Scratch) -> DataFrame:
-        """The vector of every owner, given the ``(id, features)`` in ``fixed``."""
-        fixed = scratch.table(fixed.select("id", "features"))
-        objective = Objective(gramian(fixed, setting.rank), setting.reg_param, setting.alpha)
+    @staticmethod
+    def fix(vectors: DataFrame, setting: Setting, scratch: Scratch | None = None) -> Fixed:
+        """Store ``(id, features)`` in ``scratch``; leave that out for a table that is stored already."""
+        vectors = vectors.select("id", "features")
+        stored = vectors if scratch is None else scratch.table(vectors, _RAW_NUMBERS)
+        return Fixed(stored, Objective(gramian(stored, setting.rank), setting.reg_param, setting.alpha))
+
+    def solve(self, side: Fixed, element: str) -> DataFrame:
+        """The vector of every owner."""
+        fixed, objective = side
 
         def solve_whole(ids: ArrowColumn, histories: Histories) -> pa.Table:
             return _result(ids, histories.positive_rows, histories.solve(), element)
@@ -144,7 +176,7 @@ class JoinSolver:
 
 
 class _Blocks(NamedTuple):
-    """Histories in blocks, the ids of the fixed vectors that each block needs, and the tasks they are in."""
+    """Histories in blocks, the blocks that need each fixed vector (partitioned by its id), and the tasks."""
 
     histories: DataFrame
     needs: DataFrame
@@ -152,12 +184,27 @@ class _Blocks(NamedTuple):
 
     @classmethod
     def of(cls, histories: DataFrame, pairs: int, rank: int) -> "_Blocks":
-        """Enough blocks that the vectors of one are within ``VECTOR_BYTES`` even if no two pairs share one."""
+        """As few blocks as keep one's histories and distinct vectors within ``VECTOR_BYTES``.
+
+        A vector is shuffled once to each block that needs it, so fewer blocks mean less traffic.
+        """
         spark = histories.sparkSession
-        tasks = max(task_count(spark), pairs // _MOST_TASK_PAIRS)
-        blocks_per_task = max(1, math.ceil(pairs * 8 * (rank + 4) / VECTOR_BYTES.of(spark) / tasks))
-        block = f"int(pmod(xxhash64(id, piece), {tasks * blocks_per_task}))"
-        needs = histories.selectExpr(f"{block} AS needing_block", "explode(history.partner) AS id").distinct()
+        tasks, limit = max(task_count(spark), pairs // _MOST_TASK_PAIRS), VECTOR_BYTES.of(spark)
+        without_sharing = max(1, math.ceil((vector_bytes(pairs, rank) + pairs * _PAIR_BYTES) / limit / tasks))
+        blocks = tasks * without_sharing
+        if without_sharing > 1:
+            choices = (tasks * np.unique(np.geomspace(1, without_sharing, 16).astype(int))).tolist()
+            listeners = histories.selectExpr("explode(history.partner) AS id").groupBy("id").count()
+            expected = listeners.selectExpr([f"nvl(sum(1 - pow(1 - 1D / {n}, count)), 0)" for n in choices]).first()
+            sizes = {n: vector_bytes(vectors, rank) + pairs * _PAIR_BYTES / n for n, vectors in zip(choices, expected)}
+            blocks = min((n for n, size in sizes.items() if size <= limit), default=blocks)
+
+        block = f"int(pmod(xxhash64(id, piece), {blocks}))"
+        needs = (
+            histories.selectExpr(f"{block} AS block", "explode(history.partner) AS id")
+            .groupBy("id")
+            .agg(F.collect_set("block").alias("blocks"))
+        )
         blocked = histories.selectExpr(f"{block} AS block", "id", "history").repartitionById(tasks, "block")
         return cls(blocked, needs, tasks)
 
@@ -173,7 +220,11 @@ class _Blocks(NamedTuple):
         def block_rows(histories: pa.Table, partners: pa.Table) -> pa.Table:
             return compute(histories["id"], Histories(histories["history"], FixedSide.part(partners, objective)))
 
-        partners = self.needs.join(fixed, "id").repartitionById(self.tasks, "needing_block")
+        partners = (
+            fixed.join(self.needs.hint("shuffle_hash"), "id")
+            .selectExpr("explode(blocks) AS needing_block", "id", "features")
+            .repartitionById(self.tasks, "needing_block")
+        )
         return (
             self.histories.groupBy("block")
             .cogroup(partners.groupBy("needing_block"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playfactor.functions import ranking
+from playfactor.functions.scalars import has_ids, utc_date
 from playfactor.model import LIST_LENGTH, Dictionaries, FactorModel
-from playfactor.operators.encoding import encode
+from playfactor.operators.encoding import encode, with_numbers
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.skew import lookup
 from playfactor.runtime.scratch import Scratch
@@ -50,10 +51,14 @@ def place_truth(truth: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def score_places(placed: DataFrame, user: str) -> DataFrame:
-    """Per ``user`` of truth pairs with their ``pos``: ``truth_size``, hit ``positions`` and ``average_precision``."""
+    """Per ``user`` of truth pairs with their ``pos``: ``truth_size``, hit ``positions`` and ``average_precision``.
+
+    ``user`` is the raw id or the number. A row whose track is null in that form stands for an empty truth.
+    """
+    track = "track_id" if user == "user_id" else "track_num_id"
     return (
         placed.groupBy(user)
-        .agg(F.count("*").alias("truth_size"), F.sort_array(F.collect_list("pos")).alias("positions"))
+        .agg(F.count(track).alias("truth_size"), F.sort_array(F.collect_list("pos")).alias("positions"))
         .withColumn("average_precision", ranking.average_precision(F.col("positions"), F.col("truth_size")))
     )
 
@@ -73,13 +78,14 @@ def model_scores(model: FactorModel, truth: DataFrame, scratch: Scratch, k: int
     return user_scores(truth, model_lists(model, truth, scratch, k))
 
 
-def summarize(scores: DataFrame) -> DataFrame:
-    """One row of ``users``, ``truth_pairs``, ``hits`` and ``mean_ap``, which is null without users."""
+def summarize(scores: DataFrame, *more: str) -> DataFrame:
+    """One row of ``users``, ``truth_pairs``, ``hits``, ``mean_ap`` (null without users) and ``more`` aggregates."""
     return scores.selectExpr(
         "count(*) AS users",
         "coalesce(sum(truth_size), 0) AS truth_pairs",
         "coalesce(sum(size(positions)), 0) AS hits",
         "avg(average_precision) AS mean_ap",
+        *more,
     )
 
 
@@ -91,7 +97,8 @@ def evaluate(model: FactorModel, truth: DataFrame, k: int = LIST_LENGTH, user: s
 
 def metrics_at_k(scores: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Mean precision, recall, NDCG and truncated average precision at each cut-off ``k``."""
-    cut = scores.withColumn("k", F.explode(F.lit(list(cutoffs)))).select(
+    sizes = {"k": F.explode(F.lit(list(cutoffs))), "truth_size": F.greatest("truth_size", F.lit(1))}
+    cut = scores.withColumns(sizes).select(
         "k",
         "truth_size",
         ranking.up_to(F.col("positions"), F.col("k")).alias("hits"),
@@ -114,3 +121,36 @@ def list_recall(approximate: DataFrame, exact: DataFrame) -> DataFrame:
     return approximate.join(bars, "user_num_id").selectExpr(
         "try_divide(sum(size(filter(entries.score, score -> score >= bar))), sum(places)) AS recall"
     )
+
+
+def weekly_scores(model: FactorModel, listens: DataFrame, scratch: Scratch, k: int = LIST_LENGTH) -> DataFrame:
+    """Score one set of exact lists on the distinct pairs played in each UTC week, which starts on Monday.
+
+    ``mean_ap`` covers the pairs that the model knows. ``overall_map`` covers all active users and all their
+    pairs, so it also falls as new users and tracks appear.
+    """
+    day = utc_date(F.col("played_at"))
+    played = listens.where(has_ids() & day.isNotNull()).select(
+        F.date_sub(day, F.weekday(day)).alias("week_start"), "user_id", "track_id"
+    )
+    pairs = scratch.table(with_numbers(played.distinct(), model.dictionaries, "left").drop("track_id"))
+    is_known = F.col("user_num_id").isNotNull() & F.col("track_num_id").isNotNull()
+    per_user = (
+        place_truth(pairs, model_lists(model, pairs.where(is_known), scratch, k))
+        .groupBy("week_start", "user_id")
+        .agg(
+            F.count("*").alias("played"),
+            F.count_if(is_known).alias("known"),
+            F.count("pos").alias("hits"),
+            ranking.precision_sum(F.sort_array(F.collect_list("pos"))).alias("precisions"),
+        )
+    )
+    return per_user.groupBy("week_start").agg(
+        F.expr("count(*) AS active_users"),
+        F.expr("sum(played) AS played_pairs"),
+        F.expr("count_if(known > 0) AS users"),
+        F.expr("sum(known) AS truth_pairs"),
+        F.expr("sum(hits) AS hits"),
+        F.expr("avg(try_divide(precisions, known)) AS mean_ap"),
+        F.expr("avg(precisions / played) AS overall_map"),
+    )

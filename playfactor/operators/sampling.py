@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.scalars import has_ids, in_sample, portable_hash
-from playfactor.operators.skew import lookup, oversized_users, partition_by_user
+from playfactor.operators.skew import hot_users, lookup, partition_by_user
 from playfactor.runtime.scratch import Scratch
 
 SAMPLE_FRACTION = 0.05
@@ -56,6 +56,9 @@ def downsample(
     return mark_held_out(train, users).where(F.col("held_out") | sampled).drop("held_out").distinct()
 
 
-def downsample_by_user(train: DataFrame, users: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """``downsample``, partitioned so that each user's rows are written to one file."""
-    return partition_by_user(downsample(train, users, fraction, seed), "user_id", oversized_users(train, "user_id"))
+def downsample_by_user(
+    train: DataFrame, users: DataFrame, fraction: float, seed: int, split_hot_users: bool = False
+) -> DataFrame:
+    """``downsample``, laid out by ``partition_by_user``."""
+    kept = downsample(train, users, fraction, seed)
+    return partition_by_user(kept, "user_id", hot_users(train, "user_id"), split_hot_users)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.runtime.limits import HOT_KEY_ROWS, USER_FILE_ROWS, fits_broadcast, is_small
+from playfactor.runtime.limits import HOT_KEY_ROWS, fits_broadcast, is_small
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.session import local_table
 
@@ -74,13 +74,20 @@ class HotKeys:
             return rows.join(table, key, how)
         return self.salt(rows, key).join(self.replicate(table, key), [key, "_piece"], how).drop("_piece")
 
+    def isolate(self, rows: DataFrame, key: str) -> DataFrame:
+        """Partition rows by their key, with each hot key alone in a partition."""
+        shared, own = task_count(self._spark), sum(row.key == key for row in self._pieces)
+        partition = F.coalesce(F.col("_rank"), own + F.pmod(F.hash(key), F.lit(shared)))
+        return self._with_piece(rows, key, partition).repartitionById(own + shared, "_piece").drop("_piece")
+
     def _with_piece(self, rows: DataFrame, key: str, piece: Column) -> DataFrame:
-        hot = local_table(self._spark, (row[1:] for row in self._pieces if row.key == key), "_hash bigint, _pieces int")
+        ranked = ((rank, *row[1:]) for rank, row in enumerate(row for row in self._pieces if row.key == key))
+        hot = local_table(self._spark, ranked, "_rank int, _hash bigint, _pieces int")
         return (
             rows.join(F.broadcast(hot), _key_hash(key) == F.col("_hash"), "left")
             .fillna({"_pieces": 1})
             .withColumn("_piece", piece)
-            .drop("_hash", "_pieces")
+            .drop("_rank", "_hash", "_pieces")
         )
 
 
@@ -120,13 +127,18 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return batch.join(known, key, "left_anti")
 
 
-def oversized_users(plays: DataFrame, key: str) -> HotKeys | None:
-    """The users beyond ``USER_FILE_ROWS``, whose rows one task could not write in good time."""
-    return None if is_small(plays) else HotKeys.from_sample(plays, [key], USER_FILE_ROWS.of(plays.sparkSession))
+def hot_users(plays: DataFrame, key: str) -> HotKeys | None:
+    """The users with more than ``HOT_KEY_ROWS``, unless the whole table is small."""
+    return None if is_small(plays) else HotKeys.from_sample(plays, [key], HOT_KEY_ROWS.of(plays.sparkSession))
+
 
+def partition_by_user(rows: DataFrame, key: str, hot: HotKeys | None, split_hot_users: bool = False) -> DataFrame:
+    """Put each user's rows in one partition, and so in one written file, however many they are.
 
-def partition_by_user(rows: DataFrame, key: str, oversized: HotKeys | None) -> DataFrame:
-    """Put each user's rows in one partition, and so in one written file, unless the user is ``oversized``."""
-    if oversized is None or key not in oversized:
+    A ``hot`` user shares it with nobody. Only on request are such users split over several tasks and files.
+    """
+    if hot is None or key not in hot:
         return rows.repartition(key)
-    return oversized.salt(rows, key).repartition(key, "_piece").drop("_piece")
+    if split_hot_users:
+        return hot.salt(rows, key).repartition(key, "_piece").drop("_piece")
+    return hot.isolate(rows, key)

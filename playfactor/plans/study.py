@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.operators.als import TrainingSet
+from playfactor.operators.als import TrainingSet, labelled
 from playfactor.operators.plays import trainable
 from playfactor.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED
 from playfactor.plans.evaluate import evaluate_model
@@ -15,7 +15,7 @@ from playfactor.plans.tune import Search, grid, save_winner
 from playfactor.runtime.files import join
 from playfactor.runtime.scratch import Scratch
 from playfactor.sources.editions import Editions
-from playfactor.sources.stages import Stages
+from playfactor.sources.stages import Stages, describe_inputs
 from playfactor.sources.tables import read_splits
 
 
@@ -40,7 +40,7 @@ def run_study(
     settings = grid(ranks, reg_params, alphas, iterations, seed)
     splits = read_splits(spark, train_path, validation_path, test_path)
     parameters = {
-        "inputs": [train_path, validation_path, test_path],
+        "inputs": describe_inputs(spark, train_path, validation_path, test_path),
         "fraction": fraction,
         "settings": list(map(asdict, settings)),
     }
@@ -56,6 +56,6 @@ def run_study(
 
     model_path = join(output_folder, "model")
     if not Editions(spark, model_path).number:
-        save_winner(search, dictionaries, model_path)
+        save_winner(search, labelled(search.best_vectors(), dictionaries), model_path)
     test_score = stages.table("test_score", lambda: evaluate_model(spark, model_path, test_path))
     return search.report().withColumn("test_map", F.when(F.col("is_best"), test_score.select("mean_ap").scalar()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playfactor.functions.counts import log2_floor
 from playfactor.operators import encoding, sampling
 from playfactor.operators.plays import stack
-from playfactor.operators.skew import oversized_users, partition_by_user
+from playfactor.operators.skew import hot_users, partition_by_user
 from playfactor.plans import prepare
 from playfactor.queries.common_sql import HAS_IDS, HELD_OUT_USERS, SPLITS
 from playfactor.runtime.scratch import scratch_path
@@ -56,10 +56,13 @@ FROM hashed WINDOW history AS (PARTITION BY user_id)
 
 
 def held_out_histories(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The training rows of all held-out users, asked for in SQL over the named splits."""
+    """The training rows of all held-out users, asked for in SQL over the named splits.
+
+    The users are not made distinct: an aggregate under the join would keep Spark from splitting a hot user.
+    """
     statement = """
         SELECT user_id, count, track_id
-        FROM train LEFT SEMI JOIN (SELECT user_id FROM val UNION SELECT user_id FROM test) USING (user_id)
+        FROM train LEFT SEMI JOIN (SELECT user_id FROM val UNION ALL SELECT user_id FROM test) USING (user_id)
     """
     paths = DataFolder(spark, data_folder).split_paths()
     return prepare.run_sql(spark, statement, dict(zip(("train", "val", "test"), paths)))
@@ -129,7 +132,7 @@ def log2_integer_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table with each count's whole-number base-2 logarithm beside it."""
     train = DataFolder(spark, data_folder).read("plays_train")
     compressed = train.select("user_id", "track_id", "count", log2_floor(F.col("count")).alias("log_count"))
-    by_user = partition_by_user(compressed, "user_id", oversized_users(train, "user_id"))
+    by_user = partition_by_user(compressed, "user_id", hot_users(train, "user_id"))
     return write_table(by_user, scratch_path(spark, "log2-int"))
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.operators import geometry, recommend
+from playfactor.operators.index import build_index
 from playfactor.plans import evaluate, serve
 from playfactor.queries.common_sql import DOT, HEARD, scored
+from playfactor.runtime.files import join
 from playfactor.runtime.scratch import Scratch, scratch_path
 from playfactor.sources.folder import DataFolder
 
@@ -12,7 +14,8 @@ from playfactor.sources.folder import DataFolder
 def exact_top_tracks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each test user's 500 best tracks, by exact search."""
     data = DataFolder(spark, data_folder)
-    return recommend.recommend(data.model(), data.read("plays_test"), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return scratch.result(recommend.recommend(data.model(), data.read("plays_test"), scratch))
 
 
 EXACT_TOP_TRACKS_SQL = f"""
@@ -24,7 +27,9 @@ SELECT user_id, pos, track_id, score FROM scored WHERE pos <= 500
 def recommend_unheard_tracks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each test user's 500 best tracks among those that they have not played yet."""
     data = DataFolder(spark, data_folder)
-    return recommend.recommend_unheard(data.model(), data.read("plays_test"), data.read("plays_train"), Scratch(spark))
+    users, history = data.read("plays_test"), data.read("plays_train")
+    with Scratch(spark) as scratch:
+        return scratch.result(recommend.recommend_unheard(data.model(), users, history, scratch))
 
 
 RECOMMEND_UNHEARD_TRACKS_SQL = f"""
@@ -37,10 +42,11 @@ FROM unheard QUALIFY pos <= 500
 
 def explain_recommendations(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each test user's ten best unheard tracks, with the played track that each is most like."""
-    data, scratch = DataFolder(spark, data_folder), Scratch(spark)
-    model, history = data.model(), data.read("plays_train")
-    recommended = scratch.table(recommend.recommend_unheard(model, data.read("plays_test"), history, scratch, k=10))
-    return recommend.explain(recommended, history, model.tracks)
+    data = DataFolder(spark, data_folder)
+    model, users, history = data.model(), data.read("plays_test"), data.read("plays_train")
+    with Scratch(spark) as scratch:
+        recommended = scratch.table(recommend.recommend_unheard(model, users, history, scratch, k=10))
+        return scratch.result(recommend.explain(recommended, history, model.tracks))
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
@@ -65,7 +71,8 @@ def recommend_with_fallback(spark: SparkSession, data_folder: str) -> DataFrame:
     """A list for every test user: personal where the model knows them, else the most widely played tracks."""
     data = DataFolder(spark, data_folder)
     users, history = data.read("plays_test"), data.read("plays_train")
-    return recommend.recommend_with_fallback(data.model(), users, history, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return scratch.result(recommend.recommend_with_fallback(data.model(), users, history, scratch))
 
 
 RECOMMEND_WITH_FALLBACK_SQL = f"""
@@ -85,11 +92,12 @@ UNION ALL SELECT *, 'popular' FROM (FROM everyone EXCEPT FROM personal), popular
 
 
 def publish_all_user_lists(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The published top 10 of every user of the model."""
+    """The published top 10 of every user of the model, found through an index."""
     return serve.publish_lists(spark, data_folder, scratch_path(spark, "published"))
 
 
-PUBLISH_ALL_USER_LISTS_SQL = f"""
+# What is published at a recall of 1.
+EXACT_TOP_TEN_LISTS_SQL = f"""
 WITH {scored("user_factors")}
 SELECT user_id, list({{'track_id': track_id, 'rating': score}} ORDER BY pos) AS recommendations
 FROM scored WHERE pos <= 10 GROUP BY user_id
@@ -142,9 +150,10 @@ def build_search_index(spark: SparkSession, data_folder: str) -> DataFrame:
 def approximate_top_tracks(spark: SparkSession, data_folder: str, effort: int | None = None) -> DataFrame:
     """Each test user's 500 best tracks from an index; ``effort`` is the number of tracks to score per user."""
     data = DataFolder(spark, data_folder)
-    index = serve.build_search_index(spark, data_folder, scratch_path(spark, "index"))
-    queries = recommend.user_queries(data.model(), data.read("plays_test"))
-    return recommend.recommend_from_index(index, queries, Scratch(spark), effort=effort)
+    model = data.model()
+    index, queries = build_index(model.tracks), recommend.user_queries(model, data.read("plays_test"))
+    with Scratch(spark) as scratch:
+        return scratch.result(recommend.recommend_from_index(index, queries, scratch, effort=effort))
 
 
 def evaluate_fast_search(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -153,6 +162,16 @@ def evaluate_fast_search(spark: SparkSession, data_folder: str) -> DataFrame:
     return report.select("users", "exact_map", "approx_map", "recall")
 
 
+def evaluate_from_exported_truth(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Approximate beside exact search, from exported tables of test users and their possibly empty truth lists."""
+    with Scratch(spark) as scratch:
+        exported = scratch.path("exported")
+        evaluate.export_search_inputs(spark, data_folder, DataFolder(spark, data_folder).path("plays_test"), exported)
+        users_path, truth_path = join(exported, "users"), join(exported, "truth")
+        report = evaluate.evaluate_fast_search(spark, data_folder, truth_path, users_path=users_path)
+    return report.select("users", "empty_users", "truth_pairs", "exact_map", "approx_map", "recall")
+
+
 def search_effort_sweep(spark: SparkSession, data_folder: str) -> DataFrame:
     """The share of the catalog that must be scored for a recall of 70, 90, 99 and 100 percent."""
     report = evaluate.sweep_search_effort(spark, data_folder, DataFolder(spark, data_folder).path("plays_test"))

@@ -113,4 +113,5 @@ def stream_index_updates(spark: SparkSession, data_folder: str) -> DataFrame:
     data = DataFolder(spark, data_folder)
     index = jobs.update_index(spark, data.path("track_factors"), scratch_path(spark, "index"))
     queries = recommend.user_queries(data.model(), data.read("plays_validation"))
-    return recommend.recommend_from_index(index, queries, Scratch(spark)).drop("distance")
+    with Scratch(spark) as scratch:
+        return scratch.result(recommend.recommend_from_index(index, queries, scratch).drop("distance"))

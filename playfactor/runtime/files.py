@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ class Files:
     """The file operations that the DataFrame API lacks, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -47,10 +49,19 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def json_files(self, folder: str) -> Iterator[str]:
-        """The paths of the JSON files in a folder, if there is one, by descending name."""
-        system, pattern = self._locate(join(escape_pattern(folder), "*.json"))
-        found = system.globStatus(pattern) or []
+    def parquet_rows(self, uri: str) -> int:
+        """The number of rows in a Parquet file, from its footer."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = reader.open(self._configuration, self._path_class(unquote(uri)))
+        try:
+            return file.getRecordCount()
+        finally:
+            file.close()
+
+    def children(self, folder: str, pattern: str = "*") -> Iterator[str]:
+        """The paths in a folder, if there is one, whose names match a pattern, by descending name."""
+        system, location = self._locate(join(escape_pattern(folder), pattern))
+        found = system.globStatus(location) or []
         return (join(folder, found[index].getPath().getName()) for index in reversed(range(len(found))))
 
     def require_absent(self, *paths: str) -> None:
@@ -99,8 +110,8 @@ class Files:
         return path
 
     def discard(self, path: str) -> None:
-        """Delete ``path`` if this process made it with ``new_path``; leave any other path alone."""
-        if path in _own_paths:
+        """Delete ``path`` if this process made it, or the folder it is in, with ``new_path``; leave any other."""
+        if path in _own_paths or path.rpartition("/")[0] in _own_paths:
             system, location = self._locate(path)
             system.delete(location, True)
             _own_paths.discard(path)

@@ -3,12 +3,17 @@
 No limit changes a result. Each is a session setting, so a cluster can fit it to its executors.
 """
 
+import itertools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from playfactor.runtime.files import Files
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -31,20 +36,31 @@ BROADCAST_BYTES = Limit("spark.playfactor.broadcastBytes", 64 << 20)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.playfactor.hotKeyRows", 100_000)
 
-# No key can overload a task in input of at most this size on disk, so none is looked for.
-SMALL_INPUT_BYTES = Limit("spark.playfactor.smallInputBytes", 16 << 20)
-
-# A user's rows share one file up to this many; beyond it they are written by several tasks.
-USER_FILE_ROWS = Limit("spark.playfactor.userFileRows", 50_000_000)
+# No key can overload a task in input of at most this many rows, so none is looked for.
+SMALL_INPUT_ROWS = Limit("spark.playfactor.smallInputRows", 1_000_000)
 
 # A table that is computed from more than this many times ``BROADCAST_BYTES`` is not worth measuring.
 _MEASURED_UP_TO = 4
 
 
-def _input_bytes(table: DataFrame) -> int:
-    """The size of all that ``table`` reads, from what Spark knows without a job; huge where it knows nothing."""
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+def _inputs(table: DataFrame) -> list:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _worth_measuring(inputs: list, spark: SparkSession) -> bool:
+    """By the size that Spark knows without a job, which is huge where it knows nothing."""
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs) <= _MEASURED_UP_TO * BROADCAST_BYTES.of(spark)
+
+
+def _row_counts(leaf, spark: SparkSession) -> Iterator[float]:
+    """The rows of an input, from its statistics or file by file from Parquet footers; infinite if unknown."""
+    if leaf.stats().rowCount().isDefined():
+        yield int(str(leaf.stats().rowCount().get()))
+    elif leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+        yield from map(Files(spark).parquet_rows, leaf.relation().inputFiles())
+    else:
+        yield math.inf
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
@@ -65,13 +81,14 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether all that ``table`` reads is within ``SMALL_INPUT_BYTES``."""
-    return _input_bytes(table) <= SMALL_INPUT_BYTES.of(table.sparkSession)
+    """Whether all that ``table`` reads is known to have at most ``SMALL_INPUT_ROWS``, however well it compresses."""
+    spark, inputs = table.sparkSession, _inputs(table)
+    limit, counts = SMALL_INPUT_ROWS.of(spark), (rows for leaf in inputs for rows in _row_counts(leaf, spark))
+    return _worth_measuring(inputs, spark) and all(total <= limit for total in itertools.accumulate(counts))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table`` add up to at most ``BROADCAST_BYTES``. Compressed size would prove nothing."""
-    limit = BROADCAST_BYTES.of(table.sparkSession)
-    if _input_bytes(table) > _MEASURED_UP_TO * limit:
+    if not _worth_measuring(_inputs(table), table.sparkSession):
         return False
-    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)

@@ -52,10 +52,13 @@ class Scratch(ExitStack):
     def __init__(self, spark: SparkSession):
         super().__init__()
         self.spark = spark
+        self._holds_data = False
+        self._broadcasts = self.enter_context(ExitStack())
 
     def path(self, purpose: str) -> str:
         """An unused path in the shared folder."""
         path = scratch_path(self.spark, purpose)
+        self._holds_data = True
         self.callback(Files(self.spark).discard, path)
         return path
 
@@ -66,9 +69,15 @@ class Scratch(ExitStack):
         """
         return self._stored(table, self.path("table"), options)
 
-    def result(self, table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-        """Like ``table``, but the copy outlives this scratch space and depends on nothing in it."""
-        return self._stored(table, scratch_path(self.spark, "result"), options)
+    def result(self, table: DataFrame) -> DataFrame:
+        """``table`` in a form that outlives this scratch space, whose tables and caches are all freed.
+
+        If there are none, it stays lazy, and Spark frees its broadcasts once it is gone. Otherwise it is written.
+        """
+        if self._holds_data:
+            return self._stored(table, scratch_path(self.spark, "result"), None)
+        self._broadcasts.pop_all()
+        return table
 
     def _stored(self, table: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
         table.write.options(**options or {}).parquet(path)
@@ -80,11 +89,12 @@ class Scratch(ExitStack):
 
     def cache(self, table: DataFrame) -> DataFrame:
         """Keep ``table`` on the executors. Lost partitions are recomputed from its lineage."""
+        self._holds_data = True
         self.callback(table.unpersist)
         return table.persist()
 
     def broadcast(self, value: object) -> Broadcast:
         """Send every executor a value whose size the caller has checked."""
         shared = self.spark.sparkContext.broadcast(_WithCode(value))
-        self.callback(shared.destroy)
+        self._broadcasts.callback(shared.destroy)
         return shared

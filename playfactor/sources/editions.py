@@ -1,40 +1,24 @@
-"""Folders of Parquet tables that change from one complete edition to the next.
+"""An atomic switch between plain Parquet tables, for jobs that must change several of them at once.
 
-A writer puts its data in new folders, then adds a numbered JSON manifest that lists the folders of
-each table. Readers follow the newest manifest, so a stopped writer leaves the previous edition
-intact. Replaced data is deleted if the same process wrote it. Data from earlier runs becomes
-unreachable but stays on disk, for the owner's retention policy to remove.
+A writer puts its data in new folders, then adds a numbered JSON manifest that names the folders of each
+table. Readers follow the newest manifest, so a stopped writer leaves the previous edition intact.
+Replaced data is deleted if the same process wrote it; ``replaced_paths`` lists the rest for its owner.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playfactor.runtime.files import Files, join
-from playfactor.runtime.parallel import concurrently
+from playfactor.runtime.parallel import concurrently, task_count
 
-# This many appended parts of one generation are rewritten as one part of the next. Readers then open
-# few folders, and a row is rewritten only a logarithmic number of times.
-PARTS_PER_GENERATION = 16
+# The whole-number column by which a table is divided into parts that are rewritten separately.
+PART = "part"
 
 _MANIFESTS = "_editions"
 
 
-class Merge(NamedTuple):
-    """How rows with equal ``keys`` combine: an associative SQL aggregate, with ``{}`` for each other column."""
-
-    keys: Sequence[str]
-    aggregate: str = "sum({})"
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        values = [F.expr(self.aggregate.format(name)).alias(name) for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*values)
-
-
 def has_editions(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds editions."""
     return Files(spark).exists(join(folder, _MANIFESTS))
@@ -43,78 +27,85 @@ def has_editions(spark: SparkSession, folder: str) -> bool:
 class Editions:
     """The tables in ``folder``, for one writer at a time.
 
-    A writer's ``merges`` say how appended rows update earlier ones; without one, all rows of a table
-    stay. They go into the manifest, so readers need not know them.
+    ``buckets``, the number of parts for tables divided by a hash, is fixed by the first edition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge] | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._files = Files(spark)
-        newest = next(self._files.json_files(join(folder, _MANIFESTS)), None)
+        newest = next(self._files.children(join(folder, _MANIFESTS), "*.json"), None)
         manifest = self._files.read_json(newest) if newest else {}
         self.number: int = manifest.get("number", 0)
+        self.buckets: int = manifest.get("buckets") or task_count(spark)
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
-        self._merges = {name: Merge(*merge) for name, merge in manifest.get("merges", {}).items()} | dict(merges or {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """A table of the current edition. ``only`` selects keys before their rows are merged."""
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A table of the current edition, or just some of its ``parts``."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} has no complete edition of {name}")
-        rows = self._scan(name, self._tables[name]["parts"])
-        return self._merged(name, only(rows) if only else rows)
+        schema, stored = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["parts"]
+        wanted = stored if parts is None else stored.keys() & {f"{PART}={part}" for part in parts}
+        return self.spark.read.schema(schema).parquet(*(join(self.folder, stored[part]) for part in sorted(wanted)))
 
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        rewrite: Mapping[str, DataFrame] | None = None,
         notes: Mapping | None = None,
-        keep_replaced: bool = False,
     ) -> None:
-        """Replace some tables and append to others, all in one new edition.
+        """Make one new edition. Rows to ``rewrite`` have a ``PART``, and replace just the parts that they name.
 
-        ``notes`` is JSON that takes the place of the previous edition's. With ``keep_replaced``,
-        readers that have already opened the previous edition can finish.
+        ``notes`` is JSON that takes the place of the previous edition's.
         """
-        changes = [(name, rows, None) for name, rows in (replace or {}).items()]
-        changes += [(name, rows, 0) for name, rows in (append or {}).items()]
-        written = concurrently(self.spark, lambda change: (change[0], self._write(*change)), changes)
-        number, tables = self.number + 1, self._tables | dict(written)
+        ways = {self._replaced: replace, self._appended: append, self._rewritten: rewrite}
+        changes = [(write, name, rows) for write, tables in ways.items() for name, rows in (tables or {}).items()]
+
+        def apply(change: tuple) -> tuple[str, dict]:
+            write, name, rows = change
+            path = self._files.new_path(join(self.folder, name), f"{self.number + 1:010d}")
+            return name, write(rows, path, self._tables.get(name, {}).get("parts", {}))
+
+        number, tables = self.number + 1, self._tables | dict(concurrently(self.spark, apply, changes))
         notes = self.notes if notes is None else dict(notes)
-        manifest = {"number": number, "notes": notes, "merges": self._merges, "tables": tables}
+        manifest = {"number": number, "buckets": self.buckets, "notes": notes, "tables": tables}
         self._files.write_json(join(self.folder, _MANIFESTS, f"{number:010d}.json"), manifest)
 
-        unreachable = _folders(self._tables) - _folders(tables)
+        earlier = self._paths_in_use()
         self.number, self.notes, self._tables = number, notes, tables
-        if not keep_replaced:
-            for folder in unreachable:
-                self._files.discard(join(self.folder, folder))
-
-    def _write(self, name: str, rows: DataFrame, generation: int | None) -> dict:
-        """Write one part, and return the table's manifest entry. No generation means a replacement."""
-        parts = self._tables[name]["parts"] if name in self and generation is not None else []
-        while True:
-            peers = [part for part in parts if part["generation"] == generation]
-            if len(peers) + 1 < PARTS_PER_GENERATION:
-                break
-            rows = self._merged(name, self._scan(name, peers).unionByName(rows))
-            parts, generation = parts[: -len(peers)], generation + 1
-        path = self._files.new_path(join(self.folder, name), f"{self.number + 1:010d}")
-        rows.write.parquet(path)
-        part = {"folder": join(name, path.rpartition("/")[2]), "generation": generation}
-        return {"schema": rows.schema.jsonValue(), "parts": [*parts, part]}
+        for path in earlier - self._paths_in_use():
+            self._files.discard(path)
 
-    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(join(self.folder, part["folder"]) for part in parts))
+    def replaced_paths(self) -> list[str]:
+        """The folders that earlier runs wrote and the current edition does not use. They are safe to delete."""
+        in_use = self._paths_in_use()
+        writes = [path for name in self._tables for path in self._files.children(join(self.folder, name))]
+        parts = [part for path in in_use.intersection(writes) for part in self._files.children(path, f"{PART}=*")]
+        return sorted({*writes, *parts} - in_use)
 
-    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._merges[name].apply(rows) if name in self._merges else rows
+    def _paths_in_use(self) -> set[str]:
+        """The folder of each part, and that of the write it came with."""
+        parts = [part.split("/") for table in self._tables.values() for part in table["parts"].values()]
+        return {join(self.folder, *part[:depth]) for part in parts for depth in (2, 3)}
 
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(join(self.folder, ""))
 
-def _folders(tables: dict) -> set[str]:
-    return {part["folder"] for table in tables.values() for part in table["parts"]}
+    def _replaced(self, rows: DataFrame, path: str, _: dict) -> dict:
+        return self._appended(rows, path, {})
+
+    def _appended(self, rows: DataFrame, path: str, parts: dict) -> dict:
+        rows.write.parquet(path)
+        return {"schema": rows.schema.jsonValue(), "parts": parts | {f"edition={self.number + 1}": self._relative(path)}}
+
+    def _rewritten(self, rows: DataFrame, path: str, parts: dict) -> dict:
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        written = {part.rpartition("/")[2]: self._relative(part) for part in self._files.children(path, f"{PART}=*")}
+        if not written:
+            self._files.discard(path)
+        return {"schema": rows.drop(PART).schema.jsonValue(), "parts": parts | written}

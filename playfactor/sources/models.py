@@ -1,6 +1,7 @@
 """Saving and loading factor models."""
 
 import json
+import logging
 import time
 
 from pyspark.ml.recommendation import ALSModel
@@ -13,18 +14,23 @@ from playfactor.sources.editions import Editions, has_editions
 from playfactor.sources.folder import DataFolder
 from playfactor.sources.tables import write_tables
 
+log = logging.getLogger(__name__)
+
 
 def save_model(model: FactorModel, path: str, **notes) -> FactorModel:
     """Store the vectors, raw ids and rank of a model, and return the stored model.
 
     It takes the place of any model at ``path`` in one step: a reader gets all of the old one or all
-    of the new one. ``notes``, such as the setting and the score, go into the manifest.
+    of the new one. ``notes``, such as the setting and the score, go into the manifest. Files that
+    an earlier run wrote are no longer read, but are never deleted here; a warning names them.
     """
     editions = Editions(model.users.sparkSession, path)
     editions.commit(
         replace={"user_factors": model.users, "track_factors": model.tracks},
-        notes={**notes, "rank": notes.get("rank") or model.rank()},
+        notes={**notes, "rank": notes.get("rank") or model.rank(), "private_numbers": model.private_numbers},
     )
+    if editions.number > 1 and (stale := editions.replaced_paths()):
+        log.warning("an older model left folders that are safe to delete: %s", " ".join(stale))
     return _current(editions)
 
 
@@ -79,4 +85,4 @@ def save_for_mllib(vectors: FactorModel, path: str) -> None:
 
 
 def _current(editions: Editions) -> FactorModel:
-    return FactorModel(editions.read("user_factors"), editions.read("track_factors"))
+    return FactorModel(editions.read("user_factors"), editions.read("track_factors"), editions.notes["private_numbers"])

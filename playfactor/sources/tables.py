@@ -1,5 +1,7 @@
 """Parquet tables: reads that check the schema, and writes that keep a user's rows together."""
 
+import logging
+import time
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -11,6 +13,10 @@ from playfactor.sources import schemas
 from playfactor.sources.editions import Editions, has_editions
 from playfactor.sources.schemas import conform
 
+log = logging.getLogger(__name__)
+
+REPLACED = "_replaced"
+
 
 class Splits(NamedTuple):
     """The three play tables of a study. Held-out users have the other half of their history in ``train``."""
@@ -54,7 +60,7 @@ def read_splits(spark: SparkSession, train_path: str, validation_path: str, test
 def as_interactions(table: DataFrame, name: str) -> DataFrame:
     """Raw plays, encoded plays or a count variant of either, as ``(user_id, count, track_id)``.
 
-    In encoded tables the digits of a number serve as the id, so a model trained on one is scored on another.
+    In encoded tables the digits of a number serve as the raw id, as they do in a model trained on one.
     """
     if schemas.is_encoded(table):
         return conform(table, schemas.WEIGHTED_ENCODED_PLAYS, name).selectExpr(
@@ -78,6 +84,27 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def publish_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a plain Parquet table, and then switch it in at ``<folder>/<name>``, where any program can read it.
+
+    A run that stops leaves the previous edition in place. The switch is two renames, which take no time
+    on a file system with real folders. The previous edition moves to ``<folder>/_replaced``.
+    """
+    files, path = Files(table.sparkSession), join(folder, name)
+    staged, replaced = files.new_path(folder, f"_{name}"), join(folder, REPLACED, f"{name}-{time.time_ns()}")
+    try:
+        write_table(table, staged)
+        if files.exists(path):
+            files.move(path, replaced)
+            log.info("the previous edition of %s is kept at %s", path, replaced)
+        files.move(staged, path)
+    finally:
+        if files.exists(replaced) and not files.exists(path):
+            files.move(replaced, path)
+        files.discard(staged)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write tables side by side under their names. Nothing is written if one of them exists."""
     spark = next(iter(tables.values())).sparkSession

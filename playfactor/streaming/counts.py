@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playfactor.functions.scalars import MICROS_PER_DAY, has_ids, utc_date
 from playfactor.model import LIST_LENGTH, Dictionaries
 from playfactor.operators.encoding import encode_with_status
-from playfactor.sources.editions import Editions, Merge
+from playfactor.sources.editions import Editions
+from playfactor.sources.upserts import KeyedTable
 from playfactor.streaming.runner import Batch, start
 
 
@@ -24,8 +25,12 @@ def start_listen_counts(listens: DataFrame, folder: str, every: str | None = Non
         .agg(F.count("*").alias("count"), F.max("played_at").alias("last_played_at"))
     )
     # Counts and times only grow, so a pair's highest values are its current ones.
-    merges = {"counts": Merge(["user_id", "track_id"], "max({})")}
-    return start(counts, folder, lambda batch: batch.commit(append={"counts": batch.rows}), merges, every)
+    stored = KeyedTable("counts", ["user_id", "track_id"], "max({})")
+
+    def apply(batch: Batch) -> None:
+        batch.commit(rewrite=stored.upsert(batch.tables, batch.stored_rows()))
+
+    return start(counts, folder, apply, every)
 
 
 def read_listen_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,19 +65,20 @@ def start_daily_top_tracks(
     A listen that took over a day to arrive is ignored. That is judged by its own two times, not by a
     watermark, so the order of arrival does not matter. Listener counts only grow, so a track can
     enter a list only in a batch that changes its count: the old lists and the changes suffice.
+    A batch rewrites only the days that it changes.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("played_at")
     timely = listens.where(has_ids() & (delay <= MICROS_PER_DAY))
     audience = timely.select(utc_date(F.col("played_at")).alias("play_date"), "track_id", "user_id").distinct()
     counts = audience.groupBy("play_date", "track_id").agg(F.count("*").alias("listeners"))
+    lists = KeyedTable("lists", ["play_date", "track_id"], "max({})")
 
     def apply(batch: Batch) -> None:
-        contenders = batch.rows
-        if "lists" in batch.tables:
-            both = contenders.unionByName(batch.tables.read("lists").drop("pos"))
-            contenders = both.groupBy("play_date", "track_id").agg(F.max("listeners").alias("listeners"))
+        changes = batch.stored_rows()
+        contenders = lists.combined(lists.touched_by(batch.tables, changes).drop("pos").unionByName(changes))
         pos = F.row_number().over(Window.partitionBy("play_date").orderBy(F.desc("listeners"), "track_id"))
-        batch.commit(replace={"lists": contenders.withColumn("pos", pos).where(F.col("pos") <= k)})
+        ranked = contenders.withColumn("pos", pos).where(F.col("pos") <= k)
+        batch.commit(rewrite={"lists": lists.in_parts(batch.tables, ranked)})
 
     return start(counts, folder, apply, every=every)
 

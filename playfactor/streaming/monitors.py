@@ -1,6 +1,6 @@
 """Streams that watch, day by day, how well lists and models fit what people play.
 
-Each batch appends its own sums, and readers add them up.
+Their tables hold a few sums per day, which each batch adds its own to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +11,32 @@ from playfactor.functions.scalars import utc_date
 from playfactor.model import Dictionaries
 from playfactor.operators.encoding import with_numbers
 from playfactor.operators.skew import lookup
-from playfactor.sources.editions import Editions, Merge
+from playfactor.sources.editions import Editions
+from playfactor.sources.upserts import KeyedTable
 from playfactor.streaming.counts import distinct_listens
 from playfactor.streaming.runner import Batch, start
 
 
+def _add_sums(batch: Batch, table: KeyedTable, outcomes: DataFrame) -> None:
+    if table.name in batch.tables:
+        outcomes = outcomes.unionByName(batch.tables.read(table.name))
+    batch.commit(replace={table.name: table.combined(outcomes)})
+
+
 def start_list_hit_rate(listens: DataFrame, lists: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count, per ranker and UTC day of play, its users' listens and those of a track in their list."""
     listed = lists.selectExpr("user_id", "ranker", "recommendations.track_id AS listed")
     play_date = utc_date(F.col("played_at")).alias("play_date")
     dated = distinct_listens(listens.dropna(subset="played_at")).select("user_id", "track_id", play_date)
-    daily = Merge(["ranker", "play_date"])
+    daily = KeyedTable("hits", ["ranker", "play_date"])
 
     def apply(batch: Batch) -> None:
         outcomes = lookup(batch.stored_rows(), {"user_id": listed}).selectExpr(
             "ranker", "play_date", "1 AS listen_count", "int(array_contains(listed, track_id) IS TRUE) AS hits"
         )
-        batch.commit(append={"hits": daily.apply(outcomes)})
+        _add_sums(batch, daily, outcomes)
 
-    return start(dated, folder, apply, {"hits": daily}, every)
+    return start(dated, folder, apply, every)
 
 
 def read_list_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +50,7 @@ def start_model_staleness(
     """Count, per UTC day of arrival, the listens whose user or track a model's dictionaries lack."""
     received_date = utc_date(F.col("received_at")).alias("received_date")
     dated = distinct_listens(listens).select("user_id", "track_id", received_date)
-    daily = Merge(["received_date"])
+    daily = KeyedTable("coverage", ["received_date"])
 
     def apply(batch: Batch) -> None:
         outcomes = with_numbers(batch.stored_rows(), dictionaries, "left").selectExpr(
@@ -53,9 +60,9 @@ def start_model_staleness(
             "int(track_num_id IS NULL) AS unknown_track_listens",
             "int(user_num_id IS NOT NULL AND track_num_id IS NOT NULL) AS covered",
         )
-        batch.commit(append={"coverage": daily.apply(outcomes)})
+        _add_sums(batch, daily, outcomes)
 
-    return start(dated, folder, apply, {"coverage": daily}, every)
+    return start(dated, folder, apply, every)
 
 
 def read_model_staleness(spark: SparkSession, folder: str) -> DataFrame:

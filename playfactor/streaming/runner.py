@@ -14,7 +14,7 @@ from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import temporary_settings
-from playfactor.sources.editions import Editions, Merge
+from playfactor.sources.editions import Editions
 
 # Redeliveries can come weeks late, so no watermark bounds the state. It lives on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -51,27 +51,19 @@ class Batch(NamedTuple):
         """
         return self.scratch.table(self.rows)
 
-    def commit(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None, **notes
-    ) -> None:
-        """Store all that this batch changes, together with the fact that it has been applied."""
-        self.tables.commit(replace, append, {**self.tables.notes, **notes, "batch": self.number})
+    def commit(self, **changes: Mapping[str, DataFrame]) -> None:
+        """Store all that this batch changes, as ``Editions.commit`` takes it, with the fact that it was applied."""
+        self.tables.commit(**changes, notes={"batch": self.number})
 
 
-def start(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[Batch], None],
-    merges: Mapping[str, Merge] | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
+def start(stream: DataFrame, folder: str, apply: Callable[[Batch], None], every: str | None = None) -> StreamingQuery:
     """Start passing the new and changed rows of ``stream`` to ``apply``, or resume doing so.
 
     With ``every``, such as ``"1 minute"``, the job keeps running. Without, it works off the input
     that is there and ends.
     """
     spark = stream.sparkSession
-    tables = Editions(spark, folder, merges)
+    tables = Editions(spark, folder)
 
     def apply_once(rows: DataFrame, number: int) -> None:
         if number <= tables.notes.get("batch", -1):

@@ -1,31 +1,40 @@
 """Streams that keep recommendations current between two trainings: answers, user vectors and the index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playfactor.model import LIST_LENGTH, FactorModel
-from playfactor.operators.fold_in import fold_in
-from playfactor.operators.index import assign_cells, build_index
+from playfactor.operators.exact_search import Catalog
+from playfactor.operators.fold_in import FoldIn
+from playfactor.operators.index import add_tracks, build_index
 from playfactor.operators.plays import distinct_users
-from playfactor.operators.recommend import recommend
+from playfactor.operators.recommend import user_queries
+from playfactor.operators.shards import list_rows
 from playfactor.operators.skew import lookup, not_yet_in
-from playfactor.sources.editions import Editions, Merge
+from playfactor.runtime.scratch import Scratch
+from playfactor.sources.editions import Editions
 from playfactor.sources.indexes import current_index, index_tables
+from playfactor.sources.upserts import KeyedTable
 from playfactor.streaming.counts import distinct_listens
 from playfactor.streaming.runner import Batch, start
 
-# Cells are learned again once the catalog has grown this many times over. Until then a batch costs
-# only its own tracks, and over time each track is rewritten little more than once.
-RELEARN_GROWTH = 4
+_PLAYS = KeyedTable("plays", ["user_id", "track_id"])
+_VECTORS = KeyedTable("vectors", ["user_id"], "max_by({}, batch)")
 
 
 def start_answering(
     requests: DataFrame, model: FactorModel, folder: str, k: int = LIST_LENGTH, every: str | None = None
 ) -> StreamingQuery:
-    """Store the exact top ``k`` of each known user the first time that they appear in ``requests``."""
+    """Store the exact top ``k`` of each known user the first time that they appear in ``requests``.
+
+    The catalog is prepared once, and its broadcast lives as long as the stream.
+    """
+    catalog = Catalog(model.tracks, Scratch(requests.sparkSession), ["track_id"])
 
     def apply(batch: Batch) -> None:
-        batch.commit(append={"answers": recommend(model, batch.stored_rows(), batch.scratch, k)})
+        lists = catalog.within(batch.scratch).top(user_queries(model, batch.stored_rows()), k)
+        batch.commit(append={"answers": list_rows(lists).drop("id")})
 
     return start(distinct_users(requests), folder, apply, every=every)
 
@@ -45,22 +54,20 @@ def start_user_vectors(
 ) -> StreamingQuery:
     """Keep a stored vector per listener, solved from all their listens against fixed track vectors.
 
-    A batch solves and writes only the users that it names.
+    The tracks are prepared once. A batch solves only the users that it names, and opens only their parts.
     """
-    merges = {"plays": Merge(["user_id", "track_id"]), "vectors": Merge(["user_id"], "max_by({}, batch)")}
+    folding = FoldIn("user_id", tracks, Scratch(listens.sparkSession), reg_param, alpha)
 
     def apply(batch: Batch) -> None:
-        plays = added = batch.scratch.table(batch.rows.groupBy("user_id", "track_id").count())
-        if "plays" in batch.tables:
-            active = {"user_id": distinct_users(added)}
-            earlier = batch.tables.read("plays", only=lambda stored: lookup(stored, active, "left_semi"))
-            plays = merges["plays"].apply(earlier.unionByName(added))
-        vectors = fold_in(plays, "user_id", tracks, batch.scratch, reg_param, alpha).selectExpr(
+        added = batch.scratch.table(batch.rows.groupBy("user_id", "track_id").count())
+        earlier = lookup(_PLAYS.touched_by(batch.tables, added), {"user_id": distinct_users(added)}, "left_semi")
+        vectors = folding.solve(_PLAYS.combined(earlier.unionByName(added)), batch.scratch).selectExpr(
             "user_id", "positive_rows AS tracks", "features", f"{batch.number}L AS batch"
         )
-        batch.commit(append={"plays": added, "vectors": vectors})
+        changes = _PLAYS.upsert(batch.tables, added) | _VECTORS.upsert(batch.tables, batch.scratch.table(vectors))
+        batch.commit(rewrite=changes)
 
-    return start(distinct_listens(listens), folder, apply, merges, every)
+    return start(distinct_listens(listens), folder, apply, every)
 
 
 def read_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,22 +78,20 @@ def read_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def start_index_updates(tracks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Add arriving ``(id, features, track_id)`` rows to the search index in ``folder``, each id once.
 
-    The folder may be empty or hold an index that was built in one go; ``load_index`` reads it.
+    The folder may be empty or hold an index that was built in one go; ``load_index`` reads it. A batch
+    only ever appends postings; see ``add_tracks``.
     """
 
     def apply(batch: Batch) -> None:
         arrived = batch.stored_rows()
-        if "postings" not in batch.tables:
-            batch.commit(replace=index_tables(build_index(arrived)))
-            return
-        index = current_index(batch.tables)
-        held = index.postings.select(*arrived.columns)
-        arrived = batch.scratch.table(not_yet_in(arrived, held, "id"))
-        earlier = held.count()
-        size, learned_from = earlier + arrived.count(), batch.tables.notes.get("learned_from", earlier)
-        if size > RELEARN_GROWTH * learned_from:
-            batch.commit(replace=index_tables(build_index(held.unionByName(arrived))), learned_from=size)
+        if "postings" in batch.tables:
+            index = current_index(batch.tables)
+            # Parquet statistics spare the files whose ids lie outside the batch's range, as older ones mostly do.
+            held = index.postings.where(F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first()))
+            changed = add_tracks(index, batch.scratch.table(not_yet_in(arrived, held, "id")), batch.scratch)
         else:
-            batch.commit(append={"postings": assign_cells(arrived, index.centroids)}, learned_from=learned_from)
+            changed = build_index(arrived)
+        cells, postings = index_tables(*changed)
+        batch.commit(replace={"cells": cells}, append={"postings": postings})
 
     return start(tracks.dropDuplicates(["id"]), folder, apply, every=every)

@@ -68,6 +68,12 @@ def test_samples_have_the_right_size_and_are_nested(spark):
     assert set() == sample(0) < sample(0.05) < sample(0.25) < sample(1) == set(range(20_000))
 
 
+@pytest.mark.parametrize("fraction", [0.00004, 1 / 3, -0.1, 1.5])
+def test_a_fraction_that_a_sample_cannot_have_is_refused(spark, fraction):
+    with pytest.raises(ValueError, match="in steps of"):
+        scalars.in_sample(["id"], fraction, seed=1)
+
+
 def test_random_vectors_have_about_unit_length(spark):
     random = spark.range(500).select(vectors.seeded_random("id", 30, seed=1).alias("vector"))
     assert random.agg(F.avg(vectors.squared_norm("vector"))).first()[0] == pytest.approx(1, abs=0.03)

@@ -15,7 +15,7 @@ from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.bootstrap import bootstrap_mean
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.geometry import augment_tracks
-from playfactor.operators.index import build_index
+from playfactor.operators.index import MAX_CELLS, build_index
 from playfactor.plans import evaluate, serve
 from playfactor.queries import evaluation, search, streams, tracks
 from playfactor.runtime.session import local_table, temporary_settings
@@ -23,6 +23,7 @@ from playfactor.sources.indexes import load_index
 from tests import brute_force
 from tests.brute_force import recall_of
 from tests.comparison import assert_same_rows
+from tests.odd_tables import write_folder, write_table
 from tests.strategies import LARGE_DATA_SETTINGS
 
 
@@ -104,15 +105,23 @@ def test_a_stored_index_is_exact_at_full_effort(spark, odd, tmp_path, either_str
     assert_same_rows(found.drop("distance"), exact)
 
 
-def test_a_sharded_index_gives_the_same_lists(spark, odd, scratch, tmp_path):
+@pytest.mark.parametrize("effort", [None, 12, 10**6])
+def test_a_list_and_its_cost_depend_neither_on_sharding_nor_on_the_other_queries(spark, odd, scratch, tmp_path, effort):
     index = serve.build_search_index(spark, odd.folder, str(tmp_path), cells=9)
+    users = odd.model().users.select("user_id", "features")
 
-    def lists():
-        return recommend.recommend_from_index(index, odd.model().users, scratch, k=5, effort=12).toArrow()
+    def lists(queries):
+        return sorted(IndexSearch(index, scratch).top(queries, effort, k=5).collect())
 
+    everyone, some = lists(users), lists(users.where("hash(user_id) % 3 = 0"))
     with temporary_settings(spark, LARGE_DATA_SETTINGS):
-        sharded = lists()
-    assert_same_rows(sharded, lists())
+        assert lists(users) == everyone
+    assert some and all(row in everyone for row in some)
+
+
+def test_too_many_cells_are_refused(odd):
+    with pytest.raises(ValueError, match="cells"):
+        build_index(odd.read("track_factors"), cells=MAX_CELLS + 1)
 
 
 @pytest.mark.parametrize("vector", ["array(0F, 0F)", "array(1F, 2F)", "array(float(pow(10, id - 15)), 1F)"])
@@ -123,6 +132,12 @@ def test_a_degenerate_catalog_can_be_indexed(spark, scratch, vector):
     assert_same_rows(found.drop("scored"), Catalog(catalog, scratch).top(queries, 5))
 
 
+def test_the_stored_index_lists_every_track_in_the_order_of_its_cells(spark, odd):
+    postings = search.build_search_index(spark, odd.folder)
+    assert_same_rows(postings.select("id", "features", "track_id"), odd.read("track_factors"))
+    assert postings.toPandas().cell.is_monotonic_increasing
+
+
 def test_a_much_copied_long_vector_takes_only_one_cell(spark):
     catalog = spark.range(300).selectExpr("id", "IF(id % 3 = 0, array(9D, 9D), array(sin(id), cos(id))) AS features")
     assert len(build_index(catalog, cells=20).centroids) == 20
@@ -155,8 +170,33 @@ def test_fast_search_keeps_the_score(spark, medium):
     assert result.recall > 0.95 and result.approx_map == pytest.approx(result.exact_map, rel=0.02)
 
 
+def test_exported_truth_scores_as_the_plays_do_but_for_its_empty_lists(spark, medium):
+    exported = search.evaluate_from_exported_truth(spark, medium.folder).first()
+    direct = search.evaluate_fast_search(spark, medium.folder).first()
+    users, tracks = (brute_force.stored_vectors(medium, kind).keys() for kind in ("user", "track"))
+    pairs = {play[:2] for play in brute_force.plays(medium, "test", None) if play[0] in users and play[1] in tracks}
+
+    assert exported.users == len({row["user_id"] for row in brute_force.rows(medium, "plays_test")} & users)
+    assert (exported.users - exported.empty_users, exported.truth_pairs) == (direct.users, len(pairs))
+    for score in ("exact_map", "approx_map"):
+        assert exported[score] * exported.users == pytest.approx(direct[score] * direct.users)
+    assert exported.recall > 0.95
+
+
+def test_users_without_a_truth_a_vector_or_a_query_score_zero_and_stay(spark, tmp_path):
+    users = [(number, [1.0], f"u{number}") for number in (1, 2, 3, 5)]
+    model = write_folder(tmp_path, {"user_factors": users, "track_factors": [(8, [2.0], "a"), (9, [1.0], "b")]})
+    truth = write_table(tmp_path / "truth", [(1, [9]), (2, []), (3, [8]), (4, [8])], "user_id int, label array<int>")
+    asked = write_table(tmp_path / "asked", [(1,), (2,), (4,), (5,)], "user_num_id int")
+
+    report = evaluate.evaluate_fast_search(spark, model, truth, users_path=asked).first()
+    assert (*report[:3], report.exact_map, report.approx_map) == (4, 1, 3, 0.5 / 4, 0.5 / 4)
+    assert evaluate.evaluate_model(spark, model, truth).collect() == [(4, 3, 2, 1.5 / 4)]
+
+
 def test_fast_search_without_users_has_no_scores(spark, empty):
     assert search.evaluate_fast_search(spark, empty.folder).collect() == [(0, None, None, None)]
+    assert search.evaluate_from_exported_truth(spark, empty.folder).collect() == [(0, 0, 0, None, None, None)]
 
 
 def test_a_streamed_index_finds_the_best_tracks(spark, medium):

@@ -1,21 +1,25 @@
 """Schema checks, scratch space, editions, stages and model folders."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from playfactor.model import FactorModel
+from playfactor.plans.serve import list_replaced
 from playfactor.runtime import files
 from playfactor.runtime.files import Files
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch, shared_folder
-from playfactor.sources import editions, schemas
-from playfactor.sources.editions import Editions, Merge
+from playfactor.runtime.session import temporary_settings
+from playfactor.sources import schemas
+from playfactor.sources.editions import Editions
 from playfactor.sources.held_out import read_truth, read_users
 from playfactor.sources.models import load_model, save_model
-from playfactor.sources.stages import Stages
-from playfactor.sources.tables import read_interactions, read_plays
+from playfactor.sources.stages import Stages, describe_inputs
+from playfactor.sources.tables import publish_table, read_interactions, read_plays
+from playfactor.sources.upserts import KeyedTable
 from tests.comparison import assert_same_rows
 from tests.odd_tables import write_table
 
@@ -52,32 +56,30 @@ def test_models_are_trained_and_scored_on_any_play_layout(spark, tmp_path, schem
 
 
 @pytest.fixture
-def renumbered(spark):
-    """A model trained on encoded tables, whose own numbers differ from theirs."""
+def one_pair_model(spark):
+    """A model whose raw ids look like numbers, but are not its numbers."""
     return FactorModel(
         spark.range(1).selectExpr("70L AS id", "'7' AS user_id"),
         spark.range(1).selectExpr("90L AS id", "'9' AS track_id"),
     )
 
 
-@pytest.mark.parametrize(
-    "schema, row",
-    [
-        (schemas.PLAYS, ("7", 1, "9")),
-        (schemas.ENCODED_PLAYS, (7, 9, 1)),
-        (schemas.TRUTH_LISTS, (70, [90, 90])),
-        ("user_id int, label array<int>", (70, [90])),
-    ],
-)
-def test_truth_is_read_in_the_numbers_of_the_model(spark, tmp_path, renumbered, schema, row):
-    assert read_truth(spark, write_table(tmp_path / "truth", [row], schema), renumbered).collect() == [(70, 90)]
+HELD_OUT_LAYOUTS = [
+    (schemas.PLAYS, ("7", 1, "9")),
+    (schemas.ENCODED_PLAYS, (70, 90, 1)),
+    (schemas.TRUTH_LISTS, (70, [90, 90])),
+    ("user_id int, label array<int>", (70, [90, None])),
+]
 
 
-@pytest.mark.parametrize(
-    "schema, row", [(schemas.USERS, ("7",)), (schemas.ENCODED_PLAYS, (7, 9, 1)), ("user_num_id int", (70,))]
-)
-def test_query_users_are_read_as_ids(spark, tmp_path, renumbered, schema, row):
-    assert read_users(spark, write_table(tmp_path / "users", [row], schema), renumbered).collect() == [("7",)]
+@pytest.mark.parametrize("schema, row", HELD_OUT_LAYOUTS)
+def test_truth_is_read_in_the_numbers_of_the_model(spark, tmp_path, one_pair_model, schema, row):
+    assert read_truth(spark, write_table(tmp_path / "truth", [row], schema), one_pair_model).collect() == [(70, 90)]
+
+
+@pytest.mark.parametrize("schema, row", [(schemas.USERS, ("7",)), ("user_num_id int", (70,)), *HELD_OUT_LAYOUTS])
+def test_query_users_are_read_as_ids(spark, tmp_path, one_pair_model, schema, row):
+    assert read_users(spark, write_table(tmp_path / "users", [row], schema), one_pair_model).collect() == [("7",)]
 
 
 def test_scratch_lives_in_the_shared_folder_and_is_freed(spark):
@@ -120,15 +122,49 @@ def test_a_stopped_commit_leaves_the_previous_edition(spark, tmp_path):
     assert ids(current.read("b")) == [0, 0, 1, 2]
 
 
-def test_appended_parts_are_merged_and_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(editions, "PARTS_PER_GENERATION", 3)
-    merges = {"sums": Merge(["id"])}
-    Editions(spark, str(tmp_path), merges).commit(replace={"sums": spark.range(1).selectExpr("id", "100L AS total")})
-    for _ in range(13):
-        Editions(spark, str(tmp_path)).commit(append={"sums": spark.range(2).selectExpr("id", "1L AS total")})
+def test_an_upsert_reads_and_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
+    def upsert(rows):
+        tables = Editions(spark, str(tmp_path))
+        changes = KeyedTable("sums", ["id"]).upsert(tables, rows)
+        tables.commit(rewrite=changes)
+        return set(changes["sums"].inputFiles()), set(tables.read("sums").inputFiles())
+
+    _, before = upsert(spark.range(100).selectExpr("id", "100L AS total"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 9}):
+        read, after = upsert(spark.range(7, 8).selectExpr("id", "1L AS total"))
+
+    assert dict(Editions(spark, str(tmp_path)).read("sums").collect()) == dict.fromkeys(range(100), 100) | {7: 101}
+    assert len(before) == len(after) == len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert len(read) == 1 and read == before - after
+    assert upsert(spark.range(0).selectExpr("id", "1L AS total")) == (set(), after)
 
-    assert dict(Editions(spark, str(tmp_path)).read("sums").collect()) == {0: 113, 1: 13}
-    assert len(list((tmp_path / "sums").iterdir())) == 4
+
+def test_a_published_table_is_plain_parquet_also_after_a_stopped_run(spark, tmp_path, monkeypatch):
+    folder, move = str(tmp_path), Files.move
+
+    def fail_to_switch_in(files, path, target):
+        if "/_lists-" in path:
+            raise OSError("stop")
+        move(files, path, target)
+
+    publish_table(spark.range(5), folder, "lists")
+    publish_table(spark.range(2), folder, "lists")
+    with pytest.raises(Exception, match="stop"):
+        publish_table(failing(spark), folder, "lists")
+    monkeypatch.setattr(Files, "move", fail_to_switch_in)
+    with pytest.raises(OSError, match="stop"):
+        publish_table(spark.range(9), folder, "lists")
+
+    assert ids(spark.read.parquet(f"{folder}/lists")) == [0, 1]
+    assert [spark.read.parquet(path).count() for (path,) in list_replaced(spark, folder).collect()] == [5]
+
+
+def test_an_input_is_told_apart_from_new_files_at_the_same_path(spark, tmp_path):
+    path = write_table(tmp_path / "plays", [("u", 1, "t")], schemas.PLAYS)
+    first = describe_inputs(spark, path)
+    assert describe_inputs(spark, path) == first
+    write_table(tmp_path / "plays", [("u", 2, "t")], schemas.PLAYS)
+    assert describe_inputs(spark, path) != first
 
 
 def test_replacing_data_of_an_earlier_run_hides_it_without_deleting_it(spark, tmp_path, monkeypatch):
@@ -160,10 +196,23 @@ def test_saving_over_a_model_leaves_nothing_of_it(spark, odd, small, tmp_path):
     moved = (tmp_path / "model").rename(tmp_path / "elsewhere")
 
     assert_same_rows(load_model(spark, str(moved)).export(), odd.model().export())
-    assert Editions(spark, str(moved)).notes == {"rank": 20}
+    assert Editions(spark, str(moved)).notes["rank"] == 20
     assert len(list((moved / "user_factors").iterdir())) == 1
 
 
+def test_saving_over_a_model_of_an_earlier_run_names_all_that_it_left(spark, odd, small, tmp_path, monkeypatch, caplog):
+    save_model(small.model(), str(tmp_path))
+    older = sorted(map(str, tmp_path.glob("*_factors/*")))
+    monkeypatch.setattr(files, "_own_paths", set())
+    save_model(odd.model(), str(tmp_path))
+
+    assert [path for (path,) in list_replaced(spark, str(tmp_path)).collect()] == older
+    for path in older:
+        assert path in caplog.text
+        shutil.rmtree(path)
+    assert_same_rows(load_model(spark, str(tmp_path)).export(), odd.model().export())
+
+
 def test_a_model_can_be_saved_over_the_one_it_was_made_from(spark, odd, tmp_path):
     model = save_model(odd.model(), str(tmp_path))
     save_model(FactorModel(model.users.where("user_id = 'guest'"), model.tracks), str(tmp_path))

@@ -5,17 +5,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playfactor.operators import recommend
-from playfactor.plans import serve
+from playfactor.operators import fold_in, recommend
+from playfactor.operators.moments import vector_shape
 from playfactor.plans.refresh import PlayCounts
 from playfactor.queries import refresh, streams
 from playfactor.sources.editions import Editions
-from playfactor.sources.tables import open_table
+from playfactor.sources.schemas import LISTENS
 from playfactor.streaming import jobs
 from playfactor.streaming.runner import Batch
 from tests import brute_force
 from tests.brute_force import recall_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_tables import MIDNIGHT, write_table
 
 # For each job: its input table, the tables or model that it also reads, and the SQL for its result.
 JOBS = {
@@ -85,18 +86,20 @@ def test_streamed_user_vectors_use_all_listens(spark, odd, run_roughly):
     assert_same_rows(streams.stream_user_vectors(spark, odd.folder), result)
 
 
-def test_an_index_stays_good_when_ever_longer_vectors_arrive(spark, medium, scratch, tmp_path):
+def test_an_index_only_appends_and_stays_good_when_ever_longer_vectors_arrive(spark, medium, scratch, tmp_path):
     table = pq.read_table(medium.path("track_factors"))
     table = table.take(np.argsort(np.linalg.norm(table["features"].to_pylist(), axis=1)))
     (tmp_path / "inbox").mkdir()
-    cells = []
-    for start, stop in [(0, 0), (0, 10), (10, 300), (250, 700), (700, len(table))]:
+    cells, files = [], set()
+    for start, stop in [(0, 0), (0, 10), (10, 300), (250, 700), (700, 701), (700, len(table))]:
         pq.write_table(table[start:stop], tmp_path / "inbox" / f"{stop}.parquet")
         index = jobs.update_index(spark, str(tmp_path / "inbox"), str(tmp_path / "index"))
-        assert index.postings.count() == stop
-        cells.append(len(index.centroids))
+        sizes = dict(zip(*index.cells.select(["cell", "tracks"]).to_pydict().values()))
+        assert dict(index.postings.groupBy("cell").count().collect()) == sizes and sum(sizes.values()) == stop
+        assert files <= (files := set(index.postings.inputFiles()))
+        cells.append(sizes.keys())
 
-    assert cells[1] < cells[2] == cells[3] == cells[4]
+    assert len(cells[1]) < len(cells[2]) and cells[2] & cells[5]
     queries = recommend.user_queries(medium.model(), medium.read("plays_validation"))
     assert recall_of(recommend.recommend_from_index(index, queries, scratch), medium, "validation") > 0.95
 
@@ -113,9 +116,18 @@ def test_merging_overlapping_and_repeated_batches(spark, odd, tmp_path):
         PlayCounts(spark, str(tmp_path)).start(odd.read("plays_train"))
 
 
-def test_publishing_replaces_the_edition_and_lets_its_readers_finish(spark, odd, small, tmp_path):
-    previous = serve.publish_lists(spark, small.folder, str(tmp_path))
-    serve.publish_lists(spark, odd.folder, str(tmp_path))
-
-    assert open_table(spark, str(tmp_path / "lists")).count() == odd.read("user_factors").count()
-    assert previous.count() == small.read("user_factors").count()
+def test_a_batch_of_one_listen_rewrites_one_part_and_prepares_no_catalog(spark, odd, tmp_path, monkeypatch):
+    listens = pq.read_table(odd.path("listens"))
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(listens, tmp_path / "inbox" / "0.parquet")
+    write_table(tmp_path / "inbox" / "1.parquet", [(-1, "latecomer", "hit", MIDNIGHT, MIDNIGHT)], LISTENS)
+    preparations = []
+    monkeypatch.setattr(fold_in, "vector_shape", lambda table: preparations.append(table) or vector_shape(table))
+
+    jobs.update_user_vectors(spark, str(tmp_path / "inbox"), odd.folder, str(tmp_path / "users"), files_per_batch=1)
+    jobs.rank_daily_tracks(spark, str(tmp_path / "inbox"), str(tmp_path / "days"), files_per_batch=1)
+
+    assert len(preparations) == 1
+    for table in ("users/plays", "users/vectors", "days/lists"):
+        assert len(list(tmp_path.glob(f"{table}/0000000001-*/part=*"))) > 1
+        assert len(list(tmp_path.glob(f"{table}/0000000002-*/part=*"))) == 1

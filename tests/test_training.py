@@ -78,14 +78,15 @@ def test_the_model_is_that_of_mllib(small, scratch):
     assert our_loss == pytest.approx(their_loss, rel=0.05)
 
 
-def test_a_long_run_scores_its_own_vectors(spark, small):
-    result = training.train_long_run(spark, small.folder)
+def test_a_long_run_scores_its_own_vectors_and_beats_chance(spark, medium):
+    result = training.train_long_run(spark, medium.folder)
     users, tracks = both_sides(result)
 
     assert {len(vector) for vector in users.values()} == {50}
-    assert_same_vectors(users, brute_force.solve(brute_force.plays(small), tracks), 1e-6)
-    expected = brute_force.average_precisions(brute_force.plays(small, "validation", None), users, tracks).mean()
+    assert_same_vectors(users, brute_force.solve(brute_force.plays(medium), tracks), 1e-6)
+    expected = brute_force.average_precisions(brute_force.plays(medium, "validation", None), users, tracks).mean()
     assert [row.mean_ap for row in result.select("mean_ap").distinct().collect()] == pytest.approx([expected])
+    assert expected > 3 * brute_force.RANDOM_SCORE
 
 
 def test_a_long_run_continues_from_its_checkpoint(spark, odd, scratch, tmp_path, monkeypatch):

@@ -9,14 +9,15 @@ from playfactor.model import Setting
 from playfactor.operators import als
 from playfactor.plans import evaluate, experiments, study, tune
 from playfactor.queries import audits, tracks, training
+from playfactor.runtime.limits import VECTOR_BYTES
+from playfactor.runtime.session import Stopwatch, temporary_settings
 from playfactor.sources.models import load_model
 from playfactor.sources.schemas import PLAYS
+from playfactor.sources.training_sets import read_training_and_truth
 from tests import brute_force
+from tests.brute_force import RANDOM_SCORE
 from tests.odd_tables import write_table
 
-# About what lists in random order score on the medium tables.
-RANDOM_SCORE = 0.012
-
 
 def assert_marks_the_best(trials, score="mean_ap"):
     assert [trial for trial in trials if trial.is_best] == [max(trials, key=lambda trial: trial[score])]
@@ -50,6 +51,31 @@ def test_a_grid_search_reports_each_trial_and_saves_the_best(spark, small, tmp_p
     assert (len(scores), scores.mean()) == pytest.approx((trials[0].users, max(t.mean_ap for t in trials)))
 
 
+def test_the_grid_query_tries_the_default_grid(spark, odd, monkeypatch):
+    asked, search_settings = [], tune.search_settings
+
+    def two_of_them(spark, train_path, validation_path, model_path, settings, *rest):
+        asked.extend(settings)
+        return search_settings(spark, train_path, validation_path, model_path, settings[::62], *rest)
+
+    monkeypatch.setattr(tune, "search_settings", two_of_them)
+    trials = training.tune_grid_search(spark, odd.folder).collect()
+    assert asked == tune.grid(tune.RANKS, tune.REG_PARAMS, tune.ALPHAS, iterations=10)
+    assert [trial[:4] for trial in trials] == [(0, 10, 1, 0.5), (1, 100, 0.01, 2)]
+    assert_marks_the_best(trials)
+
+
+def test_overlapping_trials_share_their_time_and_one_memory_budget(spark, odd, scratch, tmp_path):
+    training_set, truth = read_training_and_truth(spark, *odd.split_paths()[:2], scratch, largest_rank=9)
+    search = tune.Search(spark, str(tmp_path), [Setting(9, iterations=1)] * 4)
+    with Stopwatch() as watch:
+        search.run(training_set, truth)
+    assert search.seconds_per_trial == pytest.approx(watch.seconds / 4, rel=0.1)
+
+    with temporary_settings(spark, {VECTOR_BYTES.name: 3 * 80 * max(training_set.sizes.values())}):
+        assert training_set.fits_at_once(8) == 3
+
+
 def test_a_random_search_beats_chance(spark, medium):
     trials = training.tune_random_search(spark, medium.folder).collect()
     assert [trial.model_rank for trial in trials] == [setting.rank for setting in tune.random_settings(10)]
@@ -79,11 +105,15 @@ def test_a_resumed_search_equals_an_unbroken_one(spark, odd, tmp_path):
 
 
 def test_a_search_is_not_resumed_on_other_data(spark, odd, small, tmp_path):
-    rest = (odd.path("plays_test"), str(tmp_path / "model"), [Setting(iterations=1)] * 2, str(tmp_path / "progress"))
+    validation = write_table(tmp_path / "validation", [("guest", 1, "hit")], PLAYS)
+    rest = (validation, str(tmp_path / "model"), [Setting(iterations=1)] * 2, str(tmp_path / "progress"))
     tune.search_settings(spark, odd.path("plays_train"), *rest, max_trials=1)
     assert not (tmp_path / "model").exists()
     with pytest.raises(ValueError, match="other parameters"):
         tune.search_settings(spark, small.path("plays_train"), *rest)
+    write_table(tmp_path / "validation", [("guest", 1, "a")], PLAYS)
+    with pytest.raises(ValueError, match="other parameters or input"):
+        tune.search_settings(spark, odd.path("plays_train"), *rest)
 
 
 def test_halving_continues_the_best_fits_to_the_same_end(spark, small, tmp_path):
@@ -111,6 +141,13 @@ def test_a_study_scores_only_its_winner_and_resumes_without_fitting(spark, small
     assert run() == trials
 
 
+def test_the_whole_study_beats_chance(spark, medium):
+    trials = training.raw_splits_to_test_score(spark, medium.folder).collect()
+    assert [trial.reg_param for trial in trials] == [0.01, 0.1, 0.5, 1]
+    assert_marks_the_best(trials, "validation_map")
+    assert [trial.test_map > 3 * RANDOM_SCORE for trial in trials if trial.test_map is not None] == [True]
+
+
 def test_encoded_tables_can_be_tuned_and_scored_on(spark, small, tmp_path):
     prepared = study.run_study(spark, *small.split_paths(), str(tmp_path), [3], [0.1], iterations=1).first()
     model_path, validation_path = str(tmp_path / "by-number"), str(tmp_path / "validation")
@@ -153,12 +190,14 @@ def test_the_downsampling_curve_keeps_the_expected_rows(spark, medium):
     assert curve[-1].mean_ap > 3 * RANDOM_SCORE
 
 
-def test_the_loss_falls_with_the_iterations(spark, odd):
+def test_the_loss_falls_with_the_iterations(spark, odd, tmp_path):
     steps = training.iteration_convergence(spark, odd.folder).collect()
     losses = [sum(1 + count for *_, count in brute_force.plays(odd, least=1)), *(step.loss for step in steps)]
 
     assert [(step.iteration, step.zero_loss) for step in steps] == [(n, losses[0]) for n in (5, 10, 20, 30)]
     assert losses == sorted(losses, reverse=True)
+    five = tune.search_settings(spark, *odd.split_paths()[:2], str(tmp_path), [Setting(50, iterations=5)]).first()
+    assert steps[0].mean_ap == pytest.approx(five.mean_ap)
 
 
 def test_vectors_from_sound_lie_between_random_and_trained_ones(spark, medium):

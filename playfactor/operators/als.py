@@ -125,7 +125,7 @@ def labelled(vectors: FactorModel, dictionaries: Dictionaries) -> FactorModel:
     tables = []
     for kind, side, dictionary in zip(KINDS, (vectors.users, vectors.tracks), dictionaries):
         labels = dictionary.selectExpr(f"{kind}_num_id AS id", f"{kind}_id")
-        tables.append(side.join(labels, "id").select("id", "features", f"{kind}_id"))
+        tables.append(side.select("id", "features").join(labels, "id"))
     return FactorModel(*tables)
 
 

@@ -22,7 +22,10 @@ class FoldIn:
         count, rank = vector_shape(fixed)
         setting = Setting(max(rank, 1), reg_param, alpha)
         self._broadcasts = can_broadcast(scratch.spark, count, rank)
-        self._fixed = BroadcastSolver.fix(fixed, setting, scratch) if self._broadcasts else JoinSolver.fix(fixed, setting)
+        if self._broadcasts:
+            self._fixed = BroadcastSolver.fix(fixed, setting, scratch)
+        else:
+            self._fixed = JoinSolver.fix(fixed, setting)
 
     def solve(self, plays: DataFrame, scratch: Scratch) -> DataFrame:
         """``(owner, positive_rows, features)`` in double precision.

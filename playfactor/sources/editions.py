@@ -101,7 +101,8 @@ class Editions:
 
     def _appended(self, rows: DataFrame, path: str, parts: dict) -> dict:
         rows.write.parquet(path)
-        return {"schema": rows.schema.jsonValue(), "parts": parts | {f"edition={self.number + 1}": self._relative(path)}}
+        written = {f"edition={self.number + 1}": self._relative(path)}
+        return {"schema": rows.schema.jsonValue(), "parts": parts | written}
 
     def _rewritten(self, rows: DataFrame, path: str, parts: dict) -> dict:
         rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playfactor.llm.batches import bounds_of, from_bytes, places_within, row_slices
 from playfactor.llm.frames import identified_texts, running_total
-from playfactor.llm.tokens import Vocabulary
+from playfactor.llm.tokens import Vocabulary, per_worker
 from playfactor.runtime.session import local_table
 
 SEQUENCE_TOKENS = 2048
@@ -68,11 +68,11 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     full. A null or empty text is one piece of just the end id, and a repeated row is cut again. Rows
     without an id are left out.
     """
+    encoder = per_worker(docs.sparkSession, lambda: vocabulary.encoder(end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder(end_id)
         for batch in row_slices(batches):
-            ids = encode(batch["text"])
+            ids = encoder()(batch["text"])
             tokens = ids.value_lengths().to_numpy().astype(np.int64)
             pieces = -(-tokens // capacity)
             row, piece = np.repeat(np.arange(len(batch)), pieces), places_within(pieces)

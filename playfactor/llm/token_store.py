@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from playfactor.kernels.arrow import from_ragged
 from playfactor.llm.batches import SLICE_BYTES, bounds_of, from_bytes, row_slices, runs_within
 from playfactor.llm.frames import bounded_sample, identified_texts
-from playfactor.llm.tokens import Vocabulary
+from playfactor.llm.tokens import Vocabulary, per_worker
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.session import local_table
@@ -66,14 +66,14 @@ def write_token_store(
     system.create_dir(join(root, "data"))
     with system.open_output_stream(join(root, "dictionary")) as stream:
         stream.write(dictionary)
+    encoder = per_worker(spark, lambda: vocabulary.encoder(end_id))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder(end_id)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, dict_data=shared, write_checksum=True, write_dict_id=False)
         with _DataFile(folder, TaskContext.get().partitionId()) as file:
             for batch in row_slices(batches):
-                ids = encode(batch["text"])
+                ids = encoder()(batch["text"])
                 frames = [compressor.compress(array) for array in _serialize(ids, id_type)]
                 yield file.append(batch["doc_id"], frames, ids.value_lengths().to_numpy())
 

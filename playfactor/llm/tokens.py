@@ -1,14 +1,16 @@
-"""Turning texts into token ids, with each distinct word encoded once per task."""
+"""Turning texts into token ids, with each distinct word encoded once per worker."""
 
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from playfactor.kernels.arrow import from_ragged
@@ -17,12 +19,15 @@ from playfactor.llm.batches import as_bytes, from_bytes
 # From an array of texts to their lists of ids.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
+Built = TypeVar("Built")
+
 ID_LISTS = pa.list_(pa.int32())
 
-_CACHE_BYTES = 24 << 20
-_SEGMENTS_PER_CALL = 200
+_CACHE_BYTES = 20 << 20
+_SEGMENTS_PER_CALL = 1_000
 
-_WORD_ENDINGS = np.isin(np.arange(256), list(b".,;:!?\n"))
+# Signs that end a word. Those that special tokens are spelled with are not among them.
+_WORD_ENDINGS = np.isin(np.arange(256), list(b'.,;:!?"#$%&)*\n'))
 
 # Has every kind of place at which ``cut_segments`` cuts and ``_fold`` changes a byte.
 _PROBE = "One of  THE 1 000 words , isn't\nit?! So: \t é \u0301 x;  y, z.\n\n End!  "
@@ -33,6 +38,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function for task code that builds a cache once per Python worker, rather than once per task.
+
+    A worker keeps its copy of a broadcast value between tasks, and drops it when the job is over.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Join the lists between consecutive ``bounds`` into one list each."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
@@ -72,8 +92,8 @@ class SegmentCache:
         if self._segments.nbytes + self._ids.nbytes > _CACHE_BYTES:
             known //= 2
         coded = pc.dictionary_encode(pa.concat_arrays([self._segments[:known], segments]))
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode(coded.dictionary[known:])])
         self._segments = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode(self._segments[known:])])
         return regroup(self._ids.take(coded.indices[known:]), bounds)
 
 
@@ -98,28 +118,36 @@ class Vocabulary:
         Of three ways, it takes the fastest that gives the tokenizer's own result on a probe: by distinct
         words without case and white space, by distinct segments, or text by text.
         """
+        # Spark gives each core a task, so the library's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         by_text = partial(_in_calls, partial(_encode_apart, tokenizer))
-        by_word = SegmentCache(partial(_in_calls, partial(_encode_joined, tokenizer)))
-        ways = (lambda texts: by_word(_fold(texts)), SegmentCache(by_text), by_text)
+        ways = [SegmentCache(by_text), by_text]
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            word_ends = [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+            by_word = SegmentCache(partial(_encode_words, tokenizer, np.array(word_ends)))
+            ways.insert(0, lambda texts: by_word(_fold(texts, special)))
 
-        probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        probe = pa.array([_PROBE, *special])
         encode = next(way for way in ways if way(probe).equals(by_text(probe)))
         return lambda texts: _append(encode(texts), end_id)
 
 
-def _fold(texts: pa.Array) -> pa.Array:
-    """Turn line ends into spaces, and lower a word's initial ASCII capital where no accent could combine with it."""
+def _fold(texts: pa.Array, special: list[str]) -> pa.Array:
+    """Turn line ends into spaces and lower A-Z, unless an accent could combine or a special token could arise."""
     data, bounds = as_bytes(texts)
     folded = np.where(data == ord("\n"), np.uint8(0x20), data)
-    folded[1:-1][(folded[:-2] == 0x20) & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80)] |= 0x20
-    return from_bytes(folded, bounds, pa.string())
+    folded[:-1][(data[:-1] - ord("A") < 26) & (data[1:] < 0x80)] |= 0x20
+    spelled = folded.tobytes()
+    return texts if any(token.encode() in spelled for token in special) else from_bytes(folded, bounds, pa.string())
 
 
 def _in_calls(encode: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
-    parts = [encode(texts[at : at + _SEGMENTS_PER_CALL].to_pylist()) for at in range(0, len(texts), _SEGMENTS_PER_CALL)]
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
+    parts = [encode(strings[start : start + _SEGMENTS_PER_CALL]) for start in range(0, len(texts), _SEGMENTS_PER_CALL)]
     return pa.concat_arrays([pa.array([], ID_LISTS), *parts])
 
 
@@ -129,14 +157,19 @@ def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return from_ragged(lengths, np.array(encoding.ids, np.int32))
 
 
-def _encode_joined(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    """Encode texts as one, each followed by a marker, which takes half the time; or apart if one has the marker."""
-    (encoding,) = tokenizer.encode_batch_fast([" \x01 ".join([*texts, ""])], add_special_tokens=False)
-    ids = np.array(encoding.ids, np.int32)
-    markers = np.flatnonzero(ids == ids[-1:])
-    if len(markers) != len(texts):
-        return _encode_apart(tokenizer, texts)
-    return from_ragged(np.diff(markers, prepend=-1) - 1, np.delete(ids, markers))
+def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, segments: pa.Array) -> pa.ListArray:
+    """Plain words are encoded many as one text, which takes half the time, and told apart by their last tokens."""
+
+    def joined(words: list[str]) -> pa.ListArray:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        lengths = np.diff(np.flatnonzero(np.isin(ids, word_ends)), prepend=-1)
+        return from_ragged(lengths, ids) if len(lengths) == len(words) else _encode_apart(tokenizer, words)
+
+    trimmed = pc.ascii_ltrim(segments, " ")
+    is_word = pc.utf8_is_alpha(trimmed).to_numpy(zero_copy_only=False)
+    others = _in_calls(partial(_encode_apart, tokenizer), segments.filter(~is_word))
+    places = np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1
+    return pa.concat_arrays([others, _in_calls(joined, trimmed.filter(is_word))]).take(places)
 
 
 def _append(lists: pa.ListArray, value: int) -> pa.ListArray:

@@ -17,7 +17,8 @@ from playfactor.llm.components import LINKS, connected_components
 from playfactor.llm.words import split_words
 from playfactor.runtime.session import local_table, temporary_settings
 
-FRAGMENTS = [*" \n\t.,!'", "  ", "a", "The", "J", "̌", "é", " ", "Σ", "7", "'s", "\x00", "\x01", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'", "  ", "a", "The", "J", "̌", "é", " ", "Σ", "7", "'s", "\x00", "</w>"]
+FRAGMENTS += ["<|endoftext|>", "<|EndOfText|>"]
 texts_strategy = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), max_size=6)
 
 

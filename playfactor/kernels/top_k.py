@@ -25,10 +25,12 @@ def top_tracks(requests: pa.RecordBatch, shard: Shard, k: int, fields: Sequence[
     """Answer each request with ``entries``: its best ``k`` tracks by descending score, then ascending id.
 
     A request has the query vector in ``features``. It may also have ``floor``, a score below which
-    tracks are of no use; ``cells``, the only cells to look in; and ``banned``, track ids to leave out.
-    An entry holds the shard's columns ``fields`` and the score.
+    tracks are of no use; ``cells``, the only cells to look in, best first; and ``banned``, track ids to
+    leave out. An entry holds the shard's columns ``fields`` and the score.
     """
     shortlist = _Shortlist(requests, shard, k)
+    if "cells" in requests.column_names and "banned" not in requests.column_names:
+        shortlist.start_from(*to_pairs(requests["cells"]))
     for rows, visitors in _visits(requests, shard):
         shortlist.visit(visitors, rows)
     asking, rows, scores = shortlist.winners()
@@ -82,6 +84,23 @@ class _Shortlist:
         for query in np.flatnonzero(self._norms == 0):
             self._answer_zero_query(query)
 
+    def start_from(self, asking: np.ndarray, cells: np.ndarray) -> None:
+        """Set each query's floor by its first ``2 * k`` tracks, so that few others are ever shortlisted."""
+        starts, ends = (np.searchsorted(self._shard.cells, cells, side) for side in ("left", "right"))
+        before = np.cumsum(ends - starts) - (ends - starts)
+        before -= before[np.searchsorted(asking, asking)]
+        width = 2 * self._k
+        early = np.flatnonzero((before < width) & (ends > starts))
+        early = early[np.argsort(cells[early], kind="stable")]
+
+        scores = np.full((len(self._queries), 2 * width), _LOWEST)
+        for visits in np.split(early, np.flatnonzero(np.diff(cells[early], prepend=-1)))[1:]:
+            vectors = self._shard.vectors[starts[visits[0]] : ends[visits[0]]][:width]
+            places = (2 * width * asking[visits] + before[visits])[:, None] + np.arange(len(vectors))
+            scores.put(places, self._queries[asking[visits]] @ vectors.T)
+        kth = np.partition(scores[:, :width], self._k, axis=1)[:, self._k]
+        self._floors = np.maximum(self._floors, kth - self._shard.error(self._norms, self._shard.max_norm))
+
     def visit(self, visitors: np.ndarray, rows: np.ndarray) -> None:
         """Consider the rows of one cell. Late copies of a vector go only to the queries that can reach them."""
         visitors, copies = visitors[self._norms[visitors] > 0], self._k

@@ -179,12 +179,13 @@ class KatzModel:
             def per_document(per_token: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(per_token, bounds_of(block.lengths)[:-1])
 
+            base = (unigrams.counts_of(block.tokens) + base_smoothing) / base_total
             return pa.table(
                 {
                     "doc_id": block.doc_ids,
                     "n_tokens": block.lengths,
                     "n_known": per_document((block.tokens != _UNKNOWN_ID).astype(np.int64)),
-                    "base_score": per_document(np.log10((unigrams.counts_of(block.tokens) + base_smoothing) / base_total)),
+                    "base_score": per_document(np.log10(base)),
                     "score": per_document(np.log10(probabilities(len(discounts)))),
                 }
             )

@@ -15,7 +15,8 @@ from playfactor.llm.batches import as_bytes, bounds_of
 from playfactor.llm.words import STEP, mix, split_words
 
 SKETCHES = (
-    "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>, low_bytes binary, shingles array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>, "
+    "low_bytes binary, shingles array<bigint>"
 )
 
 _SHINGLES_AT_ONCE = 2_048

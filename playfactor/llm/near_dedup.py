@@ -80,7 +80,8 @@ def drop_near_copies(docs: DataFrame, scratch: Scratch, similarity: Similarity =
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
-    schema = StructType([field for field in StructType.fromDDL(SKETCHES) if field.name in ("doc_id", "n_shingles", *columns)])
+    fields = StructType.fromDDL(SKETCHES)
+    schema = StructType([fields[name] for name in ("doc_id", "n_shingles", *columns)])
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch(batch, similarity).select(schema.names) for batch in row_slices(batches))
@@ -141,7 +142,7 @@ def _list_tiles(contenders: DataFrame, similarity: Similarity, scratch: Scratch)
         postings.groupBy("list", "component_id")
         .agg(F.sum("room").alias("room"))
         .groupBy("list")
-        .agg(F.max(F.struct("room", "component_id")).alias("main"), F.sum("room").alias("total"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(room, component_id)) AS main"), F.expr("sum(room) AS total"), F.expr("count(*) AS n"))
         .where("n > 1")
         .selectExpr("list", "main.component_id AS main_id", "ceil(total - main.room) AS rest", "ceil(main.room) AS own")
     )

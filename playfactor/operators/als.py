@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from playfactor.functions.vectors import seeded_random, zeros
 from playfactor.model import KINDS, Dictionaries, FactorModel, Setting
 from playfactor.operators.encoding import encode, fit_dictionaries
-from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs, vector_bytes
+from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs, solves_at_once
 from playfactor.operators.plays import trainable
-from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.parallel import concurrently
 from playfactor.runtime.scratch import Scratch
 
@@ -64,9 +63,8 @@ class TrainingSet:
         return replace(labelled(vectors, self.dictionaries), private_numbers=self._private_numbers)
 
     def fits_at_once(self, wanted: int) -> int:
-        """How many of ``wanted`` fits can run side by side with all their broadcasts within ``VECTOR_BYTES``."""
-        largest = vector_bytes(max(1, *self.sizes.values()), self._largest_rank)
-        return max(1, min(wanted, VECTOR_BYTES.of(self.spark) // largest))
+        """How many of ``wanted`` fits on this set can run side by side; see ``solves_at_once``."""
+        return solves_at_once(self.spark, max(self.sizes.values()), self._largest_rank, wanted)
 
     def fingerprint(self) -> str:
         """A short text that differs between different training sets."""

@@ -61,6 +61,11 @@ def can_broadcast(spark: SparkSession, vectors: int, rank: int) -> bool:
     return vector_bytes(vectors, rank) <= VECTOR_BYTES.of(spark)
 
 
+def solves_at_once(spark: SparkSession, vectors: int, rank: int, wanted: int) -> int:
+    """How many of ``wanted`` solves can run side by side, with all their fixed sides within ``VECTOR_BYTES``."""
+    return max(1, min(wanted, VECTOR_BYTES.of(spark) // vector_bytes(max(vectors, 1), rank)))
+
+
 class Fixed(NamedTuple):
     """The side that is held fixed, as a broadcast ``FixedSide`` or as a stored table, and its objective."""
 

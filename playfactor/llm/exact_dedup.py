@@ -5,6 +5,7 @@ empty text. Of equal texts, the one that reached the index first stays; within a
 """
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from playfactor.llm.frames import identified_texts, spread_join, whole_text
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
+from playfactor.runtime.session import temporary_settings
+
+# This rule would move the anti-join ahead of the aggregation and the bucketing of a batch. All copies of a
+# text would then meet in one task, and the index might be shuffled.
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+_PUSH_DOWN_ANTI_JOIN = "org.apache.spark.sql.catalyst.optimizer.PushDownLeftSemiAntiJoin"
 
 
 def text_digest() -> Column:
@@ -20,7 +27,7 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]+", " "), 256))
 
 
-class DigestIndex:
+class DigestIndex(ExitStack):
     """``(digest, keep_id)`` of every text seen so far, as a Parquet table bucketed and sorted by digest.
 
     A batch is shuffled into the index's buckets and merged with them, so the index itself never moves.
@@ -30,6 +37,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        super().__init__()
         files, layout = Files(spark), join(path, "layout.json")
         if not files.exists(layout):
             files.write_json(layout, {"buckets": buckets or task_count(spark)})
@@ -47,11 +55,11 @@ class DigestIndex:
             f"CREATE TABLE {self._table} (digest binary, keep_id bigint) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
+        self.callback(self._spark.sql, f"DROP TABLE {self._table}")
+        rules = filter(None, [self._spark.conf.get(_EXCLUDED_RULES, None), _PUSH_DOWN_ANTI_JOIN])
+        self.enter_context(temporary_settings(self._spark, {_EXCLUDED_RULES: ",".join(rules)}))
         return self
 
-    def __exit__(self, *_) -> None:
-        self._spark.sql(f"DROP TABLE {self._table}")
-
     def entries(self) -> DataFrame:
         """The index as a table."""
         return self._spark.table(self._table)
@@ -96,12 +104,14 @@ def drop_copies(docs: DataFrame, index: DigestIndex, scratch: Scratch) -> DataFr
     """
     _, groups = _index_batch(docs, index, scratch)
     keepers = groups.select(F.col("keep_id").alias("doc_id"), "digest")
+    # A key that cannot be null spares the join a filter, which would compute every digest a second time.
+    digest = F.coalesce(text_digest(), F.lit(b""))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64("row.text")))
     return (
         docs.where(F.col("doc_id").isNotNull())
-        .select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), text_digest().alias("digest"))
+        .select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), digest.alias("digest"))
         .withColumn("repeat", repeat)
         .where("repeat = 1")
-        .join(keepers.hint("merge"), ["doc_id", "digest"], "left_semi")
+        .join(keepers.hint("merge"), ["doc_id", "digest"])
         .select("row.*")
     )

@@ -2,7 +2,7 @@
 
 A word starts as one row per byte. In each step the rows join the merge table, and every word contracts
 its leftmost pair of lowest rank, until none is left. Decoding joins ids with the vocabulary and
-aggregates the bytes in order. A task encodes each of its distinct words once, and nothing is shuffled.
+aggregates the bytes in order. A worker remembers the words that it has encoded, and nothing is shuffled.
 """
 
 import base64
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playfactor.kernels.arrow import from_ragged, to_ragged
 from playfactor.llm.batches import as_bytes, places_within, runs_within, text_slices
 from playfactor.llm.frames import whole_text
-from playfactor.llm.tokens import ID_LISTS, SegmentCache, regroup
+from playfactor.llm.tokens import ID_LISTS, SegmentCache, per_worker, regroup
 
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,39 +89,39 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each row's ``text``. A null or empty text has none."""
+        database = per_worker(docs.sparkSession, lambda: _Database(self))
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with _Database(self) as database:
-                yield from map(SegmentCache(database.encode), text_slices(batches))
+            return map(database().encode, text_slices(batches))
 
         return docs.withColumn("ids", encode(whole_text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded`` bytes of each row's ``ids``. A null list is empty; an unknown id is an error."""
+        database = per_worker(rows.sparkSession, lambda: _Database(self))
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with _Database(self) as database:
-                yield from map(database.decode, batches)
+            return map(database().decode, batches)
 
         return rows.withColumn("decoded", decode(F.col("ids").cast("array<int>")))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``decode(encode(docs))`` in one pass, with half the Python workers."""
+        database = per_worker(docs.sparkSession, lambda: _Database(self))
 
         @F.arrow_udf("ids array<int>, decoded binary")
         def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with _Database(self) as database:
-                for ids in map(SegmentCache(database.encode), text_slices(batches)):
-                    yield pa.StructArray.from_arrays([ids, database.decode(ids)], ["ids", "decoded"])
+            for ids in map(database().encode, text_slices(batches)):
+                yield pa.StructArray.from_arrays([ids, database().decode(ids)], ["ids", "decoded"])
 
         coded = docs.withColumn("ids", both_ways(whole_text()))
         return coded.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
 
 class _Database:
-    """One task's database in memory, on one thread, with the vocabulary and the merge table."""
+    """One worker's database in memory, on one thread, with the vocabulary and the merge table."""
 
     def __init__(self, codec: BytePairCodec):
         self._ranks = dict(zip(codec.vocabulary["bytes"].to_pylist(), codec.vocabulary["token"].to_pylist()))
@@ -130,16 +130,11 @@ class _Database:
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._connection.from_arrow(codec.merges).create("merges")
         self._connection.from_arrow(codec.vocabulary).project("token, hex(bytes) AS digits").create("vocabulary")
+        self.encode = SegmentCache(self._encode)
 
-    def __enter__(self) -> "_Database":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._connection.close()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        words = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        split = map(self._pattern.findall, texts.to_numpy(zero_copy_only=False))
+        words = pa.array(split, pa.list_(pa.string()), size=len(texts))
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.cast(pa.binary())
         parts = [self._merge(distinct[run]) for run in runs_within(as_bytes(distinct)[1], _ROWS_PER_QUERY)]
@@ -150,7 +145,7 @@ class _Database:
         data, bounds = as_bytes(words)
         lengths = np.diff(bounds)
         # A word that is a token as it stands is not taken apart.
-        whole = np.array([self._ranks.get(word, -1) for word in words.to_pylist()], np.int32)
+        whole = np.array([self._ranks.get(word, -1) for word in words.to_numpy(zero_copy_only=False)], np.int32)
         long = (whole < 0) & (lengths > _LONGEST_SQL_WORD)
 
         tokens = self._byte_tokens[data]

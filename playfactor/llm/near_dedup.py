@@ -30,6 +30,9 @@ from playfactor.runtime.scratch import Scratch
 # A document with more shingles than this takes the room of several in a chunk.
 _SHINGLES_PER_SEAT = 4_096
 
+# Chunks of likely neighbours are this many times smaller: they only have to connect, not to cover every pair.
+_NEIGHBOUR_ROOM = 4
+
 _TILE = ["list", "low", "high"]
 
 
@@ -122,32 +125,45 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _neighbour_tiles(contenders: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal documents into chunks by their leader, and those in long lists once more, so that the chunks overlap."""
-    by_list = F.when(F.col("longest") * F.col("room") > 1, F.array(F.element_at("prefix", -1))).otherwise(F.array())
+    room = F.col("room") * _NEIGHBOUR_ROOM
+    by_list = F.when(F.col("longest") * room > 1, F.array(F.element_at("prefix", -1))).otherwise(F.array())
     dealt = contenders.withColumn("list", F.explode(F.array_append(by_list, F.col("leader"))))
-    crowded = dealt.groupBy("list").agg(F.ceil(F.sum("room")).alias("chunks")).where("chunks > 1")
+    crowded = dealt.groupBy("list").agg(F.ceil(F.sum(room)).alias("chunks")).where("chunks > 1")
     chunk = F.pmod(F.xxhash64("list", "doc_id"), F.nvl("chunks", F.lit(1)))
     return lookup(dealt, {"list": scratch.table(crowded)}, "left").withColumns(
         {"low": chunk, "high": chunk, "component_id": F.col("doc_id"), "earlier": F.slice("prefix", 1, 0)}
     )
 
 
+def _open_lists(postings: DataFrame) -> DataFrame:
+    """The lists with several components: the largest one's ``main_id``, its ``own`` chunks and those of the ``rest``.
+
+    Of lists with the very same members, as two similar documents have many, only the earliest is needed.
+    """
+    sums = [F.sum(name).alias(name) for name in ("room", "place", "members")]
+    return (
+        postings.withColumn("members", F.xxhash64("doc_id").cast("decimal(20, 0)"))
+        .groupBy("list", "component_id")
+        .agg(*sums)
+        .groupBy("list")
+        .agg(*sums, F.expr("max(struct(room, component_id)) AS main"), F.expr("count(*) AS components"))
+        .where("components > 1")
+        .groupBy("members", F.col("main.component_id").alias("main_id"))
+        .agg(F.expr("min(struct(place, list, ceil(main.room) AS own, ceil(room - main.room) AS rest)) AS earliest"))
+        .select("main_id", "earliest.list", "earliest.own", "earliest.rest")
+    )
+
+
 def _list_tiles(contenders: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The tiles of all prefix lists with several components, reduced to the documents that collide often enough.
 
     A list's largest component is cut into chunks apart from the rest. A tile is two chunks, at least one
     of them from the rest, so no work is spent within that component.
     """
-    postings = scratch.table(contenders.selectExpr("doc_id", "component_id", "room", "explode(prefix) AS list"))
-    lists = (
-        postings.groupBy("list", "component_id")
-        .agg(F.sum("room").alias("room"))
-        .groupBy("list")
-        .agg(F.expr("max(struct(room, component_id)) AS main"), F.expr("sum(room) AS total"), F.expr("count(*) AS n"))
-        .where("n > 1")
-        .selectExpr("list", "main.component_id AS main_id", "ceil(total - main.room) AS rest", "ceil(main.room) AS own")
-    )
+    posted = F.posexplode("prefix").alias("place", "list")
+    postings = scratch.table(contenders.select("doc_id", "component_id", "room", posted))
     seats = (
-        lookup(postings, {"list": scratch.table(lists)})
+        lookup(postings, {"list": scratch.table(_open_lists(postings))})
         .selectExpr(
             "list",
             "doc_id",

@@ -5,10 +5,6 @@ Bulky outputs are reported by checksum, so that two runs or two engines can be c
 state a result, a constant beside the query does so in DuckDB's dialect.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +40,11 @@ def shard_documents(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def store_token_ids(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write all documents to a compressed token store, and report each one as it is read back."""
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(ids.values, "<u4")) for ids in lists], pa.int64())
-
     vocabulary = Vocabulary.load(tokenizer_file(WORD_VOCABULARY))
     with Scratch(spark) as scratch:
         store = token_store.write_token_store(read(spark, data_folder), vocabulary, 1, scratch.path("tokens"))
-        tokens = F.size("ids").cast("bigint").alias("n_tokens")
-        return scratch.result(store.read().select("doc_id", "start", tokens, checksum("ids").alias("ids_crc32")))
+        report = "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+        return scratch.result(store.read(as_bytes=True).selectExpr(*report))
 
 
 def score_with_katz_model(spark: SparkSession, data_folder: str) -> DataFrame:

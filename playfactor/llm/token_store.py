@@ -117,8 +117,11 @@ class TokenStore:
             .select("doc_id", "file", "byte_offset", "byte_length", "start", "n_tokens")
         )
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """``(doc_id, start, ids)`` of the documents whose ``index`` rows satisfy ``where``; no other frame is read."""
+    def read(self, where: Column | None = None, as_bytes: bool = False) -> DataFrame:
+        """``(doc_id, start, ids)`` of the documents whose ``index`` rows satisfy ``where``; no other frame is read.
+
+        The ids are a list, or ``as_bytes`` little-endian unsigned 32-bit integers.
+        """
         folder, dictionary, id_type = self._folder, self._dictionary, self.manifest["id_type"]
 
         def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +135,18 @@ class TokenStore:
                     np.frombuffer(decompressor.decompress(frames[start:end]), id_type)
                     for start, end in itertools.pairwise(bounds)
                 ]
-                ids = from_ragged(np.array([len(array) for array in arrays]), np.concatenate(arrays).astype(np.int32))
+                lengths, values = np.array([len(array) for array in arrays]), np.concatenate(arrays).astype("<i4")
+                if as_bytes:
+                    ids = from_bytes(values, 4 * bounds_of(lengths), pa.binary())
+                else:
+                    ids = from_ragged(lengths, values)
                 yield entries.select(["doc_id", "start"]).append_column("ids", ids)
 
         wanted = self.index() if where is None else self.index().where(where)
         return (
             wanted.repartitionByRange(task_count(self._spark), "file", "byte_offset")
             .sortWithinPartitions("file", "byte_offset")
-            .mapInArrow(decompress, "doc_id bigint, start bigint, ids array<int>")
+            .mapInArrow(decompress, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
         )
 
 

@@ -1,8 +1,11 @@
 """A corpus as blocks of about a million tokens, with a group-by and a join that work on whole blocks.
 
 One shuffled row per token would be ten times the size of the text. Here a block first reduces its keys to
-the distinct ones, so no key is hot, and sends each hash bucket a single compressed parcel of them. Keys
-and values are matrices of 64-bit integers with one column per record.
+the distinct ones, so no key is hot, and sends each hash bucket a single parcel of them. Keys and values
+are matrices of 64-bit integers with one column per record.
+
+Buckets grow in number with the corpus, so parcels shrink, down to one key each. Long parcels are compressed
+one by one; short ones are plain slices of one array, which keeps the cost of a key bounded at any size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,17 +13,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
 from playfactor.kernels.arrow import from_matrix
+from playfactor.llm.batches import as_bytes, bounds_of, from_bytes
 from playfactor.llm.words import STEP, mix
 
 BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, training array<boolean>, symbols binary, places binary"
-_PARCELS = "block bigint, bucket bigint, parcel binary"
+_PARCELS = "block bigint, bucket bigint, records bigint, parcel binary"
 
 _TABLE_ROWS_PER_SCATTER = 1 << 20
 
+# A parcel of fewer records does not repay a call of the compressor.
+_LEAST_PACKED = 32
+
 
 class Block(NamedTuple):
     """Whole documents: their ids, their lengths, whether a model learns from them, and all tokens end to end."""
@@ -85,16 +93,39 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[:, example], places
 
 
+def scatter(block: int, records: np.ndarray, width: int, buckets: int) -> pa.RecordBatch:
+    """A block's records as one parcel for each bucket that their keys, the first ``width`` rows, hash to."""
+    order, bucket = _route(records[:width], buckets)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    lengths = np.diff(starts, append=len(order))
+    columns = [np.full(len(starts), block), bucket[starts], lengths, _wrap(records[:, order], lengths)]
+    return pa.record_batch(columns, ["block", "bucket", "records", "parcel"])
+
+
+def gather(parcels: pa.Table) -> np.ndarray:
+    """The records of one or more parcels, in their order."""
+    lengths = parcels["records"].to_numpy()
+    is_short = lengths < _LEAST_PACKED
+    packed = [unpack(parcel) for parcel in parcels["parcel"].filter(~is_short)]
+    if not is_short.any():
+        return np.hstack(packed)
+    plain = as_bytes(parcels["parcel"].filter(is_short).combine_chunks())[0].view("<i8")
+    packed_first = np.hstack([*packed, plain.reshape(lengths[is_short].sum(), -1).T])
+    records = np.empty_like(packed_first)
+    records[:, np.argsort(np.repeat(is_short, lengths), kind="stable")] = packed_first
+    return records
+
+
 def count_keys(blocks: DataFrame, keys_of: KeysOf, names: Sequence[str], buckets: int) -> DataFrame:
     """How often each key occurs in all blocks, as plain rows of the columns ``names`` and ``count``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _numbered_blocks(batches):
             keys, places = distinct(keys_of(block))
-            yield _scatter(number, np.vstack([keys, np.bincount(places)]), len(keys), buckets)
+            yield scatter(number, np.vstack([keys, np.bincount(places)]), len(keys), buckets)
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        records = _gather(parcels)
+        records = gather(parcels)
         keys, places = distinct(records[:-1])
         counts = np.zeros(keys.shape[1], np.int64)
         np.add.at(counts, places, records[-1])
@@ -118,23 +149,24 @@ class Lookup(NamedTuple):
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in _numbered_blocks(batches):
-                yield _scatter(number, distinct(keys_of(block))[0], width, buckets)
+                yield scatter(number, distinct(keys_of(block))[0], width, buckets)
 
         def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in in_groups(batches, len, _TABLE_ROWS_PER_SCATTER):
                 records = np.stack([column.to_numpy().view(np.int64) for column in pa.concat_batches(group).columns])
-                yield _scatter(-1, records[:, np.argsort(records[0], kind="stable")], width, buckets)
+                yield scatter(-1, records[:, np.argsort(records[0], kind="stable")], width, buckets)
 
         def answer(questions: pa.Table, offers: pa.Table) -> pa.Table:
             if not len(questions):
                 return questions
-            asked = [unpack(parcel) for parcel in questions["parcel"]]
-            known = _gather(offers) if len(offers) else np.empty((columns, 0), np.int64)
-            keys, places = distinct(np.hstack([*asked, known[:width]]))
-            *asked_places, known_places = np.split(places, np.cumsum([part.shape[1] for part in asked]))
+            asked = gather(questions)
+            known = gather(offers) if len(offers) else np.empty((columns, 0), np.int64)
+            keys, places = distinct(np.hstack([asked, known[:width]]))
+            asked_places, known_places = np.split(places, [asked.shape[1]])
             values = np.zeros((columns - width, keys.shape[1]), np.int64)
             values[:, known_places] = known[width:]
-            return questions.set_column(2, "parcel", pa.array([pack(values[:, part]) for part in asked_places]))
+            parcels = _wrap(values[:, asked_places], questions["records"].to_numpy())
+            return questions.drop_columns("parcel").append_column("parcel", parcels)
 
         questions, offers = blocks.mapInArrow(ask, _PARCELS), table.mapInArrow(offer, _PARCELS)
         return questions.groupBy("bucket").cogroup(offers.groupBy("bucket")).applyInArrow(answer, _PARCELS)
@@ -142,7 +174,7 @@ class Lookup(NamedTuple):
     def values(self, block: Block, replies: pa.Table) -> np.ndarray:
         """From a block's replies, the values for each of its keys in their order; all zero for an absent key."""
         keys, places = distinct(self.keys_of(block))
-        received = _gather(replies.sort_by("bucket"))
+        received = gather(replies.sort_by("bucket"))
         values = np.empty_like(received)
         values[:, _route(keys, self.buckets)[0]] = received
         return values[:, places]
@@ -177,12 +209,9 @@ def _route(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, bucket[order].astype(np.int64)
 
 
-def _scatter(block: int, records: np.ndarray, width: int, buckets: int) -> pa.RecordBatch:
-    order, bucket = _route(records[:width], buckets)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    parcels = pa.array([pack(records[:, part]) for part in np.split(order, starts)[1:]], pa.binary())
-    return pa.record_batch({"block": np.full(len(starts), block), "bucket": bucket[starts], "parcel": parcels})
-
-
-def _gather(parcels: pa.Table) -> np.ndarray:
-    return np.hstack([unpack(parcel) for parcel in parcels["parcel"]])
+def _wrap(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of records, of the given lengths, as one parcel each."""
+    bounds, is_long = bounds_of(lengths), lengths >= _LEAST_PACKED
+    plain = from_bytes(np.asarray(records.T, "<i8").ravel(), 8 * len(records) * bounds, pa.binary())
+    packed = [pack(records[:, bounds[run] : bounds[run + 1]]) for run in np.flatnonzero(is_long)]
+    return pc.replace_with_mask(plain, pa.array(is_long), pa.array(packed, pa.binary()))

@@ -1,4 +1,4 @@
-"""Word hashes, cached tokenization, running totals, samples and connected components."""
+"""Word hashes, cached tokenization, parcels of keys, running totals, samples and connected components."""
 
 import itertools
 import random
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playfactor.llm import frames, tokens
+from playfactor.llm import frames, token_blocks, tokens
 from playfactor.llm.batches import text_slices
 from playfactor.llm.components import LINKS, connected_components
 from playfactor.llm.words import split_words
@@ -53,6 +53,20 @@ def test_cached_encoding_equals_the_library_also_when_the_cache_overflows(name,
     check()
 
 
+@pytest.mark.parametrize("buckets", [1, 100, 10**7])
+def test_long_short_and_mixed_parcels_carry_every_record_to_the_bucket_of_its_key(buckets):
+    records = np.random.default_rng(1).integers(-(2**63), 2**63, (3, 3_200))
+    parcels = pa.table(token_blocks.scatter(0, records, 2, buckets))
+    received = token_blocks.gather(parcels)
+    assert sorted(received.T.tolist()) == sorted(records.T.tolist())
+
+    one_by_one = [token_blocks.gather(parcels.slice(row, 1)) for row in range(min(100, len(parcels)))]
+    assert np.array_equal(np.hstack(one_by_one), received[:, : sum(part.shape[1] for part in one_by_one)])
+    for part, bucket in zip(one_by_one, parcels["bucket"].to_pylist()):
+        assert token_blocks.scatter(1, part[:2], 2, buckets)["bucket"].to_pylist() == [bucket]
+    assert not len(token_blocks.scatter(0, records[:, :0], 2, buckets))
+
+
 def test_running_totals_have_no_gaps_and_do_not_depend_on_the_number_of_tasks(spark):
     rows = spark.range(600).selectExpr("id", "int(id % 3 > 0) AS team", "id % 7 + 1 AS weight")
 

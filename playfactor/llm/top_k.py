@@ -20,6 +20,9 @@ from playfactor.runtime.parallel import task_count
 # The scores that are accumulated at once; few enough to stay in the processor's cache.
 _ACCUMULATORS = 1 << 19
 
+# Below this product of a block's and a shard's postings, a task is mostly start-up cost.
+_LEAST_TILE_WORK = 1 << 31
+
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -48,7 +51,7 @@ def top_k(
     k: int,
     skip_own_id: bool = True,
     shard_postings: int = 1 << 20,
-    block_postings: int = 1 << 15,
+    block_postings: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``(query_id, rank, vec_id, score)``.
 
@@ -57,20 +60,22 @@ def top_k(
     A repeated candidate is listed as often as it occurs, and query rows that share an id share one list.
     Weights so large that a score could leave 64 bits raise an ``OverflowError``.
 
-    A task holds a shard of about ``shard_postings`` weights and a block of about ``block_postings``.
-    Candidates are shuffled once per block, so raise the latter for large sets of queries.
+    A task holds a shard of up to about ``shard_postings`` weights and a block of up to about ``block_postings``.
+    Candidates are shuffled once per block and queries once per shard, so raise both with the executors' memory.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    blocks, shards = _parts(queries, block_postings), _parts(candidates, shard_postings)
+    tasks = task_count(queries.sparkSession)
+    blocks, shards = plan_grid(_postings_in(queries), _postings_in(candidates), block_postings, shard_postings, tasks)
 
     def on_grid(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
         return (
             vectors.select("vec_id", "terms", "weights")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-            .repartition(task_count(vectors.sparkSession), "block", "shard")
-            .groupBy("block", "shard")
+            .selectExpr(f"shard * {blocks} + block AS tile", "vec_id", "terms", "weights")
+            .repartitionById(min(tasks, blocks * shards), "tile")
+            .groupBy("tile")
         )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -85,8 +90,19 @@ def top_k(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _parts(vectors: DataFrame, postings: int) -> int:
-    return math.ceil((vectors.selectExpr("sum(size(terms) + 1)").first()[0] or 1) / postings)
+def plan_grid(asked: int, offered: int, block_postings: int, shard_postings: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks and shards to deal the ``asked`` postings of queries and the ``offered`` of candidates.
+
+    Each part fits its limit. Parts are cut further only to give all tasks work, and then so that blocks
+    and shards are of like size, which shuffles least.
+    """
+    tiles = max(1, min(tasks, asked * offered // _LEAST_TILE_WORK))
+    blocks = max(math.ceil(asked / block_postings), min(tiles, math.isqrt(tiles * asked // offered)))
+    return blocks, max(math.ceil(offered / shard_postings), tiles // blocks)
+
+
+def _postings_in(vectors: DataFrame) -> int:
+    return vectors.selectExpr("sum(size(terms) + 1)").first()[0] or 1
 
 
 class _Postings(NamedTuple):

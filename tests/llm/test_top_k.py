@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from playfactor.llm.top_k import quantize, top_k
+from playfactor.llm.top_k import plan_grid, quantize, top_k
 from playfactor.runtime.session import local_table
 
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf, 1.0]), (None, [1.0])]
@@ -36,6 +36,20 @@ def test_with_ties_repeats_and_odd_vectors(spark, k, shard_postings):
     assert sorted(found.collect()) == sorted(brute_force(rows, range(-20, 200, 10), k))
 
 
+@pytest.mark.parametrize(
+    "asked, offered, tasks, grid",
+    [
+        (1, 1, 1_000, (1, 1)),
+        (2**16, 2**20, 12, (1, 12)),
+        (2**20, 2**20, 64, (8, 8)),
+        (2**20, 2**14, 8, (8, 1)),
+        (5 * 2**20, 100 * 2**20, 64, (5, 100)),
+    ],
+)
+def test_the_grid_gives_every_task_work_and_is_no_finer_than_it_must_be(asked, offered, tasks, grid):
+    assert plan_grid(asked, offered, 2**20, 2**20, tasks) == grid
+
+
 def test_empty_sides_and_a_lone_vector_give_no_rows(spark):
     one, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
     assert top_k(one, none, 3).collect() == top_k(none, one, 3).collect() == top_k(one, one, 3).collect() == []

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.llm.batches import SLICE_BYTES, bounds_of, places_within, row_slices
+from playfactor.llm.batches import SLICE_BYTES, bounds_of, row_slices
 from playfactor.llm.frames import WIDE_ROWS, short_lived_shuffles, spread_join, whole_text
 from playfactor.llm.token_blocks import BLOCKS, Block, Lookup, count_keys, in_groups
 from playfactor.llm.words import split_words
@@ -165,13 +165,14 @@ class KatzModel:
 
         def evaluate(row: pa.Table, parcels: pa.Table) -> pa.Table:
             block = Block.from_row(row)
+            steps = unigrams.steps_of(block.tokens)
 
             def values(name: str) -> np.ndarray:
                 return lookups[name].values(block, parcels.filter(pc.equal(parcels["table"], name)))
 
             def probabilities(n: int) -> np.ndarray:
                 if n == 1:
-                    return unigrams.probabilities(block.tokens)
+                    return unigrams.shares[steps]
                 (count,), (total, backoff) = values(f"ngrams/order={n}"), values(f"histories/order={n}")
                 backed_off = np.where(total > 0, backoff.view(np.float64), 1.0) * probabilities(n - 1)
                 return np.where(count > 0, _discounted(count, discounts[n - 1]) / np.maximum(total, 1), backed_off)
@@ -179,7 +180,7 @@ class KatzModel:
             def per_document(per_token: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(per_token, bounds_of(block.lengths)[:-1])
 
-            base = (unigrams.counts_of(block.tokens) + base_smoothing) / base_total
+            base = (unigrams.counts[steps] + base_smoothing) / base_total
             return pa.table(
                 {
                     "doc_id": block.doc_ids,
@@ -213,11 +214,8 @@ class _Unigrams(NamedTuple):
         kept[0] = freed or 1
         return cls(first_ids.copy(), counts, kept / (tokens if freed else tokens + 1), tokens)
 
-    def counts_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
-
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        return self.shares[np.searchsorted(self.first_ids, ids, "right") - 1]
+    def steps_of(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first_ids, ids, "right") - 1
 
 
 def _key(n: int) -> list[str]:
@@ -230,8 +228,12 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 def _ngrams(n: int, block: Block) -> np.ndarray:
     """For each token, the n-gram that ends in it, with start tokens before the text."""
-    place = places_within(block.lengths)
-    return np.stack([np.where(place >= back, np.roll(block.tokens, back), _START_ID) for back in reversed(range(n))])
+    ngrams = np.empty((n, len(block.tokens)), np.int64)
+    ngrams[-1] = block.tokens
+    for row in reversed(range(n - 1)):
+        ngrams[row, 1:] = ngrams[row + 1, :-1]
+        ngrams[row, bounds_of(block.lengths)[:-1]] = _START_ID
+    return ngrams
 
 
 def _training_ngrams(n: int, block: Block) -> np.ndarray:
@@ -284,7 +286,7 @@ def _histories(ngrams: DataFrame, n: int, unigrams: _Unigrams, shorter: DataFram
 
         @F.arrow_udf("double")
         def word_probability(ids: pa.Array) -> pa.Array:
-            return pa.array(unigrams.probabilities(ids.to_numpy()))
+            return pa.array(unigrams.shares[unigrams.steps_of(ids.to_numpy())])
 
         ngrams = ngrams.withColumn("lower", word_probability(f"w{n}"))
     else:

@@ -40,7 +40,7 @@ class Block(NamedTuple):
 
     def to_row(self) -> pa.RecordBatch:
         """The block as a row of ``BLOCKS``."""
-        symbols, places = np.unique(self.tokens, return_inverse=True)
+        symbols, places = _unique(self.tokens)
         per_document = {name: from_matrix(values[None]) for name, values in zip(self._fields[:3], self)}
         return pa.record_batch({**per_document, "symbols": [pack(symbols[None])], "places": [pack(places[None])]})
 
@@ -49,7 +49,7 @@ class Block(NamedTuple):
         """The inverse of ``to_row``."""
         per_document = (rows[name][index].values.to_numpy(zero_copy_only=False) for name in cls._fields[:3])
         symbols, places = (unpack(rows[name][index])[0] for name in ("symbols", "places"))
-        return cls(*per_document, symbols[places])
+        return cls(*per_document, symbols.take(places))
 
 
 # From a block to its keys, repeats included.
@@ -62,15 +62,18 @@ def pack(records: np.ndarray) -> bytes:
     ascending = bool((records[0, 1:] >= records[0, :-1]).all())
     if ascending:
         records[0] = np.diff(records[0], prepend=0)
-    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return bytes([len(records), ascending]) + zstandard.compress(planes.tobytes(), 1)
+    used = max(1, (int(records.view("<u8").max(initial=0)).bit_length() + 7) // 8)
+    planes = records.view(np.uint8).reshape(*records.shape, 8)[:, :, :used].transpose(0, 2, 1)
+    return bytes([len(records), ascending, used]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(parcel: pa.BinaryScalar) -> np.ndarray:
     """The inverse of ``pack``."""
     data = parcel.as_py()
-    planes = np.frombuffer(zstandard.decompress(data[2:]), np.uint8).reshape(data[0], 8, -1)
-    records = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    planes = np.frombuffer(zstandard.decompress(data[3:]), np.uint8).reshape(data[0], data[2], -1)
+    records = np.zeros((data[0], planes.shape[2]), "<i8")
+    for byte in range(data[2]):
+        records.view(np.uint8)[:, byte::8] = planes[:, byte]
     if data[1]:
         records[0] = np.cumsum(records[0])
     return records
@@ -85,12 +88,14 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for part in keys[1:]:
         width = int(part.max(initial=0)) + 1
         if (int(code.max(initial=0)) + 1) * width >= 2**63:
-            code = np.unique(code, return_inverse=True)[1]
+            code = _unique(code)[1]
         code = code * width + part
-    codes, places = np.unique(code, return_inverse=True)
+    codes, places = _unique(code)
+    if len(keys) == 1:
+        return codes[None], places
     example = np.empty(len(codes), np.int64)
     example[places] = np.arange(len(places))
-    return keys[:, example], places
+    return keys.take(example, axis=1), places
 
 
 def scatter(block: int, records: np.ndarray, width: int, buckets: int) -> pa.RecordBatch:
@@ -98,7 +103,7 @@ def scatter(block: int, records: np.ndarray, width: int, buckets: int) -> pa.Rec
     order, bucket = _route(records[:width], buckets)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     lengths = np.diff(starts, append=len(order))
-    columns = [np.full(len(starts), block), bucket[starts], lengths, _wrap(records[:, order], lengths)]
+    columns = [np.full(len(starts), block), bucket[starts], lengths, _wrap(records.take(order, axis=1), lengths)]
     return pa.record_batch(columns, ["block", "bucket", "records", "parcel"])
 
 
@@ -154,7 +159,7 @@ class Lookup(NamedTuple):
         def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in in_groups(batches, len, _TABLE_ROWS_PER_SCATTER):
                 records = np.stack([column.to_numpy().view(np.int64) for column in pa.concat_batches(group).columns])
-                yield scatter(-1, records[:, np.argsort(records[0], kind="stable")], width, buckets)
+                yield scatter(-1, records.take(_sorting(records[0]), axis=1), width, buckets)
 
         def answer(questions: pa.Table, offers: pa.Table) -> pa.Table:
             if not len(questions):
@@ -165,7 +170,7 @@ class Lookup(NamedTuple):
             asked_places, known_places = np.split(places, [asked.shape[1]])
             values = np.zeros((columns - width, keys.shape[1]), np.int64)
             values[:, known_places] = known[width:]
-            parcels = _wrap(values[:, asked_places], questions["records"].to_numpy())
+            parcels = _wrap(values.take(asked_places, axis=1), questions["records"].to_numpy())
             return questions.drop_columns("parcel").append_column("parcel", parcels)
 
         questions, offers = blocks.mapInArrow(ask, _PARCELS), table.mapInArrow(offer, _PARCELS)
@@ -177,7 +182,7 @@ class Lookup(NamedTuple):
         received = gather(replies.sort_by("bucket"))
         values = np.empty_like(received)
         values[:, _route(keys, self.buckets)[0]] = received
-        return values[:, places]
+        return values.take(places, axis=1)
 
 
 def in_groups(items: Iterator, size_of: Callable, limit: int) -> Iterator[list]:
@@ -193,6 +198,31 @@ def in_groups(items: Iterator, size_of: Callable, limit: int) -> Iterator[list]:
         yield group
 
 
+def _sorting(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of some numbers.
+
+    A plain sort is several times as fast as an indirect one, so each number's leading bits are sorted with
+    its place in the bits below. Where that drops bits, a last pass puts the few near ties right.
+    """
+    place_bits = len(numbers).bit_length()
+    raised = (numbers - numbers.min(initial=0)).view(np.uint64)
+    dropped = max(0, int(raised.max(initial=0)).bit_length() + place_bits - 64)
+    tagged = raised >> dropped << place_bits | np.arange(len(numbers), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (1 << place_bits) - 1).view(np.int64)
+    return order.take(np.argsort(numbers.take(order), kind="stable")) if dropped else order
+
+
+def _unique(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit numbers, and the place of every number among them."""
+    order = _sorting(numbers)
+    ordered, is_new = numbers.take(order), np.ones(len(numbers), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(numbers), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 def _numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
     for batch in batches:
         for index, number in enumerate(batch["block"].to_pylist()):

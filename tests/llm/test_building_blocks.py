@@ -67,6 +67,16 @@ def test_long_short_and_mixed_parcels_carry_every_record_to_the_bucket_of_its_ke
     assert not len(token_blocks.scatter(0, records[:, :0], 2, buckets))
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(-(2**63), 2**63 - 1) | st.integers(2**62, 2**62 + 9), min_size=1))
+@settings(deadline=None)
+def test_keys_of_any_size_are_told_apart_and_survive_packing(numbers):
+    keys = np.array([numbers], np.int64)
+    found, places = token_blocks.distinct(keys)
+    assert found.tolist() == [sorted(set(numbers))] and found[0, places].tolist() == numbers
+    for records in (keys, found):
+        assert np.array_equal(token_blocks.unpack(pa.scalar(token_blocks.pack(records))), records)
+
+
 def test_running_totals_have_no_gaps_and_do_not_depend_on_the_number_of_tasks(spark):
     rows = spark.range(600).selectExpr("id", "int(id % 3 > 0) AS team", "id % 7 + 1 AS weight")
 

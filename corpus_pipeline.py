@@ -12,13 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.llm import exact_dedup, near_dedup, packing, quality, secret_scan
-from playfactor.llm.frames import WIDE_ROWS, short_lived_shuffles
+from playfactor.llm.frames import WIDE_ROWS
 from playfactor.llm.minhash import Similarity
 from playfactor.llm.queries import WORD_VOCABULARY, read
 from playfactor.llm.tokens import Vocabulary, tokenizer_file
 from playfactor.runtime.files import Files
 from playfactor.runtime.scratch import Scratch, scratch_path
-from playfactor.runtime.session import build_session
+from playfactor.runtime.session import build_session, short_lived_shuffles
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:

@@ -1,14 +1,12 @@
 """DataFrame building blocks that stay balanced when one key holds much of a table. None of them runs Python."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playfactor.runtime.limits import fits_broadcast
 from playfactor.runtime.parallel import task_count
-from playfactor.runtime.session import temporary_settings
 
 # Parquet options for rows of kilobytes to megabytes, which keep a reader's batches small.
 WIDE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -36,11 +34,6 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
 
 
-def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Inside this block, each action frees its shuffle files when it ends. For steps that end in a written table."""
-    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-
-
 def salt(spark: SparkSession, column: str) -> Column:
     """One of as many numbers as there are tasks, decided by ``column`` and so the same in a retried task."""
     return F.pmod(F.xxhash64(column), F.lit(task_count(spark))).cast("int")

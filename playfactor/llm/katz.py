@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.llm.batches import SLICE_BYTES, bounds_of, row_slices
-from playfactor.llm.frames import WIDE_ROWS, short_lived_shuffles, spread_join, whole_text
+from playfactor.llm.frames import WIDE_ROWS, spread_join, whole_text
 from playfactor.llm.token_blocks import BLOCKS, Block, Lookup, count_keys, in_groups
 from playfactor.llm.words import split_words
 from playfactor.operators.numbering import number_rows
 from playfactor.runtime.files import Files, join
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
+from playfactor.runtime.session import short_lived_shuffles
 
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 _END_HASH = 0

@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 
 from playfactor.llm.batches import row_slices
 from playfactor.llm.components import LINKS, connected_components
-from playfactor.llm.frames import WIDE_ROWS, identified_texts, match_ids, short_lived_shuffles, spread_join
+from playfactor.llm.frames import WIDE_ROWS, identified_texts, match_ids, spread_join
 from playfactor.llm.minhash import SKETCHES, Similarity, colliding_pairs, confirmed_links, sketch
 from playfactor.operators.skew import HotKeys, lookup
 from playfactor.runtime.limits import HOT_KEY_ROWS
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
+from playfactor.runtime.session import short_lived_shuffles
 
 # A document with more shingles than this takes the room of several in a chunk.
 _SHINGLES_PER_SEAT = 4_096

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 
 from playfactor.model import FactorModel, Setting
-from playfactor.operators.least_squares import BroadcastSolver, JoinSolver, can_broadcast, merge_pairs
+from playfactor.operators.least_squares import (
+    Blocking,
+    BroadcastSolver,
+    JoinSolver,
+    can_broadcast,
+    fewest_blocks,
+    merge_pairs,
+)
 from playfactor.operators.moments import vector_shape
 from playfactor.operators.plays import count_listens, heard
 from playfactor.operators.skew import lookup
+from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
 
 
@@ -37,7 +45,11 @@ class FoldIn:
         if self._broadcasts:
             solver = BroadcastSolver(pairs)
         else:
-            solver = JoinSolver(scratch.table(pairs), self._fixed.objective.rank, scratch)
+            spark, pairs = scratch.spark, scratch.table(pairs)
+            count, limit = pairs.count(), VECTOR_BYTES.of(spark)
+            blocks = fewest_blocks(pairs, count, self._fixed.objective.rank, "double", limit)
+            blocking = Blocking.of(spark, blocks, count, spark.sparkContext.defaultParallelism)
+            solver = JoinSolver(pairs, blocking, scratch)
         return solver.solve(self._fixed, "double").withColumnRenamed("id", self._owner)
 
 

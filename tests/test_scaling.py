@@ -1,16 +1,20 @@
 """What the paths for large data leave on the disks, send to the application and hold in a task."""
 
+import threading
 from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from playfactor.kernels.parcels import home_blocks
 from playfactor.model import Setting
 from playfactor.operators import als
 from playfactor.operators.als import TrainingSet
-from playfactor.operators.least_squares import Blocking
-from playfactor.runtime.session import local_table, short_lived_shuffles
+from playfactor.operators.least_squares import Blocking, BroadcastSolver
+from playfactor.plans import experiments
+from playfactor.runtime.limits import SMALL_INPUT_ROWS, VECTOR_BYTES
+from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
 
 
 def shuffle_files(spark):
@@ -44,3 +48,18 @@ def test_tasks_and_sql_agree_on_the_block_of_a_vector(spark):
     table = local_table(spark, zip(ids), "id bigint")
     homes = dict(table.select("id", Blocking(7, 7).home(table, "id")).collect())
     assert [homes[number] for number in ids] == home_blocks(np.array(ids), 7).tolist()
+
+
+def test_a_large_fit_never_gathers_its_vectors_although_they_could_be_broadcast(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(BroadcastSolver, "fix", lambda *_: pytest.fail("a whole side was collected"))
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+        assert als.fit(training, Setting(rank=2, iterations=1), scratch).users.count() == training.sizes["user"]
+
+
+def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(als, "fit", lambda *_: both.wait() / 0)
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, VECTOR_BYTES.name: 100}):
+        with pytest.raises(ZeroDivisionError):
+            experiments.compare_count_variants(spark, *odd.split_paths()[:2], ["raw", "log2"])

@@ -63,3 +63,10 @@ def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch)
     with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, VECTOR_BYTES.name: 100}):
         with pytest.raises(ZeroDivisionError):
             experiments.compare_count_variants(spark, *odd.split_paths()[:2], ["raw", "log2"])
+
+
+def test_trials_on_a_large_set_overlap_even_if_one_side_fills_the_broadcast_budget(spark, odd, scratch):
+    training = TrainingSet.from_plays(odd.read("plays_train"), scratch, largest_rank=99)
+    one_side = 800 * max(training.sizes.values())
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, VECTOR_BYTES.name: one_side}):
+        assert [training.fits_at_once(wanted) for wanted in (0, 1, 8)] == [1, 1, 8]

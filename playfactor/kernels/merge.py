@@ -17,6 +17,16 @@ def best_of_each(bounds: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
     )
 
 
+def merge_pairwise(lists: pa.ListArray, others: pa.ListArray, k: int) -> pa.ListArray:
+    """The best ``k`` entries of each list and the one beside it in ``others``, which may be null."""
+    (lengths, entries), (other_lengths, other_entries) = to_ragged(lists), to_ragged(others)
+    if not len(other_entries):
+        return lists
+    owners = np.repeat(np.tile(np.arange(len(lists)), 2), np.r_[lengths, other_lengths])
+    entries = pa.concat_arrays([entries, other_entries.cast(entries.type)]).take(np.argsort(owners, kind="stable"))
+    return _best_lists(np.r_[0, np.cumsum(lengths + other_lengths)], entries, k)
+
+
 def merge_sorted(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """One row per query from rows that are sorted by their first column, which identifies the query.
 
@@ -37,6 +47,9 @@ def _merge_neighbours(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
 
     lengths, entries = to_ragged(batch["entries"])
     bounds = np.r_[0, np.cumsum(lengths)][np.r_[starts, len(batch)]]
+    return pa.record_batch([*keys.take(starts).columns, _best_lists(bounds, entries, k)], batch.schema)
+
+
+def _best_lists(bounds: np.ndarray, entries: pa.StructArray, k: int) -> pa.ListArray:
     best = best_of_each(bounds, entries.field("id").to_numpy(), entries.field("score").to_numpy(), k)
-    lists = from_ragged(np.minimum(np.diff(bounds), k), entries.take(best))
-    return pa.record_batch([*keys.take(starts).columns, lists], batch.schema)
+    return from_ragged(np.minimum(np.diff(bounds), k), entries.take(best))

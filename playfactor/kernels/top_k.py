@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 
 from playfactor.kernels.arrow import from_ragged, to_matrix, to_pairs
-from playfactor.kernels.merge import best_of_each
+from playfactor.kernels.merge import best_of_each, merge_pairwise
 from playfactor.kernels.shard import Shard
 
 # The columns of a request that steer the search. All others are passed on.
-STEERING = ("features", "floor", "cells", "banned")
+STEERING = ("features", "floor", "cells", "banned", "rivals")
 
 # Scores are computed in blocks that stay in the processor's cache.
 _BLOCK_TRACKS = 4096
@@ -25,20 +25,40 @@ def top_tracks(requests: pa.RecordBatch, shard: Shard, k: int, fields: Sequence[
     """Answer each request with ``entries``: its best ``k`` tracks by descending score, then ascending id.
 
     A request has the query vector in ``features``. It may also have ``floor``, a score below which
-    tracks are of no use; ``cells``, the only cells to look in, best first; and ``banned``, track ids to
-    leave out. An entry holds the shard's columns ``fields`` and the score.
+    tracks are of no use; ``cells``, the only cells to look in, best first; ``banned``, track ids to
+    leave out; and ``rivals``, its entries from other shards. An entry holds the shard's columns ``fields``
+    and the score.
     """
-    shortlist = _Shortlist(requests, shard, k)
+    asking, rows, scores = _searched(requests, shard, k).winners()
+    columns = [shard.details[field].take(rows).combine_chunks() for field in fields]
+    entries = pa.StructArray.from_arrays([*columns, pa.array(scores)], [*fields, "score"])
+    lists = from_ragged(np.bincount(asking, minlength=len(requests)), entries)
+    if "rivals" in requests.column_names:
+        lists = merge_pairwise(lists, requests["rivals"], k)
+    keys = requests.drop_columns([name for name in STEERING if name in requests.column_names])
+    return keys.append_column("entries", lists)
+
+
+def open_floors(
+    requests: pa.RecordBatch, shard: Shard, k: int, other_norm: float, last_small_id: float
+) -> pa.RecordBatch:
+    """The first key and the ``floor`` that this shard proves, of each request that other shards could still serve.
+
+    No vector of those is longer than ``other_norm``, and all their ids are above ``last_small_id``.
+    """
+    shortlist = _searched(requests, shard, k, other_norm)
+    floors, is_open = shortlist.outlook(np.count_nonzero(shard.ids <= last_small_id))
+    query = next(name for name in requests.column_names if name not in STEERING)
+    return pa.record_batch({query: requests[query], "floor": floors}).filter(is_open)
+
+
+def _searched(requests: pa.RecordBatch, shard: Shard, k: int, other_norm: float = np.inf) -> "_Shortlist":
+    shortlist = _Shortlist(requests, shard, k, other_norm)
     if "cells" in requests.column_names and "banned" not in requests.column_names:
         shortlist.start_from(*to_pairs(requests["cells"]))
     for rows, visitors in _visits(requests, shard):
         shortlist.visit(visitors, rows)
-    asking, rows, scores = shortlist.winners()
-
-    columns = [shard.details[field].take(rows).combine_chunks() for field in fields]
-    entries = pa.StructArray.from_arrays([*columns, pa.array(scores)], [*fields, "score"])
-    keys = requests.drop_columns([name for name in STEERING if name in requests.column_names])
-    return keys.append_column("entries", from_ragged(np.bincount(asking, minlength=len(requests)), entries))
+    return shortlist
 
 
 def _visits(requests: pa.RecordBatch, shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -58,12 +78,16 @@ def _visits(requests: pa.RecordBatch, shard: Shard) -> Iterator[tuple[np.ndarray
 
 
 class _Shortlist:
-    """The tracks that may still be among each query's best, and a floor that the k-th best is sure to reach."""
+    """The tracks that may still be among each query's best, and a floor that the k-th best is sure to reach.
 
-    def __init__(self, requests: pa.RecordBatch, shard: Shard, k: int):
+    A query stops early, with an unfinished list, once no vector as long as ``other_norm`` can reach its floor.
+    """
+
+    def __init__(self, requests: pa.RecordBatch, shard: Shard, k: int, other_norm: float):
         self._shard, self._k = shard, k
         self._queries = to_matrix(requests["features"])
         self._norms = np.linalg.norm(self._queries, axis=1)
+        self._enough = np.where(self._norms > 0, self._norms, 1.0) * other_norm
         self._floors = np.full(len(requests), _LOWEST)
         if "floor" in requests.column_names:
             self._floors = np.fmax(self._floors, requests["floor"].to_numpy(zero_copy_only=False))
@@ -117,6 +141,11 @@ class _Shortlist:
         best = best_of_each(self._bounds(asking), self._shard.ids[rows], scores, self._k)
         return asking[best], rows[best], scores[best]
 
+    def outlook(self, small_ids: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's floor, and whether it needs more than this shard, which has the ``small_ids`` first ids."""
+        self._tighten()
+        return self._floors, np.where(self._norms > 0, ~(self._floors > self._enough), self._reach > small_ids)
+
     def _answer_zero_query(self, query: int) -> None:
         """All tracks tie at 0, so the smallest ids win without a scan."""
         banned = self._banned_rows[self._banned_for == query]
@@ -129,6 +158,7 @@ class _Shortlist:
             block = rows[start : start + _BLOCK_TRACKS]
             longest, norms = self._shard.norms[block[0]], self._norms[visitors]
             visitors = visitors[norms * longest + self._shard.error(norms, longest) >= self._floors[visitors]]
+            visitors = visitors[self._floors[visitors] <= self._enough[visitors]]
             if not len(visitors):
                 return
             vectors = self._shard.vectors[block]

@@ -4,6 +4,8 @@ No track can score more than its norm times the query's. The longest vectors for
 catalog, which every query searches first. The scores found there rule out all shards of vectors
 that are too short, and the query is joined with the remaining ones only (after Teflioudi, Gemulla
 and Mykytiuk, SIGMOD 2015). Scores are computed as matrix products and never become rows.
+
+Most entries come from the head, so lists are made there, last: only what the other shards add is shuffled.
 """
 
 import copy
@@ -14,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.vectors import is_nonzero, norm
+from playfactor.functions.vectors import norm
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import LIST_LENGTH
 from playfactor.operators import shards
@@ -104,17 +106,16 @@ class Catalog:
         if self._sharded is None:
             return self._search_head(queries, bans, kernel)
 
-        queries = self._scratch.table(queries)
-        last = F.try_element_at("entries", F.lit(k))
-        from_head = self._search_head(queries, bans, kernel)
-        from_head = self._scratch.table(from_head.withColumns({"floor": last["score"], "last_id": last["id"]}))
-
-        query = shards.key_columns(queries)[0]
-        is_settled = ~is_nonzero("features") & (F.col("last_id") <= self._sharded.last_small_id)
-        unsettled = queries.join(from_head.select(query, "floor", "last_id"), query).where(~is_settled.eqNullSafe(True))
-        requests = _with_bans(self._sharded.visits(unsettled.drop("last_id"), "floor"), bans)
-        from_tail = shards.ask_shards(self._sharded.tracks, requests, kernel, query).where("size(entries) > 0")
-        return shards.merge_lists(from_head.drop("floor", "last_id").unionByName(from_tail), k)
+        queries, query, sharded = self._scratch.table(queries), shards.key_columns(queries)[0], self._sharded
+        tail_norm = max(sharded.tail_norms, default=0.0) * _NORM_MARGIN
+        floor_kernel = shards.floor_kernel(queries, k, tail_norm, sharded.last_small_id)
+        floors = self._scratch.table(self._search_head(queries, bans, floor_kernel))
+        if floors.isEmpty():
+            return self._search_head(queries, bans, kernel)
+
+        requests = _with_bans(sharded.visits(queries.join(floors, query), "floor"), bans)
+        from_tail = shards.ask_shards(sharded.tracks, requests, kernel, query)
+        return self._search_head(shards.with_rivals(queries.join(floors, query, "left"), from_tail, k), bans, kernel)
 
     def count_ahead(self, targets: DataFrame) -> DataFrame:
         """Replace ``features`` by ``ahead``: how many tracks beat the target, other ties counting half.

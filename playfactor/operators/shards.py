@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from playfactor.kernels.arrow import in_slices
 from playfactor.kernels.merge import merge_sorted
 from playfactor.kernels.shard import Shard
-from playfactor.kernels.top_k import STEERING, top_tracks
+from playfactor.kernels.top_k import STEERING, open_floors, top_tracks
 from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.parallel import task_count
 from playfactor.runtime.scratch import Scratch
@@ -71,6 +71,15 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
     )
 
 
+def floor_kernel(queries: DataFrame, k: int, other_norm: float = math.inf, last_small_id: float = -math.inf) -> Kernel:
+    """The kernel that tells which queries must go on to other shards, and with what ``floor``; see ``open_floors``."""
+    return Kernel(
+        lambda requests, shard: open_floors(requests, shard, k, other_norm, last_small_id),
+        schema_with(queries.select(key_columns(queries)[0]), "floor double"),
+        _lists_at_once(k),
+    )
+
+
 def cut_into_shards(tracks: DataFrame, group: str, groups: Sequence[int], sizes: Sequence[int]) -> Layout:
     """Lay the ``groups`` of tracks, with their ``sizes`` in bytes, end to end and cut them into shards.
 
@@ -153,6 +162,13 @@ def merge_lists(parts: DataFrame, k: int) -> DataFrame:
     return by_query.mapInArrow(lambda batches: merge_sorted(in_slices(batches, at_once), k), parts.schema)
 
 
+def with_rivals(requests: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    """Give each request ``rivals``, the best of its ``entries`` in ``parts``, for the task that finishes its list."""
+    query = key_columns(requests)[0]
+    found = merge_lists(parts.select(query, "entries").where("size(entries) > 0"), k)
+    return requests.join(found.withColumnRenamed("entries", "rivals").hint("merge"), query, "left")
+
+
 def list_rows(lists: DataFrame) -> DataFrame:
     """One row per entry, with its fields and its place ``pos`` from 1."""
     keys = key_columns(lists)

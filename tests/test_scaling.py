@@ -9,8 +9,9 @@ import pytest
 
 from playfactor.kernels.parcels import home_blocks
 from playfactor.model import Setting
-from playfactor.operators import als
+from playfactor.operators import als, shards
 from playfactor.operators.als import TrainingSet
+from playfactor.operators.exact_search import Catalog
 from playfactor.operators.least_squares import Blocking, BroadcastSolver
 from playfactor.plans import experiments
 from playfactor.runtime.limits import SMALL_INPUT_ROWS, VECTOR_BYTES
@@ -22,6 +23,24 @@ def shuffle_files(spark):
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+def spiral(spark, count):
+    """Vectors in all directions of a plane, each a little shorter than the one before."""
+    return spark.range(count).selectExpr("id", "array(sin(id) * pow(0.9998, id), cos(id) * pow(0.9998, id)) features")
+
+
+@pytest.fixture
+def merged_entries(monkeypatch):
+    """How many list entries each merge had to shuffle."""
+    counts, merge = [], shards.merge_lists
+
+    def counting(parts, k):
+        counts.append(parts.selectExpr("nvl(sum(size(entries)), 0)").first()[0])
+        return merge(parts, k)
+
+    monkeypatch.setattr(shards, "merge_lists", counting)
+    return counts
+
+
 def test_a_fit_frees_the_shuffle_files_of_each_iteration(spark, odd, scratch, as_large_data):
     training, files = TrainingSet.from_plays(odd.read("plays_train"), scratch), []
 
@@ -70,3 +89,11 @@ def test_trials_on_a_large_set_overlap_even_if_one_side_fills_the_broadcast_budg
     one_side = 800 * max(training.sizes.values())
     with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, VECTOR_BYTES.name: one_side}):
         assert [training.fits_at_once(wanted) for wanted in (0, 1, 8)] == [1, 1, 8]
+
+
+def test_exact_search_shuffles_only_the_entries_from_beyond_the_head(spark, scratch, merged_entries):
+    tracks, queries = spiral(spark, 400), spiral(spark, 20)
+    expected = sorted(Catalog(tracks, scratch).top(queries, 50).collect())
+    with temporary_settings(spark, {VECTOR_BYTES.name: 20_000}):
+        assert sorted(Catalog(tracks, scratch).top(queries, 50).collect()) == expected
+    assert 0 < sum(merged_entries) < 20 * 50 / 2

@@ -11,7 +11,9 @@ from playfactor.kernels.parcels import home_blocks
 from playfactor.model import Setting
 from playfactor.operators import als, shards
 from playfactor.operators.als import TrainingSet
+from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
+from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver
 from playfactor.plans import experiments
 from playfactor.runtime.limits import SMALL_INPUT_ROWS, VECTOR_BYTES
@@ -97,3 +99,11 @@ def test_exact_search_shuffles_only_the_entries_from_beyond_the_head(spark, scra
     with temporary_settings(spark, {VECTOR_BYTES.name: 20_000}):
         assert sorted(Catalog(tracks, scratch).top(queries, 50).collect()) == expected
     assert 0 < sum(merged_entries) < 20 * 50 / 2
+
+
+def test_long_approximate_lists_are_not_shuffled_whole(spark, scratch, merged_entries):
+    index, queries = build_index(spiral(spark, 400), cells=40), spiral(spark, 20)
+    expected = sorted(IndexSearch(index, scratch).top(queries, 60, 50).collect())
+    with temporary_settings(spark, {VECTOR_BYTES.name: 26_000}):
+        assert sorted(IndexSearch(index, scratch).top(queries, 60, 50).collect()) == expected
+    assert 0 < sum(merged_entries) < 20 * 50 / 2

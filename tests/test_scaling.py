@@ -5,8 +5,10 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from playfactor.kernels.arrow import from_matrix
 from playfactor.kernels.parcels import home_blocks
 from playfactor.model import Setting
 from playfactor.operators import als, shards
@@ -107,3 +109,19 @@ def test_long_approximate_lists_are_not_shuffled_whole(spark, scratch, merged_en
     with temporary_settings(spark, {VECTOR_BYTES.name: 26_000}):
         assert sorted(IndexSearch(index, scratch).top(queries, 60, 50).collect()) == expected
     assert 0 < sum(merged_entries) < 20 * 50 / 2
+
+
+def test_requests_with_many_cells_are_answered_in_bounded_loads():
+    requests = pa.record_batch({"id": np.arange(3_000), "cells": from_matrix(np.zeros((3_000, 2_000), np.int32))})
+    loads = list(shards.Kernel(lambda load, _: load, None).answers([requests], None))
+    assert max(map(len, loads)) == 1_000
+    assert pa.concat_batches(loads) == requests
+
+
+def test_wide_requests_are_dealt_over_more_copies_of_a_shard(spark):
+    tracks = spiral(spark, 5).selectExpr("*", "0 AS shard")
+    requests = spark.range(200).selectExpr("id", "0 AS shard", "sequence(1, 500) AS cells")
+    kernel = shards.Kernel(lambda load, _: pa.record_batch({"id": [len(load)]}), tracks.select("id").schema)
+    with temporary_settings(spark, {VECTOR_BYTES.name: 50_000}):
+        held = [size for (size,) in shards.ask_shards(tracks, requests, kernel, "id").collect()]
+    assert sum(held) == 200 and max(held) < 50

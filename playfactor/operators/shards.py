@@ -29,6 +29,9 @@ from playfactor.runtime.session import local_table, schema_with
 _ENTRIES_AT_ONCE = 1_000_000
 _REQUESTS_AT_ONCE = 20_000
 
+# The most list entries that a scan of a whole shard looks for at a time. It shortlists several tracks for each.
+_SCANNED_ENTRIES = 250_000
+
 # Calls of a kernel on one copy of a shard. More requests than that get another copy.
 _CALLS_PER_COPY = 8
 
@@ -66,6 +69,11 @@ def _lists_at_once(k: int) -> int:
     return min(_REQUESTS_AT_ONCE, math.ceil(_ENTRIES_AT_ONCE / k))
 
 
+def _scans(requests: pa.RecordBatch, k: int) -> Iterable[pa.RecordBatch]:
+    """Requests for cells stay together, because each call pays for every cell."""
+    return [requests] if "cells" in requests.column_names else in_slices([requests], math.ceil(_SCANNED_ENTRIES / k))
+
+
 def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence[str]) -> Kernel:
     """The kernel that gives each query its ``entries``: the ``fields`` and ``score`` of its best tracks."""
     if k < 1:
@@ -73,7 +81,7 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
     types = dict(tracks.dtypes)
     entry = ", ".join(f"{name} {types[name]}" for name in fields)
     return Kernel(
-        lambda requests, shard: top_tracks(requests, shard, k, fields),
+        lambda requests, shard: pa.concat_batches([top_tracks(some, shard, k, fields) for some in _scans(requests, k)]),
         schema_with(queries.select(key_columns(queries)), f"entries array<struct<{entry}, score double>>"),
         _lists_at_once(k),
     )
@@ -81,11 +89,12 @@ def top_k_kernel(queries: DataFrame, tracks: DataFrame, k: int, fields: Sequence
 
 def floor_kernel(queries: DataFrame, k: int, other_norm: float = math.inf, last_small_id: float = -math.inf) -> Kernel:
     """The kernel that tells which queries must go on to other shards, and with what ``floor``; see ``open_floors``."""
-    return Kernel(
-        lambda requests, shard: open_floors(requests, shard, k, other_norm, last_small_id),
-        schema_with(queries.select(key_columns(queries)[0]), "floor double"),
-        _lists_at_once(k),
-    )
+
+    def answer(requests: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
+        scans = _scans(requests, k)
+        return pa.concat_batches([open_floors(some, shard, k, other_norm, last_small_id) for some in scans])
+
+    return Kernel(answer, schema_with(queries.select(key_columns(queries)[0]), "floor double"), _lists_at_once(k))
 
 
 def cut_into_shards(tracks: DataFrame, group: str, groups: Sequence[int], sizes: Sequence[int]) -> Layout:

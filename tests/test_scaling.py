@@ -125,3 +125,11 @@ def test_wide_requests_are_dealt_over_more_copies_of_a_shard(spark):
     with temporary_settings(spark, {VECTOR_BYTES.name: 50_000}):
         held = [size for (size,) in shards.ask_shards(tracks, requests, kernel, "id").collect()]
     assert sum(held) == 200 and max(held) < 50
+
+
+def test_a_scan_shortlists_for_a_bounded_number_of_long_lists(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(shards, "top_tracks", lambda requests, *_: sizes.append(len(requests)) or requests)
+    kernel = shards.top_k_kernel(spiral(spark, 1), spiral(spark, 1), 500, ["id"])
+    assert len(kernel.answer(pa.record_batch({"id": np.arange(2_000)}), None)) == 2_000
+    assert sizes == [500] * 4

@@ -78,7 +78,7 @@ def start_daily_top_tracks(
         contenders = lists.combined(lists.touched_by(batch.tables, changes).drop("pos").unionByName(changes))
         pos = F.row_number().over(Window.partitionBy("play_date").orderBy(F.desc("listeners"), "track_id"))
         ranked = contenders.withColumn("pos", pos).where(F.col("pos") <= k)
-        batch.commit(rewrite={"lists": lists.in_parts(batch.tables, ranked)})
+        batch.commit(rewrite={"lists": lists.by_part(batch.tables, ranked)})
 
     return start(counts, folder, apply, every=every)
 

@@ -20,6 +20,8 @@ from playfactor.operators.least_squares import Blocking, BroadcastSolver
 from playfactor.plans import experiments
 from playfactor.runtime.limits import SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
+from playfactor.sources.editions import Editions
+from playfactor.sources.upserts import KeyedTable
 
 
 def shuffle_files(spark):
@@ -133,3 +135,17 @@ def test_a_scan_shortlists_for_a_bounded_number_of_long_lists(spark, monkeypatch
     kernel = shards.top_k_kernel(spiral(spark, 1), spiral(spark, 1), 500, ["id"])
     assert len(kernel.answer(pa.record_batch({"id": np.arange(2_000)}), None)) == 2_000
     assert sizes == [500] * 4
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path):
+    def shuffled_bytes(ids):
+        tables, before = Editions(spark, str(tmp_path)), shuffle_files(spark)
+        batch = ids.selectExpr("IF(id = 0, NULL, md5(string(id))) AS id", "1 AS total")
+        tables.commit(rewrite=KeyedTable("sums", ["id"]).upsert(tables, batch))
+        return sum(path.stat().st_size for path in shuffle_files(spark) - before)
+
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        shuffled_bytes(spark.range(20_000))
+        assert shuffled_bytes(spark.range(0, 30_000, 500)) < 100_000
+    totals = Editions(spark, str(tmp_path)).read("sums").groupBy("total").count()
+    assert dict(totals.collect()) == {1: 19_980, 2: 40}

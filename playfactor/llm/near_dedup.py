@@ -7,6 +7,7 @@
 3. Likely neighbours are compared first. That connects even a huge group of near copies in linear work.
 4. Every prefix list that still holds several components is then searched completely, in tiles of bounded
    size. Collisions in the skipped lists are counted on the signatures, and survivors on the full sets.
+   Lists that hold much the same documents are searched as one.
 
 Only spanning links leave a task; the pairs of a group are never written out.
 """
@@ -155,6 +156,34 @@ def _open_lists(postings: DataFrame) -> DataFrame:
     )
 
 
+def _pooled(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of open lists, with all lists of one ``main_id`` made into one wherever that needs fewer seats.
+
+    A group of similar documents fills dozens of lists, and would be tiled anew in each. The pool has every pair
+    of those lists, and is in nobody's prefix, so none of its pairs is left to an earlier list.
+    """
+    columns = ["list", "doc_id", "component_id", "main_id", "own", "rest"]
+    pooled = scratch.table(
+        members.groupBy("main_id", "doc_id", "component_id").agg(
+            F.expr("max(room) AS room"), F.expr("sum(if(component_id = main_id, rest, rest + own - 1)) AS seats")
+        )
+    )
+    pools = scratch.table(
+        pooled.groupBy("main_id")
+        .agg(
+            F.expr("ceil(sum(if(component_id = main_id, room, 0))) AS own"),
+            F.expr("ceil(sum(if(component_id = main_id, 0, room))) AS rest"),
+            F.expr("count(*) AS documents"),
+            F.expr("count_if(component_id != main_id) AS others"),
+            F.expr("sum(seats) AS seats"),
+        )
+        .where("documents * rest + others * (own - 1) < seats")
+        .select("main_id", "own", "rest")
+    )
+    together = lookup(pooled, {"main_id": pools}).withColumn("list", F.xxhash64("main_id"))
+    return lookup(members, {"main_id": pools}, "left_anti").select(columns).unionByName(together.select(columns))
+
+
 def _list_tiles(contenders: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The tiles of all prefix lists with several components, reduced to the documents that collide often enough.
 
@@ -164,7 +193,7 @@ def _list_tiles(contenders: DataFrame, similarity: Similarity, scratch: Scratch)
     posted = F.posexplode("prefix").alias("place", "list")
     postings = scratch.table(contenders.select("doc_id", "component_id", "room", posted))
     seats = (
-        lookup(postings, {"list": scratch.table(_open_lists(postings))})
+        _pooled(lookup(postings, {"list": scratch.table(_open_lists(postings))}), scratch)
         .selectExpr(
             "list",
             "doc_id",
@@ -176,7 +205,7 @@ def _list_tiles(contenders: DataFrame, similarity: Similarity, scratch: Scratch)
     )
 
     def seated(places: DataFrame) -> DataFrame:
-        earlier = F.expr("slice(prefix, 1, int(array_position(prefix, list)) - 1)")
+        earlier = F.expr("slice(prefix, 1, greatest(int(array_position(prefix, list)) - 1, 0))")
         return places.join(contenders.hint("merge"), "doc_id").withColumn("earlier", earlier)
 
     percent, collisions = similarity.percent, similarity.collisions

@@ -70,6 +70,24 @@ def test_a_group_of_near_copies_costs_links_and_tile_rows_in_proportion_to_its_s
     assert sum(seats) <= 3 * len(rows)
 
 
+def test_a_group_that_fills_many_lists_is_tiled_once(spark, scratch, monkeypatch):
+    contenders = spark.range(200).selectExpr(
+        "id AS doc_id",
+        "IF(id < 190, 0, id) AS component_id",
+        "1D / 64 AS room",
+        "array_remove(sequence(1L, 30L), id % 30 + 1) AS prefix",
+        "100L AS n_shingles",
+        "binary('') AS low_bytes",
+    )
+    seated, by_tile = [], near_dedup._by_tile
+    monkeypatch.setattr(near_dedup, "_by_tile", lambda tiles: seated.extend(tiles.collect()) or by_tile(tiles))
+    near_dedup._list_tiles(contenders, Similarity(), scratch)
+
+    assert len(seated) == 190 + 10 * 3
+    tiles = [{(row.list, row.low, row.high) for row in seated if row.doc_id == doc_id} for doc_id in range(200)]
+    assert all(ours & theirs for ours in tiles[190:] for theirs in tiles)
+
+
 def test_an_empty_table_has_no_components(no_docs, scratch):
     marked = mark_near_copies(no_docs, scratch)
     assert marked.columns == ["doc_id", "n_shingles", "component_id", "kept"]

@@ -16,12 +16,13 @@ from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.index import build_index
-from playfactor.operators.least_squares import Blocking, BroadcastSolver
+from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
 from playfactor.plans import experiments
-from playfactor.runtime.limits import SMALL_INPUT_ROWS, VECTOR_BYTES
+from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
 from playfactor.sources.editions import Editions
 from playfactor.sources.upserts import KeyedTable
+from tests import brute_force
 
 
 def shuffle_files(spark):
@@ -82,6 +83,24 @@ def test_a_large_fit_never_gathers_its_vectors_although_they_could_be_broadcast(
         assert als.fit(training, Setting(rank=2, iterations=1), scratch).users.count() == training.sizes["user"]
 
 
+def test_a_shuffled_fit_hands_its_vectors_on_without_storing_every_step(spark, odd, scratch, monkeypatch):
+    def fitted():
+        training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+        users = als.fit(training, Setting(3, iterations=3), scratch).users
+        return {number: np.array(vector) for number, vector in users.collect()}
+
+    expected, fixes, fix = fitted(), [], JoinSolver.fix
+    monkeypatch.setattr(JoinSolver, "fix", staticmethod(lambda *given: fixes.append(given) or fix(*given)))
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, HOT_KEY_ROWS.name: 20}):
+        brute_force.assert_same_vectors(fitted(), expected, 1e-4)
+    assert len(fixes) == 2
+
+
+def test_a_job_gets_shorter_as_its_shuffles_and_blocks_grow(spark):
+    cases = [(8, 10**5), (8, 10**7), (8, 10**9), (10**5, 10**9)]
+    assert [solves_per_job(spark, blocks, sent, 20, "float", 8) for blocks, sent in cases] == [10, 4, 2, 1]
+
+
 def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch):
     both = threading.Barrier(2, timeout=60)
     monkeypatch.setattr(als, "fit", lambda *_: both.wait() / 0)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playfactor.kernels.arrow import from_matrix
+from playfactor.kernels.arrow import from_matrix, from_ragged
+from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.kernels.parcels import home_blocks
 from playfactor.model import Setting
 from playfactor.operators import als, shards
@@ -101,6 +102,26 @@ def test_a_job_gets_shorter_as_its_shuffles_and_blocks_grow(spark):
     assert [solves_per_job(spark, blocks, sent, 20, "float", 8) for blocks, sent in cases] == [10, 4, 2, 1]
 
 
+@pytest.mark.parametrize("heavy_owners", [0, 3, 40])
+def test_long_histories_need_no_factorization_unless_they_converge_slowly(monkeypatch, heavy_owners):
+    draw, factorized, solve = np.random.default_rng(1), [], np.linalg.solve
+    vectors = draw.normal(size=(20_000, 40))
+    side = FixedSide(np.arange(len(vectors)), vectors, Objective(vectors.T @ vectors, 0.1, 1.0))
+    side.vectors = side.vectors.astype(np.float32)
+    partners, weights = draw.permutation(len(vectors))[:2_400].reshape(40, 60), np.ones((40, 60))
+    weights[:heavy_owners] = np.geomspace(1, 1e6, 60)
+    expected = {}
+    for owner, (heard, counts) in enumerate(zip(side.vectors[partners].astype(float), weights)):
+        system = np.diag(side.objective.spectrum + 0.1 * 60) + heard.T * counts @ heard
+        expected[owner] = side.objective.axes @ solve(system, (1 + counts) @ heard)
+
+    fields = {"partner": partners.ravel(), "weight": weights.ravel(), "repeats": np.ones(2_400, int)}
+    histories = Histories(from_ragged(np.full(40, 60), pa.record_batch(fields).to_struct_array()), side)
+    monkeypatch.setattr(np.linalg, "solve", lambda *given: factorized.append(len(given[0])) or solve(*given))
+    brute_force.assert_same_vectors(dict(enumerate(histories.solve())), expected)
+    assert sum(factorized) == heavy_owners
+
+
 def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch):
     both = threading.Barrier(2, timeout=60)
     monkeypatch.setattr(als, "fit", lambda *_: both.wait() / 0)

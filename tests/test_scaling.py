@@ -20,6 +20,7 @@ from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
 from playfactor.plans import experiments
 from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
+from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
 from playfactor.sources.editions import Editions
 from playfactor.sources.upserts import KeyedTable
@@ -122,6 +123,16 @@ def test_long_histories_need_no_factorization_unless_they_converge_slowly(monkey
     assert sum(factorized) == heavy_owners
 
 
+def test_a_shuffled_fit_goes_on_from_a_checkpoint_without_copying_it(spark, odd, scratch, monkeypatch):
+    written, store = [], Scratch.table
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+        monkeypatch.setattr(Scratch, "table", lambda *given: written.append(given[1].columns) or store(*given))
+        als.fit(training, Setting(2, iterations=2), scratch, after_iteration=lambda _, users: store(scratch, users))
+    start_and_both_results = 3
+    assert written.count(["id", "features"]) == start_and_both_results
+
+
 def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch):
     both = threading.Barrier(2, timeout=60)
     monkeypatch.setattr(als, "fit", lambda *_: both.wait() / 0)

@@ -11,6 +11,8 @@ import pytest
 from playfactor.kernels.arrow import from_matrix, from_ragged
 from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.kernels.parcels import home_blocks
+from playfactor.kernels.shard import Shard
+from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import Setting
 from playfactor.operators import als, shards
 from playfactor.operators.als import TrainingSet
@@ -164,6 +166,26 @@ def test_long_approximate_lists_are_not_shuffled_whole(spark, scratch, merged_en
     assert 0 < sum(merged_entries) < 20 * 50 / 2
 
 
+@pytest.mark.parametrize("targets, sorts", [(5, 0), (40, 3)])
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_places_are_exact_without_sorting_the_catalog_for_a_few_targets(monkeypatch, scale, targets, sorts):
+    draw, sorted_sizes, sort = np.random.default_rng(1), [], np.sort
+    vectors = draw.normal(size=(50_000, 3)) * draw.lognormal(0, 2, (50_000, 1)) * scale
+    vectors = np.vstack([vectors, vectors * (1 + 1e-10), vectors * (1 - 1e-10), vectors[:10_000]])
+    shard = Shard(pa.table({"id": np.arange(len(vectors)), "features": from_matrix(vectors)}))
+    queries = np.repeat(np.vstack([draw.normal(size=(3, 3)) * scale, np.zeros(3)]), targets, axis=0)
+    ids, own, expected = draw.integers(len(vectors), size=len(queries)), [], []
+    for query, target in zip(queries, ids):
+        scores = sum(query[:, None] * vectors.T)
+        own.append(scores[target])
+        expected.append((scores > own[-1]).sum() + ((scores == own[-1]).sum() - 1) / 2)
+
+    monkeypatch.setattr(np, "sort", lambda values: sorted_sizes.append(len(values)) or sort(values))
+    requests = pa.record_batch({"features": from_matrix(queries), "track_num_id": ids, "score": own})
+    assert tracks_ahead(requests, shard)["ahead"].to_pylist() == expected
+    assert len(sorted_sizes) == sorts
+
+
 def test_requests_with_many_cells_are_answered_in_bounded_loads():
     requests = pa.record_batch({"id": np.arange(3_000), "cells": from_matrix(np.zeros((3_000, 2_000), np.int32))})
     loads = list(shards.Kernel(lambda load, _: load, None).answers([requests], None))

@@ -14,13 +14,13 @@ from playfactor.kernels.parcels import home_blocks
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import Setting
-from playfactor.operators import als, shards
+from playfactor.operators import als, metrics, shards
 from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
-from playfactor.plans import experiments
+from playfactor.plans import evaluate, experiments
 from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
@@ -186,6 +186,31 @@ def test_places_are_exact_without_sorting_the_catalog_for_a_few_targets(monkeypa
     assert len(sorted_sizes) == sorts
 
 
+def test_condensed_lists_score_like_whole_ones_for_any_size_of_truth(spark, scratch):
+    tracks, queries = spiral(spark, 60), spiral(spark, 4).withColumnRenamed("id", "user_num_id")
+    pairs = [*((0, track) for track in range(50)), (1, 1), (1, 4), (1, 7), (2, None), (9, 1)]
+    truth = local_table(spark, pairs, "user_num_id bigint, track_num_id int")
+    catalog, half = Catalog(tracks, scratch), Catalog(tracks.where("id % 2 = 1"), scratch)
+    exact, found = catalog.top(queries, 10), half.top(queries, 10)
+
+    asking = metrics.with_wanted(queries, truth, 10)
+    short_exact = scratch.table(metrics.condensed(catalog.top(asking, 10)))
+    short_found = scratch.table(metrics.condensed(half.top(metrics.with_bars(asking, short_exact), 10)))
+    for whole, short in ((exact, short_exact), (found, short_found)):
+        assert set(metrics.place_truth(truth, short).collect()) == set(metrics.place_truth(truth, whole).collect())
+    recall = metrics.list_recall(found, exact).first().recall
+    assert 0 < metrics.list_recall(short_found, short_exact).first().recall == recall < 1
+
+
+def test_a_sweep_of_efforts_stores_no_whole_list(spark, odd, monkeypatch):
+    written, store = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *given: written.extend(given[1].columns) or store(*given))
+    test_path = odd.path("plays_test")
+    report = evaluate.sweep_search_effort(spark, str(Path(test_path).parent), test_path, [100], k=5).first()
+    assert (report.recall, report.approx_map) == (1, pytest.approx(report.exact_map))
+    assert "entries" not in written
+
+
 def test_requests_with_many_cells_are_answered_in_bounded_loads():
     requests = pa.record_batch({"id": np.arange(3_000), "cells": from_matrix(np.zeros((3_000, 2_000), np.int32))})
     loads = list(shards.Kernel(lambda load, _: load, None).answers([requests], None))

@@ -1,5 +1,7 @@
 """Vectors for users or tracks against the other, unchanged side of a model, without retraining."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from playfactor.model import FactorModel, Setting
@@ -17,6 +19,9 @@ from playfactor.operators.skew import lookup
 from playfactor.runtime.limits import VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
 
+# A task holds its block twice, as parcels and as a matrix. A single solve can afford the traffic of smaller blocks.
+_BLOCK_COPIES = 2
+
 
 class FoldIn:
     """One side of a model, made ready once for solving any number of batches of the other.
@@ -46,7 +51,7 @@ class FoldIn:
             solver = BroadcastSolver(pairs)
         else:
             spark, pairs = scratch.spark, scratch.table(pairs)
-            count, limit = pairs.count(), VECTOR_BYTES.of(spark)
+            count, limit = pairs.count(), math.ceil(VECTOR_BYTES.of(spark) / _BLOCK_COPIES)
             blocks = fewest_blocks(pairs, count, self._fixed.objective.rank, "double", limit)
             blocking = Blocking.of(spark, blocks, count, spark.sparkContext.defaultParallelism)
             solver = JoinSolver(pairs, blocking, scratch)

@@ -18,6 +18,7 @@ from playfactor.operators import als, metrics, shards
 from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
+from playfactor.operators.fold_in import fold_in
 from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
 from playfactor.plans import evaluate, experiments
@@ -135,6 +136,16 @@ def test_a_shuffled_fit_goes_on_from_a_checkpoint_without_copying_it(spark, odd,
     assert written.count(["id", "features"]) == start_and_both_results
 
 
+def test_a_fold_in_task_holds_both_copies_of_its_vectors_within_the_limit(spark, scratch, monkeypatch):
+    tracks = spark.range(2_000).selectExpr("id", "string(id) track_id", "array_repeat(sin(id), 20) features")
+    plays = tracks.selectExpr("track_id AS user_id", "track_id", "1L AS count")
+    planned, plan, limit = [], Blocking.of, 50_000
+    monkeypatch.setattr(Blocking, "of", lambda *given: planned.append(plan(*given)) or planned[-1])
+    with temporary_settings(spark, {VECTOR_BYTES.name: limit}):
+        assert fold_in(plays, "user_id", tracks, scratch).count() == 2_000
+    assert 2 * (2_000 * 20 * 8) / planned[0].blocks <= limit
+
+
 def test_variants_of_large_data_are_fitted_side_by_side(spark, odd, monkeypatch):
     both = threading.Barrier(2, timeout=60)
     monkeypatch.setattr(als, "fit", lambda *_: both.wait() / 0)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playfactor.kernels import parcels
 from playfactor.kernels.arrow import from_matrix, from_ragged
 from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.kernels.parcels import home_blocks
@@ -258,3 +259,21 @@ def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_pat
         assert shuffled_bytes(spark.range(0, 30_000, 500)) < 100_000
     totals = Editions(spark, str(tmp_path)).read("sums").groupBy("total").count()
     assert dict(totals.collect()) == {1: 19_980, 2: 40}
+
+
+@pytest.mark.parametrize("element", [np.float32, np.float64])
+def test_vectors_travel_with_their_ids_in_fewer_bytes_than_their_numbers_take(element):
+    ids, vectors = np.arange(0, 15_000, 3), np.random.default_rng(1).normal(0, 0.1, (5_000, 20)).astype(element)
+    order = parcels.pack(0, pa.record_batch({"home": np.zeros(len(ids), np.int32), "partner": ids}))
+    held = pa.table({"id": ids, "features": from_matrix(vectors)})
+    sent = parcels.deliver(pa.Table.from_batches([order]), held, Objective(np.eye(20), 0.1, 1.0))
+    assert sent["parcel"].nbytes < 0.92 * vectors.nbytes
+
+
+@pytest.mark.parametrize("element", [np.float32, np.float64])
+def test_a_parcel_keeps_every_bit_of_any_vector_and_id(element):
+    ids = np.array([-(2**63), -5, 0, 2**31, 2**63 - 1])
+    vectors = np.frombuffer(np.random.default_rng(1).bytes(5 * 4_096), element).reshape(5, -1)
+    (content,) = parcels.unpack(parcels._pack_vectors(0, ids, vectors)["parcel"])
+    assert parcels._unpack_vectors(content, vectors.shape[1]).tobytes() == vectors.tobytes()
+    assert parcels._unpack_ids(content).to_pylist() == ids.tolist()

@@ -277,3 +277,22 @@ def test_a_parcel_keeps_every_bit_of_any_vector_and_id(element):
     (content,) = parcels.unpack(parcels._pack_vectors(0, ids, vectors)["parcel"])
     assert parcels._unpack_vectors(content, vectors.shape[1]).tobytes() == vectors.tobytes()
     assert parcels._unpack_ids(content).to_pylist() == ids.tolist()
+
+
+@pytest.mark.parametrize("trials, blocks", [(1, 8), (2, 5)])
+def test_trials_side_by_side_get_no_blocks_just_to_fill_a_wave(spark, odd, scratch, monkeypatch, trials, blocks):
+    monkeypatch.setattr(als, "fewest_blocks", lambda *_: 5)
+    training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        training.fits_at_once(trials)
+        assert training._blocking(2, "float").blocks == blocks
+
+
+def test_a_continued_shuffled_fit_does_not_copy_the_vectors_that_it_starts_from(spark, odd, scratch, monkeypatch):
+    written, store = [], Scratch.table
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+        users = als.fit(training, Setting(2, iterations=1), scratch).users
+        monkeypatch.setattr(Scratch, "table", lambda *given: written.append(given[1].columns) or store(*given))
+        als.fit(training, Setting(2, iterations=1), scratch, users)
+    assert written == [["id", "features"]] * 2

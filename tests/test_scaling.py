@@ -296,3 +296,14 @@ def test_a_continued_shuffled_fit_does_not_copy_the_vectors_that_it_starts_from(
         monkeypatch.setattr(Scratch, "table", lambda *given: written.append(given[1].columns) or store(*given))
         als.fit(training, Setting(2, iterations=1), scratch, users)
     assert written == [["id", "features"]] * 2
+
+
+def test_a_shuffled_solver_lays_out_histories_without_an_object_per_pair(spark, scratch, monkeypatch, capsys):
+    rows = [("b", 7, 2.0, 1), ("a", 9, 0.0, 0), ("b", 3, 5.0, 2), ("b", 5, 0.0, 0), ("c", 7, 1.0, 1)]
+    pairs, store = local_table(spark, rows, "id string, partner int, weight double, repeats bigint"), Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *given: given[1].explain() or store(*given))
+    stored = JoinSolver(pairs, Blocking(2, 2), scratch)._stored_histories.toArrow()
+    owners = [owner for content in parcels.unpack(stored["parcel"]) for owner in content.to_pylist()]
+    histories = sorted((owner["id"], [tuple(entry.values()) for entry in owner["history"]]) for owner in owners)
+    assert histories == [("a", []), ("b", [(3, 5.0, 2), (7, 2.0, 1)]), ("c", [(7, 1.0, 1)])]
+    assert "ObjectHashAggregate" not in capsys.readouterr().out

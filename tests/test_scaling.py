@@ -14,8 +14,8 @@ from playfactor.kernels.least_squares import FixedSide, Histories, Objective
 from playfactor.kernels.parcels import home_blocks
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.standing import tracks_ahead
-from playfactor.model import Setting
-from playfactor.operators import als, metrics, shards
+from playfactor.model import FactorModel, Setting
+from playfactor.operators import als, metrics, rankers, shards
 from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
@@ -27,6 +27,7 @@ from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYT
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
 from playfactor.sources.editions import Editions
+from playfactor.sources.models import save_model
 from playfactor.sources.upserts import KeyedTable
 from tests import brute_force
 
@@ -307,3 +308,24 @@ def test_a_shuffled_solver_lays_out_histories_without_an_object_per_pair(spark,
     histories = sorted((owner["id"], [tuple(entry.values()) for entry in owner["history"]]) for owner in owners)
     assert histories == [("a", []), ("b", [(3, 5.0, 2), (7, 2.0, 1)]), ("c", [(7, 1.0, 1)])]
     assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
+def test_models_are_compared_on_their_hits_and_first_tens_alone(spark, tmp_path, monkeypatch):
+    paths = [str(tmp_path / name) for name in ("current", "candidate", "plays")]
+    users = spiral(spark, 4).selectExpr("*", "string(id) AS user_id")
+    for shift, path in enumerate(paths[:2]):
+        save_model(FactorModel(users, spiral(spark, 100).selectExpr("*", f"string(id + {6 * shift}) track_id")), path)
+    pairs = [*((0, track) for track in range(60)), *((user, track) for user in (1, 2, 3, 9) for track in (7, 8, 9))]
+    plays = [(str(user), 1, str(track)) for user, track in pairs]
+    local_table(spark, plays, "user_id string, count bigint, track_id string").write.parquet(paths[2])
+    sizes, compare = [], rankers.paired_comparison
+
+    def counting(lists, truth):
+        sizes.extend(lists.selectExpr("user_id", "size(array_compact(recommendations.track_id))").collect())
+        return compare(lists, truth)
+
+    monkeypatch.setattr(rankers, "paired_comparison", counting)
+    report = evaluate.compare_models(spark, *paths, k=50).first()
+    assert len(sizes) == 8 and all(size == 50 if user == "0" else size <= 13 for user, size in sizes)
+    monkeypatch.setattr(rankers, "thinned", lambda lists, _: lists)
+    assert tuple(report) == pytest.approx(tuple(evaluate.compare_models(spark, *paths, k=50).first()), rel=1e-12)

@@ -22,7 +22,7 @@ from playfactor.operators.exact_search import Catalog
 from playfactor.operators.fold_in import fold_in
 from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
-from playfactor.plans import evaluate, experiments
+from playfactor.plans import evaluate, experiments, refresh
 from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
@@ -329,3 +329,18 @@ def test_models_are_compared_on_their_hits_and_first_tens_alone(spark, tmp_path,
     assert len(sizes) == 8 and all(size == 50 if user == "0" else size <= 13 for user, size in sizes)
     monkeypatch.setattr(rankers, "thinned", lambda lists, _: lists)
     assert tuple(report) == pytest.approx(tuple(evaluate.compare_models(spark, *paths, k=50).first()), rel=1e-12)
+
+
+def test_an_update_does_not_shuffle_its_merged_counts_to_merge_them_again(spark, odd, tmp_path, monkeypatch):
+    merge, encode, refit, encoded, pairs = als.merge_pairs, refresh.encode, als.refit, [], []
+    monkeypatch.setattr(als, "merge_pairs", lambda *_: pytest.fail("the counts were merged twice"))
+    monkeypatch.setattr(refresh, "encode", lambda *given: encoded.append(encode(*given)) or encoded[-1])
+
+    def comparing(training, *rest):
+        expected = merge(encoded[0], "user_num_id", "track_num_id")
+        pairs.extend(sorted(table.collect()) for table in (training.pairs, expected))
+        return refit(training, *rest)
+
+    monkeypatch.setattr(als, "refit", comparing)
+    refresh.update_and_publish(spark, odd.path("plays_train"), odd.path("listens"), odd.folder, str(tmp_path))
+    assert pairs[0] and pairs[0] == pairs[1]

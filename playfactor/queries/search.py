@@ -15,7 +15,7 @@ def exact_top_tracks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each test user's 500 best tracks, by exact search."""
     data = DataFolder(spark, data_folder)
     with Scratch(spark) as scratch:
-        return scratch.result(recommend.recommend(data.model(), data.read("plays_test"), scratch))
+        return recommend.recommend(data.model(), data.read("plays_test"), scratch, lasting=True)
 
 
 EXACT_TOP_TRACKS_SQL = f"""
@@ -29,7 +29,7 @@ def recommend_unheard_tracks(spark: SparkSession, data_folder: str) -> DataFrame
     data = DataFolder(spark, data_folder)
     users, history = data.read("plays_test"), data.read("plays_train")
     with Scratch(spark) as scratch:
-        return scratch.result(recommend.recommend_unheard(data.model(), users, history, scratch))
+        return recommend.recommend_unheard(data.model(), users, history, scratch, lasting=True)
 
 
 RECOMMEND_UNHEARD_TRACKS_SQL = f"""
@@ -72,7 +72,7 @@ def recommend_with_fallback(spark: SparkSession, data_folder: str) -> DataFrame:
     data = DataFolder(spark, data_folder)
     users, history = data.read("plays_test"), data.read("plays_train")
     with Scratch(spark) as scratch:
-        return scratch.result(recommend.recommend_with_fallback(data.model(), users, history, scratch))
+        return recommend.recommend_with_fallback(data.model(), users, history, scratch, lasting=True)
 
 
 RECOMMEND_WITH_FALLBACK_SQL = f"""

@@ -23,6 +23,7 @@ from playfactor.operators.fold_in import fold_in
 from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
 from playfactor.plans import evaluate, experiments, refresh
+from playfactor.queries import search
 from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
 from playfactor.runtime.session import local_table, short_lived_shuffles, temporary_settings
@@ -344,3 +345,14 @@ def test_an_update_does_not_shuffle_its_merged_counts_to_merge_them_again(spark,
     monkeypatch.setattr(als, "refit", comparing)
     refresh.update_and_publish(spark, odd.path("plays_train"), odd.path("listens"), odd.folder, str(tmp_path))
     assert pairs[0] and pairs[0] == pairs[1]
+
+
+@pytest.mark.parametrize("name", ["recommend_unheard_tracks", "exact_top_tracks", "recommend_with_fallback"])
+def test_lists_from_a_sharded_catalog_are_returned_without_being_written(spark, odd, monkeypatch, name):
+    query, written, store = getattr(search, name), [], Scratch._stored
+    expected = sorted(query(spark, odd.folder).collect())
+    monkeypatch.setattr(Scratch, "_stored", lambda *given: written.extend(given[1].columns) or store(*given))
+    with temporary_settings(spark, {VECTOR_BYTES.name: 3_000}):
+        lists = query(spark, odd.folder)
+    assert sorted(lists.collect()) == expected
+    assert "floor" in written and not {"pos", "entries"} & set(written)

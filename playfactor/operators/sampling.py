@@ -46,14 +46,16 @@ def mark_held_out(plays: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def downsample(
-    train: DataFrame, users: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+    train: DataFrame, users: DataFrame | None, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """The distinct rows that belong to one of ``users`` or fall in a sample of all rows.
 
     Held-out users keep their whole history, so their vectors can still be learned and scored.
+    Without ``users``, ``train`` must come from ``mark_held_out``, so that several samples can share that join.
     """
     sampled = in_sample(["user_id", "track_id", "count"], fraction, seed)
-    return mark_held_out(train, users).where(F.col("held_out") | sampled).drop("held_out").distinct()
+    marked = train if users is None else mark_held_out(train, users)
+    return marked.where(F.col("held_out") | sampled).drop("held_out").distinct()
 
 
 def downsample_by_user(

@@ -15,7 +15,7 @@ from playfactor.kernels.parcels import home_blocks
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import FactorModel, Setting
-from playfactor.operators import als, metrics, rankers, shards
+from playfactor.operators import als, metrics, rankers, sampling, shards
 from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
@@ -356,3 +356,12 @@ def test_lists_from_a_sharded_catalog_are_returned_without_being_written(spark,
         lists = query(spark, odd.folder)
     assert sorted(lists.collect()) == expected
     assert "floor" in written and not {"pos", "entries"} & set(written)
+
+
+def test_samples_of_a_curve_share_one_join_and_their_truth_needs_no_broadcast(spark, odd, monkeypatch, capsys):
+    joins, mark, score = [], sampling.mark_held_out, metrics.evaluate
+    monkeypatch.setattr(sampling, "mark_held_out", lambda *given: joins.append(given) or mark(*given))
+    monkeypatch.setattr(metrics, "evaluate", lambda *given, user: given[1].explain() or score(*given, user=user))
+    assert experiments.downsampling_curve(spark, *odd.split_paths(), (0, 100), Setting(2, iterations=1)).count() == 2
+    assert len(joins) == 1
+    assert "Broadcast" not in capsys.readouterr().out

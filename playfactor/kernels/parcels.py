@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playfactor.kernels.arrow import ArrowColumn, from_matrix, from_ragged, in_slices, to_matrix, to_ragged
+from playfactor.kernels.arrow import ArrowColumn, from_matrix, from_ragged, in_slices, to_matrix, to_pairs, to_ragged
 from playfactor.kernels.least_squares import Histories, Objective
 
 # A multiplicative hash of whole numbers that SQL can compute too, without overflow.
@@ -66,16 +66,20 @@ def pack_histories(block: int, pairs: pa.Table) -> pa.Table:
     return pa.Table.from_batches([pack(block, some, "zstd") for some in in_slices(owners.to_batches())], _PARCELS)
 
 
-def _pack_vectors(block: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    """A parcel that keeps every bit. Only what shrinks is compressed: gaps between ids, and signs with exponents."""
-    numbers = vectors.view(_split_type(vectors.itemsize))
-    shrinking = {"gaps": _narrow(np.diff(ids.astype(np.int64), prepend=0)), "scales": numbers["scale"].ravel()}
+def _pack_vectors(block: int, ids: np.ndarray, vectors: np.ndarray, **ascending: np.ndarray) -> pa.RecordBatch:
+    """A parcel that keeps every bit. Only what shrinks is compressed: gaps between ids, and signs with exponents.
+
+    Other ``ascending`` whole numbers can go along, and are kept like the ids.
+    """
+    numbers, ascending = vectors.view(_split_type(vectors.itemsize)), {"ids": ids, **ascending}
+    gaps = {name: _narrow(np.diff(values.astype(np.int64), prepend=0)) for name, values in ascending.items()}
+    shrinking = {**gaps, "scales": numbers["scale"].ravel()}
     inner = {name: pack(block, pa.record_batch({name: values}), "zstd")["parcel"] for name, values in shrinking.items()}
     return pack(block, pa.record_batch({**inner, "digits": [np.ascontiguousarray(numbers["digits"]).tobytes()]}))
 
 
-def _unpack_ids(content: pa.RecordBatch) -> pa.Array:
-    return pa.array(next(unpack(content["gaps"]))[0].to_numpy().cumsum(dtype=np.int64))
+def _unpack_ids(content: pa.RecordBatch, name: str = "ids") -> pa.Array:
+    return pa.array(next(unpack(content[name]))[0].to_numpy().cumsum(dtype=np.int64))
 
 
 def _unpack_vectors(content: pa.RecordBatch, rank: int) -> np.ndarray:
@@ -99,27 +103,25 @@ def order_partners(histories: pa.Table, blocks: int) -> pa.Table:
 
 
 def deliver(orders: pa.Table, held: pa.Table, objective: Objective) -> pa.Table:
-    """Answer the orders at one block from the vectors that it holds, as rows or in parcels.
+    """Answer the orders at one block from the vectors that it holds.
 
     An order for partners gets their vectors as they are stored. An order that is a piece of a hot
     owner's history gets its normal equations instead, so those vectors do not travel at all.
     """
-    batches = list(unpack(held["parcel"]) if "parcel" in held.column_names else in_slices(held.to_batches()))
+    batches = list(in_slices(held.to_batches()))
     are_floats = all(batch["features"].type.value_type == pa.float32() for batch in batches)
     vectors = (to_matrix(batch["features"]) for batch in batches)
     side = _BlockSide([batch["id"] for batch in batches], vectors, objective, np.float32 if are_floats else np.float64)
-    return pa.Table.from_batches(_answers(orders, side), _PARCELS)
+    return pa.Table.from_batches(_answers(unpack(orders["parcel"]), side), _PARCELS)
 
 
 def solve_block(block: int, histories: pa.Table, delivered: pa.Table, objective: Objective, element: type) -> pa.Table:
-    """Parcels of ``(id, positive_rows, features)`` for a block's owners. The first row also has their ``gramian``."""
-    parcels, gramian = [], np.zeros((objective.rank, objective.rank))
+    """Parcels of ``(id, positive_rows, features)`` for a block's owners."""
+    parcels = []
     for ids, positive_rows, vectors in _solutions(histories, delivered, objective, element):
-        gramian += _gramian(vectors)
         rows = pa.record_batch({"id": ids, "positive_rows": _narrow(positive_rows), "features": _column(vectors)})
         parcels += (pack(block, part) for part in in_slices([rows], _rows_per_parcel(objective.rank, element)))
-    gramians = pa.chunked_array([once := from_matrix(gramian.reshape(1, -1)), pa.nulls(len(parcels), once.type)])
-    return pa.Table.from_batches(parcels, _PARCELS).append_column("gramian", gramians[: len(parcels)])
+    return pa.Table.from_batches(parcels, _PARCELS)
 
 
 def solve_and_deliver(
@@ -129,18 +131,66 @@ def solve_and_deliver(
 
     Each of the ``blocks`` also gets the Gramian of those vectors, as this block's share of the next objective.
     """
-    solved = list(_solutions(work.filter(pc.invert(work["is_order"])), delivered, objective, element))
-    if not solved:
+    side, gramian, orders = _solve_work(work, delivered, objective, element)
+    if not len(side.vectors):
         return _PARCELS.empty_table()
-    ids, _, vectors = zip(*solved)
-    share = pa.record_batch({"share": _column(sum(map(_gramian, vectors)))})
-    answers = _answers(work.filter(work["is_order"]), _BlockSide(ids, vectors, objective, element))
-    return pa.Table.from_batches([*answers, *(pack(block, share) for block in range(blocks))], _PARCELS)
+    share = pa.record_batch({"share": _column(gramian)})
+    return pa.Table.from_batches([*_answers(orders, side), *(pack(block, share) for block in range(blocks))], _PARCELS)
+
+
+def solve_and_address(block: int, work: pa.Table, delivered: pa.Table, objective: Objective, element: type) -> pa.Table:
+    """``solve_and_deliver`` for storing: each vector only once, with the blocks that ``forward`` is to send it to.
+
+    The first row has no parcel, but the ``gramian`` of the block's vectors.
+    """
+    side, gramian, orders = _solve_work(work, delivered, objective, element)
+    pieces, wishes = ([order for order in orders if name in order.column_names] for name in ("history", "partner"))
+    rows = [pa.record_batch([[block], [None]], _PARCELS), *_answers(pieces, side), *_addressed(block, wishes, side)]
+    gramians = pa.chunked_array([once := from_matrix(gramian.reshape(1, -1)), pa.nulls(len(rows) - 1, once.type)])
+    return pa.Table.from_batches(rows, _PARCELS).append_column("gramian", gramians)
+
+
+def forward(stored: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The deliveries for any rows of ``solve_and_address``. Each row is enough by itself, in whichever task."""
+    for row in in_slices(stored, 1):
+        for content in unpack(row["parcel"]):
+            if "addresses" not in content.column_names:
+                yield pack(row["block"][0].as_py(), content)
+                continue
+            ids = _unpack_ids(content).to_numpy()
+            vectors = _unpack_vectors(content, 1).reshape(len(ids), -1)
+            homes, places = np.divmod(_unpack_ids(content, "addresses").to_numpy(), len(ids))
+            starts = np.flatnonzero(np.diff(homes, prepend=-1))
+            for home, wanted in zip(homes[starts].tolist(), np.split(places, starts[1:])):
+                yield _pack_vectors(home, ids[wanted], vectors.take(wanted, axis=0))
+
+
+def _solve_work(
+    work: pa.Table, delivered: pa.Table, objective: Objective, element: type
+) -> tuple["_BlockSide", np.ndarray, list[pa.RecordBatch]]:
+    """A block's new vectors, their Gramian, and the orders for them."""
+    solved = list(_solutions(work.filter(pc.invert(work["is_order"])), delivered, objective, element))
+    ids, _, vectors = zip(*solved) if solved else ((), (), ())
+    gramian = sum(map(_gramian, vectors), np.zeros((objective.rank, objective.rank)))
+    return _BlockSide(ids, vectors, objective, element), gramian, list(unpack(work.filter(work["is_order"])["parcel"]))
+
+
+def _addressed(block: int, orders: Sequence[pa.RecordBatch], side: "_BlockSide") -> Iterator[pa.RecordBatch]:
+    """An address is the block that ordered a vector, times the vectors in the parcel, plus that vector's place."""
+    if not orders:
+        return
+    wishes = pa.concat_batches(orders).sort_by("partner")
+    ids, copies = np.unique(wishes["partner"].to_numpy(), return_counts=True)
+    wanted = pa.record_batch({"id": ids, "homes": from_ragged(copies, wishes["home"].cast(pa.int64()))})
+    for part in in_slices([wanted], _rows_per_parcel(side.objective.rank, side.vectors.dtype)):
+        ids, (places, homes) = part["id"].to_numpy(), to_pairs(part["homes"])
+        vectors = side.vectors.take(side.rows_of(ids), axis=0)
+        yield _pack_vectors(block, ids, vectors, addresses=np.sort(homes * len(ids) + places))
 
 
-def _answers(orders: pa.Table, side: "_BlockSide") -> Iterator[pa.RecordBatch]:
+def _answers(orders: Iterable[pa.RecordBatch], side: "_BlockSide") -> Iterator[pa.RecordBatch]:
     rank = side.objective.rank
-    for order in unpack(orders["parcel"]):
+    for order in orders:
         if "history" in order.column_names:
             for pieces in in_slices([order], _rows_per_parcel(rank**2, np.float64)):
                 equations = _column(Histories(pieces["history"], side).equations())

@@ -209,8 +209,12 @@ def _alternate(
     after_iteration: Callable[[int, DataFrame], DataFrame] | None = None,
     is_stored: bool = False,
 ) -> FactorModel:
-    """Fixing a side stores its vectors, so lineage never outgrows one job and the step before can be freed."""
+    """Fixing a side stores its vectors, so lineage never outgrows one job and the step before can be freed.
+
+    A job of whole iterations is one solve shorter if it then ends on the side with fewer vectors to store.
+    """
     sides, final = (first, _OTHER[first]), {}
+    smaller = None if after_iteration else min(sides, key=training.sizes.get)
     with short_lived_shuffles(training.spark), Scratch(training.spark) as steps:
         solvers = [training.solver(side, setting.rank, element) for side in sides]
         step, fixed, per_job = Scratch(training.spark), None, training.solves_per_job(setting.rank, element)
@@ -219,18 +223,18 @@ def _alternate(
                 if fixed is None:
                     earlier_step, step = step, steps.enter_context(Scratch(training.spark))
                     in_place = is_stored and isinstance(solver, JoinSolver)
-                    fixed, solves = solver.fix(vectors, setting, None if in_place else step), 1
+                    fixed = solver.fix(vectors, setting, None if in_place else step)
+                    solves_left = per_job - 1 if side == smaller else per_job
                     earlier_step.close()
                 needs_rows = iteration == setting.iterations or (after_iteration and side != first)
-                if solves < per_job and not needs_rows:
-                    fixed, solves = solver.hand_on(fixed, element), solves + 1
+                if solves_left > 1 and not needs_rows:
+                    fixed, solves_left = solver.hand_on(fixed, element), solves_left - 1
                     continue
-                advanced, fixed = solver.advance(fixed, element), None
-                rows = unstored = solver.rows(advanced, element)
+                rows = unstored = solver.solve(fixed, element) if needs_rows else None
                 if after_iteration and side != first:
                     rows = after_iteration(iteration, rows)
                 if iteration == setting.iterations:
                     rows = final[side] = scratch.table(rows.selectExpr("bigint(id) AS id", "features"))
-                vectors = advanced if rows is unstored else rows
                 is_stored = rows is not unstored
+                vectors, fixed = rows if is_stored else solver.advance(fixed, element), None
     return FactorModel(final["user"], final["track"])

@@ -6,7 +6,7 @@ count and number of the positive rows between the two. Merging repeated rows int
 
 A solver first ``fix``es the other side, which computes its Gramian once for all tasks and for any number of
 solves. A solve returns ``(id, positive_rows, features)``; its ``element`` type is ``float`` or ``double``.
-Within a fit, ``advance`` solves into the form that is cheapest to fix next, and ``rows`` makes that a result.
+Within a fit, ``advance`` solves into the form that is cheapest to fix next.
 Two linked shuffled solvers can also ``hand_on`` their vectors to each other, without storing them in between.
 """
 
@@ -153,11 +153,6 @@ class BroadcastSolver:
 
     advance = solve
 
-    @staticmethod
-    def rows(advanced: DataFrame, element: str) -> DataFrame:
-        """The result of ``advance``, which is in rows already."""
-        return advanced
-
     def _tasks(self, rank: int) -> int:
         """Twice this solve's share of the cluster, so that it can use the cores that other fits leave idle."""
         if self._pair_count is None:
@@ -269,7 +264,7 @@ class JoinSolver:
     def fix(vectors: DataFrame, setting: Setting, scratch: Scratch | None = None) -> Fixed:
         """Store ``(id, features)`` in ``scratch``; leave that out for a table that is stored already.
 
-        The vectors may also be what a solver with the same blocking returned from ``advance``.
+        The vectors may also be what the linked solver returned from ``advance``.
         """
         in_parcels = "parcel" in vectors.columns
         vectors = vectors if in_parcels else vectors.select("id", "features")
@@ -281,18 +276,23 @@ class JoinSolver:
             total = gramian(stored, setting.rank)
         return Fixed(stored.drop("gramian"), Objective(total, setting.reg_param, setting.alpha))
 
-    def solve(self, side: Fixed, element: str) -> DataFrame:
+    def solve(self, side: Fixed | Delivered, element: str) -> DataFrame:
         """The vector of every owner."""
-        return self.rows(self.advance(side, element), element)
-
-    def advance(self, side: Fixed | Delivered, element: str) -> DataFrame:
-        """The vector of every owner, left in the parcels from which the next solve deals them out."""
         (sent, objective), numbers = self._delivered(side), _NUMPY_TYPES[element]
 
         def solve_block(key: tuple, histories: pa.Table, delivered: pa.Table) -> pa.Table:
             return parcels.solve_block(key[0].as_py(), histories, delivered, objective, numbers)
 
-        return self._per_block(self._histories, sent, solve_block, f"{_PARCELS}, gramian array<double>")
+        return self._rows(self._per_block(self._histories, sent, solve_block), element)
+
+    def advance(self, side: Fixed | Delivered, element: str) -> DataFrame:
+        """The new vectors in parcels that name the linked solver's blocks, so that they go straight there once read."""
+        (sent, objective), numbers = self._delivered(side), _NUMPY_TYPES[element]
+
+        def solve_and_address(key: tuple, work: pa.Table, delivered: pa.Table) -> pa.Table:
+            return parcels.solve_and_address(key[0].as_py(), work, delivered, objective, numbers)
+
+        return self._per_block(self._work, sent, solve_and_address, f"{_PARCELS}, gramian array<double>")
 
     def hand_on(self, side: Fixed | Delivered, element: str) -> Delivered:
         """The vector of every owner as the fixed side of the linked solver, in a single stage."""
@@ -308,8 +308,9 @@ class JoinSolver:
         if isinstance(side, Delivered):
             return side
         fixed, objective = side
-        if "parcel" not in fixed.columns:
-            fixed = fixed.withColumn("block", self._blocking.home(fixed, "id"))
+        if "parcel" in fixed.columns:
+            return Delivered(fixed.mapInArrow(parcels.forward, _PARCELS), objective)
+        fixed = fixed.withColumn("block", self._blocking.home(fixed, "id"))
 
         def deliver(orders: pa.Table, held: pa.Table) -> pa.Table:
             return parcels.deliver(orders, held, objective)
@@ -321,12 +322,10 @@ class JoinSolver:
         resident, arriving = resident.toDF(*resident.columns), self._blocking.dealt(arriving)
         return resident.groupBy("block").cogroup(arriving.groupBy("block")).applyInArrow(task, schema)
 
-    def rows(self, advanced: DataFrame, element: str) -> DataFrame:
-        """The result of ``advance`` as that of ``solve``."""
-
+    def _rows(self, solved: DataFrame, element: str) -> DataFrame:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for ids, positive_rows, features in (content.columns for content in parcels.unpack(batch["parcel"])):
                     yield from _result(ids, positive_rows.to_numpy(), to_matrix(features), element).to_batches()
 
-        return advanced.select("parcel").mapInArrow(unpack, _result_schema(self._id_type, element))
+        return solved.select("parcel").mapInArrow(unpack, _result_schema(self._id_type, element))

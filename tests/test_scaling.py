@@ -365,3 +365,61 @@ def test_samples_of_a_curve_share_one_join_and_their_truth_needs_no_broadcast(sp
     assert experiments.downsampling_curve(spark, *odd.split_paths(), (0, 100), Setting(2, iterations=1)).count() == 2
     assert len(joins) == 1
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("per_job, stores", [(1, 4), (2, 2)])
+def test_vectors_stored_between_jobs_go_straight_to_the_blocks_that_need_them(
+    spark, odd, scratch, monkeypatch, per_job, stores
+):
+    def fitted():
+        training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+        users = als.fit(training, Setting(3, iterations=3), scratch).users
+        return {number: np.array(vector) for number, vector in users.collect()}
+
+    def noting(solver, side):
+        sent = deliver(solver, side)
+        if sent is not side and "parcel" in side.vectors.columns:
+            plans.append(sent.parcels._jdf.queryExecution().executedPlan().toString())
+        return sent
+
+    expected, plans, deliver = fitted(), [], JoinSolver._delivered
+    monkeypatch.setattr(als, "solves_per_job", lambda *_: per_job)
+    monkeypatch.setattr(JoinSolver, "_delivered", noting)
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10, HOT_KEY_ROWS.name: 20}):
+        brute_force.assert_same_vectors(fitted(), expected, 1e-4)
+    assert ["Exchange" in plan for plan in plans] == [False] * stores
+
+
+def test_only_the_smaller_side_is_stored_between_jobs_and_each_vector_once(spark, scratch, monkeypatch):
+    def noting(vectors, *rest):
+        fixed = fix(vectors, *rest)
+        if "parcel" in vectors.columns:
+            contents = parcels.unpack(fixed.vectors.toArrow()["parcel"])
+            stored.append(sorted(number for content in contents for number in parcels._unpack_ids(content).to_pylist()))
+        return fixed
+
+    plays = spark.range(200).selectExpr("id % 50 AS user_num_id", "id % 7 AS track_num_id", "1 AS count")
+    stored, fix = [], JoinSolver.fix
+    monkeypatch.setattr(als, "solves_per_job", lambda *_: 2)
+    monkeypatch.setattr(JoinSolver, "fix", staticmethod(noting))
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        als.fit(TrainingSet.from_encoded(plays, scratch), Setting(2, iterations=3), scratch)
+    assert stored == [list(range(7))] * 2
+
+
+def test_each_block_gets_just_its_order_from_many_stored_parcels():
+    draw = np.random.default_rng(1)
+    ids, vectors = np.arange(-2_000, 2_000) * 2**40, draw.normal(size=(4_000, 50))
+    wanted = {home: np.flatnonzero(draw.random(4_000) < share) for home, share in ((0, 0.9), (3, 0.01), (2**30, 0.3))}
+    orders = [
+        pa.record_batch({"home": np.full(len(rows), home, np.int32), "partner": ids[rows]})
+        for home, rows in wanted.items()
+    ]
+    side = parcels._BlockSide([pa.array(ids)], [vectors], Objective(np.eye(50), 0.1, 1.0), np.float64)
+    stored = list(parcels._addressed(1, orders, side))
+    sent = pa.Table.from_batches(parcels.forward(stored))
+    assert len(stored) > 1 and set(sent["block"].to_pylist()) == set(wanted)
+    for home, rows in wanted.items():
+        contents = list(parcels.unpack(sent.filter(sent["block"].to_numpy() == home)["parcel"]))
+        assert np.array_equal(pa.concat_arrays(map(parcels._unpack_ids, contents)), ids[rows])
+        assert np.array_equal(np.vstack([parcels._unpack_vectors(content, 50) for content in contents]), vectors[rows])

@@ -15,14 +15,14 @@ from playfactor.kernels.parcels import home_blocks
 from playfactor.kernels.shard import Shard
 from playfactor.kernels.standing import tracks_ahead
 from playfactor.model import FactorModel, Setting
-from playfactor.operators import als, metrics, rankers, sampling, shards
+from playfactor.operators import als, encoding, metrics, rankers, sampling, shards
 from playfactor.operators.als import TrainingSet
 from playfactor.operators.approximate_search import IndexSearch
 from playfactor.operators.exact_search import Catalog
 from playfactor.operators.fold_in import fold_in
 from playfactor.operators.index import build_index
 from playfactor.operators.least_squares import Blocking, BroadcastSolver, JoinSolver, solves_per_job
-from playfactor.plans import evaluate, experiments, refresh
+from playfactor.plans import evaluate, experiments, refresh, tune
 from playfactor.queries import search
 from playfactor.runtime.limits import HOT_KEY_ROWS, SMALL_INPUT_ROWS, VECTOR_BYTES
 from playfactor.runtime.scratch import Scratch
@@ -423,3 +423,29 @@ def test_each_block_gets_just_its_order_from_many_stored_parcels():
         contents = list(parcels.unpack(sent.filter(sent["block"].to_numpy() == home)["parcel"]))
         assert np.array_equal(pa.concat_arrays(map(parcels._unpack_ids, contents)), ids[rows])
         assert np.array_equal(np.vstack([parcels._unpack_vectors(content, 50) for content in contents]), vectors[rows])
+
+
+@pytest.mark.parametrize("trials, blocks", [(1, 4), (2, 2), (4, 1)])
+def test_trials_side_by_side_need_only_one_block_per_core_between_them(spark, odd, scratch, trials, blocks):
+    training = TrainingSet.from_plays(odd.read("plays_train"), scratch)
+    with temporary_settings(spark, {SMALL_INPUT_ROWS.name: 10}):
+        assert training.fits_at_once(trials) == trials
+        assert training._blocking(2, "float").blocks == blocks
+
+
+@pytest.mark.parametrize(
+    "ids", [("string(id % 20) user_id", "string(id % 13) track_id"), ("id % 20 user_num_id", "id % 13 track_num_id")]
+)
+def test_a_resumed_search_does_not_number_and_merge_its_plays_again(spark, tmp_path, monkeypatch, ids):
+    train, validation, model, progress = (str(tmp_path / name) for name in ("train", "validation", "model", "progress"))
+    spark.range(80).selectExpr(*ids, "id % 4 AS count").write.parquet(train)
+    spark.range(80, 110).selectExpr(*ids, "1L AS count").write.parquet(validation)
+    settings = tune.grid([2], [0.1], [1, 2], iterations=1)
+    unbroken = tune.search_settings(spark, train, validation, str(tmp_path / "unbroken"), settings).collect()
+    tune.search_settings(spark, train, validation, model, settings, progress, max_trials=1)
+
+    monkeypatch.setattr(als, "merge_pairs", lambda *_: pytest.fail("the plays were merged again"))
+    monkeypatch.setattr(encoding, "number_rows", lambda *_: pytest.fail("the ids were numbered again"))
+    resumed = tune.search_settings(spark, train, validation, model, settings, progress).collect()
+    assert [trial.attempt for trial in resumed] == [1, 2]
+    assert [trial.mean_ap for trial in resumed] == pytest.approx([trial.mean_ap for trial in unbroken])

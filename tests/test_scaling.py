@@ -449,3 +449,22 @@ def test_a_resumed_search_does_not_number_and_merge_its_plays_again(spark, tmp_p
     resumed = tune.search_settings(spark, train, validation, model, settings, progress).collect()
     assert [trial.attempt for trial in resumed] == [1, 2]
     assert [trial.mean_ap for trial in resumed] == pytest.approx([trial.mean_ap for trial in unbroken])
+
+
+def test_a_large_training_set_is_encoded_without_shuffling_the_raw_ids_of_every_play(spark, scratch, as_large_data):
+    ids = "sha2(string(id % 1999), 512) AS user_id", "sha2(string(id % 2003), 384) AS track_id"
+    plays, before = scratch.table(spark.range(0, 40_000, 1, 1).selectExpr(*ids, "1L AS count")), shuffle_files(spark)
+    with temporary_settings(spark, {HOT_KEY_ROWS.name: 1_000}):
+        assert TrainingSet.from_plays(plays, scratch).pair_count == 40_000
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - before) < 40_000 * 128
+
+
+@pytest.mark.parametrize("hashes", [2**62, 3])
+def test_plays_are_encoded_exactly_whether_or_not_their_ids_share_hashes(
+    odd, scratch, as_large_data, monkeypatch, hashes
+):
+    plays, short_key = odd.read("plays_train").dropna(), encoding._short_key
+    dictionaries = encoding.fit_dictionaries(plays, scratch)
+    monkeypatch.setattr(encoding, "_short_key", lambda label: short_key(label) % hashes)
+    encoded = sorted(encoding.encode_known(plays, dictionaries).collect())
+    assert len(encoded) == plays.count() and encoded == sorted(encoding.encode(plays, dictionaries).collect())
